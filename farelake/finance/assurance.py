@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from farelake.defaults import HOME_CURRENCY
 from farelake.functions import (
     business_date,
+    count_total,
     currency,
     from_cents,
     is_real,
     money_total,
+    month_start,
+    positive_or_null,
     real_or_null,
     to_cents,
     whole_quotient,
@@ -118,6 +121,29 @@ def allocated_trip_revenue(boardings: DataFrame, payments: DataFrame) -> DataFra
     )
 
 
+def pass_usage(boardings: DataFrame, payments: DataFrame) -> DataFrame:
+    """Passes sold per month, franchise and currency, the rides taken on them, and what a ride thus earns."""
+    usage = rides(boardings).groupBy("payment_txn_id").agg(F.count("*").alias("rides"))
+    sales = _by_txn_id(
+        collected(payments).where(is_real("pass_id")),
+        month_start(business_date()).alias("sale_month"),
+        real_or_null("franchise_id").alias("franchise_id"),
+        currency().alias("currency"),
+        "amount",
+    )
+    return (
+        sales.join(usage, "payment_txn_id", "left")
+        .groupBy("sale_month", "franchise_id", "currency")
+        .agg(
+            F.count("*").alias("passes_sold"),
+            F.count_if(F.col("rides").isNull()).alias("unused_passes"),
+            count_total("rides").alias("rides"),
+            money_total("amount").alias("pass_revenue"),
+        )
+        .withColumn("revenue_per_ride", F.col("pass_revenue").cast("double") / positive_or_null("rides"))
+    )
+
+
 def fare_compliance_as_of(
     boardings: DataFrame, payments: DataFrame, trips: DataFrame, route_history: DataFrame
 ) -> DataFrame:

@@ -49,6 +49,11 @@ def allocated_trip_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return assurance.allocated_trip_revenue(*current_tables(spark, data_dir, BOARDINGS, PAYMENTS))
 
 
+def pass_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much passes are ridden, as a basis for pricing them."""
+    return assurance.pass_usage(*current_tables(spark, data_dir, BOARDINGS, PAYMENTS))
+
+
 def unpaid_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rides without a collected payment, per verifying conductor."""
     return assurance.unpaid_boardings(*current_tables(spark, data_dir, BOARDINGS, PAYMENTS))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.fleet import loading, service, vehicles
+from farelake.fleet import crews, loading, service, vehicles
 from farelake.marts import Marts
 from farelake.schemas import BOARDINGS, BUSES, TRIPS
 from farelake.sources import current_tables, raw_tables
@@ -33,6 +33,16 @@ def trip_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.trip_duration_percentiles(*current_tables(spark, data_dir, TRIPS))
 
 
+def peak_vehicle_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many buses each route needs at the busiest moment of each day."""
+    return service.peak_vehicle_requirement(*current_tables(spark, data_dir, TRIPS))
+
+
+def driver_duties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each bus driver's duties with their driving time and longest break."""
+    return crews.driver_duties(*current_tables(spark, data_dir, TRIPS))
+
+
 def trip_operations_bus_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with its bus and its load factor."""
     tables = raw_tables(spark, data_dir)

@@ -1,4 +1,4 @@
-"""The service as passengers meet it: how evenly buses leave, and how long they take."""
+"""Each route's service: how evenly buses leave, how long they take, and how many that needs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from farelake.defaults import LOCAL_ZONE
 from farelake.functions import cleaned, is_real, local_time, seconds_between
 from farelake.operators.ordered import previous, scan_groups
 from farelake.operators.percentiles import exact_percentiles
+from farelake.operators.temporal import peak_concurrency
 from farelake.records import has_status, running_minutes, timed_runs
 
 
@@ -52,3 +53,14 @@ def trip_duration_percentiles(trips: DataFrame, zone: str = LOCAL_ZONE) -> DataF
     return exact_percentiles(
         runs, ["route_id", "direction", "local_hour"], "minutes", {"p50_minutes": 0.5, "p90_minutes": 0.9}
     ).withColumnRenamed("value_count", "trip_count")
+
+
+def peak_vehicle_requirement(trips: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+    """Per route and local day of departure, the most completed trips under way at once, and when first.
+
+    No roster can run that day's service with fewer buses.
+    """
+    service_date = local_time("departure_time", zone).cast("date")
+    runs = timed_runs(trips).where(is_real("route_id")).withColumn("service_date", service_date)
+    peaks = peak_concurrency(runs, ["route_id", "service_date"], "departure_time", "arrival_time")
+    return peaks.withColumnRenamed("peak", "peak_vehicles")

@@ -12,7 +12,7 @@ from farelake.functions import (
     real_or_null,
     seconds_between,
 )
-from farelake.operators.ordered import previous, scan_groups
+from farelake.operators.ordered import OrderedGroups, previous, scan_groups
 from farelake.operators.temporal import overlapping_pairs, with_coverage
 from farelake.records import timed_runs
 
@@ -68,14 +68,11 @@ def bus_daily_utilisation(trips: DataFrame) -> DataFrame:
             real_or_null("driver_id").alias("driver_id"),
         )
     )
-    return (
-        with_coverage(runs, day, "departure_time", "arrival_time", "id")
-        .groupBy(*day)
-        .agg(
-            F.count("*").alias("completed_trips"),
-            (F.sum("covered_micros") / MICROS_PER_HOUR).alias("service_hours"),
-            (F.sum("gap_micros") / MICROS_PER_HOUR).alias("idle_hours"),
-            F.coalesce(F.sum("distance"), F.lit(0.0)).alias("distance_km"),
-            F.count_distinct("driver_id").alias("drivers"),
-        )
+    covering = with_coverage(OrderedGroups.of(runs, day, ["departure_time", "id"]), "arrival_time")
+    return covering.rows.groupBy(*day).agg(
+        F.count("*").alias("completed_trips"),
+        (F.sum("covered_micros") / MICROS_PER_HOUR).alias("service_hours"),
+        (F.sum("gap_micros") / MICROS_PER_HOUR).alias("idle_hours"),
+        F.coalesce(F.sum("distance"), F.lit(0.0)).alias("distance_km"),
+        F.count_distinct("driver_id").alias("drivers"),
     )

@@ -22,6 +22,10 @@ class Marts:
             raise KeyError(name)
         return getattr(self, name)
 
+    def substitute(self, name: str, rows: DataFrame) -> None:
+        """Let `rows`, such as a stored copy, stand for a mart in those that are built from it later."""
+        setattr(self, name, rows)
+
     @cached_property
     def trip_passenger_summary(self) -> DataFrame:
         return passengers.trip_passenger_summary(self._current(BOARDINGS))
@@ -75,4 +79,5 @@ class Marts:
         return operations.route_performance_summary(self.trip_operations_summary, self.route_context)
 
 
+# Each mart comes after those that it is built from.
 MART_NAMES = tuple(name for name, member in vars(Marts).items() if isinstance(member, cached_property))

@@ -83,6 +83,9 @@ class OrderedGroups:
     def rows(self) -> DataFrame:
         return self.sliced.drop(SLICE)
 
+    def with_columns(self, **columns: Column) -> OrderedGroups:
+        return replace(self, sliced=self.sliced.withColumns(columns))
+
     def scan(self, **columns: Running) -> OrderedGroups:
         """Add running values as columns. A later scan may use them, and reuses the slices."""
         earlier_rows = (

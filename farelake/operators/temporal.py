@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import epoch_micros, micros_between, whole_quotient
 from farelake.operators.joins import stack
-from farelake.operators.ordered import max_before, previous, scan_groups, sum_before
+from farelake.operators.ordered import OrderedGroups, max_before, previous, scan_groups, sum_before
 from farelake.scratch import materialize
 
 # Overlap partners are fetched in blocks of this many consecutive intervals.
@@ -122,16 +122,14 @@ def peak_concurrency(intervals: DataFrame, keys: Sequence[str], start: str, end:
     )
 
 
-def with_coverage(intervals: DataFrame, keys: Sequence[str], start: str, end: str, tie: str) -> DataFrame:
-    """Add how each interval extends the time that its group's earlier intervals cover.
+def with_coverage(intervals: OrderedGroups, end: str) -> OrderedGroups:
+    """Add how each interval extends the time that its group's earlier ones cover; they are ordered by start.
 
     `covered_micros` is the time that it adds, and `gap_micros` the uncovered time just before it.
     Summed over a group they give the length of the union of its intervals, and of the holes in it.
     """
-    swept = scan_groups(intervals, keys, [start, tie], _reached=max_before(end))
-    return swept.withColumns(
-        {
-            "covered_micros": F.greatest(micros_between(F.greatest(start, "_reached"), end), F.lit(0)),
-            "gap_micros": F.greatest(micros_between("_reached", start), F.lit(0)),
-        }
-    ).drop("_reached")
+    start = intervals.order[0]
+    return intervals.scan(covered_until=max_before(end)).with_columns(
+        covered_micros=F.greatest(micros_between(F.greatest(start, "covered_until"), end), F.lit(0)),
+        gap_micros=F.greatest(micros_between("covered_until", start), F.lit(0)),
+    )

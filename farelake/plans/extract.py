@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farelake.defaults import CUTOFF
 from farelake.functions import time_literal
 from farelake.operators.joins import stack
+from farelake.records import last_change
 from farelake.schemas import TRAFFIC_ENTITIES, Entity
 from farelake.sources import Source, Warehouse
 
@@ -75,9 +76,7 @@ def next_cutoff(
     It comes from the stored rows, so a load that failed does not advance it. Times after `run_time`
     are clock errors, which would otherwise make every later load skip rows.
     """
-    times = [F.col("created_at"), F.col("updated_at")]
-    newest = F.greatest(*(F.when(time <= time_literal(run_time), time) for time in times))
-    mark = history.agg(F.max(newest)).first()[0]
+    mark = history.agg(F.max(last_change(run_time))).first()[0]
     return first if mark is None else mark - overlap
 
 

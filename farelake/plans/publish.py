@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,21 +12,21 @@ from farelake.marts import MART_NAMES, Marts
 from farelake.operators.joins import stack
 from farelake.operators.versions import latest_version
 from farelake.quality.checks import validation_report
-from farelake.schemas import MART_ENTITIES
-from farelake.sources import Warehouse
+from farelake.schemas import MART_ENTITIES, Entity
+from farelake.sources import RawTables, Warehouse, catalog
 
 log = logging.getLogger(__name__)
 
 REPORT_TABLE = "validation_report"
 
 
-def create_views(warehouse: Warehouse) -> None:
+def create_views(warehouse: Warehouse, entities: Sequence[Entity] = MART_ENTITIES) -> None:
     """Create or replace a view for each mart, and `raw_<table>` and `current_<table>` beneath them.
 
     The views hold no rows, so later loads show in them at once. This session reads them by their bare
     names, and the application's other sessions through the global temporary database.
     """
-    histories = {entity: warehouse.live_history(entity) for entity in MART_ENTITIES}
+    histories = {entity: warehouse.live_history(entity) for entity in entities}
     current = {entity: latest_version(history, entity) for entity, history in histories.items()}
     marts = Marts(current.__getitem__)
     views = {
@@ -54,6 +54,22 @@ def publish_marts(warehouse: Warehouse) -> DataFrame:
     return report.read()
 
 
+def export_marts(raw: RawTables, warehouse: Warehouse, database: str = "marts") -> None:
+    """Store every mart of `raw`, and point the permanent view `<database>.<mart>` at the stored rows.
+
+    This is how other applications that share the metastore read the marts, without resolving the raw
+    history in every dashboard query. All marts are stored before the first view moves.
+    """
+    tables = {name: warehouse.table(f"exports/{name}") for name in MART_NAMES}
+    marts = Marts(raw.current)
+    for name, table in tables.items():
+        log.info("exported %d rows of %s", table.overwrite(marts.named(name)), name)
+        marts.substitute(name, table.read())
+    catalog.create_database(warehouse.spark, database, f"{warehouse.location}/catalog/{database}")
+    for name, table in tables.items():
+        catalog.point_view(table, catalog.quoted(database, name))
+
+
 def row_counts(marts: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows that each of the named marts returns."""
     return stack(

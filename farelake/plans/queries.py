@@ -4,6 +4,7 @@ Each works on its own copy of the raw tables, with the default cutoff, and retur
 """
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,6 +73,13 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish.row_counts({name: spark.sql(f"SELECT * FROM {name}") for name in MART_NAMES})
 
 
+def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the marts behind permanent views in a new database; returns the rows found under each name."""
+    database = f"marts_{uuid4().hex}"
+    publish.export_marts(TableFolder(spark, data_dir), empty_warehouse(spark), database)
+    return publish.row_counts({name: spark.table(f"{database}.{name}") for name in MART_NAMES})
+
+
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty warehouse, load again at a later cutoff, and count what each load appended."""
     folder, cutoffs = TableFolder(spark, data_dir), [CUTOFF, LATER_CUTOFF]

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from farelake.functions import ZERO_UUID, count_total
-from farelake.operators.joins import stack
+from farelake.functions import MICROS_PER_HOUR, ZERO_UUID, count_total, micros_between
+from farelake.operators.joins import lookup, stack
+from farelake.records import last_change
 from farelake.schemas import (
     BOARDINGS,
     BUSES,
@@ -23,6 +25,8 @@ from farelake.schemas import (
 )
 from farelake.sources import RawTables, Source
 
+OVERLAP_CHOICES_HOURS = (0, 1, 6, 24, 48, 96, 168)
+
 # For each table that points at others: the name of each link, its column and its target.
 LINKS = {
     BOARDINGS: [("boarding_trip", "trip_id", TRIPS), ("boarding_payment", "payment_txn_id", PAYMENTS)],
@@ -93,6 +97,40 @@ def raw_load_audit(tables: RawTables, entities: Sequence[Entity] = ENTITIES) ->
     )
 
 
+def extract_overlap_audit(
+    tables: RawTables, run_time: datetime, overlap_hours: Sequence[int] = OVERLAP_CHOICES_HOURS
+) -> DataFrame:
+    """Per table and choice of overlap, the past changes that an incremental extract would have missed.
+
+    A change is missed if, when it first arrived, it lay more than the overlap behind the newest change
+    of all earlier loads.
+    """
+    changes = stack(
+        tables.history(entity).select(
+            F.lit(entity.raw_name).alias("table_name"), "id", "load_seq", last_change(run_time).alias("time")
+        )
+        for entity in TRAFFIC_ENTITIES
+    ).dropna()
+    arrivals = changes.groupBy("table_name", "id", "time").agg(F.min("load_seq").alias("load_seq"))
+    earlier_loads = Window.partitionBy("table_name").orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
+    marks = arrivals.groupBy("table_name", "load_seq").agg(F.max(F.max("time")).over(earlier_loads).alias("mark"))
+    lateness = micros_between("time", "mark")
+    outcomes = [
+        F.struct(
+            F.lit(hours).alias("overlap_hours"),
+            F.count("*").alias("changes"),
+            F.count_if(lateness > hours * MICROS_PER_HOUR).alias("missed_changes"),
+        )
+        for hours in overlap_hours
+    ]
+    return (
+        lookup(arrivals, marks, "table_name", "load_seq")
+        .groupBy("table_name")
+        .agg(F.inline(F.array(*outcomes)))
+        .withColumn("missed_share", F.col("missed_changes") / F.col("changes"))
+    )
+
+
 def _profiled_text(field: StructField) -> Column:
     """A text that is equal exactly where the values are; 0.0 and -0.0 are one value."""
     value = F.col(field.name)

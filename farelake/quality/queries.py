@@ -1,7 +1,10 @@
 """The checks and audits over the tables at a location."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.defaults import SNAPSHOT_TIME
 from farelake.marts import Marts
 from farelake.marts import queries as marts
 from farelake.quality import audits, checks
@@ -49,6 +52,11 @@ def raw_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.raw_load_audit(raw_tables(spark, data_dir))
 
 
+def extract_overlap_audit(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """How far back an incremental extract must reach to catch the rows that arrive late."""
+    return audits.extract_overlap_audit(raw_tables(spark, data_dir), run_time)
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each column of the current boardings, payments and trips is filled."""
     return audits.raw_column_profile(raw_tables(spark, data_dir))

@@ -4,10 +4,12 @@ Apply them to current rows. Filtering the history first would let a superseded v
 boarding that was cancelled or a payment that was refunded.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions import cleaned, is_real, seconds_between
+from farelake.functions import cleaned, is_real, seconds_between, time_literal
 from farelake.operators.joins import lookup
 
 # The statuses of a passenger who really got on.
@@ -43,6 +45,12 @@ def timed_runs(trips: DataFrame) -> DataFrame:
     return trips.where(has_status("completed") & (F.col("arrival_time") > F.col("departure_time")))
 
 
+def last_change(until: datetime) -> Column:
+    """When a row was last created or updated. Times after `until` are clock errors, and are ignored."""
+    times = [F.col("created_at"), F.col("updated_at")]
+    return F.greatest(*(F.when(time <= time_literal(until), time) for time in times))
+
+
 def running_minutes() -> Column:
     """How long a trip took."""
     return seconds_between("departure_time", "arrival_time") / 60

@@ -28,6 +28,11 @@ def rider_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
     return riders.rider_journeys(*current_tables(spark, data_dir, BOARDINGS))
 
 
+def route_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Between which routes riders change, and how long they wait."""
+    return riders.route_transfer_flows(*current_tables(spark, data_dir, BOARDINGS, TRIPS))
+
+
 def rider_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each week's new riders who ride again in later weeks."""
     return riders.rider_retention(*current_tables(spark, data_dir, BOARDINGS))

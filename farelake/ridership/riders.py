@@ -1,11 +1,11 @@
-"""Riders over time: their journeys, and whether they come back."""
+"""Riders over time: their journeys, where they change buses, and whether they come back."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions import seconds_between, week_start
-from farelake.operators.ordered import OrderedGroups, previous, sum_before
-from farelake.records import account_rides
+from farelake.functions import is_real, seconds_between, week_start
+from farelake.operators.ordered import OrderedGroups, previous, scan_groups, sum_before
+from farelake.records import account_rides, with_trip
 
 # The longest wait between two rides of one journey.
 TRANSFER_SECONDS = 45 * 60
@@ -48,6 +48,33 @@ def rider_journeys(boardings: DataFrame, transfer_seconds: float = TRANSFER_SECO
     )
 
 
+def route_transfer_flows(
+    boardings: DataFrame, trips: DataFrame, transfer_seconds: float = TRANSFER_SECONDS
+) -> DataFrame:
+    """Changes from one route to another: how many, by how many accounts, and after how long a wait.
+
+    A change is a rider's next ride, on another route, begun soon after they tapped off. Many `transfers`
+    by few `riders` point to a shared account rather than to a connection worth timetabling.
+    """
+    legs = with_trip(account_rides(boardings), trips, "route_id").select(
+        "user_id", "onboarded_at", "id", "route_id", "alighted_at"
+    )
+    chained = scan_groups(
+        legs, ["user_id"], ["onboarded_at", "id"], before=previous(F.struct("route_id", "alighted_at"))
+    )
+    left, joined = F.col("before.route_id"), F.col("route_id")
+    wait = seconds_between("before.alighted_at", "onboarded_at")
+    return (
+        chained.where(is_real(left) & is_real(joined) & (left != joined) & wait.between(0, transfer_seconds))
+        .groupBy(left.alias("from_route_id"), joined.alias("to_route_id"))
+        .agg(
+            F.count("*").alias("transfers"),
+            F.count_distinct("user_id").alias("riders"),
+            F.avg(wait).alias("mean_wait_seconds"),
+        )
+    )
+
+
 def rider_retention(boardings: DataFrame) -> DataFrame:
     """Of the riders who first rode in a week, how many ride in each later week.
 

@@ -1,4 +1,4 @@
-"""Stored tables as external tables of Spark's catalog. Nothing here touches a data file."""
+"""Stored tables as views and external tables of Spark's catalog. Nothing here touches a data file."""
 
 from __future__ import annotations
 
@@ -22,6 +22,18 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(location)}")
 
 
+def point_view(table: StoredTable, name: str) -> None:
+    """Create or replace, under the quoted `name`, a permanent view of the table as it is now."""
+    fields = table.read([]).schema
+    if table.commit.folders:
+        scans = [f"SELECT * FROM {quoted('parquet', table.folder_path(each))}" for each in table.commit.folders]
+        query = " UNION ALL ".join(scans)
+    else:
+        nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in fields]
+        query = f"SELECT {', '.join(nulls)} WHERE false"
+    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
 def link(table: StoredTable, name: str) -> DataFrame:
     """Show an unsplit table under the quoted `name`, and return a frame that follows its changes.
 

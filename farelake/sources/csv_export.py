@@ -21,7 +21,6 @@ DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -33,17 +32,23 @@ class CsvExport(Source):
 
     spark: SparkSession
     location: str
+    # Stated rather than detected, because detection also rewrites the line breaks inside values.
+    line_ending: str = "\n"
 
     def write(self, entity: Entity, rows: DataFrame, rows_per_file: int = 500_000) -> None:
         """Export `rows` as the table's folder, which must not exist yet."""
         rows.select(*entity.columns).write.options(
-            **DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS", maxRecordsPerFile=rows_per_file
+            **DIALECT,
+            lineSep=self.line_ending,
+            timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+            maxRecordsPerFile=rows_per_file,
         ).csv(f"{self.location}/{entity.name}")
 
     def read(self, entity: Entity, cutoff: datetime | None = None) -> DataFrame:
         """Read under the declared schema. A wrong header or an unreadable record fails the load."""
         reader = self.spark.read.schema(entity.schema).options(
             **DIALECT,
+            lineSep=self.line_ending,
             multiLine=True,
             mode="FAILFAST",
             enforceSchema=False,

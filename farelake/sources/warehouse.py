@@ -18,7 +18,10 @@ LAST_LOAD = "last_load_seq"
 
 
 class Warehouse(RawTables):
-    """All state is in storage, so any process that opens the same location carries on where another stopped."""
+    """All state is in storage, so a process that opens the same location carries on where another stopped.
+
+    Any number of jobs may read at once, but only one may load: load numbers are not reserved.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
@@ -43,7 +46,7 @@ class Warehouse(RawTables):
 
     def live_history(self, entity: Entity) -> DataFrame:
         """The raw table as it is whenever a query on it runs."""
-        catalog.create_database(self.spark, self._database, f"{self.location}/catalog")
+        catalog.create_database(self.spark, self._database, f"{self.location}/catalog/{self._database}")
         return catalog.link(self.raw(entity), self._catalog_name(entity))
 
     def next_load_seq(self) -> int:
