@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from farelake.functions import (
     cleaned,
     currency,
+    epoch_micros,
     from_cents,
     is_real,
     money_total,
@@ -15,7 +16,6 @@ from farelake.functions import (
     to_cents,
 )
 from farelake.operators.ordered import previous, scan_groups
-from farelake.operators.temporal import as_of_join
 from farelake.records import collected, has_status
 
 # A KLL sketch of this size misplaces a quantile by under 0.1% of the rows.
@@ -40,17 +40,24 @@ def duplicate_charges(payments: DataFrame, within_seconds: float = 300) -> DataF
 
 def payment_retry_recovery(payments: DataFrame, within_seconds: float = 1800) -> DataFrame:
     """Per day and method, the failures that the rider's next successful payment soon made good."""
-    attempts = payments.where(is_real("user_id") & F.col("created_at").isNotNull())
-    failures = attempts.where(has_status("failed")).select(
-        "id", "user_id", "created_at", "amount", payment_method().alias("payment_method")
-    )
-    successes = collected(attempts).select("user_id", F.col("created_at").alias("succeeded_at")).distinct()
-    followed = as_of_join(
-        failures, successes, ["user_id"], "created_at", "succeeded_at", forward=True, inclusive=False
+    attempts = payments.where(
+        has_status("failed", "successful") & is_real("user_id") & F.col("created_at").isNotNull()
+    ).select(
+        "user_id",
+        (-epoch_micros("created_at")).alias("age"),
+        has_status("successful").alias("succeeded"),
+        "id",
+        "created_at",
+        "amount",
+        payment_method().alias("payment_method"),
     )
+    # Going back in time, the success last passed is the next one. Of a tie, failures are passed first.
+    success = previous(F.when(F.col("succeeded"), F.col("created_at")))
+    scanned = scan_groups(attempts, ["user_id"], ["age", "succeeded", "id"], succeeded_at=success)
+    failures = scanned.where(~F.col("succeeded"))
     delay = seconds_between("created_at", "succeeded_at")
     recovery = F.when(delay <= within_seconds, delay)
-    return followed.groupBy(F.col("created_at").cast("date").alias("payment_date"), "payment_method").agg(
+    return failures.groupBy(F.col("created_at").cast("date").alias("payment_date"), "payment_method").agg(
         F.count("*").alias("failed_payments"),
         F.count(recovery).alias("recovered_payments"),
         F.avg(recovery).alias("mean_recovery_seconds"),

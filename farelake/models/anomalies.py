@@ -21,7 +21,7 @@ MEASURES = ("passengers", "revenue", "minutes", "distance_km", "revenue_per_pass
 PEER_GROUPS = {
     "route_hour": ["route_id", "local_hour"],
     "route": ["route_id"],
-    "deployment_type": ["deployment_type"],
+    "similar_length": ["length_band"],
 }
 MIN_PEERS = 20
 
@@ -36,20 +36,24 @@ REVIEW_SCORE = 5.0
 
 
 def trip_measures(trip_operations: DataFrame, routes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """The measures of each completed trip, from `trip_operations_summary` and `route_context`."""
+    """The measures of each completed trip, from `trip_operations_summary` and `route_context`.
+
+    An empty trip has no revenue to judge: whether it is odd to be empty shows in its passengers.
+    """
     passengers, revenue = F.col("calculated_passenger_count"), F.col("linked_trip_revenue")
     distance = finite_or_null("distance_covered")
     completed = trip_operations.where(F.col("trip_status") == "completed")
-    return lookup(completed, routes.select("route_id", "route_code", "deployment_type"), "route_id").select(
+    length_band = F.floor(2 * F.log2(finite_or_null("distance_km"))).alias("length_band")
+    return lookup(completed, routes.select("route_id", "route_code", length_band), "route_id").select(
         "trip_id",
         "trip_date",
         "franchise_id",
         "route_id",
         "route_code",
-        "deployment_type",
+        "length_band",
         F.hour(local_time("departure_time", zone)).alias("local_hour"),
         passengers.alias("passengers"),
-        revenue.alias("revenue"),
+        F.when(passengers > 0, revenue).alias("revenue"),
         running_minutes().alias("minutes"),
         distance.alias("distance_km"),
         (revenue.cast("double") / positive_or_null(passengers)).alias("revenue_per_passenger"),
@@ -86,7 +90,7 @@ def anomaly_scores(measures: DataFrame) -> DataFrame:
 
 def _scaled(measure: str) -> Column:
     """Like a logarithm, so that ratios count rather than differences, but defined for zero and below."""
-    return F.asinh(F.col(measure).cast("double"))
+    return F.signum(measure) * F.log1p(F.abs(measure))
 
 
 def _baseline(group: str) -> Column:
@@ -102,5 +106,5 @@ def _finding(measure: str) -> Column:
         F.abs(deviation).alias("anomaly_score"),
         F.lit(measure).alias("unusual_measure"),
         deviation.alias("deviation"),
-        F.sinh(median).alias("typical_value"),
+        (F.signum(median) * F.expm1(F.abs(median))).alias("typical_value"),
     )

@@ -11,8 +11,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions import currency, payment_method, revenue_type
+from farelake.functions import count_total, currency, payment_method, revenue_type
 from farelake.records import has_status
+from farelake.scratch import materialize_measuring
 
 FEATURES = ["method", "hour", "method_hour", "magnitude", "currency", "revenue_type", "franchise_id"]
 HASHED_FEATURES = 1 << 14
@@ -37,17 +38,23 @@ def examples(payments: DataFrame) -> DataFrame:
 
 def train(training: DataFrame, path: str) -> None:
     """Fit to rows of `examples` and save. Unless both outcomes occur, the model is their smoothed rate."""
-    attempts, failures = training.agg(F.count("*"), F.count_if("failed")).first()
+    # Equal attempts become one weighted row, so the iterations do not grow with the payments.
+    kinds, (attempts, failures) = materialize_measuring(
+        training.groupBy(*FEATURES, F.col("failed").cast("int").alias("label")).count(),
+        F.array(count_total("count"), count_total(F.col("count") * F.col("label"))),
+    )
     if 0 < failures < attempts:
         stages = [
             FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=HASHED_FEATURES),
             # Unscaled features make the penalty hold back rare categories most.
-            LogisticRegression(regParam=10 / attempts, standardization=False, maxIter=40, tol=1e-4),
+            LogisticRegression(
+                weightCol="count", regParam=10 / attempts, standardization=False, maxIter=40, tol=1e-4
+            ),
         ]
     else:
         rate = (failures + 1) / (attempts + 2)
         stages = [SQLTransformer(statement=f"SELECT *, double({rate}) AS failure_probability FROM __THIS__")]
-    Pipeline(stages=stages).fit(training.withColumn("label", F.col("failed").cast("double"))).save(path)
+    Pipeline(stages=stages).fit(kinds).save(path)
 
 
 def score(rows: DataFrame, path: str) -> DataFrame:

@@ -4,9 +4,9 @@ A forecast is the route's level times a weekday index, with recent weeks weighin
 own weekdays are mostly noise, so it borrows the network's pattern; a busy one keeps its own.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import business_date, is_real
@@ -76,7 +76,7 @@ def beside_actuals(forecast: DataFrame, days: DataFrame) -> DataFrame:
     return joined.select("route_id", "trip_date", actual, "forecast_passengers")
 
 
-def _trust(trips):
+def _trust(trips: Column | int) -> Column | float:
     return trips / (trips + PATTERN_PRIOR_TRIPS)
 
 

@@ -34,7 +34,7 @@ def with_segments(profiles: DataFrame, segments: int = 4) -> DataFrame:
     """
     cell = F.struct(*(F.floor(F.col(name) * GRID_STEPS) for name in SHARES))
     grid, cells = materialize_measuring(_mean_shares(profiles, cell.alias("cell")), F.count("*"))
-    if not cells:
+    if cells < 2:
         return profiles.withColumn("segment", F.lit(0))
     assembler = VectorAssembler(inputCols=list(SHARES), outputCol="features")
     kmeans = KMeans(k=segments, weightCol="riders", predictionCol="segment", tol=0.001)

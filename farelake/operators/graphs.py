@@ -158,7 +158,8 @@ def reach_by_hops(memberships: DataFrame) -> DataFrame:
     masks, total = materialize_measuring(own_bits, bits)
     gains = []
     for hops in count(1):
-        wider, wider_total = materialize_measuring(pass_on(pass_on(masks, "node", "group"), "group", "node"), bits)
+        at_groups = pass_on(masks, "node", "group")
+        wider, wider_total = materialize_measuring(pass_on(at_groups, "group", "node"), bits)
         gains += [tally(wider, hops, 1), tally(masks, hops, -1)]
         if wider_total == total:
             break

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 
 def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left") -> DataFrame:
-    """Give each fact the columns of the one `dimension` row with the same `keys`; null equals null.
+    """Join `facts` to a `dimension` that has one row, or a few, per value of `keys`; null equals null.
 
     A dimension usually comes straight from a window or aggregate on its key. A plain equi-join would
     inherit that partitioning, and adaptive execution cannot split a skewed partition unless both sides

@@ -2,8 +2,8 @@
 
 A window partitioned by rider or bus sorts a whole group in one task, and the shared walk-in account
 alone holds a large part of all rows. Here the rows are cut into even ranges of (group, order), so a big
-group spans many slices. Each slice is scanned on its own, and what a group has accumulated in earlier
-slices is carried in. The result is exactly that of the single window.
+group spans many slices. Each slice is scanned by a task of its own, and what a group has accumulated at
+the end of a slice is carried into the next. The result is exactly that of the single window.
 """
 
 from __future__ import annotations
@@ -23,11 +23,10 @@ SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Running:
-    """An aggregate of the rows before a row, in the three forms that slicing needs."""
+    """An aggregate of the values before a row, and how to combine those of an earlier and a later run."""
 
     value: Column
-    in_order: Callable[[Column], Column]
-    of_slice: Callable[[Column, Column], Column]
+    aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
 
 
@@ -35,29 +34,22 @@ def sum_before(value: ColumnOrName) -> Running:
     """The sum of the earlier rows' values; 0 for the first row."""
     return Running(
         as_column(value),
-        in_order=F.sum,
-        of_slice=lambda values, _position: F.sum(values),
-        combine=lambda carried, local: F.coalesce(carried, F.lit(0)) + F.coalesce(local, F.lit(0)),
+        aggregate=F.sum,
+        combine=lambda early, late: F.coalesce(early, F.lit(0)) + F.coalesce(late, F.lit(0)),
     )
 
 
 def max_before(value: ColumnOrName) -> Running:
     """The greatest of the earlier rows' values."""
-    return Running(
-        as_column(value),
-        in_order=F.max,
-        of_slice=lambda values, _position: F.max(values),
-        combine=F.greatest,
-    )
+    return Running(as_column(value), aggregate=F.max, combine=F.greatest)
 
 
 def previous(value: ColumnOrName) -> Running:
     """The value of the nearest earlier row in which it is not null."""
     return Running(
         as_column(value),
-        in_order=lambda values: F.last(values, ignorenulls=True),
-        of_slice=lambda values, position: F.max_by(values, F.when(values.isNotNull(), position)),
-        combine=lambda carried, local: F.coalesce(local, carried),
+        aggregate=lambda values: F.last(values, ignorenulls=True),
+        combine=lambda early, late: F.coalesce(late, early),
     )
 
 
@@ -71,13 +63,9 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
-        """Slice `rows`, which `order` must tell apart within each group.
-
-        Spark may choose other range bounds each time it runs a plan, so the slices are written down:
-        the scan and the carries have to see the same ones.
-        """
-        ranged = rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id())
-        return cls(materialize(ranged), keys, order)
+        """Slice `rows`, which `order` must tell apart within each group."""
+        ranged = rows.repartitionByRange(*keys, *order)
+        return cls(ranged.withColumn(SLICE, F.spark_partition_id()), keys, order)
 
     @property
     def rows(self) -> DataFrame:
@@ -87,34 +75,49 @@ class OrderedGroups:
         return replace(self, sliced=self.sliced.withColumns(columns))
 
     def scan(self, **columns: Running) -> OrderedGroups:
-        """Add running values as columns. A later scan may use them, and reuses the slices."""
-        earlier_rows = (
-            Window.partitionBy(*self.keys, SLICE)
+        """Add running values as new columns. A later scan may use them, and keeps the slices.
+
+        Spark may choose other range bounds each time it runs a plan. The scanned slices are therefore
+        written down, so that the carries are taken from the very slices that they are added to.
+        """
+        scanned = materialize(self._scan_each_slice(columns))
+        # There is one carry per slice, so never more than there are shuffle partitions.
+        carried = lookup(scanned, F.broadcast(self._carries(scanned, columns)), SLICE, *self.keys)
+        whole = carried.withColumns(
+            {name: running.combine(F.col("_carry")[name], F.col(name)) for name, running in columns.items()}
+        )
+        return replace(self, sliced=whole.drop("_carry", "_opens_slice", "_closes_slice"))
+
+    def _scan_each_slice(self, columns: dict[str, Running]) -> DataFrame:
+        """The running values as if each slice stood alone, with its first and last row marked."""
+        in_slice = Window.partitionBy(SLICE).orderBy(*self.keys, *self.order)
+        earlier_in_group = (
+            Window.partitionBy(SLICE, *self.keys)
             .orderBy(*self.order)
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        local = self.sliced.withColumns(
-            {name: running.in_order(running.value).over(earlier_rows) for name, running in columns.items()}
+        tasks = int(self.sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return self.sliced.repartitionById(tasks, SLICE).select(
+            "*",
+            *(each.aggregate(each.value).over(earlier_in_group).alias(name) for name, each in columns.items()),
+            F.lag(SLICE).over(in_slice).isNull().alias("_opens_slice"),
+            F.lead(SLICE).over(in_slice).isNull().alias("_closes_slice"),
         )
-        # Only one group can cross each cut, so there are fewer carries than shuffle partitions.
-        carried = lookup(local, F.broadcast(self._carries(columns)), *self.keys, SLICE)
-        combined = carried.withColumns(
-            {name: running.combine(F.col("_carry")[name], F.col(name)) for name, running in columns.items()}
-        )
-        return replace(self, sliced=combined.drop("_carry"))
 
-    def _carries(self, columns: dict[str, Running]) -> DataFrame:
-        """What each group brings into every slice that it does not begin in."""
-        position = F.struct(*self.order)
-        summaries = self.sliced.groupBy(*self.keys, SLICE).agg(
-            *(running.of_slice(running.value, position).alias(name) for name, running in columns.items())
-        )
-        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
-        earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-        carry = [running.in_order(F.col(name)).over(earlier).alias(name) for name, running in columns.items()]
-        continues = F.row_number().over(slices) > 1
-        return summaries.select(*self.keys, SLICE, F.when(continues, F.struct(*carry)).alias("_carry")).where(
-            F.col("_carry").isNotNull()
+    def _carries(self, scanned: DataFrame, columns: dict[str, Running]) -> DataFrame:
+        """For the group that opens each slice, what it had accumulated in the slices that it closed."""
+        earlier_slices = Window.partitionBy(*self.keys).orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
+        carry = [
+            each.aggregate(F.when(F.col("_closes_slice"), each.combine(F.col(name), each.value)))
+            .over(earlier_slices)
+            .alias(name)
+            for name, each in columns.items()
+        ]
+        return (
+            scanned.where(F.col("_opens_slice") | F.col("_closes_slice"))
+            .withColumn("_carry", F.struct(*carry))
+            .where("_opens_slice")
+            .select(SLICE, *self.keys, "_carry")
         )
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import lookup
-from farelake.operators.ordered import OrderedGroups, sum_before
+from farelake.operators.ordered import scan_groups, sum_before
 
 
 def exact_percentiles(
@@ -29,9 +29,8 @@ def exact_percentiles(
     positions it is interpolated linearly, or without `interpolate` it is the lower neighbour.
     """
     histogram = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_repeats"))
-    ordered = OrderedGroups.of(histogram, keys, [value])
-    sizes = ordered.rows.groupBy(*keys).agg(F.sum("_repeats").alias("value_count"))
-    placed = lookup(ordered.scan(_below=sum_before("_repeats")).rows, sizes, *keys)
+    counted = scan_groups(histogram, keys, [value], _below=sum_before("_repeats"))
+    placed = lookup(counted, counted.groupBy(*keys).agg(F.sum("_repeats").alias("value_count")), *keys)
 
     def value_at(position: Column) -> Column:
         holds = (F.col("_below") <= position) & (position < F.col("_below") + F.col("_repeats"))

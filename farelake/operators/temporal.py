@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions import epoch_micros, micros_between, whole_quotient
-from farelake.operators.joins import stack
+from farelake.functions import micros_between, whole_quotient
+from farelake.functions.columns import ColumnOrName
+from farelake.operators.joins import lookup, stack
 from farelake.operators.ordered import OrderedGroups, max_before, previous, scan_groups, sum_before
 from farelake.scratch import materialize
 
@@ -17,43 +18,22 @@ PARTNER_BLOCK = 32
 
 
 def as_of_join(
-    events: DataFrame,
-    states: DataFrame,
-    keys: Sequence[str],
-    event_time: str,
-    state_time: str,
-    *,
-    forward: bool = False,
-    inclusive: bool = True,
+    events: DataFrame, states: DataFrame, keys: Sequence[str], event_time: str, state_time: str
 ) -> DataFrame:
-    """Give each event the columns of the nearest state with the same keys, or nulls if there is none.
+    """Give each event the columns of the latest state with its keys that is not later; else nulls.
 
-    The state is the latest one before the event, or with `forward` the earliest one after it; with
-    `inclusive` it may also be simultaneous. Times must not be null, and states must be unique in keys
-    and time.
+    Times must not be null, and states must be unique in keys and time.
     """
-    direction = -1 if forward else 1
-    state_columns = [name for name in states.columns if name not in keys]
+    state = F.struct(*(name for name in states.columns if name not in keys))
+    # States have no `_turn` and so come first. The hash lets a crowd of simultaneous events be sliced.
     timeline = stack(
         [
-            events.withColumns(
-                {
-                    "_time": epoch_micros(event_time) * direction,
-                    "_side": F.lit(0),
-                    # Lets a crowd of simultaneous events be cut into several slices.
-                    "_spread": F.xxhash64(*events.columns),
-                }
-            ),
-            states.select(
-                *keys,
-                (epoch_micros(state_time) * direction).alias("_time"),
-                F.lit(-1 if inclusive else 1).alias("_side"),
-                F.struct(*state_columns).alias("_state"),
-            ),
+            events.withColumns({"_time": F.col(event_time), "_turn": F.xxhash64(*events.columns)}),
+            states.select(*keys, F.col(state_time).alias("_time"), state.alias("_state")),
         ]
     )
-    matched = scan_groups(timeline, keys, ["_time", "_side", "_spread"], _match=previous("_state"))
-    return matched.where(F.col("_side") == 0).select(*events.columns, "_match.*")
+    matched = scan_groups(timeline, keys, ["_time", "_turn"], _match=previous("_state"))
+    return matched.where(F.col("_turn").isNotNull()).select(*events.columns, "_match.*")
 
 
 def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], start: str, end: str, tie: str) -> DataFrame:
@@ -77,7 +57,7 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], start: str, end
         )
     )
 
-    def block(number):
+    def block(number: ColumnOrName) -> Column:
         return whole_quotient(number, F.lit(PARTNER_BLOCK))
 
     firsts = numbered.where(F.col("last_partner") > F.col("number")).select(
@@ -92,8 +72,7 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], start: str, end
     )
     # Spark's size estimate ignores the explode, so it must not be the ground for a broadcast.
     return (
-        firsts.hint("merge")
-        .join(seconds, [*keys, "block"])
+        lookup(firsts.hint("merge"), seconds, *keys, "block", how="inner")
         .where(F.col("number").between(F.col("first_partner"), F.col("last_partner")))
         .select(*keys, "first", "second")
     )

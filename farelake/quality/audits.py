@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -65,6 +65,11 @@ def source_warehouse_reconciliation(
     return stack(reconcile(source.read(entity), tables.current(entity), entity) for entity in entities)
 
 
+def _earlier_loads(*keys: str) -> WindowSpec:
+    """For rows already reduced to one per `keys` and load, so that no window outgrows the list of loads."""
+    return Window.partitionBy(*keys).orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
+
+
 def raw_load_audit(tables: RawTables, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """What each load brought: new keys, and versions newer than, equal to or older than those held."""
     rows = stack(
@@ -77,14 +82,10 @@ def raw_load_audit(tables: RawTables, entities: Sequence[Entity] = ENTITIES) ->
         )
         for entity in entities
     )
-    # Repeats collapse before the window, which therefore holds at most one row per load.
     deliveries = rows.groupBy("table_name", "key", "load_seq", "version").agg(F.count("*").alias("copies"))
-    earlier_loads = (
-        Window.partitionBy("table_name", "key").orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
-    )
     version, held = F.col("version"), F.col("held")
     return (
-        deliveries.withColumn("held", F.max("version").over(earlier_loads))
+        deliveries.withColumn("held", F.max("version").over(_earlier_loads("table_name", "key")))
         .groupBy("table_name", "load_seq")
         .agg(
             F.sum("copies").alias("row_count"),
@@ -112,8 +113,11 @@ def extract_overlap_audit(
         for entity in TRAFFIC_ENTITIES
     ).dropna()
     arrivals = changes.groupBy("table_name", "id", "time").agg(F.min("load_seq").alias("load_seq"))
-    earlier_loads = Window.partitionBy("table_name").orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
-    marks = arrivals.groupBy("table_name", "load_seq").agg(F.max(F.max("time")).over(earlier_loads).alias("mark"))
+    marks = (
+        arrivals.groupBy("table_name", "load_seq")
+        .agg(F.max("time").alias("newest"))
+        .withColumn("mark", F.max("newest").over(_earlier_loads("table_name")))
+    )
     lateness = micros_between("time", "mark")
     outcomes = [
         F.struct(

@@ -35,15 +35,6 @@ class CsvExport(Source):
     # Stated rather than detected, because detection also rewrites the line breaks inside values.
     line_ending: str = "\n"
 
-    def write(self, entity: Entity, rows: DataFrame, rows_per_file: int = 500_000) -> None:
-        """Export `rows` as the table's folder, which must not exist yet."""
-        rows.select(*entity.columns).write.options(
-            **DIALECT,
-            lineSep=self.line_ending,
-            timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
-            maxRecordsPerFile=rows_per_file,
-        ).csv(f"{self.location}/{entity.name}")
-
     def read(self, entity: Entity, cutoff: datetime | None = None) -> DataFrame:
         """Read under the declared schema. A wrong header or an unreadable record fails the load."""
         reader = self.spark.read.schema(entity.schema).options(
@@ -61,3 +52,15 @@ class CsvExport(Source):
             rows.first()
         # Spark would hand a plain comparison to the parser, which then skips broken records unreported.
         return rows.where(passes_cutoff(F.greatest("created_at", "updated_at"), entity, cutoff))
+
+
+def write_export(rows: DataFrame, entity: Entity, location: str, rows_per_file: int = 500_000) -> CsvExport:
+    """Add a table to the export at `location`, which must not have it yet, and return that export."""
+    export = CsvExport(rows.sparkSession, location)
+    rows.select(*entity.columns).write.options(
+        **DIALECT,
+        lineSep=export.line_ending,
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        maxRecordsPerFile=rows_per_file,
+    ).csv(f"{location}/{entity.name}")
+    return export

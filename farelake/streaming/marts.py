@@ -5,16 +5,26 @@ each batch is appended to a history, and the mart catches up with it as it would
 A batch that is appended twice adds only repeated rows, which change no mart.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import stack
 from farelake.plans import incremental
-from farelake.schemas import BOARDINGS, PAYMENTS
+from farelake.schemas import BOARDINGS, PAYMENTS, Entity
 from farelake.sources import StoredTable
 from farelake.streaming.live import LiveTable
 
 
+def _keeping_only(rows: DataFrame, entity: Entity, needed: Sequence[str]) -> DataFrame:
+    """Blank what the mart never reads, so that its history is small and holds no passenger names."""
+    kept = {entity.key, "created_at", "updated_at", *needed}
+    return rows.withColumns(
+        {name: F.lit(None).cast(kind) for name, kind in entity.fields.items() if name not in kept}
+    )
+
+
 class LiveDailyRevenue(LiveTable):
     """`daily_revenue`, corrected as payments settle, change and are refunded."""
 
@@ -29,7 +39,7 @@ class LiveDailyRevenue(LiveTable):
         return incremental.daily_revenue_table(self.home)
 
     def apply_batch(self, batch: DataFrame) -> None:
-        self.home.append_raw(PAYMENTS, batch)
+        self.home.append_raw(PAYMENTS, _keeping_only(batch, PAYMENTS, incremental.REVENUE_INPUTS))
         incremental.update_daily_revenue(self.home)
 
 
@@ -58,5 +68,6 @@ class LiveTripPassengerRevenue(LiveTable):
 
     def apply_batch(self, batch: DataFrame) -> None:
         for entity in self.inputs:
-            self.home.append_raw(entity, batch.where(F.col("entity") == entity.name))
+            rows = batch.where(F.col("entity") == entity.name)
+            self.home.append_raw(entity, _keeping_only(rows, entity, incremental.TRIP_INPUTS[entity]))
         incremental.update_trip_passenger_revenue(self.home)

@@ -55,7 +55,7 @@ LABELS = {
     "deployment_type": ["city", "express"],
 }
 TEXTS = ["", " ", " 007 ", "NULL", "null", "\\N", "a,b", '"', '""', 'say "hi"', "\\", '\\"', "#x", "名前 🚌"]
-TEXTS += ["one\ntwo", "one\r\ntwo\r", "\n", "\t", "﻿x", "long " * 9000]
+TEXTS += ["one\ntwo", "one\r\ntwo\r", "\n", "\t", "\ufeffx", "long " * 9000]
 AMOUNTS = ["1000.00", "1000.00", "1500.00", "0.00", "0.01", "100.00", "-100.01", "9999999999999999.99"]
 MEASURES = [0.0, -0.0, 0.1, 1.5, 7.25, 12.0, 31.0, -3.0, 1e15, float("nan"), float("inf"), float("-inf")]
 BAD_STAGE_LISTS = ['["stage-1","sta', "", "null", "{}", '"stage-1"', "['stage-1','stage-2']", '["a","b"] x']

@@ -22,6 +22,11 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text; after an action on `rows`, with the choices that adaptive execution made."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows in an order that tiny differences between floats cannot change."""
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
@@ -34,10 +39,9 @@ def _same(left, right) -> bool:
     return left == right
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and rows must be equal, in any order of rows."""
-    got = actual.toArrow()
-    wanted = expected if isinstance(expected, pa.Table) else expected.toArrow()
+    got, wanted = (rows if isinstance(rows, pa.Table) else rows.toArrow() for rows in (actual, expected))
     assert [(f.name, f.type) for f in got.schema] == [(f.name, f.type) for f in wanted.schema]
     assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows instead of {wanted.num_rows}"
     for row, wanted_row in zip(_sorted_rows(got), _sorted_rows(wanted), strict=True):
