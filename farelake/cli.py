@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -13,15 +14,15 @@ from farelake.defaults import CUTOFF
 from farelake.errors import FarelakeError
 from farelake.plans import dimensions, extract, incremental, maintenance, publish, validation
 from farelake.plans.refresh import refresh
-from farelake.plans.sandbox import import_history
 from farelake.quality.audits import source_warehouse_reconciliation
 from farelake.quality.checks import check_source_counts
-from farelake.registry import all_queries
-from farelake.schemas import ENTITIES, MART_ENTITIES, ROUTES, Entity
+from farelake.registry import Query, all_queries
+from farelake.schemas import ENTITIES, MART_ENTITIES, ROUTES, TRIPS, Entity
 from farelake.scratch import scratch_scope
 from farelake.session import build_session
-from farelake.sources import CsvExport, Database, Source, TableFolder, Warehouse
+from farelake.sources import CsvExport, Database, Source, TableFolder, Warehouse, raw_tables
 from farelake.streaming import LIVE_TABLES
+from farelake.streaming.backfill import backfill
 
 log = logging.getLogger(__name__)
 
@@ -59,14 +60,17 @@ def _check_source(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _import_history(spark: SparkSession, args: Namespace) -> None:
     """copy raw tables from a Parquet folder into the warehouse"""
-    import_history(TableFolder(spark, args.folder), Warehouse(spark, args.warehouse), _entities(args))
+    extract.import_history(TableFolder(spark, args.folder), Warehouse(spark, args.warehouse), _entities(args))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """extract, recreate the marts and report the validation totals"""
     warehouse = Warehouse(spark, args.warehouse)
     cutoffs = _cutoffs(warehouse, args)
-    return refresh(_source(spark, args), warehouse, cutoffs, args.run_time, _entities(args)).report
+    outcome = refresh(_source(spark, args), warehouse, cutoffs, args.run_time, _entities(args))
+    if args.export_to:
+        publish.export_marts(warehouse, warehouse, args.export_to)
+    return outcome.report
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
@@ -83,6 +87,13 @@ def _load_payments(spark: SparkSession, args: Namespace) -> DataFrame:
     return load.verdicts.groupBy("outcome", "reason").count()
 
 
+def _merge_trips(spark: SparkSession, args: Namespace) -> DataFrame:
+    """merge the changed trips into the stored table of current trips"""
+    warehouse = Warehouse(spark, args.warehouse)
+    batch = extract.stamp_version(_source(spark, args).read(TRIPS, args.cutoff), TRIPS, args.run_time)
+    return dimensions.upsert_current_trips(warehouse, warehouse, batch).groupBy("action").count()
+
+
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """recreate the marts without loading, and report the validation totals"""
     return publish.publish_marts(Warehouse(spark, args.warehouse))
@@ -132,6 +143,8 @@ def _show(spark: SparkSession, args: Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """keep a live table up with the files that arrive in an inbox"""
     live = LIVE_TABLES[args.name](Warehouse(spark, args.warehouse))
+    if args.backfill_from:
+        backfill(live, raw_tables(spark, args.backfill_from), args.inbox)
     live.follow(args.inbox, args.every)
     return live.read()
 
@@ -144,7 +157,14 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     """run a report, audit, model or dry run by name"""
-    return all_queries()[args.name](spark, args.location)
+    query = all_queries()[args.name]
+    return query(spark, args.location, **{name: getattr(args, name) for name in _settings_of(query)})
+
+
+def _settings_of(query: Query) -> dict[str, object]:
+    """A query's optional parameters with their defaults; each becomes an option of its command."""
+    parameters = inspect.signature(query).parameters.values()
+    return {each.name: each.default for each in parameters if each.default is not each.empty}
 
 
 def _with_source(parser: ArgumentParser) -> None:
@@ -195,9 +215,12 @@ def build_parser() -> ArgumentParser:
     loading = (_with_source, _with_warehouse, _with_load_times)
     add("check-source", _check_source, _with_source, _with_tables(ENTITIES), _with_output)
     add("import-history", _import_history, _with_warehouse, _with_tables(ENTITIES)).add_argument("folder")
-    add("refresh", _refresh, *loading, _with_overlap, _with_tables(MART_ENTITIES), _with_output)
+    add("refresh", _refresh, *loading, _with_overlap, _with_tables(MART_ENTITIES), _with_output).add_argument(
+        "--export-to", metavar="DATABASE", help="afterwards, export the marts to this database"
+    )
     add("extract", _extract, *loading, _with_overlap, _with_tables(ENTITIES))
     add("load-payments", _load_payments, *loading, _with_output)
+    add("merge-trips", _merge_trips, *loading, _with_output)
     add("publish", _publish, _with_warehouse, _with_output)
     add("export", _export, _with_warehouse).add_argument("--database", default="marts")
     add("update", _update, _with_warehouse)
@@ -211,6 +234,7 @@ def build_parser() -> ArgumentParser:
     stream = add("stream", _stream, _with_warehouse, _with_output)
     stream.add_argument("name", choices=LIVE_TABLES)
     stream.add_argument("--inbox", required=True, metavar="FOLDER")
+    stream.add_argument("--backfill-from", metavar="LOCATION", help="first deliver these raw tables")
     stream.add_argument("--every", help='such as "1 minute"; default: stop once caught up')
 
     names = add("run", _run).add_subparsers(dest="name", required=True, metavar="NAME")
@@ -218,6 +242,11 @@ def build_parser() -> ArgumentParser:
         subparser = names.add_parser(name, help=query.__doc__.replace("%", "%%"))
         subparser.add_argument("location", help="a warehouse, or a folder of Parquet tables")
         _with_output(subparser)
+        for setting, default in _settings_of(query).items():
+            parse = datetime.fromisoformat if isinstance(default, datetime) else str
+            subparser.add_argument(
+                f"--{setting.replace('_', '-')}", type=parse, default=default, help="default: %(default)s"
+            )
     return parser
 
 

@@ -35,7 +35,7 @@ def revenue_restatements(
 
 def top_routes_by_franchise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five routes that earned each franchise most in each week."""
-    marts = Marts(raw_tables(spark, data_dir).current)
+    marts = Marts(raw_tables(spark, data_dir))
     return statements.top_routes_by_franchise(marts.trip_operations_summary, marts.route_context)
 
 

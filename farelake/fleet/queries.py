@@ -46,7 +46,7 @@ def driver_duties(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_operations_bus_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trip with its bus and its load factor."""
     tables = raw_tables(spark, data_dir)
-    trip_operations = Marts(tables.current).trip_operations_summary
+    trip_operations = Marts(tables).trip_operations_summary
     return loading.trip_operations_bus_enriched(trip_operations, tables.current(BUSES))
 
 

@@ -1,5 +1,5 @@
 WITH runs AS (
-    SELECT *, (departure_time + INTERVAL 3 HOUR)::DATE AS service_date
+    SELECT *, timezone('Africa/Kampala', timezone('UTC', departure_time))::DATE AS service_date
     FROM {timed_runs} WHERE route_id <> {zero_uuid}
 )
 SELECT route_id, service_date, count(*) AS peak_vehicles, peak_time

@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
 
 from farelake.marts import operations, passengers, revenue
-from farelake.schemas import BOARDINGS, PAYMENTS, ROUTES, TRIPS, Entity
+from farelake.schemas import BOARDINGS, PAYMENTS, ROUTES, TRIPS
+from farelake.sources import RawTables
 
 
 class Marts:
-    """The marts over one set of current tables. A table is opened only when a mart needs it."""
+    """The marts over one set of raw tables. A table is opened only when a mart needs it.
 
-    def __init__(self, current: Callable[[Entity], DataFrame]) -> None:
-        self._current = cache(current)
+    Payments and trips are dated on the calendar of `zone`.
+    """
+
+    def __init__(self, tables: RawTables, zone: str = "UTC") -> None:
+        self._current = cache(tables.current)
+        self._zone = zone
 
     def named(self, name: str) -> DataFrame:
         if name not in MART_NAMES:
@@ -36,7 +40,7 @@ class Marts:
 
     @cached_property
     def daily_revenue(self) -> DataFrame:
-        return revenue.daily_revenue(self._current(PAYMENTS))
+        return revenue.daily_revenue(self._current(PAYMENTS), self._zone)
 
     @cached_property
     def revenue_by_type(self) -> DataFrame:
@@ -52,7 +56,7 @@ class Marts:
 
     @cached_property
     def trip_context(self) -> DataFrame:
-        return operations.trip_context(self._current(TRIPS))
+        return operations.trip_context(self._current(TRIPS), self._zone)
 
     @cached_property
     def trip_revenue_summary(self) -> DataFrame:
@@ -79,5 +83,4 @@ class Marts:
         return operations.route_performance_summary(self.trip_operations_summary, self.route_context)
 
 
-# Each mart comes after those that it is built from.
 MART_NAMES = tuple(name for name, member in vars(Marts).items() if isinstance(member, cached_property))

@@ -22,13 +22,13 @@ def route_context(routes: DataFrame) -> DataFrame:
     )
 
 
-def trip_context(trips: DataFrame) -> DataFrame:
+def trip_context(trips: DataFrame, zone: str = "UTC") -> DataFrame:
     """Every trip with cleaned labels and its business date, which ignores the departure time."""
     renames = {"id": "trip_id", "status": "trip_status", "passenger_count": "recorded_passenger_count"}
     return (
         _with_clean_labels(trips, "status", "direction", "billing_method")
         .withColumnsRenamed(renames)
-        .withColumn("trip_date", business_date())
+        .withColumn("trip_date", business_date(zone))
         .select(columns.TRIP_CONTEXT)
     )
 

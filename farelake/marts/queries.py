@@ -8,7 +8,7 @@ from farelake.sources import raw_tables
 
 
 def _marts(spark: SparkSession, data_dir: str) -> Marts:
-    return Marts(raw_tables(spark, data_dir).current)
+    return Marts(raw_tables(spark, data_dir))
 
 
 def current_boarding_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from farelake.functions import cleaned, is_real, real_or_null
 from farelake.operators.joins import lookup
 from farelake.records import rides, with_trip
 from farelake.scratch import materialize
+from farelake.session import map_concurrently
 
 # What a ride must share with earlier ones, from the most telling to the least.
 CONTEXTS = {
@@ -40,12 +41,16 @@ def examples(boardings: DataFrame, trips: DataFrame) -> DataFrame:
 def train(training: DataFrame, path: str) -> None:
     """Save each context's commonest destination among rows of `examples`; ties go to the smaller id."""
     counted = materialize(training.groupBy(*CONTEXTS["rider_line_origin"], "actual_stage_id").count())
-    for name, context in {**CONTEXTS, ANY_RIDE: []}.items():
+
+    def save(name: str) -> None:
+        context = CONTEXTS.get(name, [])
         known = counted.dropna(subset=[*context, "actual_stage_id"])
         destinations = known.groupBy(*context, "actual_stage_id").agg(F.sum("count").alias("rides"))
         commonest = F.min_by("actual_stage_id", F.struct(-F.col("rides"), "actual_stage_id"))
         destinations.groupBy(*context).agg(commonest.alias(name)).write.parquet(f"{path}/{name}")
 
+    map_concurrently(training.sparkSession, save, [*CONTEXTS, ANY_RIDE])
+
 
 def score(rows: DataFrame, path: str) -> DataFrame:
     """Add `predicted_stage_id` to rows of `examples`; it is null only if the model saw no rides."""

@@ -67,16 +67,16 @@ def anomaly_scores(measures: DataFrame) -> DataFrame:
     `anomaly_score` is the size of the largest deviation; `deviation` keeps its sign.
     """
     measures = materialize(measures)
-    judged = measures
+    compared = measures
     for name, keys in PEER_GROUPS.items():
         baselines = measures.groupBy(*keys).agg(_baseline(name).alias(name + "_peers"))
-        judged = lookup(judged, baselines, *keys)
+        compared = lookup(compared, baselines, *keys)
     *preferred, broadest = (F.col(name + "_peers") for name in PEER_GROUPS)
     peers = F.coalesce(*(F.when(group["trips"] >= MIN_PEERS, group) for group in preferred), broadest)
 
     worst = F.array_max(F.array(*(_finding(measure) for measure in MEASURES)))
     return (
-        judged.withColumn("peers", peers)
+        compared.withColumn("peers", peers)
         .withColumn("worst", worst)
         .select(
             *measures.columns,
@@ -95,7 +95,7 @@ def _scaled(measure: str) -> Column:
 
 def _baseline(group: str) -> Column:
     """Aggregate: a peer group's size and the quartiles of each measure, from sketches of bounded size."""
-    quartiles = [F.percentile_approx(_scaled(name), [0.25, 0.5, 0.75], 1000).alias(name) for name in MEASURES]
+    quartiles = [F.percentile_approx(_scaled(name), [0.25, 0.5, 0.75]).alias(name) for name in MEASURES]
     return F.struct(F.lit(group).alias("group"), F.count("*").alias("trips"), *quartiles)
 
 

@@ -17,7 +17,7 @@ from farelake.models.clock import is_night, is_rush_hour
 from farelake.operators.joins import lookup
 from farelake.records import running_minutes, timed_runs
 
-FEATURES = "log_km no_km log_stages no_stages express intercity rush_hour night weekend".split()
+FEATURES = ["log_km", "no_km", "log_stages", "no_stages", "express", "intercity", "rush_hour", "night", "weekend"]
 
 # A route's own offset counts half once it has this many trips.
 OFFSET_PRIOR_TRIPS = 1

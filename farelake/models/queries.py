@@ -1,4 +1,7 @@
-"""Each model learned from the raw tables at a location, and applied to records that it has not seen."""
+"""Each model learned from the raw tables at a location, and applied to records that it has not seen.
+
+What a job saves goes to the folder `save_to`, or else among the working files.
+"""
 
 from datetime import datetime
 
@@ -9,35 +12,40 @@ from farelake.defaults import CUTOFF, TRAINING_END
 from farelake.functions import time_literal
 from farelake.marts import Marts
 from farelake.models import alighting, anomalies, durations, failures, forecast, segments
-from farelake.plans.sandbox import empty_warehouse
 from farelake.schemas import BOARDINGS, PAYMENTS, ROUTES, TRIPS
 from farelake.scratch import materialize, scratch_path
-from farelake.sources import current_tables, raw_tables
+from farelake.sources import StoredTable, current_tables, raw_tables
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str, split: datetime = TRAINING_END) -> DataFrame:
+def trip_duration_model(
+    spark: SparkSession, data_dir: str, split: datetime = TRAINING_END, save_to: str | None = None
+) -> DataFrame:
     """Predicted and actual running times of the trips that left from `split` on."""
     rows = materialize(durations.examples(*current_tables(spark, data_dir, TRIPS, ROUTES)))
     past = F.col("departure_time") < time_literal(split)
-    model = scratch_path(spark, "trip-duration-model")
+    model = save_to or scratch_path(spark, "trip-duration-model")
     durations.train(rows.where(past), model)
     return durations.score(rows.where(~past), model).select("trip_id", "actual_minutes", "predicted_minutes")
 
 
-def payment_failure_model(spark: SparkSession, data_dir: str, split: datetime = TRAINING_END) -> DataFrame:
+def payment_failure_model(
+    spark: SparkSession, data_dir: str, split: datetime = TRAINING_END, save_to: str | None = None
+) -> DataFrame:
     """The predicted risk and the outcome of the payments attempted from `split` on."""
     rows = materialize(failures.examples(*current_tables(spark, data_dir, PAYMENTS)))
     past = F.col("created_at") < time_literal(split)
-    model = scratch_path(spark, "payment-failure-model")
+    model = save_to or scratch_path(spark, "payment-failure-model")
     failures.train(rows.where(past), model)
     return failures.score(rows.where(~past), model).select("payment_id", "failed", "failure_probability")
 
 
-def alighting_stage_model(spark: SparkSession, data_dir: str, split: datetime = TRAINING_END) -> DataFrame:
+def alighting_stage_model(
+    spark: SparkSession, data_dir: str, split: datetime = TRAINING_END, save_to: str | None = None
+) -> DataFrame:
     """The likely destination of every ride without a tap-off, and as a test of all rides from `split` on."""
     rows = materialize(alighting.examples(*current_tables(spark, data_dir, BOARDINGS, TRIPS)))
     known = (F.col("onboarded_at") < time_literal(split)) & F.col("actual_stage_id").isNotNull()
-    model = scratch_path(spark, "alighting-stage-model")
+    model = save_to or scratch_path(spark, "alighting-stage-model")
     alighting.train(rows.where(known), model)
     scored = alighting.score(rows.where(~known), model)
     return scored.select("boarding_id", "actual_stage_id", "predicted_stage_id")
@@ -49,16 +57,17 @@ def route_ridership_forecast(spark: SparkSession, data_dir: str, split: datetime
     return forecast.beside_actuals(forecast.forecast_week(days, CUTOFF.date(), split.date()), days)
 
 
-def rider_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def rider_segments(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Each rider's travel times and segment; the segments' sizes and mean shares are stored as well."""
     profiles = materialize(segments.travel_profiles(*current_tables(spark, data_dir, BOARDINGS)))
     segmented = segments.with_segments(profiles)
-    empty_warehouse(spark).table(segments.SUMMARY_TABLE).overwrite(segments.segment_summary(segmented))
+    summary = StoredTable(spark, save_to or scratch_path(spark, "rider-segment-summary"))
+    summary.overwrite(segments.segment_summary(segmented))
     return segmented
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each completed trip is among its peers, and in what."""
-    marts = Marts(raw_tables(spark, data_dir).current)
+    marts = Marts(raw_tables(spark, data_dir))
     measures = anomalies.trip_measures(marts.trip_operations_summary, marts.route_context)
     return anomalies.anomaly_scores(measures)

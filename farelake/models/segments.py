@@ -10,9 +10,9 @@ from farelake.functions import is_weekend, local_time
 from farelake.models.clock import is_night, is_rush_hour
 from farelake.records import account_rides
 from farelake.scratch import materialize_measuring
+from farelake.session import map_concurrently
 
 SHARES = {"weekend_share": is_weekend, "rush_share": is_rush_hour, "night_share": is_night}
-SUMMARY_TABLE = "rider_segment_summary"
 
 # k-means can settle on a poor split, so the best of a few starts is kept.
 SEEDS = (1, 2, 3)
@@ -37,10 +37,15 @@ def with_segments(profiles: DataFrame, segments: int = 4) -> DataFrame:
     if cells < 2:
         return profiles.withColumn("segment", F.lit(0))
     assembler = VectorAssembler(inputCols=list(SHARES), outputCol="features")
-    kmeans = KMeans(k=segments, weightCol="riders", predictionCol="segment", tol=0.001)
-    fits = [kmeans.setSeed(seed).fit(assembler.transform(grid)) for seed in SEEDS]
+    points = assembler.transform(grid)
+    starts = [KMeans(k=segments, weightCol="riders", tol=0.001, seed=seed) for seed in SEEDS]
+    fits = map_concurrently(grid.sparkSession, lambda kmeans: kmeans.fit(points), starts)
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(assembler.transform(profiles)).drop("features")
+    # Numbered by their centres, so that a segment keeps its number from one run to the next.
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    clustered = best.transform(assembler.transform(profiles))
+    return clustered.select(*profiles.columns, numbers[F.col("prediction")].alias("segment"))
 
 
 def segment_summary(segmented: DataFrame) -> DataFrame:

@@ -34,18 +34,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Randomised contraction (Boegeholz, Brand and Todor, 2020): every node joins whichever neighbour
     hashes lowest, and the edges are relabelled. That removes a constant share of the nodes whatever
     the graph's shape, so even one long chain takes only a logarithmic number of ever cheaper passes.
+    Each hash serves two passes: a hub takes its lowest neighbour's label, and then the others follow.
     """
     ends = ("source", "target")
     contractions = []
-    for seed in count():
+    for passes in count():
         between_nodes = edges.where(F.col("source") != F.col("target"))
         unique = between_nodes.select(F.least(*ends), F.greatest(*ends)).toDF(*ends).distinct()
         edges, remaining = materialize_measuring(unique, F.count("*"))
         if contractions and not remaining:
             break
-        lowest = F.least(
-            *(F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("id")) for end in ends)
-        )
+        seed = F.lit(passes // 2)
+        lowest = F.least(*(F.struct(F.xxhash64(end, seed).alias("hash"), F.col(end).alias("id")) for end in ends))
         leaders = materialize(
             edges.select(F.explode(F.array(*ends)).alias("node"), lowest.alias("candidate"))
             .groupBy("node")
@@ -56,10 +56,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
             relabelled = lookup(edges, leaders.withColumnRenamed("node", end), end)
             edges = relabelled.drop(end).withColumnRenamed("leader", end)
 
-    labels = contractions.pop()
-    while contractions:
+    def undo_last_contraction(labels: DataFrame) -> DataFrame:
         followed = lookup(contractions.pop(), labels.toDF("leader", "root"), "leader")
-        labels = materialize(followed.select("node", F.coalesce("root", "leader").alias("leader")))
+        return followed.select("node", F.coalesce("root", "leader").alias("leader"))
+
+    roots = contractions.pop()
+    labels = materialize(iterate(roots, undo_last_contraction, len(contractions)))
     components = labels.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, components, "leader").drop("leader")
 

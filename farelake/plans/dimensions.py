@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from farelake.functions import business_date, week_start
 from farelake.operators.versions import latest_version
-from farelake.schemas import ROUTES
+from farelake.schemas import ROUTES, TRIPS
 from farelake.scratch import materialize
-from farelake.sources import StoredTable, Warehouse
+from farelake.sources import RawTables, StoredTable, Warehouse
 from farelake.sources.upsert import upsert
 
 ROUTE_HISTORY_TABLE = "route_version_history"
@@ -20,13 +20,15 @@ def current_trips_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("current_trips", split_by=week_start(business_date()))
 
 
-def merge_trips(table: StoredTable, batch: DataFrame) -> DataFrame:
-    """Merge stamped trips, one row per id, into the table of current trips.
+def upsert_current_trips(raw: RawTables, warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+    """Merge stamped trips, one row per id, into the table of current trips, which starts as those of `raw`.
 
     Returns the table as stored afterwards, with what the merge did to each trip as `action`: `inserted`,
     `replaced`, `stale` (the batch's version was the older one) or `untouched`.
     """
-    table.create(batch.schema)
+    table = current_trips_table(warehouse)
+    if not table.exists:
+        table.overwrite(raw.current(TRIPS).drop("load_seq"))
     stored = table.read().select("id", F.col("version_ts").alias("stored_version"))
     action = (
         F.when(F.col("stored_version").isNull(), "inserted")

@@ -15,7 +15,8 @@ from farelake.functions import time_literal
 from farelake.operators.joins import stack
 from farelake.records import last_change
 from farelake.schemas import TRAFFIC_ENTITIES, Entity
-from farelake.sources import Source, Warehouse
+from farelake.session import map_concurrently
+from farelake.sources import RawTables, Source, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +38,11 @@ class Load:
         return warehouse.history(entity).where(F.col("load_seq") == self.load_seq).drop("load_seq")
 
 
+def import_history(tables: RawTables, warehouse: Warehouse, entities: Sequence[Entity]) -> None:
+    """Copy existing raw tables into a warehouse, with their load numbers."""
+    map_concurrently(warehouse.spark, lambda entity: warehouse.append_raw(entity, tables.history(entity)), entities)
+
+
 def stamp_version(rows: DataFrame, entity: Entity, run_time: datetime) -> DataFrame:
     """Add `version_ts` where the entity has one: the last change as far as known, else `run_time`."""
     if not entity.stamped:

@@ -1,9 +1,9 @@
 """Stored marts that catch up with the raw tables instead of being rebuilt.
 
-A mart's commit records which commits of the raw tables it reflects. An update reads only the rows added
-since, and moves that mark together with the mart's rows. It can therefore run after any number of loads,
-twice, or again after a crash, and the mart always equals one computed afresh. When a raw table has been
-rewritten, by compaction or a purge, the mart is rebuilt.
+A mart's commit records which commits of the raw tables it reflects. An update starts from the rows added
+since, looks up their earlier versions, and moves that mark together with the mart's rows. It can therefore
+run after any number of loads, twice, or again after a crash, and the mart always equals one computed
+afresh. After a purge, or a compaction of rows that it has not seen, the mart is rebuilt.
 """
 
 from __future__ import annotations
@@ -27,9 +27,18 @@ from farelake.sources.upsert import upsert
 log = logging.getLogger(__name__)
 
 # The columns whose change can alter daily revenue, and those that can alter a trip's row.
-REVENUE_INPUTS = (
-    "status amount currency payment_method pass_id ticket_id franchise_id created_at updated_at version_ts"
-).split()
+REVENUE_INPUTS = [
+    "status",
+    "amount",
+    "currency",
+    "payment_method",
+    "pass_id",
+    "ticket_id",
+    "franchise_id",
+    "created_at",
+    "updated_at",
+    "version_ts",
+]
 TRIP_INPUTS = {
     BOARDINGS: ["trip_id", "status", "payment_txn_id", "onboarded_at"],
     PAYMENTS: ["status", "amount"],
@@ -37,13 +46,20 @@ TRIP_INPUTS = {
 }
 
 
+def _folders_reflected(table: StoredTable, mark: int) -> list[str]:
+    """Where the records of commit `mark` lie, after any tidying that directly followed it."""
+    while mark < table.commit.number and table.commit_at(mark + 1).only_tidies:
+        mark += 1
+    return table.commit_at(mark).folders
+
+
 class Backlog(RawTables):
     """Raw tables pinned at their newest commits, and what a mart has not yet seen of them."""
 
     def __init__(self, warehouse: Warehouse, mart: StoredTable, entities: Sequence[Entity]) -> None:
         self._tables = {entity: warehouse.raw(entity) for entity in entities}
         self._seen = {
-            entity: table.commit_at(mart.commit.notes.get(entity.raw_name, 0)).folders
+            entity: _folders_reflected(table, mart.commit.notes.get(entity.raw_name, 0))
             for entity, table in self._tables.items()
         }
         self.marks = {entity.raw_name: table.commit.number for entity, table in self._tables.items()}
@@ -87,7 +103,7 @@ def update_daily_revenue(warehouse: Warehouse) -> int:
     if backlog.is_empty:
         return 0
     if backlog.needs_rebuild:
-        mart.overwrite(Marts(backlog.current).daily_revenue, backlog.marks)
+        mart.overwrite(Marts(backlog).daily_revenue, backlog.marks)
         return len(mart.commit.folders)
 
     count, amount = F.col("successful_transactions"), F.col("total_revenue")
@@ -114,7 +130,7 @@ def update_trip_operations(warehouse: Warehouse) -> int:
     if backlog.is_empty:
         return 0
     if backlog.needs_rebuild:
-        return mart.overwrite(Marts(backlog.current).trip_operations_summary, backlog.marks)
+        return mart.overwrite(Marts(backlog).trip_operations_summary, backlog.marks)
 
     changed = backlog.changes(TRIPS, TRIP_INPUTS[TRIPS]).select(F.col("id").alias("trip_id"))
     trips = backlog.current_of(TRIPS, changed.unionByName(_trips_with_changed_rides(backlog)))
@@ -132,7 +148,7 @@ def update_trip_passenger_revenue(warehouse: Warehouse) -> int:
     if backlog.is_empty:
         return 0
     if backlog.needs_rebuild:
-        return mart.overwrite(Marts(backlog.current).trip_passenger_revenue_summary, backlog.marks)
+        return mart.overwrite(Marts(backlog).trip_passenger_revenue_summary, backlog.marks)
 
     trips, recomputed = materialize_measuring(_trips_with_changed_rides(backlog).distinct(), F.count("*"))
     upsert(mart, _passenger_revenue_of(backlog, trips), ["trip_id"], outdated=trips, notes=backlog.marks)

@@ -36,12 +36,14 @@ def compact(warehouse: Warehouse, entity: Entity) -> Compaction:
     """
 
     def confirm_keys_kept(old: DataFrame, new: DataFrame) -> None:
-        lost = lacking_key(old.select(entity.key), new, entity.key).count()
+        lost = old.select(entity.key).distinct().join(new, entity.key, "left_anti").count()
         if lost:
-            raise CommitError(f"compacting {entity.raw_name} would lose the keys of {lost} rows")
+            raise CommitError(f"compacting {entity.raw_name} would lose {lost} keys")
 
     rows_before = warehouse.history(entity).count()
-    rows_after = warehouse.rewrite_raw(entity, lambda rows: latest_version(rows, entity), confirm_keys_kept)
+    rows_after = warehouse.rewrite_raw(
+        entity, lambda rows: latest_version(rows, entity), confirm_keys_kept, only_tidies=True
+    )
     log.info("compacted %s from %d to %d rows", entity.raw_name, rows_before, rows_after)
     return Compaction(rows_before, rows_after)
 
@@ -49,13 +51,13 @@ def compact(warehouse: Warehouse, entity: Entity) -> Compaction:
 def deleted_boardings(history: DataFrame, source_rows: DataFrame) -> DataFrame:
     """Each boarding that the source no longer has, with its last known state and its stored rows."""
     return (
-        lacking_key(history, source_rows, "id")
-        .groupBy("id")
+        history.groupBy("id")
         .agg(
             F.max_by(F.struct("trip_id", "status"), recency(BOARDINGS)).alias("last"),
             F.count("*").alias("rows_removed"),
             F.max("load_seq").alias("last_load_seq"),
         )
+        .join(source_rows, "id", "left_anti")
         .select("id", "last.*", "rows_removed", "last_load_seq")
     )
 

@@ -10,15 +10,18 @@ from pyspark.sql import functions as F
 
 from farelake.marts import MART_NAMES, Marts
 from farelake.operators.joins import stack
-from farelake.operators.versions import latest_version
 from farelake.quality.checks import validation_report
 from farelake.schemas import MART_ENTITIES, Entity
-from farelake.sources import RawTables, Warehouse, catalog
+from farelake.session import map_concurrently
+from farelake.sources import RawFrames, RawTables, Warehouse, catalog
 
 log = logging.getLogger(__name__)
 
 REPORT_TABLE = "validation_report"
 
+# The costly marts that others are built from. An export computes them once, in this order.
+SHARED_MARTS = ("trip_passenger_revenue_summary", "trip_operations_summary")
+
 
 def create_views(warehouse: Warehouse, entities: Sequence[Entity] = MART_ENTITIES) -> None:
     """Create or replace a view for each mart, and `raw_<table>` and `current_<table>` beneath them.
@@ -26,12 +29,11 @@ def create_views(warehouse: Warehouse, entities: Sequence[Entity] = MART_ENTITIE
     The views hold no rows, so later loads show in them at once. This session reads them by their bare
     names, and the application's other sessions through the global temporary database.
     """
-    histories = {entity: warehouse.live_history(entity) for entity in entities}
-    current = {entity: latest_version(history, entity) for entity, history in histories.items()}
-    marts = Marts(current.__getitem__)
+    live = RawFrames({entity: warehouse.live_history(entity) for entity in entities})
+    marts = Marts(live)
     views = {
-        **{entity.raw_name: rows for entity, rows in histories.items()},
-        **{f"current_{entity.name}": rows for entity, rows in current.items()},
+        **{entity.raw_name: live.history(entity) for entity in entities},
+        **{f"current_{entity.name}": live.current(entity) for entity in entities},
         **{name: marts.named(name) for name in MART_NAMES},
     }
     for name, rows in views.items():
@@ -51,7 +53,7 @@ def publish_marts(warehouse: Warehouse) -> DataFrame:
         )
     )
     log.info("stored the validation report at %s", report.location)
-    return report.read()
+    return report.read().orderBy("check_name", F.desc("records"), "payment_status")
 
 
 def export_marts(raw: RawTables, warehouse: Warehouse, database: str = "marts") -> None:
@@ -61,10 +63,17 @@ def export_marts(raw: RawTables, warehouse: Warehouse, database: str = "marts")
     history in every dashboard query. All marts are stored before the first view moves.
     """
     tables = {name: warehouse.table(f"exports/{name}") for name in MART_NAMES}
-    marts = Marts(raw.current)
-    for name, table in tables.items():
-        log.info("exported %d rows of %s", table.overwrite(marts.named(name)), name)
-        marts.substitute(name, table.read())
+    # Opened once and together, so that a load during the export shows in no mart rather than in some.
+    marts = Marts(RawFrames({entity: raw.history(entity) for entity in MART_ENTITIES}))
+
+    def store(name: str) -> None:
+        rows = tables[name].overwrite(marts.named(name))
+        log.info("exported %d rows of %s", rows, name)
+
+    for name in SHARED_MARTS:
+        store(name)
+        marts.substitute(name, tables[name].read())
+    map_concurrently(warehouse.spark, store, [name for name in MART_NAMES if name not in SHARED_MARTS])
     catalog.create_database(warehouse.spark, database, f"{warehouse.location}/catalog/{database}")
     for name, table in tables.items():
         catalog.point_view(table, catalog.quoted(database, name))

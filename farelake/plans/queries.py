@@ -114,10 +114,8 @@ def purge_hard_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_current_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the current trips and merge the next extract into them; returns each trip and its fate."""
     folder = TableFolder(spark, data_dir)
-    table = dimensions.current_trips_table(empty_warehouse(spark))
-    table.overwrite(folder.current(TRIPS).drop("load_seq"))
     batch = extract.stamp_version(folder.read(TRIPS, CUTOFF), TRIPS, SNAPSHOT_TIME)
-    return dimensions.merge_trips(table, batch)
+    return dimensions.upsert_current_trips(folder, empty_warehouse(spark), batch)
 
 
 def route_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

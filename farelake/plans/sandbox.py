@@ -2,19 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import SparkSession
 
+from farelake.plans.extract import import_history
 from farelake.schemas import Entity
 from farelake.scratch import scratch_path
-from farelake.sources import RawTables, TableFolder, Warehouse
-
-
-def import_history(tables: RawTables, warehouse: Warehouse, entities: Sequence[Entity]) -> None:
-    """Copy existing raw tables into a warehouse, with their load numbers."""
-    for entity in entities:
-        warehouse.append_raw(entity, tables.history(entity))
+from farelake.sources import TableFolder, Warehouse
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:

@@ -38,7 +38,7 @@ def check_payment_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_consistency_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the marts that share a measure arrive at the same total."""
-    return checks.mart_consistency_checks(Marts(raw_tables(spark, data_dir).current))
+    return checks.mart_consistency_checks(Marts(raw_tables(spark, data_dir)))
 
 
 def source_warehouse_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

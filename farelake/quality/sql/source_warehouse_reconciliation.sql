@@ -1,6 +1,7 @@
 WITH source AS (
     SELECT 'boarding_records' AS table_name, id, to_json(record) AS document FROM boarding_records AS record
-    UNION ALL SELECT 'payment_transactions', id, to_json(record) FROM payment_transactions AS record
+    UNION ALL SELECT 'payment_transactions', id, to_json(record)
+    FROM (SELECT * REPLACE (amount::VARCHAR AS amount) FROM payment_transactions) AS record
     UNION ALL SELECT 'trips', id, to_json(record) FROM trips AS record
 ),
 compared AS (

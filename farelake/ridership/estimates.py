@@ -11,7 +11,6 @@ from farelake.records import account_rides, rides, stage_to_stage_rides, with_tr
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB.
 SKETCH_BITS = 14
 
-SKETCH_TABLE = "daily_rider_sketches"
 ACTIVITY_PERIODS = (1, 7, 28)
 
 

@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.plans.sandbox import empty_warehouse
 from farelake.ridership import demand, estimates, riders
 from farelake.schemas import BOARDINGS, ROUTES, TRIPS
-from farelake.sources import current_tables
+from farelake.scratch import scratch_path
+from farelake.sources import StoredTable, current_tables
 
 
 def hourly_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +43,9 @@ def approx_route_riders(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_route_riders(*current_tables(spark, data_dir, BOARDINGS, TRIPS))
 
 
-def approx_active_riders(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_riders(spark: SparkSession, data_dir: str, save_to: str | None = None) -> DataFrame:
     """Riders of the last 1, 7 and 28 days, estimated from one stored sketch per day."""
-    sketches = empty_warehouse(spark).table(estimates.SKETCH_TABLE)
+    sketches = StoredTable(spark, save_to or scratch_path(spark, "daily-rider-sketches"))
     sketches.overwrite(estimates.daily_rider_sketches(*current_tables(spark, data_dir, BOARDINGS)))
     return estimates.active_riders(sketches.read())
 

@@ -1,11 +1,20 @@
-"""The Spark session that the command line and the tests use."""
+"""Starting a Spark session, and running independent work on it side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+CONCURRENT_ACTIONS = 6
+
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -41,3 +50,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     set_where_unset(spark, preferred)
     return spark
+
+
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run one Spark action per item, several at a time, so that the end of one leaves no executor idle."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
+    return [outcome.result() for outcome in started]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.schemas import Entity
-from farelake.sources.base import RawTables, Source
+from farelake.sources.base import RawFrames, RawTables, Source
 from farelake.sources.csv_export import CsvExport
 from farelake.sources.database import Database
 from farelake.sources.folder import TableFolder
@@ -15,6 +15,7 @@ from farelake.sources.warehouse import Warehouse
 __all__ = [
     "CsvExport",
     "Database",
+    "RawFrames",
     "RawTables",
     "Source",
     "StoredTable",

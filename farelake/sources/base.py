@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import operator
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
@@ -43,6 +44,16 @@ class RawTables(ABC):
         return latest_version(self.history(entity), entity)
 
 
+@dataclass(frozen=True)
+class RawFrames(RawTables):
+    """Raw tables that are at hand as DataFrames."""
+
+    frames: Mapping[Entity, DataFrame]
+
+    def history(self, entity: Entity) -> DataFrame:
+        return self.frames[entity]
+
+
 def passes_cutoff(moment: Column, entity: Entity, cutoff: datetime | None) -> Column:
     """Whether a change at `moment` is recent enough to be extracted."""
     if cutoff is None or entity.extraction is Extraction.SNAPSHOT:
@@ -79,9 +90,9 @@ def conform(rows: DataFrame, table: str, schema: T.StructType, flattened: Sequen
             problems.append(f"column {declared.name} is {actual}, not {expected}")
     if problems:
         raise SourceError(f"table {table}: {'; '.join(problems)}")
-    return rows.select(
-        *(as_text(found[name]).alias(name) if name in flattened else name for name in schema.names)
-    )
+    if flattened:
+        rows = rows.withColumns({name: as_text(found[name]) for name in flattened})
+    return rows if list(found) == schema.names else rows.select(schema.names)
 
 
 @contextmanager

@@ -22,16 +22,21 @@ from farelake import files
 from farelake.errors import CommitError, SourceError
 
 PART = "part"
+LAST_MERGE = "last_merged_folder"
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One state of a table. `notes` are facts that must change together with the rows."""
+    """One state of a table. `notes` are facts that must change together with the rows.
+
+    A commit that `only_tidies` stores the same records as the one before it, in another form.
+    """
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
     schema: dict | None = None
     notes: dict[str, Any] = field(default_factory=dict)
+    only_tidies: bool = False
 
 
 class StoredTable:
@@ -62,8 +67,9 @@ class StoredTable:
         """The table's rows, or those in some of its folders."""
         if not self.exists:
             raise SourceError(f"no table has been stored at {self.location}")
-        paths = map(self.folder_path, self.commit.folders if folders is None else folders)
-        return self.spark.read.schema(StructType.fromJson(self.commit.schema)).parquet(*paths)
+        paths = [self.folder_path(folder) for folder in (self.commit.folders if folders is None else folders)]
+        schema = StructType.fromJson(self.commit.schema)
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema.toNullable())
 
     def read_parts(self, parts: Collection[str]) -> DataFrame:
         return self.read([folder for folder in self.commit.folders if _part_of(folder) in parts])
@@ -98,6 +104,15 @@ class StoredTable:
         folders, _ = self.stage(rows)
         self.publish(kept + folders, rows.schema, notes)
 
+    def merge_appends(self, at_least: int) -> None:
+        """Rewrite the appends since the last merge as one, once there are `at_least` of them."""
+        folders, last_merge = self.commit.folders, self.commit.notes.get(LAST_MERGE)
+        settled = folders.index(last_merge) + 1 if last_merge in folders else 0
+        if len(folders) - settled >= at_least:
+            rows = self.read(folders[settled:])
+            merged, _ = self.stage(rows)
+            self.publish(folders[:settled] + merged, rows.schema, {LAST_MERGE: merged[-1]}, only_tidies=True)
+
     def stage(self, rows: DataFrame, *measures: Column) -> tuple[list[str], dict[str, Any]]:
         """Write rows where no reader looks yet; return their folders, their count and any `measures`."""
         target = files.NewFolder(self.spark, f"{self.location}/data")
@@ -112,15 +127,14 @@ class StoredTable:
         if not measured["rows"]:
             target.discard()
             return [], measured
-        if not split:
-            return [target.name], measured
-        return [f"{target.name}/{part}" for part in files.subfolders(self.spark, target.path)], measured
+        return (self._folders_of_write(target.name) if split else [target.name]), measured
 
-    def publish(self, folders: list[str], schema: StructType, notes: Mapping[str, Any] | None = None) -> None:
+    def publish(
+        self, folders: list[str], schema: StructType, notes: Mapping[str, Any] | None = None, only_tidies: bool = False
+    ) -> None:
         """Make `folders` the table's content, in one step."""
-        commit = Commit(
-            self.commit.number + 1, folders, schema.jsonValue(), {**self.commit.notes, **(notes or {})}
-        )
+        notes = {**self.commit.notes, **(notes or {})}
+        commit = Commit(self.commit.number + 1, folders, schema.jsonValue(), notes, only_tidies)
         try:
             files.create_text(self.spark, self._commit_path(commit.number), json.dumps(asdict(commit)))
         except FileExistsError as error:
@@ -131,9 +145,14 @@ class StoredTable:
         """Paths of superseded and unfinished writes. A write that is running now is among them."""
         if not files.exists(self.spark, f"{self.location}/data"):
             return []
-        used = {folder.partition("/")[0] for folder in self.commit.folders}
-        written = files.subfolders(self.spark, f"{self.location}/data")
-        return [self.folder_path(name) for name in written if name not in used]
+        written = []
+        for name in files.subfolders(self.spark, f"{self.location}/data"):
+            written += self._folders_of_write(name)
+        return [self.folder_path(folder) for folder in sorted(set(written) - set(self.commit.folders))]
+
+    def _folders_of_write(self, name: str) -> list[str]:
+        inside = files.subfolders(self.spark, self.folder_path(name))
+        return [f"{name}/{part}" for part in inside if part.startswith(f"{PART}=")] or [name]
 
     def _part(self) -> Column:
         if self.split_by is None:
@@ -155,5 +174,10 @@ class StoredTable:
         return bisect_left(range(1, bound), True, lo=bound // 2, key=missing)
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A frame that the optimizer knows to be empty, so that it drops the joins that read it."""
+    return spark.createDataFrame([], schema).where(F.lit(False))
+
+
 def _part_of(folder: str) -> str:
     return folder.partition(f"/{PART}=")[2]

@@ -12,7 +12,7 @@ from farelake import files
 from farelake.schemas import ENTITIES, Entity
 from farelake.sources import catalog
 from farelake.sources.base import RawTables, conform
-from farelake.sources.table import StoredTable
+from farelake.sources.table import StoredTable, no_rows
 
 LAST_LOAD = "last_load_seq"
 
@@ -42,7 +42,7 @@ class Warehouse(RawTables):
     def history(self, entity: Entity) -> DataFrame:
         """The raw table as it is now; empty if nothing was ever loaded into it."""
         table = self.table(entity.raw_name)
-        return table.read() if table.exists else self.spark.createDataFrame([], entity.raw_schema)
+        return table.read() if table.exists else no_rows(self.spark, entity.raw_schema)
 
     def live_history(self, entity: Entity) -> DataFrame:
         """The raw table as it is whenever a query on it runs."""
@@ -69,19 +69,27 @@ class Warehouse(RawTables):
         entity: Entity,
         rewrite: Callable[[DataFrame], DataFrame],
         audit: Callable[[DataFrame, DataFrame], None],
+        only_tidies: bool = False,
     ) -> int:
         """Replace a raw table's rows by `rewrite(rows)`, and return the new number of rows.
 
-        `audit(old, new)` sees the new rows as written, and raises to keep the old ones.
+        `audit(old, new)` sees the new rows as written, and raises to keep the old ones. A rewrite that
+        `only_tidies` leaves every current row as it is.
         """
         table = self.raw(entity)
         old = table.read()
         folders, measured = table.stage(conform(rewrite(old), entity.raw_name, entity.raw_schema))
         audit(old, table.read(folders))
-        table.publish(folders, entity.raw_schema)
+        table.publish(folders, entity.raw_schema, only_tidies=only_tidies)
         self._sync_catalog(entity, table)
         return measured["rows"]
 
+    def merge_raw_appends(self, entity: Entity, at_least: int) -> None:
+        """Keep frequent small appends from piling up as files that every reader has to list."""
+        table = self.raw(entity)
+        table.merge_appends(at_least)
+        self._sync_catalog(entity, table)
+
     @property
     def _database(self) -> str:
         """Named after the location, so that warehouses sharing a catalog stay apart."""

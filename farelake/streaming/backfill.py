@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake import files
+from farelake.schemas import Entity
+from farelake.session import map_concurrently
 from farelake.sources import RawTables
 from farelake.streaming.live import LiveTable
 
@@ -18,10 +20,13 @@ def backfill(live: LiveTable, tables: RawTables, inbox: str, deliveries: int = 3
     """
     spark = live.spark
     staging = files.NewFolder(spark, inbox, "backfill-")
-    for entity in live.inputs:
+
+    def stage(entity: Entity) -> None:
         numbered = _with_delivery_number(tables.history(entity), deliveries)
         numbered.write.partitionBy("delivery").parquet(f"{staging.path}/{entity.raw_name}")
         files.make_folder(spark, f"{inbox}/{entity.raw_name}")
+
+    map_concurrently(spark, stage, live.inputs)
     for number in range(deliveries):
         for entity in live.inputs:
             delivery = f"{staging.path}/{entity.raw_name}/delivery={number}"

@@ -14,6 +14,7 @@ from farelake.schemas import Entity
 from farelake.scratch import scratch_scope
 from farelake.session import set_where_unset
 from farelake.sources import StoredTable, Warehouse
+from farelake.sources.table import no_rows
 
 # No row is ever too late, so state never expires. It belongs on disk, not on the executors' heap.
 STATE_ON_DISK = {
@@ -44,6 +45,8 @@ class LiveTable(ABC):
     inputs: ClassVar[tuple[Entity, ...]]
     schema: ClassVar[StructType | str]
     output_mode: ClassVar[str] = "append"
+    # Where batches are appended to a table, this many are merged into larger files.
+    batches_per_merge: ClassVar[int] = 100
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark
@@ -71,7 +74,7 @@ class LiveTable(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch; empty before the first."""
         table = self.table()
-        return self.present(table) if table.exists else self.spark.createDataFrame([], self.schema)
+        return self.present(table) if table.exists else no_rows(self.spark, self.schema)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress. Without `every`, such as "1 minute", stop once caught up."""

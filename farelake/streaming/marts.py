@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from farelake.operators.joins import stack
 from farelake.plans import incremental
 from farelake.schemas import BOARDINGS, PAYMENTS, Entity
+from farelake.session import map_concurrently
 from farelake.sources import StoredTable
 from farelake.streaming.live import LiveTable
 
@@ -41,6 +42,7 @@ class LiveDailyRevenue(LiveTable):
     def apply_batch(self, batch: DataFrame) -> None:
         self.home.append_raw(PAYMENTS, _keeping_only(batch, PAYMENTS, incremental.REVENUE_INPUTS))
         incremental.update_daily_revenue(self.home)
+        self.home.merge_raw_appends(PAYMENTS, self.batches_per_merge)
 
 
 class LiveTripPassengerRevenue(LiveTable):
@@ -67,7 +69,11 @@ class LiveTripPassengerRevenue(LiveTable):
         )
 
     def apply_batch(self, batch: DataFrame) -> None:
-        for entity in self.inputs:
+        def record(entity: Entity) -> None:
             rows = batch.where(F.col("entity") == entity.name)
             self.home.append_raw(entity, _keeping_only(rows, entity, incremental.TRIP_INPUTS[entity]))
+
+        map_concurrently(self.spark, record, self.inputs)
         incremental.update_trip_passenger_revenue(self.home)
+        for entity in self.inputs:
+            self.home.merge_raw_appends(entity, self.batches_per_merge)

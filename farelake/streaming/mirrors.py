@@ -31,6 +31,7 @@ class BoardingLog(LiveTable):
         stored = self.warehouse.raw(BOARDINGS).read().where(F.col("load_seq").between(*loads))
         deliveries = latest_version(batch, BOARDINGS, per=["load_seq"])
         self.warehouse.append_raw(BOARDINGS, lacking_key(deliveries, stored, "id", "load_seq"))
+        self.warehouse.merge_raw_appends(BOARDINGS, self.batches_per_merge)
 
 
 class CurrentTrips(LiveTable):

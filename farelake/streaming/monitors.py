@@ -103,7 +103,8 @@ class StuckPayments(LiveTable):
         if newest is None:
             return
         observations, table = self.home.table("observations"), self.table()
-        observations.append(batch)
+        observations.append(batch.distinct())
+        observations.merge_appends(self.batches_per_merge)
         waits = _pending_waits(having_key(observations.read(), batch, "payment_id"))
         too_long = seconds_between("pending_since", "resolved_at") > self.limit_seconds
         upsert(

@@ -8,6 +8,8 @@ WITH waits AS (
         AND lower(trim(other.status, ' ')) IS DISTINCT FROM 'pending'
     GROUP BY ALL
 ),
-ended AS (SELECT *, coalesce(resolved_at, (SELECT max(version_ts) FROM raw_payment_transactions)) AS wait_end FROM waits)
+ended AS (
+    SELECT *, coalesce(resolved_at, (SELECT max(version_ts) FROM raw_payment_transactions)) AS wait_end FROM waits
+)
 SELECT * EXCLUDE (wait_end), date_diff('microsecond', pending_since, wait_end) / 1e6 AS wait_seconds
 FROM ended WHERE wait_seconds > 1800

@@ -36,6 +36,7 @@ def test_a_warehouse_from_import_to_reports(spark, tables, tmp_path, capsys):
     assert "70.00" in run("refresh", *source, *warehouse, "--overlap-hours", 48)
     run("extract", *source, *warehouse, "--tables", "buses")
     assert "loaded" in run("load-payments", *source, *warehouse)
+    assert "replaced" in run("merge-trips", *source, *warehouse)
     assert "missing_in_source" in run("reconcile", *source, *warehouse)
     assert "deleted" in run("purge", *source, *warehouse)
     run("compact", *warehouse, "--tables", "payment_transactions")
@@ -47,6 +48,11 @@ def test_a_warehouse_from_import_to_reports(spark, tables, tmp_path, capsys):
     assert values(spark.read.parquet(str(output))) == [("wallet", 1, 70)]
 
 
+def test_a_querys_parameters_are_options(spark, tables, capsys):
+    assert main(["run", "daily_revenue_local_time", tables, "--zone", "Pacific/Kiritimati"]) == 0
+    assert "2026-04-02" in capsys.readouterr().out
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, tables, tmp_path, capsys):
     deliveries = tmp_path / "inbox" / "raw_payment_transactions"
     deliveries.mkdir(parents=True)

@@ -5,7 +5,7 @@ import pytest
 from farelake.errors import CommitError
 from farelake.marts import Marts
 from farelake.plans import dimensions, incremental, maintenance
-from farelake.plans.sandbox import import_history
+from farelake.plans.extract import import_history
 from farelake.schemas import BOARDINGS, PAYMENTS, TRAFFIC_ENTITIES, TRIPS
 from farelake.sources import TableFolder
 from tests.compare import assert_same_rows
@@ -35,7 +35,7 @@ def test_compaction_changes_no_mart_and_is_done_after_one_run(spark, warehouse,
     assert first == maintenance.Compaction(folder.history(PAYMENTS).count(), keys)
     assert second == maintenance.Compaction(keys, keys)
     assert warehouse.next_load_seq() == next_load
-    assert_same_rows(Marts(warehouse.current).daily_revenue, Marts(folder.current).daily_revenue)
+    assert_same_rows(Marts(warehouse).daily_revenue, Marts(folder).daily_revenue)
 
 
 def test_a_compaction_that_would_lose_a_key_is_refused(warehouse, load, monkeypatch):
@@ -64,7 +64,7 @@ def test_a_purge_keeps_repeats_of_other_boardings_and_logs_what_went(spark, ware
 def test_merging_trips_replaces_whole_rows_and_can_be_repeated(spark, warehouse):
     def merge(*trips):
         batch = frame(spark, TRIPS.raw_schema, list(trips)).drop("load_seq")
-        return dimensions.merge_trips(dimensions.current_trips_table(warehouse), batch)
+        return dimensions.upsert_current_trips(warehouse, warehouse, batch)
 
     merge(*(trip(key, bus_id="old", updated_at=at(5)) for key in "abc"))
     batch = [trip("a", created_at=at(20), updated_at=at(5)), trip("b", updated_at=at(4)), trip("d")]
@@ -95,7 +95,7 @@ def test_daily_revenue_rewrites_only_the_dates_that_change(warehouse, load):
     mart = incremental.daily_revenue_table(warehouse)
     assert [folder[-10:] for folder in mart.commit.folders] == ["2026-04-01", "2026-04-04"]
     assert untouched_folder in mart.commit.folders
-    assert_same_rows(mart.read(), Marts(warehouse.current).daily_revenue)
+    assert_same_rows(mart.read(), Marts(warehouse).daily_revenue)
 
 
 def test_trip_operations_recompute_only_touched_trips_across_several_loads(warehouse, load):
@@ -120,7 +120,20 @@ def test_trip_operations_recompute_only_touched_trips_across_several_loads(wareh
     assert incremental.update_trip_operations(warehouse) == 0
     stored = incremental.trip_operations_table(warehouse).read()
     assert stored.count() == 7
-    assert_same_rows(stored, Marts(warehouse.current).trip_operations_summary)
+    assert_same_rows(stored, Marts(warehouse).trip_operations_summary)
+
+
+def test_tidying_the_history_does_not_force_a_rebuild(warehouse, load):
+    load(trips=[trip("a")])
+    load(trips=[trip("a"), trip("b")])
+    incremental.update_trip_operations(warehouse)
+
+    warehouse.merge_raw_appends(TRIPS, at_least=2)
+    maintenance.compact(warehouse, TRIPS)
+    load(trips=[trip("b"), trip("c")])
+
+    assert incremental.update_trip_operations(warehouse) == 1
+    assert values(incremental.trip_operations_table(warehouse).read(), "trip_id") == [("a",), ("b",), ("c",)]
 
 
 def test_a_stored_mart_notices_a_purge(spark, warehouse, load):

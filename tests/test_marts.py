@@ -13,7 +13,7 @@ from tests.rows import HandMade, at, boarding, payment, route, trip, values
 
 @pytest.fixture
 def marts(spark):
-    return lambda **rows: Marts(HandMade(spark, **rows).current)
+    return lambda **rows: Marts(HandMade(spark, **rows))
 
 
 def test_there_are_thirteen_marts():
@@ -57,6 +57,14 @@ def test_a_trip_is_dated_by_its_creation(marts):
     assert values(built.trip_context, "trip_date") == [(date(2026, 4, 1),)]
 
 
+def test_late_evening_in_utc_is_the_next_day_in_kampala(spark):
+    late = at(1, 22, 30)
+    tables = HandMade(spark, trips=[trip("t", created_at=late)], payment_transactions=[payment("p", created_at=late)])
+    built = Marts(tables, zone="Africa/Kampala")
+    assert values(built.trip_context, "trip_date") == [(date(2026, 4, 2),)]
+    assert values(built.daily_revenue, "revenue_date") == [(date(2026, 4, 2),)]
+
+
 def test_defaults_replace_only_null_and_only_spaces_are_trimmed(marts):
     statuses = [None, "  ", " Completed ", "completed\t"]
     built = marts(trips=[trip(str(number), status=status) for number, status in enumerate(statuses)])

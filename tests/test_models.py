@@ -160,7 +160,7 @@ def test_predictions_stay_usable_on_awkward_rows(spark, awkward_dir, query, colu
 
 
 def test_planted_anomalies_are_flagged_for_the_right_reason_and_few_others_are(spark, large_sample_dir):
-    marts = Marts(TableFolder(spark, large_sample_dir).current)
+    marts = Marts(TableFolder(spark, large_sample_dir))
     measures = anomalies.trip_measures(marts.trip_operations_summary, marts.route_context)
     ordinary = anomalies.anomaly_scores(measures).where("anomaly_score < 1 AND peer_group = 'route_hour'")
     hosts = [trip_id for (trip_id,) in values(ordinary.dropna(), "trip_id")]

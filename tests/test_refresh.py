@@ -8,9 +8,8 @@ from farelake.defaults import CUTOFF, SNAPSHOT_TIME
 from farelake.errors import SourceError
 from farelake.marts import MART_NAMES, Marts
 from farelake.plans import maintenance, publish, validation
-from farelake.plans.extract import extract, incremental_extract, next_cutoff
+from farelake.plans.extract import extract, import_history, incremental_extract, next_cutoff
 from farelake.plans.refresh import refresh
-from farelake.plans.sandbox import import_history
 from farelake.schemas import BOARDINGS, BUSES, ENTITIES, MART_ENTITIES, PAYMENTS, ROUTES, TRIPS
 from farelake.sources import TableFolder, Warehouse
 from tests.compare import assert_same_rows
@@ -110,7 +109,7 @@ def test_exported_marts_are_permanent_views_of_the_same_rows(spark, warehouse, a
     folder = TableFolder(spark, awkward_dir)
     publish.export_marts(folder, warehouse, "exported")
 
-    reader, marts = spark.newSession(), Marts(folder.current)
+    reader, marts = spark.newSession(), Marts(folder)
     for name in MART_NAMES:
         assert not reader.catalog.getTable(f"exported.{name}").isTemporary
         assert_same_rows(reader.table(f"exported.{name}"), marts.named(name))

@@ -74,6 +74,19 @@ def test_a_reader_outlives_an_overwrite_and_the_old_folder_is_listed_as_unused(s
     assert table.unused_folders() == [table.folder_path(old_folder)]
 
 
+def test_appends_are_merged_in_runs_and_merged_rows_are_left_alone(spark, reopen):
+    layouts = []
+    for number in range(7):
+        table = reopen()
+        table.append(spark.range(number, number + 1))
+        table.merge_appends(at_least=3)
+        layouts.append(table.commit.folders)
+
+    assert [len(folders) for folders in layouts] == [1, 2, 1, 2, 3, 2, 3]
+    assert layouts[2][0] == layouts[-1][0]
+    assert values(reopen().read()) == [(number,) for number in range(7)]
+
+
 def test_an_upsert_inserts_moves_and_deletes_and_leaves_other_parts_alone(spark, reopen):
     def days(*rows):
         return spark.createDataFrame(rows, "id string, day date")
@@ -88,6 +101,7 @@ def test_an_upsert_inserts_moves_and_deletes_and_leaves_other_parts_alone(spark,
     assert values(reopen().read()) == [("idle", FRIDAY), ("moves", TUESDAY), ("new", None), ("stays", TUESDAY)]
     assert friday_folder in table.commit.folders
     assert not any(str(MONDAY) in folder for folder in table.commit.folders)
+    assert [path[-10:] for path in reopen().unused_folders()] == [str(MONDAY), str(TUESDAY)]
 
 
 def test_a_scope_discards_its_own_working_files_and_no_others(spark):

@@ -36,6 +36,8 @@ def test_shuffled_overlapping_deliveries_and_a_crash_change_nothing(spark, wareh
     kind = LIVE_TABLES[name]
 
     class CrashesBeforeSavingProgress(kind):
+        batches_per_merge = 2
+
         def apply_batch(self, batch):
             super().apply_batch(batch)
             raise OSError("power cut")
