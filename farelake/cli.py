@@ -31,9 +31,9 @@ ENTITY_BY_NAME = {entity.name: entity for entity in ENTITIES}
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
-def _source(spark: SparkSession, args: Namespace) -> Source:
+def _source(spark: SparkSession, args: Namespace, exact_types: bool = False) -> Source:
     if args.parquet_source:
-        return TableFolder(spark, args.parquet_source)
+        return TableFolder(spark, args.parquet_source, exact_types)
     if args.csv_source:
         return CsvExport(spark, args.csv_source)
     return Database.from_settings(spark)
@@ -82,8 +82,8 @@ def _extract(spark: SparkSession, args: Namespace) -> None:
 
 def _load_payments(spark: SparkSession, args: Namespace) -> DataFrame:
     """load the sound payments and quarantine the others"""
-    warehouse = Warehouse(spark, args.warehouse)
-    load = validation.validated_payment_load(_source(spark, args), warehouse, args.cutoff, args.run_time)
+    source, warehouse = _source(spark, args, exact_types=True), Warehouse(spark, args.warehouse)
+    load = validation.validated_payment_load(source, warehouse, args.cutoff, args.run_time)
     return load.verdicts.groupBy("outcome", "reason").count()
 
 

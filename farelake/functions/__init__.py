@@ -17,6 +17,7 @@ from farelake.functions.numbers import (
 )
 from farelake.functions.times import (
     MICROS_PER_HOUR,
+    MICROS_PER_SECOND,
     business_date,
     day_of_week,
     epoch_micros,
@@ -26,11 +27,14 @@ from farelake.functions.times import (
     month_start,
     seconds_between,
     time_literal,
+    time_text,
+    utc_time,
     week_start,
 )
 
 __all__ = [
     "MICROS_PER_HOUR",
+    "MICROS_PER_SECOND",
     "MONEY_TOTAL",
     "ZERO_UUID",
     "business_date",
@@ -56,6 +60,8 @@ __all__ = [
     "rounded_ratio",
     "seconds_between",
     "time_literal",
+    "time_text",
+    "utc_time",
     "to_cents",
     "week_start",
     "whole_quotient",

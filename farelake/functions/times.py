@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.columns import ColumnOrName, as_column
 
+EPOCH = datetime(1970, 1, 1)
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
@@ -35,7 +36,13 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def epoch_micros(moment: ColumnOrName) -> Column:
-    return micros_between(time_literal(datetime(1970, 1, 1)), moment)
+    return micros_between(time_literal(EPOCH), moment)
+
+
+def utc_time(instant: ColumnOrName) -> Column:
+    """A zoned timestamp as a zone-less one that holds UTC."""
+    seconds = F.unix_micros(instant).cast("decimal(19,0)") / MICROS_PER_SECOND
+    return time_literal(EPOCH) + F.make_dt_interval(secs=seconds)
 
 
 def local_time(moment: ColumnOrName, zone: str) -> Column:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions import is_real, micros_between, real_or_null
-from farelake.functions.times import MICROS_PER_SECOND
+from farelake.functions import MICROS_PER_SECOND, is_real, micros_between, real_or_null
 from farelake.operators.graphs import iterate, page_rank, reach_by_hops, shortest_paths
 from farelake.operators.joins import lookup
 from farelake.operators.percentiles import exact_percentiles

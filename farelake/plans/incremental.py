@@ -4,6 +4,9 @@ A mart's commit records which commits of the raw tables it reflects. An update s
 since, looks up their earlier versions, and moves that mark together with the mart's rows. It can therefore
 run after any number of loads, twice, or again after a crash, and the mart always equals one computed
 afresh. After a purge, or a compaction of rows that it has not seen, the mart is rebuilt.
+
+The keys of each lookup are stored first. Spark then knows when they are few, and filters the history
+while scanning it instead of shuffling it.
 """
 
 from __future__ import annotations
@@ -133,7 +136,8 @@ def update_trip_operations(warehouse: Warehouse) -> int:
         return mart.overwrite(Marts(backlog).trip_operations_summary, backlog.marks)
 
     changed = backlog.changes(TRIPS, TRIP_INPUTS[TRIPS]).select(F.col("id").alias("trip_id"))
-    trips = backlog.current_of(TRIPS, changed.unionByName(_trips_with_changed_rides(backlog)))
+    touched = materialize(changed.unionByName(_trips_with_changed_rides(backlog)).distinct())
+    trips = backlog.current_of(TRIPS, touched)
     context, recomputed = materialize_measuring(operations.trip_context(trips), F.count("*"))
     rows = operations.trip_operations_summary(context, _passenger_revenue_of(backlog, context))
     upsert(mart, rows, ["trip_id"], notes=backlog.marks)
@@ -169,8 +173,7 @@ def _passenger_revenue_of(backlog: Backlog, trips: DataFrame) -> DataFrame:
     """`trip_passenger_revenue_summary` of some trips only.
 
     A boarding that was ever on one of them is resolved with all its versions, since a later one may
-    have moved it away. Each step's keys are stored first: Spark then knows when they are few, and
-    filters the history in the scan instead of shuffling it.
+    have moved it away.
     """
     ever_aboard = materialize(having_key(backlog.history(BOARDINGS), trips, "trip_id").select("id"))
     current = backlog.current_of(BOARDINGS, ever_aboard).select(TRIP_INPUTS[BOARDINGS])

@@ -94,7 +94,7 @@ def incremental_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validated_payment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load sound payments and quarantine the rest; returns the verdict on each."""
-    folder = TableFolder(spark, data_dir)
+    folder = TableFolder(spark, data_dir, exact_types=True)
     return validation.validated_payment_load(folder, empty_warehouse(spark), CUTOFF, SNAPSHOT_TIME).verdicts
 
 

@@ -26,6 +26,13 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def single_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core in place of Spark's 200. On a cluster there is nothing to change."""
+    if not runs_locally(spark):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+
+
 def set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     """Apply the settings for which nobody has chosen a value, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
@@ -44,11 +51,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()
-
-    preferred = dict(PREFERRED_SETTINGS)
-    if runs_locally(spark):
-        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    set_where_unset(spark, preferred)
+    set_where_unset(spark, {**PREFERRED_SETTINGS, **single_machine_settings(spark)})
     return spark
 
 

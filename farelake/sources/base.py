@@ -1,10 +1,10 @@
-"""What all sources share: their interfaces, the cutoff rule and the check of declared columns."""
+"""What all sources share: their interfaces, the cutoff rule and the way they fail."""
 
 from __future__ import annotations
 
 import operator
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import datetime
@@ -13,7 +13,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farelake.errors import SourceError
 from farelake.functions import time_literal
@@ -68,33 +67,6 @@ def changed_since(entity: Entity, cutoff: datetime | None) -> Column:
     return passes_cutoff(created, entity, cutoff) | passes_cutoff(updated, entity, cutoff)
 
 
-def as_text(field: T.StructField) -> Column:
-    """A list, point or map as JSON, and any other value as its plain text."""
-    if isinstance(field.dataType, (T.ArrayType, T.StructType, T.MapType)):
-        return F.to_json(field.name)
-    return F.col(field.name).cast("string")
-
-
-def conform(rows: DataFrame, table: str, schema: T.StructType, flattened: Sequence[str] = ()) -> DataFrame:
-    """Pick the declared columns by name, turning the `flattened` ones into text.
-
-    Raises `SourceError` if a column is missing, or if one that is not flattened has another type.
-    """
-    found = {field.name: field for field in rows.schema}
-    problems = []
-    for declared in schema:
-        if declared.name not in found:
-            problems.append(f"column {declared.name} is missing")
-        elif declared.name not in flattened and found[declared.name].dataType != declared.dataType:
-            actual, expected = found[declared.name].dataType.simpleString(), declared.dataType.simpleString()
-            problems.append(f"column {declared.name} is {actual}, not {expected}")
-    if problems:
-        raise SourceError(f"table {table}: {'; '.join(problems)}")
-    if flattened:
-        rows = rows.withColumns({name: as_text(found[name]) for name in flattened})
-    return rows if list(found) == schema.names else rows.select(schema.names)
-
-
 @contextmanager
 def reading(table: str) -> Iterator[None]:
     """Turn Spark's failure to read a table into a `SourceError` that names it."""

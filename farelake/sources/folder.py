@@ -8,22 +8,27 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.schemas import Entity
-from farelake.sources.base import RawTables, Source, changed_since, conform, reading
+from farelake.sources.base import RawTables, Source, changed_since, reading
+from farelake.sources.conforming import conform
 
 
 @dataclass(frozen=True)
 class TableFolder(Source, RawTables):
-    """Snapshots of the source tables, of the raw tables, or of both."""
+    """Snapshots of the source tables, of the raw tables, or of both.
+
+    With `exact_types`, even a column that could be converted without loss must have its declared type.
+    """
 
     spark: SparkSession
     location: str
+    exact_types: bool = False
 
     def read(self, entity: Entity, cutoff: datetime | None = None) -> DataFrame:
-        rows = conform(self._scan(entity.name), entity.name, entity.schema, entity.flattened)
+        rows = conform(self._scan(entity.name), entity.name, entity.schema, entity.flattened, self.exact_types)
         return rows.where(changed_since(entity, cutoff))
 
     def history(self, entity: Entity) -> DataFrame:
-        return conform(self._scan(entity.raw_name), entity.raw_name, entity.raw_schema)
+        return conform(self._scan(entity.raw_name), entity.raw_name, entity.raw_schema, exact_types=self.exact_types)
 
     def _scan(self, table: str) -> DataFrame:
         with reading(table):

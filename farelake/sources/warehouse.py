@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from farelake import files
 from farelake.schemas import ENTITIES, Entity
 from farelake.sources import catalog
-from farelake.sources.base import RawTables, conform
+from farelake.sources.base import RawTables
+from farelake.sources.conforming import conform
 from farelake.sources.table import StoredTable, no_rows
 
 LAST_LOAD = "last_load_seq"

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from farelake import files
 from farelake.schemas import Entity
 from farelake.scratch import scratch_scope
-from farelake.session import set_where_unset
+from farelake.session import set_where_unset, single_machine_settings
 from farelake.sources import StoredTable, Warehouse
 from farelake.sources.table import no_rows
 
@@ -90,7 +90,8 @@ class LiveTable(ABC):
             .foreachBatch(apply)
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        borrowed = set_where_unset(self.spark, STATE_ON_DISK)
+        # The query copies the session's settings as it starts, so the caller gets them back unchanged.
+        borrowed = set_where_unset(self.spark, {**STATE_ON_DISK, **single_machine_settings(self.spark)})
         try:
             return writer.start()
         finally:

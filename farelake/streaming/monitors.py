@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions import epoch_micros, is_real, payment_method, seconds_between, week_start
-from farelake.functions.times import MICROS_PER_SECOND
+from farelake.functions import MICROS_PER_SECOND, epoch_micros, is_real, payment_method, seconds_between, week_start
 from farelake.operators.joins import having_key, lookup
 from farelake.records import has_status, rides
 from farelake.schemas import BOARDINGS, PAYMENTS

@@ -156,3 +156,10 @@ def test_only_real_changes_of_the_current_row_are_changes(spark):
     changes = current_changes(*histories, PAYMENTS, ["amount"])
 
     assert values(changes, "id", "before.amount", "after.amount") == [("corrected", 100, 2), ("new", None, 3)]
+
+
+def test_a_scan_may_be_retried_after_an_executor_is_lost(sliced_finely):
+    """Spark aborts a job rather than rerun part of a stage whose output it takes to be indeterminate."""
+    groups = OrderedGroups.of(sliced_finely.range(100).selectExpr("id", "id % 3 AS group"), ["group"], ["id"])
+    placed = groups.sliced.repartitionById(16, SLICE)
+    assert placed._jdf.queryExecution().toRdd().outputDeterministicLevel().toString() != "INDETERMINATE"

@@ -5,6 +5,7 @@ import random
 from datetime import datetime, timedelta
 from uuid import UUID, uuid4
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from farelake.defaults import CUTOFF, SNAPSHOT_TIME
 from farelake.errors import ConfigurationError, SourceError
 from farelake.plans.extract import extract
-from farelake.plans.queries import extract_routes
+from farelake.plans.queries import extract_routes, validated_payment_load
 from farelake.quality.checks import check_source_counts
 from farelake.schemas import BOARDINGS, BUSES, COUNT, ENTITIES, MEASURE, PAYMENTS, TIME, TRIPS
 from farelake.sources import CsvExport, Database, TableFolder
@@ -36,6 +37,17 @@ def test_missing_and_retyped_columns_are_named(spark, awkward_dir, tmp_path):
         TableFolder(spark, str(tmp_path)).read(PAYMENTS)
 
 
+def test_zoned_times_and_wider_numbers_are_converted_except_by_the_validated_load(spark, awkward_dir, tmp_path):
+    other_types = {pa.timestamp("us"): pa.timestamp("us", "UTC"), pa.decimal128(18, 2): pa.decimal128(30, 2)}
+    payments = pq.read_table(f"{awkward_dir}/payment_transactions.parquet")
+    schema = pa.schema((field.name, other_types.get(field.type, field.type)) for field in payments.schema)
+    pq.write_table(payments.cast(schema), tmp_path / "payment_transactions.parquet")
+
+    assert_same_rows(TableFolder(spark, str(tmp_path)).read(PAYMENTS), payments)
+    with pytest.raises(SourceError, match="created_at is timestamp, not timestamp_ntz"):
+        validated_payment_load(spark, str(tmp_path))
+
+
 def test_columns_are_taken_by_name_and_extra_ones_ignored(spark, awkward_dir, tmp_path):
     buses = TableFolder(spark, awkward_dir).read(BUSES)
     buses.select(F.lit(1).alias("extra"), *reversed(buses.columns)).write.parquet(str(tmp_path / "buses.parquet"))
