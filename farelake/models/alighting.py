@@ -1,14 +1,15 @@
 """Guess where a passenger got off when they did not tap off.
 
-The guess is the commonest destination of the most similar rides that were seen. The model is one table
-per kind of similarity; the personal ones grow with the riders, so they are joined, never collected.
+The guess is the commonest destination of the most similar rides that were seen. Most people return the
+way they came, so each ride also counts as evidence for its reverse. The model is one table per kind of
+similarity; the personal ones grow with the riders, so they are joined, never collected.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import cleaned, is_real, real_or_null
-from farelake.operators.joins import lookup
+from farelake.operators.joins import having_key, lookup
 from farelake.records import rides, with_trip
 from farelake.scratch import materialize
 from farelake.session import map_concurrently
@@ -38,13 +39,23 @@ def examples(boardings: DataFrame, trips: DataFrame) -> DataFrame:
     )
 
 
+def _reversed(rows: DataFrame) -> DataFrame:
+    turned = rows.replace({"outbound": "inbound", "inbound": "outbound"}, subset=["direction"])
+    return turned.withColumns(
+        {"onboard_stage_id": F.col("actual_stage_id"), "actual_stage_id": F.col("onboard_stage_id")}
+    )
+
+
 def train(training: DataFrame, path: str) -> None:
     """Save each context's commonest destination among rows of `examples`; ties go to the smaller id."""
-    counted = materialize(training.groupBy(*CONTEXTS["rider_line_origin"], "actual_stage_id").count())
+    tapped_off = training.dropna(subset=["actual_stage_id"])
+    seen = materialize(tapped_off.groupBy(*CONTEXTS["rider_line_origin"], "actual_stage_id").count())
+    # A reverse ride counts only toward a stage at which somebody has really got off.
+    evidence = seen.unionByName(materialize(having_key(_reversed(seen), seen, "actual_stage_id")))
 
     def save(name: str) -> None:
         context = CONTEXTS.get(name, [])
-        known = counted.dropna(subset=[*context, "actual_stage_id"])
+        known = evidence.dropna(subset=[*context, "actual_stage_id"])
         destinations = known.groupBy(*context, "actual_stage_id").agg(F.sum("count").alias("rides"))
         commonest = F.min_by("actual_stage_id", F.struct(-F.col("rides"), "actual_stage_id"))
         destinations.groupBy(*context).agg(commonest.alias(name)).write.parquet(f"{path}/{name}")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.defaults import CUTOFF, SNAPSHOT_TIME
 from farelake.marts import MART_NAMES
 from farelake.plans import dimensions, extract, incremental, maintenance, publish, validation
+from farelake.plans.drill import restart_drill
 from farelake.plans.refresh import refresh
 from farelake.plans.sandbox import empty_warehouse, warehouse_copy
 from farelake.schemas import (
@@ -67,6 +68,13 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(folder, warehouse_copy(folder, *MART_ENTITIES), CUTOFF, SNAPSHOT_TIME).report
 
 
+def warehouse_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Break a refresh after two appends and run it again; returns the published daily operations."""
+    folder = TableFolder(spark, data_dir)
+    restart_drill(folder, warehouse_copy(folder, *MART_ENTITIES), CUTOFF, SNAPSHOT_TIME)
+    return spark.sql("SELECT * FROM daily_operations_summary")
+
+
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the mart views without loading; returns the rows that SQL finds under each name."""
     publish.publish_marts(warehouse_copy(TableFolder(spark, data_dir), *MART_ENTITIES))

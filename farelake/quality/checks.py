@@ -23,10 +23,9 @@ def check_source_counts(source: Source, entities: Sequence[Entity] = ENTITIES) -
     """The number of rows in each source table. Counts at once, so that a failure can name its table."""
     counts = []
     for entity in entities:
-        rows = source.read(entity)
         with reading(entity.name):
-            counts.append((f"source_{entity.name}", rows.count()))
-    return rows.sparkSession.createDataFrame(counts, "check_name string, records bigint")
+            counts.append((f"source_{entity.name}", source.read(entity).count()))
+    return source.spark.createDataFrame(counts, "check_name string, records bigint")
 
 
 def check_raw_counts(tables: RawTables, entities: Sequence[Entity] = MART_ENTITIES) -> DataFrame:

@@ -1,16 +1,20 @@
-"""Ridership from sketches: summaries of fixed size that merge, so rider ids are never shuffled."""
+"""Ridership from sketches: summaries of fixed size that merge, in place of exact distinct counts."""
 
 import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions import business_date, is_real, month_start
+from farelake.functions import business_date, count_total, is_real, month_start
 from farelake.records import account_rides, rides, stage_to_stage_rides, with_trip
+from farelake.scratch import materialize_measuring
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KB.
 SKETCH_BITS = 14
 
+# Frequent-items sketches are large, so merging them is shared among this many tasks.
+SKETCH_MERGERS = 128
+
 ACTIVITY_PERIODS = (1, 7, 28)
 
 
@@ -56,25 +60,24 @@ def active_riders(sketches: DataFrame, periods: tuple[int, ...] = ACTIVITY_PERIO
 def approx_busiest_stage_pairs(boardings: DataFrame, share: float = 0.002) -> DataFrame:
     """All pairs of stages with at least `share` of the rides, and none with less than half of that.
 
-    A frequent-items sketch of m counters errs by at most 3.5 / m of all rides. It is sized to stay
-    within a quarter of `share`, and pairs are reported from three quarters of `share` up.
+    A frequent-items sketch of m counters errs by at most 3.5 / m of its rides, and so does a sum of such
+    sketches. They are sized to stay within a quarter of `share`, and pairs are reported from three
+    quarters of `share` up.
     """
     counters = math.ceil(3.5 / (share / 4))
     pairs = stage_to_stage_rides(boardings).select(
         F.to_json(F.array("onboard_stage_id", "alight_stage_id")).alias("pair")
     )
-    summary = pairs.agg(
-        F.call_function("approx_top_k", F.col("pair"), F.lit(counters), F.lit(counters)).alias("tracked"),
-        F.count("*").alias("total_rides"),
+    sketches, total = materialize_measuring(
+        pairs.groupBy((F.spark_partition_id() % SKETCH_MERGERS).alias("merger")).agg(
+            F.expr(f"approx_top_k(pair, {counters}, {counters})").alias("tracked"), F.count("*").alias("rides")
+        ),
+        count_total("rides"),
     )
     pair = F.from_json("item", "array<string>")
     return (
-        summary.select(F.inline("tracked"), "total_rides")
-        .where(F.col("count") >= F.col("total_rides") * share * 0.75)
-        .select(
-            pair[0].alias("onboard_stage_id"),
-            pair[1].alias("alight_stage_id"),
-            F.col("count").alias("approx_rides"),
-            "total_rides",
-        )
+        sketches.select(F.inline("tracked"))
+        .groupBy(pair[0].alias("onboard_stage_id"), pair[1].alias("alight_stage_id"))
+        .agg(F.sum("count").alias("approx_rides"), F.lit(total).cast("bigint").alias("total_rides"))
+        .where(F.col("approx_rides") >= total * share * 0.75)
     )

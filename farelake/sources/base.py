@@ -11,7 +11,7 @@ from datetime import datetime
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.errors import SourceError
@@ -23,6 +23,8 @@ from farelake.schemas import Entity, Extraction
 class Source(ABC):
     """The operational tables, as the next extract finds them."""
 
+    spark: SparkSession
+
     @abstractmethod
     def read(self, entity: Entity, cutoff: datetime | None = None) -> DataFrame:
         """The declared columns of the rows changed since `cutoff`, or of all rows without one.

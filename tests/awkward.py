@@ -1,4 +1,4 @@
-"""Small random tables full of ties, nulls, boundary values and broken text. All of it is made up.
+"""Random tables full of ties, nulls, boundary values and broken text. All are made up for the tests.
 
 They keep only what the warehouse may rely on: keys, versions and load numbers are not null, source keys
 are unique, and raw rows that share a key and a load are copies.

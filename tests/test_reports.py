@@ -158,7 +158,7 @@ def test_segment_loads_use_the_first_visit_of_a_stage(table):
 
 
 def test_a_stage_list_that_is_cut_anywhere_or_runs_on_gives_no_stages(table):
-    # These lists are corrupted on purpose for the test.
+    # These corrupt lists are made up for the test.
     whole = '["a","b",null]'
     texts = [whole[:length] for length in range(len(whole))] + [whole + tail for tail in ("]", ",[]", " x", whole)]
     assert values(demand.route_stages(table(ROUTES, *(route(text, stage_ids=text) for text in texts)))) == []

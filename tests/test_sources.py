@@ -5,6 +5,7 @@ import random
 from datetime import datetime, timedelta
 from uuid import UUID, uuid4
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -18,7 +19,7 @@ from farelake.quality.checks import check_source_counts
 from farelake.schemas import BOARDINGS, BUSES, COUNT, ENTITIES, MEASURE, PAYMENTS, TIME, TRIPS
 from farelake.sources import CsvExport, Database, TableFolder
 from farelake.sources.csv_export import write_export
-from farelake.sources.database import extract_statement
+from farelake.sources.database import extract_statement, key_ranges
 from tests.compare import assert_same_rows
 from tests.rows import HandMade, trip
 
@@ -95,7 +96,7 @@ def test_every_value_of_another_tools_export_is_read(spark, awkward_dir, tmp_pat
 HEADER = ",".join(BOARDINGS.columns)
 RECORD = "b1,,,,,,,,,,2026-04-01 08:00:00.5,,alighted,1.5,,"
 
-# Files corrupted on purpose for the test.
+# These corrupt files are made up for the test.
 BROKEN_FILES = {
     "swapped header": [HEADER.replace("trip_id,user_id", "user_id,trip_id"), RECORD],
     "unreadable time": [HEADER, RECORD.replace("2026-04-01", "April")],
@@ -125,7 +126,7 @@ def database_trips():
     draw = random.Random(5)
     tick = timedelta(microseconds=1)
     times = [None, CUTOFF - tick, CUTOFF, CUTOFF + tick, datetime(2026, 3, 29, 2, 30)]
-    on_range_bounds = [0, 1 << 126, 1 << 127, (1 << 128) - 1]
+    on_range_bounds = [0, (1 << 126) - 1, (1 << 127) - 1, (1 << 128) - 1]
     keys = [str(UUID(int=number)) for number in on_range_bounds + [draw.getrandbits(128) for _ in range(96)]]
     return [
         trip(
@@ -166,6 +167,13 @@ def test_parallel_database_reads_cover_each_changed_row_once(spark, database_url
     assert_same_rows(rows, HandMade(spark, trips=database_trips).read(TRIPS, CUTOFF))
 
 
+def test_keys_that_lie_close_together_are_still_read_in_even_shares():
+    keys = [str(UUID(int=10**30 + number)) for number in range(401)]
+    rows = duckdb.from_arrow(pa.table({"id": keys}))
+    shares = [len(rows.filter(condition)) for condition in key_ranges("id", 4, keys[0], keys[-1])]
+    assert shares == [100, 100, 100, 101]
+
+
 def test_a_missing_database_table_is_named(spark, database_url):
     with pytest.raises(SourceError, match="table buses"):
         Database(spark, database_url).read(BUSES)
