@@ -35,7 +35,7 @@ def _source(spark: SparkSession, args: Namespace, exact_types: bool = False) ->
     if args.parquet_source:
         return TableFolder(spark, args.parquet_source, exact_types)
     if args.csv_source:
-        return CsvExport(spark, args.csv_source)
+        return CsvExport(spark, args.csv_source, "\r\n" if args.crlf else "\n")
     return Database.from_settings(spark)
 
 
@@ -168,10 +168,11 @@ def _settings_of(query: Query) -> dict[str, object]:
 
 
 def _with_source(parser: ArgumentParser) -> None:
-    choice = parser.add_argument_group("source (default: the database in FARELAKE_DB_URL)")
-    choice = choice.add_mutually_exclusive_group()
+    source = parser.add_argument_group("source (default: the database in FARELAKE_DB_URL)")
+    choice = source.add_mutually_exclusive_group()
     choice.add_argument("--parquet-source", metavar="FOLDER")
     choice.add_argument("--csv-source", metavar="FOLDER")
+    source.add_argument("--crlf", action="store_true", help="the CSV records end in CR LF")
 
 
 def _with_warehouse(parser: ArgumentParser) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.schemas import Entity
+from farelake.session import map_concurrently
 from farelake.sources.base import RawFrames, RawTables, Source
 from farelake.sources.csv_export import CsvExport
 from farelake.sources.database import Database
@@ -34,5 +35,4 @@ def raw_tables(spark: SparkSession, location: str) -> RawTables:
 
 def current_tables(spark: SparkSession, location: str, *entities: Entity) -> list[DataFrame]:
     """The current rows of each of `entities` at `location`."""
-    tables = raw_tables(spark, location)
-    return [tables.current(entity) for entity in entities]
+    return map_concurrently(spark, raw_tables(spark, location).current, entities)
