@@ -68,8 +68,8 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     warehouse = Warehouse(spark, args.warehouse)
     cutoffs = _cutoffs(warehouse, args)
     outcome = refresh(_source(spark, args), warehouse, cutoffs, args.run_time, _entities(args))
-    if args.export_to:
-        publish.export_marts(warehouse, warehouse, args.export_to)
+    if args.database:
+        _export(spark, args)
     return outcome.report
 
 
@@ -217,7 +217,7 @@ def build_parser() -> ArgumentParser:
     add("check-source", _check_source, _with_source, _with_tables(ENTITIES), _with_output)
     add("import-history", _import_history, _with_warehouse, _with_tables(ENTITIES)).add_argument("folder")
     add("refresh", _refresh, *loading, _with_overlap, _with_tables(MART_ENTITIES), _with_output).add_argument(
-        "--export-to", metavar="DATABASE", help="afterwards, export the marts to this database"
+        "--export-to", dest="database", help="afterwards, export the marts to this database"
     )
     add("extract", _extract, *loading, _with_overlap, _with_tables(ENTITIES))
     add("load-payments", _load_payments, *loading, _with_output)

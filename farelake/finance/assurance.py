@@ -26,10 +26,10 @@ from farelake.records import collected, has_status, rides, with_trip
 from farelake.schemas import ROUTES
 
 
-def _count_first_match(cases: Mapping[str, Column], otherwise: str) -> list[Column]:
-    """Aggregates that count each row once, under the name of the first case that is true for it."""
+def _rides_by_first_match(cases: Mapping[str, Column], otherwise: str) -> list[Column]:
+    """Aggregates that count each row's `rides` once, under the name of the first case that is true for it."""
     outcome = F.coalesce(*(F.when(condition, name) for name, condition in cases.items()), F.lit(otherwise))
-    return [F.count_if(outcome == name).alias(name) for name in [*cases, otherwise]]
+    return [count_total(F.when(outcome == name, F.col("rides"))).alias(name) for name in [*cases, otherwise]]
 
 
 def _by_txn_id(payments: DataFrame, *columns: Column | str) -> DataFrame:
@@ -39,6 +39,7 @@ def _by_txn_id(payments: DataFrame, *columns: Column | str) -> DataFrame:
 
 def unpaid_boardings(boardings: DataFrame, payments: DataFrame) -> DataFrame:
     """Per verifying conductor, the rides that were paid and why the others were not."""
+    checked = rides(boardings).groupBy("payment_txn_id", "verified_by_id").agg(F.count("*").alias("rides"))
     outcomes = _by_txn_id(payments, has_status("successful").alias("succeeded"))
     cases = {
         "paid": F.col("succeeded"),
@@ -46,9 +47,9 @@ def unpaid_boardings(boardings: DataFrame, payments: DataFrame) -> DataFrame:
         "no_reference": ~is_real("payment_txn_id"),
     }
     return (
-        lookup(rides(boardings), outcomes, "payment_txn_id")
+        lookup(checked, outcomes, "payment_txn_id")
         .groupBy("verified_by_id")
-        .agg(F.count("*").alias("boardings"), *_count_first_match(cases, "unknown_payment"))
+        .agg(F.sum("rides").alias("boardings"), *_rides_by_first_match(cases, "unknown_payment"))
         .withColumn("unpaid_share", (F.col("boardings") - F.col("paid")) / F.col("boardings"))
     )
 
@@ -165,7 +166,7 @@ def fare_compliance_as_of(
         F.col("amount").isNotNull() & ~is_real("pass_id") & (currency() == HOME_CURRENCY)
     )
     paid_rides = single_rides.join(_by_txn_id(comparable, "amount"), "payment_txn_id")
-    fares = with_trip(paid_rides, trips, "route_id", how="inner").drop("trip_id", "rides")
+    fares = with_trip(paid_rides, trips, "route_id", how="inner").drop("trip_id")
     tariffs = latest_version(route_history, ROUTES, per=["version_ts"]).select(
         "route_id", "version_ts", "fare_amount", "max_fare"
     )
@@ -177,5 +178,5 @@ def fare_compliance_as_of(
     return (
         as_of_join(fares, tariffs, ["route_id"], "onboarded_at", "version_ts")
         .groupBy("route_id")
-        .agg(F.count("*").alias("fares"), *_count_first_match(cases, "within_tariff"))
+        .agg(F.count("*").alias("fares"), *_rides_by_first_match(cases, "within_tariff"))
     )

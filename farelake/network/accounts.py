@@ -14,8 +14,8 @@ def linked_rider_accounts(boardings: DataFrame, payments: DataFrame) -> DataFram
 
     A group is named after its smallest account. Accounts that only pay their own way are left out.
     """
-    riders = rides(boardings).select("payment_txn_id", F.col("user_id").alias("source"))
+    riders = rides(boardings).select("payment_txn_id", F.col("user_id").alias("source")).dropna().distinct()
     payers = collected(payments).select(F.col("id").alias("payment_txn_id"), F.col("user_id").alias("target"))
-    links = lookup(riders.dropna(), payers, "payment_txn_id", how="inner")
+    links = lookup(riders, payers, "payment_txn_id", how="inner")
     groups = connected_components(links.where(is_real("source") & is_real("target")))
     return groups.withColumnsRenamed({"node": "user_id", "component": "group_id", "size": "group_size"})
