@@ -89,25 +89,25 @@ def _load_payments(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _merge_trips(spark: SparkSession, args: Namespace) -> DataFrame:
     """merge the changed trips into the stored table of current trips"""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     batch = extract.stamp_version(_source(spark, args).read(TRIPS, args.cutoff), TRIPS, args.run_time)
     return dimensions.upsert_current_trips(warehouse, warehouse, batch).groupBy("action").count()
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
     """recreate the marts without loading, and report the validation totals"""
-    return publish.publish_marts(Warehouse(spark, args.warehouse))
+    return publish.publish_marts(Warehouse.existing(spark, args.warehouse))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """store the marts behind permanent views, for dashboards in other applications"""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     publish.export_marts(warehouse, warehouse, args.database)
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
     """bring the stored daily revenue, trip operations and route history up to date"""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse.existing(spark, args.warehouse)
     incremental.update_daily_revenue(warehouse)
     incremental.update_trip_operations(warehouse)
     dimensions.store_route_versions(warehouse.history(ROUTES), warehouse)
@@ -115,18 +115,19 @@ def _update(spark: SparkSession, args: Namespace) -> None:
 
 def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     """list the records on which the source and the warehouse disagree"""
-    return source_warehouse_reconciliation(_source(spark, args), Warehouse(spark, args.warehouse))
+    return source_warehouse_reconciliation(_source(spark, args), Warehouse.existing(spark, args.warehouse))
 
 
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """reduce raw tables to their current rows"""
     for entity in _entities(args):
-        maintenance.compact(Warehouse(spark, args.warehouse), entity)
+        maintenance.compact(Warehouse.existing(spark, args.warehouse), entity)
 
 
 def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
     """remove the boardings that were deleted at the source"""
-    return maintenance.purge_hard_deletes(_source(spark, args), Warehouse(spark, args.warehouse))
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    return maintenance.purge_hard_deletes(_source(spark, args), warehouse, args.max_share)
 
 
 def _unused(spark: SparkSession, args: Namespace) -> None:
@@ -151,7 +152,7 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """run a statement over the marts and the raw_ and current_ views"""
-    publish.create_views(Warehouse(spark, args.warehouse), ENTITIES)
+    publish.create_views(Warehouse.existing(spark, args.warehouse), ENTITIES)
     return spark.sql(args.statement)
 
 
@@ -227,7 +228,9 @@ def build_parser() -> ArgumentParser:
     add("update", _update, _with_warehouse)
     add("reconcile", _reconcile, _with_source, _with_warehouse, _with_output)
     add("compact", _compact, _with_warehouse, _with_tables())
-    add("purge", _purge, _with_source, _with_warehouse, _with_output)
+    add("purge", _purge, _with_source, _with_warehouse, _with_output).add_argument(
+        "--max-share", type=float, default=0.05, help="fail rather than purge more of the rows; default: %(default)s"
+    )
     add("unused", _unused, _with_warehouse).add_argument("table")
     add("show", _show, _with_warehouse, _with_output).add_argument("table")
     add("sql", _sql, _with_warehouse, _with_output).add_argument("statement")

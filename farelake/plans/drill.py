@@ -25,10 +25,10 @@ class _FailingWarehouse(Warehouse):
         super().__init__(warehouse.spark, warehouse.location)
         self._fails_at = fails_at
 
-    def append_raw(self, entity: Entity, rows: DataFrame) -> int:
+    def append_raw(self, entity: Entity, rows: DataFrame, load_seq: int | None = None) -> int:
         if entity is self._fails_at:
             raise PlannedOutage(f"stopped before {entity.raw_name}")
-        return super().append_raw(entity, rows)
+        return super().append_raw(entity, rows, load_seq)
 
 
 def restart_drill(

@@ -55,8 +55,7 @@ def append_load(warehouse: Warehouse, batches: Mapping[Entity, DataFrame], run_t
     load_seq = warehouse.next_load_seq()
     rows_loaded = {}
     for entity, batch in batches.items():
-        rows = stamp_version(batch, entity, run_time).withColumn("load_seq", F.lit(load_seq).cast("bigint"))
-        rows_loaded[entity] = warehouse.append_raw(entity, rows)
+        rows_loaded[entity] = warehouse.append_raw(entity, stamp_version(batch, entity, run_time), load_seq)
         log.info("load %d: %d rows into %s", load_seq, rows_loaded[entity], entity.raw_name)
     return Load(load_seq, rows_loaded)
 

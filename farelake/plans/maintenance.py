@@ -62,14 +62,18 @@ def deleted_boardings(history: DataFrame, source_rows: DataFrame) -> DataFrame:
     )
 
 
-def purge_hard_deletes(source: Source, warehouse: Warehouse) -> DataFrame:
+def purge_hard_deletes(source: Source, warehouse: Warehouse, max_share: float = 1.0) -> DataFrame:
     """Remove every version of the boardings that were deleted at the source, and return their list.
 
     The list is logged before the rows go, so a run that stops in between has removed nothing unrecorded.
+    If more than `max_share` of the rows would go, the source is taken to be incomplete and the purge fails.
     """
+    history = warehouse.history(BOARDINGS)
     purged, rows_removed = materialize_measuring(
-        deleted_boardings(warehouse.history(BOARDINGS), source.read(BOARDINGS)), count_total("rows_removed")
+        deleted_boardings(history, source.read(BOARDINGS)), count_total("rows_removed")
     )
+    if rows_removed > max_share * history.count():
+        raise CommitError(f"{rows_removed} rows, over {max_share:.0%} of all, would be purged; is the source whole?")
 
     def confirm_rest_kept(old: DataFrame, new: DataFrame) -> None:
         if new.count() + rows_removed != old.count():

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake import files
+from farelake.errors import CommitError, SourceError
 from farelake.schemas import ENTITIES, Entity
 from farelake.sources import catalog
 from farelake.sources.base import RawTables
@@ -19,15 +20,20 @@ LAST_LOAD = "last_load_seq"
 
 
 class Warehouse(RawTables):
-    """All state is in storage, so a process that opens the same location carries on where another stopped.
-
-    Any number of jobs may read at once, but only one may load: load numbers are not reserved.
-    """
+    """All state is in storage, so a process that opens the same location carries on where another stopped."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = files.qualified(spark, str(location))
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> Warehouse:
+        """For jobs that would take a mistyped location for an empty warehouse."""
+        warehouse = cls(spark, location)
+        if not warehouse.exists():
+            raise SourceError(f"there is no warehouse at {warehouse.location}")
+        return warehouse
+
     def exists(self) -> bool:
         return any(files.exists(self.spark, f"{self.location}/{each.raw_name}/commits") for each in ENTITIES)
 
@@ -54,14 +60,27 @@ class Warehouse(RawTables):
         """A load number above every one that any raw table has ever held."""
         return 1 + max(self.table(entity.raw_name).commit.notes.get(LAST_LOAD, 0) for entity in ENTITIES)
 
-    def append_raw(self, entity: Entity, rows: DataFrame) -> int:
-        """Add rows that carry their `load_seq`, and return their number. No rows, no write."""
+    def append_raw(self, entity: Entity, rows: DataFrame, load_seq: int | None = None) -> int:
+        """Add rows as the new load `load_seq`, or else under the load numbers that they carry.
+
+        Returns their number. No rows, no write.
+        """
         table = self.raw(entity)
-        rows = conform(rows, entity.raw_name, entity.raw_schema)
-        folders, measured = table.stage(rows, F.max("load_seq").alias(LAST_LOAD))
+        last_load = table.commit.notes.get(LAST_LOAD, 0)
+        if load_seq is not None:
+            if load_seq <= last_load:
+                raise CommitError(f"another job has loaded {entity.raw_name} meanwhile; run this one again")
+            rows = rows.withColumn("load_seq", F.lit(load_seq).cast("bigint"))
+        folders, measured = table.stage(
+            conform(rows, entity.raw_name, entity.raw_schema),
+            F.max("load_seq").alias(LAST_LOAD),
+            F.count_if(F.col(entity.key).isNull() | F.col("load_seq").isNull()).alias("unidentified"),
+        )
+        if measured["unidentified"]:
+            raise SourceError(f"table {entity.name}: {measured['unidentified']} rows lack their key or load number")
         if folders:
-            last_load = max(measured[LAST_LOAD], table.commit.notes.get(LAST_LOAD, 0))
-            table.publish(table.commit.folders + folders, entity.raw_schema, {LAST_LOAD: last_load})
+            notes = {LAST_LOAD: max(measured[LAST_LOAD], last_load)}
+            table.publish(table.commit.folders + folders, entity.raw_schema, notes)
             self._sync_catalog(entity, table)
         return measured["rows"]
 

@@ -51,7 +51,7 @@ class LiveTable(ABC):
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark
         self.warehouse = warehouse
-        # A corner of its own, so that live tables and scheduled loads never write to the same table.
+        # Where the stream's progress and the tables that only it writes are kept.
         self.home = Warehouse(self.spark, f"{warehouse.location}/live/{self.name}")
 
     @abstractmethod

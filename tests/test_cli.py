@@ -33,12 +33,13 @@ def test_a_warehouse_from_import_to_reports(spark, tables, tmp_path, capsys):
 
     assert "source_buses" in run("check-source", *source)
     run("import-history", tables, *warehouse)
-    assert "70.00" in run("refresh", *source, *warehouse, "--overlap-hours", 48)
+    assert "70.00" in run("refresh", *source, *warehouse, "--overlap-hours", 48, "--export-to", "for_dashboards")
+    assert values(spark.table("for_dashboards.revenue_by_type")) == [("wallet", 1, 70)]
     run("extract", *source, *warehouse, "--tables", "buses")
     assert "loaded" in run("load-payments", *source, *warehouse)
     assert "replaced" in run("merge-trips", *source, *warehouse)
     assert "missing_in_source" in run("reconcile", *source, *warehouse)
-    assert "deleted" in run("purge", *source, *warehouse)
+    assert "deleted" in run("purge", *source, *warehouse, "--max-share", 0.5)
     run("compact", *warehouse, "--tables", "payment_transactions")
     assert len(run("unused", "raw_payment_transactions", *warehouse).splitlines()) == 3
     run("update", *warehouse)
@@ -66,3 +67,8 @@ def test_a_stream_catches_up_with_its_inbox(spark, tables, tmp_path, capsys):
 def test_a_failed_refresh_says_why_and_exits_with_an_error(spark, tmp_path, caplog):
     assert main(["refresh", "--parquet-source", str(tmp_path), "--warehouse", str(tmp_path / "w")]) == 1
     assert "table boarding_records cannot be read" in caplog.text
+
+
+def test_a_mistyped_warehouse_is_not_exported_as_empty_marts(spark, tmp_path, caplog):
+    assert main(["export", "--warehouse", str(tmp_path / "mistyped")]) == 1
+    assert "no warehouse" in caplog.text and not spark.catalog.databaseExists("marts")

@@ -61,6 +61,13 @@ def test_a_purge_keeps_repeats_of_other_boardings_and_logs_what_went(spark, ware
     assert values(warehouse.history(BOARDINGS), "id") == [("kept",), ("kept",)]
 
 
+def test_a_purge_against_an_incomplete_source_is_refused(spark, warehouse, load):
+    load(boarding_records=[boarding("a", "t"), boarding("b", "t")])
+    with pytest.raises(CommitError, match="is the source whole"):
+        maintenance.purge_hard_deletes(HandMade(spark), warehouse, max_share=0.5)
+    assert warehouse.history(BOARDINGS).count() == 2
+
+
 def test_merging_trips_replaces_whole_rows_and_can_be_repeated(spark, warehouse):
     def merge(*trips):
         batch = frame(spark, TRIPS.raw_schema, list(trips)).drop("load_seq")

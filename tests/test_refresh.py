@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from farelake.defaults import CUTOFF, SNAPSHOT_TIME
-from farelake.errors import SourceError
+from farelake.errors import CommitError, SourceError
 from farelake.marts import MART_NAMES, Marts
 from farelake.plans import maintenance, publish, validation
 from farelake.plans.extract import extract, import_history, incremental_extract, next_cutoff
@@ -149,3 +149,16 @@ def test_validated_payments_end_up_in_exactly_one_place(spark, warehouse, awkwar
 def test_rows_without_the_declared_columns_are_refused(spark, warehouse):
     with pytest.raises(SourceError, match="load_seq is missing"):
         warehouse.append_raw(BOARDINGS, HandMade(spark).read(BOARDINGS))
+
+
+def test_a_batch_with_a_keyless_row_is_refused_whole(spark, warehouse):
+    with pytest.raises(SourceError, match="lack their key"):
+        extract(HandMade(spark, trips=[trip("t"), trip(None)]), warehouse, [TRIPS], CUTOFF, SNAPSHOT_TIME)
+    assert warehouse.history(TRIPS).isEmpty()
+
+
+def test_two_jobs_cannot_load_a_table_under_one_number(spark, warehouse):
+    rows, load_seq = HandMade(spark, trips=[trip("t")]).history(TRIPS), warehouse.next_load_seq()
+    warehouse.append_raw(TRIPS, rows, load_seq)
+    with pytest.raises(CommitError, match="another job"):
+        warehouse.append_raw(TRIPS, rows, load_seq)

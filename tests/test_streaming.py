@@ -1,5 +1,7 @@
 """Live tables under disorder, crashes and late rows."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -8,8 +10,10 @@ from farelake import cross_checks
 from farelake.schemas import BOARDINGS, PAYMENTS
 from farelake.sources import TableFolder
 from farelake.streaming import LIVE_TABLES
+from farelake.streaming.live import STATE_ON_DISK, read_inbox
 from farelake.streaming.marts import LiveDailyRevenue, LiveTripPassengerRevenue
-from farelake.streaming.monitors import StuckPayments
+from farelake.streaming.monitors import StageDemand, StuckPayments
+from tests.awkward import write_tables
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, boarding, frame, payment, values
 
@@ -59,6 +63,24 @@ def test_shuffled_overlapping_deliveries_and_a_crash_change_nothing(spark, wareh
     assert_same_rows(kind(warehouse).read(), run_sql(cross_checks.statements()[statement], awkward_dir))
 
 
+def test_a_running_stream_stores_its_counts_after_each_batch(spark, warehouse, inbox, tmp_path):
+    live, counts = StageDemand(warehouse), []
+    query = live.start(read_inbox(spark, inbox, BOARDINGS), every="100 milliseconds")
+    try:
+        for number, key in enumerate(["a", "a", "b"]):
+            tap = boarding(key, "t", onboard_stage_id="hub", onboarded_at=at(1, 8, number), load_seq=number)
+            folder = write_tables(tmp_path / str(number), raw_boarding_records=[tap])
+            Path(folder, "raw_boarding_records.parquet").rename(f"{inbox}/raw_boarding_records/{number}.parquet")
+            while sum(progress.numInputRows for progress in query.recentProgress) <= number:
+                query.processAllAvailable()
+            counts += values(live.read(), "window_start", "tap_ons")
+    finally:
+        query.stop()
+
+    assert counts == [(at(1, 8), 1), (at(1, 8), 1), (at(1, 8), 2)]
+    assert all(spark.conf.get(setting, None) is None for setting in STATE_ON_DISK)
+
+
 def test_a_refund_takes_revenue_back_and_a_stale_version_does_not_return_it(warehouse, deliver):
     live = LiveDailyRevenue(warehouse)
     assert values(deliver(live, PAYMENTS, payment("p")), "total_revenue") == [(100,)]
