@@ -20,7 +20,7 @@ from farelake.registry import Query, all_queries
 from farelake.schemas import ENTITIES, MART_ENTITIES, ROUTES, TRIPS, Entity
 from farelake.scratch import scratch_scope
 from farelake.session import build_session
-from farelake.sources import CsvExport, Database, Source, TableFolder, Warehouse, raw_tables
+from farelake.sources import CsvExport, Database, Source, TableFolder, Warehouse, catalog, raw_tables
 from farelake.streaming import LIVE_TABLES
 from farelake.streaming.backfill import backfill
 
@@ -44,13 +44,17 @@ def _entities(args: Namespace) -> list[Entity]:
 
 
 def _cutoffs(warehouse: Warehouse, args: Namespace) -> extract.Cutoffs:
+    if args.all_rows:
+        return None
     if args.overlap_hours is None:
         return args.cutoff
     overlap = timedelta(hours=args.overlap_hours)
-    return {
-        entity: extract.next_cutoff(warehouse.history(entity), args.run_time, overlap, first=args.cutoff)
-        for entity in _entities(args)
-    }
+    return extract.next_cutoffs(warehouse, _entities(args), args.run_time, overlap, first=args.cutoff)
+
+
+def _warn_without_metastore(spark: SparkSession) -> None:
+    if not catalog.is_shared(spark):
+        log.warning("the views will end with this application; set spark.sql.catalogImplementation=hive to keep them")
 
 
 def _check_source(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -67,17 +71,17 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """extract, recreate the marts and report the validation totals"""
     warehouse = Warehouse(spark, args.warehouse)
     cutoffs = _cutoffs(warehouse, args)
-    outcome = refresh(_source(spark, args), warehouse, cutoffs, args.run_time, _entities(args))
     if args.database:
-        _export(spark, args)
-    return outcome.report
+        _warn_without_metastore(spark)
+    options = {"only_changes": args.only_changes, "export_to": args.database}
+    return refresh(_source(spark, args), warehouse, cutoffs, args.run_time, _entities(args), **options).report
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
     """append changed source rows to the raw tables"""
     warehouse = Warehouse(spark, args.warehouse)
-    cutoffs = _cutoffs(warehouse, args)
-    extract.extract(_source(spark, args), warehouse, _entities(args), cutoffs, args.run_time)
+    source, cutoffs = _source(spark, args), _cutoffs(warehouse, args)
+    extract.extract(source, warehouse, _entities(args), cutoffs, args.run_time, only_changes=args.only_changes)
 
 
 def _load_payments(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -100,9 +104,11 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """store the marts behind permanent views, for dashboards in other applications"""
+    """put the marts and the raw tables behind permanent views, for dashboards in other applications"""
     warehouse = Warehouse.existing(spark, args.warehouse)
-    publish.export_marts(warehouse, warehouse, args.database)
+    _warn_without_metastore(spark)
+    publish.export_updated_marts(warehouse, args.database)
+    publish.publish_raw(warehouse, args.raw_database)
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
@@ -185,10 +191,13 @@ def _with_load_times(parser: ArgumentParser) -> None:
     parser.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
 
 
-def _with_overlap(parser: ArgumentParser) -> None:
-    parser.add_argument(
-        "--overlap-hours", type=float, help="load only from this long before each table's newest stored change"
+def _with_reach(parser: ArgumentParser) -> None:
+    reach = parser.add_mutually_exclusive_group()
+    reach.add_argument(
+        "--overlap-hours", type=float, help="read only from this long before each table's newest stored change"
     )
+    reach.add_argument("--all-rows", action="store_true", help="read the whole source, also rows without timestamps")
+    parser.add_argument("--only-changes", action="store_true", help="do not append rows that are already stored")
 
 
 def _with_tables(default: Sequence[Entity] = ()) -> Callable[[ArgumentParser], object]:
@@ -217,14 +226,16 @@ def build_parser() -> ArgumentParser:
     loading = (_with_source, _with_warehouse, _with_load_times)
     add("check-source", _check_source, _with_source, _with_tables(ENTITIES), _with_output)
     add("import-history", _import_history, _with_warehouse, _with_tables(ENTITIES)).add_argument("folder")
-    add("refresh", _refresh, *loading, _with_overlap, _with_tables(MART_ENTITIES), _with_output).add_argument(
+    add("refresh", _refresh, *loading, _with_reach, _with_tables(MART_ENTITIES), _with_output).add_argument(
         "--export-to", dest="database", help="afterwards, export the marts to this database"
     )
-    add("extract", _extract, *loading, _with_overlap, _with_tables(ENTITIES))
+    add("extract", _extract, *loading, _with_reach, _with_tables(ENTITIES))
     add("load-payments", _load_payments, *loading, _with_output)
     add("merge-trips", _merge_trips, *loading, _with_output)
     add("publish", _publish, _with_warehouse, _with_output)
-    add("export", _export, _with_warehouse).add_argument("--database", default="marts")
+    export = add("export", _export, _with_warehouse)
+    export.add_argument("--database", default="marts", help="default: %(default)s")
+    export.add_argument("--raw-database", default="raw", help="default: %(default)s")
     add("update", _update, _with_warehouse)
     add("reconcile", _reconcile, _with_source, _with_warehouse, _with_output)
     add("compact", _compact, _with_warehouse, _with_tables())

@@ -1,4 +1,4 @@
-"""Revenue assurance: whether rides were paid, at the right fare, and where the money belongs."""
+"""Revenue assurance: whether rides were paid, at the right fare, and how that money shows on trips."""
 
 from collections.abc import Mapping
 
@@ -6,23 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.defaults import HOME_CURRENCY
-from farelake.functions import (
-    business_date,
-    count_total,
-    currency,
-    from_cents,
-    is_real,
-    money_total,
-    month_start,
-    positive_or_null,
-    real_or_null,
-    to_cents,
-    whole_quotient,
-)
+from farelake.functions import business_date, count_total, currency, is_real, money_total, real_or_null
 from farelake.operators.joins import lookup
 from farelake.operators.temporal import as_of_join
 from farelake.operators.versions import latest_version
-from farelake.records import collected, has_status, rides, with_trip
+from farelake.records import by_txn_id, collected, is_collected, rides, with_trip
 from farelake.schemas import ROUTES
 
 
@@ -32,15 +20,10 @@ def _rides_by_first_match(cases: Mapping[str, Column], otherwise: str) -> list[C
     return [count_total(F.when(outcome == name, F.col("rides"))).alias(name) for name in [*cases, otherwise]]
 
 
-def _by_txn_id(payments: DataFrame, *columns: Column | str) -> DataFrame:
-    """Payments keyed as boardings name them."""
-    return payments.select(F.col("id").alias("payment_txn_id"), *columns)
-
-
 def unpaid_boardings(boardings: DataFrame, payments: DataFrame) -> DataFrame:
     """Per verifying conductor, the rides that were paid and why the others were not."""
     checked = rides(boardings).groupBy("payment_txn_id", "verified_by_id").agg(F.count("*").alias("rides"))
-    outcomes = _by_txn_id(payments, has_status("successful").alias("succeeded"))
+    outcomes = by_txn_id(payments, is_collected().alias("succeeded"))
     cases = {
         "paid": F.col("succeeded"),
         "not_successful": ~F.col("succeeded"),
@@ -66,7 +49,7 @@ def revenue_link_reconciliation(boardings: DataFrame, payments: DataFrame, trips
         .groupBy("payment_txn_id")
         .agg(F.count("*").alias("trips"), F.count("known").alias("known_trips"))
     )
-    revenue = _by_txn_id(
+    revenue = by_txn_id(
         collected(payments),
         business_date().alias("revenue_date"),
         real_or_null("franchise_id").alias("franchise_id"),
@@ -86,65 +69,6 @@ def revenue_link_reconciliation(boardings: DataFrame, payments: DataFrame, trips
     )
 
 
-def allocated_trip_revenue(boardings: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each collected payment shared equally among its rides and added up per trip, exact to the cent.
-
-    The cents that do not divide go to the ride with the smallest id. Shares are worked out per payment
-    and joined back, so a pass with millions of rides is never gathered in one place.
-    """
-    parties = (
-        rides(boardings)
-        .where(F.col("payment_txn_id").isNotNull())
-        .groupBy("payment_txn_id", "trip_id")
-        .agg(F.count("*").alias("party_rides"), F.min("id").alias("party_first_id"))
-    )
-    usage = parties.groupBy("payment_txn_id").agg(
-        F.sum("party_rides").alias("rides"), F.min("party_first_id").alias("first_id")
-    )
-    cents = F.coalesce(to_cents("amount"), F.lit(0))
-    shares = usage.join(_by_txn_id(collected(payments), "amount", "pass_id"), "payment_txn_id").select(
-        "payment_txn_id",
-        "first_id",
-        is_real("pass_id").alias("is_pass"),
-        whole_quotient(cents, "rides").alias("share"),
-        (cents % F.col("rides")).alias("remainder"),
-    )
-    remainder = F.when(F.col("party_first_id") == F.col("first_id"), F.col("remainder")).otherwise(0)
-    allocated = from_cents(F.col("share") * F.col("party_rides") + remainder)
-    return (
-        lookup(parties, shares, "payment_txn_id", how="inner")
-        .groupBy("trip_id")
-        .agg(
-            F.sum("party_rides").alias("paid_boardings"),
-            money_total(F.when(F.col("is_pass"), allocated)).alias("pass_revenue"),
-            money_total(allocated).alias("allocated_revenue"),
-        )
-    )
-
-
-def pass_usage(boardings: DataFrame, payments: DataFrame) -> DataFrame:
-    """Passes sold per month, franchise and currency, the rides taken on them, and what a ride thus earns."""
-    usage = rides(boardings).groupBy("payment_txn_id").agg(F.count("*").alias("rides"))
-    sales = _by_txn_id(
-        collected(payments).where(is_real("pass_id")),
-        month_start(business_date()).alias("sale_month"),
-        real_or_null("franchise_id").alias("franchise_id"),
-        currency().alias("currency"),
-        "amount",
-    )
-    return (
-        sales.join(usage, "payment_txn_id", "left")
-        .groupBy("sale_month", "franchise_id", "currency")
-        .agg(
-            F.count("*").alias("passes_sold"),
-            F.count_if(F.col("rides").isNull()).alias("unused_passes"),
-            count_total("rides").alias("rides"),
-            money_total("amount").alias("pass_revenue"),
-        )
-        .withColumn("revenue_per_ride", F.col("pass_revenue").cast("double") / positive_or_null("rides"))
-    )
-
-
 def fare_compliance_as_of(
     boardings: DataFrame, payments: DataFrame, trips: DataFrame, route_history: DataFrame
 ) -> DataFrame:
@@ -165,7 +89,7 @@ def fare_compliance_as_of(
     comparable = collected(payments).where(
         F.col("amount").isNotNull() & ~is_real("pass_id") & (currency() == HOME_CURRENCY)
     )
-    paid_rides = single_rides.join(_by_txn_id(comparable, "amount"), "payment_txn_id")
+    paid_rides = single_rides.join(by_txn_id(comparable, "amount"), "payment_txn_id")
     fares = with_trip(paid_rides, trips, "route_id", how="inner").drop("trip_id")
     tariffs = latest_version(route_history, ROUTES, per=["version_ts"]).select(
         "route_id", "version_ts", "fare_amount", "max_fare"

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.defaults import BOOKS_CLOSED_AT, LOCAL_ZONE
-from farelake.finance import assurance, payments, statements
+from farelake.finance import allocation, assurance, passes, payments, statements
 from farelake.marts import Marts, revenue
 from farelake.schemas import BOARDINGS, PAYMENTS, ROUTES, TRIPS
 from farelake.sources import current_tables, raw_tables
@@ -46,12 +46,22 @@ def revenue_link_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def allocated_trip_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per trip with every payment counted exactly once."""
-    return assurance.allocated_trip_revenue(*current_tables(spark, data_dir, BOARDINGS, PAYMENTS))
+    return allocation.allocated_trip_revenue(*current_tables(spark, data_dir, BOARDINGS, PAYMENTS))
+
+
+def franchise_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the franchises owe each other for carrying one another's customers."""
+    return allocation.franchise_settlement(*current_tables(spark, data_dir, BOARDINGS, PAYMENTS, TRIPS))
+
+
+def shared_pass_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passes that were used for two rides at once."""
+    return passes.shared_pass_alerts(*current_tables(spark, data_dir, BOARDINGS, PAYMENTS))
 
 
 def pass_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much passes are ridden, as a basis for pricing them."""
-    return assurance.pass_usage(*current_tables(spark, data_dir, BOARDINGS, PAYMENTS))
+    return passes.pass_usage(*current_tables(spark, data_dir, BOARDINGS, PAYMENTS))
 
 
 def unpaid_boardings(spark: SparkSession, data_dir: str) -> DataFrame:

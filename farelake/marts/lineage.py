@@ -5,11 +5,26 @@ from __future__ import annotations
 from functools import cache, cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.marts import operations, passengers, revenue
 from farelake.schemas import BOARDINGS, PAYMENTS, ROUTES, TRIPS
 from farelake.sources import RawTables
 
+# Marts that are mere sums or parts of a wider one. Once that is stored, they need no raw table.
+_ROLLUPS = {
+    "daily_revenue": {
+        "revenue_by_type": lambda days: revenue.total_revenue_by(days, "revenue_type"),
+        "revenue_by_franchise": lambda days: revenue.total_revenue_by(days, "franchise_id"),
+    },
+    "trip_passenger_revenue_summary": {
+        "trip_passenger_summary": lambda trips: trips.drop("successful_payment_transactions", "linked_trip_revenue"),
+        "trip_revenue_summary": lambda trips: trips.where(F.col("successful_payment_transactions") > 0).drop(
+            "passenger_count", "first_boarding_time", "last_boarding_time"
+        ),
+    },
+}
+
 
 class Marts:
     """The marts over one set of raw tables. A table is opened only when a mart needs it.
@@ -27,8 +42,10 @@ class Marts:
         return getattr(self, name)
 
     def substitute(self, name: str, rows: DataFrame) -> None:
-        """Let `rows`, such as a stored copy, stand for a mart in those that are built from it later."""
+        """Let `rows`, such as a stored copy, stand for a mart in all that can be built from it later."""
         setattr(self, name, rows)
+        for narrower, roll_up in _ROLLUPS.get(name, {}).items():
+            setattr(self, narrower, roll_up(rows))
 
     @cached_property
     def trip_passenger_summary(self) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import money_total
 from farelake.operators.joins import lookup
-from farelake.records import collected, rides
+from farelake.records import by_txn_id, collected, rides
 
 
 def _passengers_by(boardings: DataFrame, *keys: str) -> DataFrame:
@@ -26,9 +26,7 @@ def _passengers_by(boardings: DataFrame, *keys: str) -> DataFrame:
 
 def _fares(payments: DataFrame) -> DataFrame:
     """Collected payments under the name that boardings know them by. `fare` is never null."""
-    return collected(payments).select(
-        F.col("id").alias("payment_txn_id"), F.coalesce("amount", F.lit(0)).alias("fare")
-    )
+    return by_txn_id(collected(payments), F.coalesce("amount", F.lit(0)).alias("fare"))
 
 
 def _fare_totals() -> list[Column]:

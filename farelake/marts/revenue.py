@@ -1,6 +1,6 @@
 """Marts over payments. Amounts are never converted: totals without a currency column mix currencies."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import (
@@ -17,16 +17,26 @@ from farelake.records import collected
 DAILY_REVENUE_KEYS = ("franchise_id", "revenue_date", "currency", "payment_method", "revenue_type")
 
 
-def revenue_lines(payments: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Each collected payment as a line of the daily revenue report, dated on the calendar of `zone`."""
-    return collected(payments).select(
+def revenue_labels(zone: str = "UTC") -> list[Column]:
+    """A payment's values of `DAILY_REVENUE_KEYS`, dated on the calendar of `zone`."""
+    return [
         real_or_null("franchise_id").alias("franchise_id"),
         business_date(zone).alias("revenue_date"),
         currency().alias("currency"),
         payment_method().alias("payment_method"),
         revenue_type().alias("revenue_type"),
-        F.lit(1).alias("successful_transactions"),
-        F.col("amount").alias("total_revenue"),
+    ]
+
+
+def status_label() -> Column:
+    """A payment's line in `payment_status_summary`."""
+    return cleaned("status").alias("payment_status")
+
+
+def revenue_lines(payments: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Each collected payment as a line of the daily revenue report."""
+    return collected(payments).select(
+        *revenue_labels(zone), F.lit(1).alias("successful_transactions"), F.col("amount").alias("total_revenue")
     )
 
 
@@ -55,6 +65,6 @@ def revenue_by_franchise(payments: DataFrame) -> DataFrame:
 
 def payment_status_summary(payments: DataFrame) -> DataFrame:
     """The number and amount of all payments, successful or not, per status."""
-    return payments.groupBy(cleaned("status").alias("payment_status")).agg(
+    return payments.groupBy(status_label()).agg(
         F.count("*").alias("transaction_count"), money_total("amount").alias("total_amount")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.functions import is_real
 from farelake.operators.graphs import connected_components
 from farelake.operators.joins import lookup
-from farelake.records import collected, rides
+from farelake.records import by_txn_id, collected, rides
 
 
 def linked_rider_accounts(boardings: DataFrame, payments: DataFrame) -> DataFrame:
@@ -15,7 +15,7 @@ def linked_rider_accounts(boardings: DataFrame, payments: DataFrame) -> DataFram
     A group is named after its smallest account. Accounts that only pay their own way are left out.
     """
     riders = rides(boardings).select("payment_txn_id", F.col("user_id").alias("source")).dropna().distinct()
-    payers = collected(payments).select(F.col("id").alias("payment_txn_id"), F.col("user_id").alias("target"))
+    payers = by_txn_id(collected(payments), F.col("user_id").alias("target"))
     links = lookup(riders, payers, "payment_txn_id", how="inner")
     groups = connected_components(links.where(is_real("source") & is_real("target")))
     return groups.withColumnsRenamed({"node": "user_id", "component": "group_id", "size": "group_size"})

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import having_key
+from farelake.functions.columns import ColumnOrName
+from farelake.operators.sieve import sift
 from farelake.schemas import Entity
 
 
@@ -30,21 +31,45 @@ def recency(entity: Entity) -> Column:
 
 
 def current_changes(
-    earlier: DataFrame, added: DataFrame, entity: Entity, watched: Sequence[str]
+    earlier: DataFrame, added: DataFrame, entity: Entity, watched: Sequence[ColumnOrName]
 ) -> DataFrame:
-    """The keys whose current row changes in a `watched` column when `added` joins the `earlier` history.
+    """The keys whose current row changes in a `watched` value when `added` joins the `earlier` history.
 
-    Returns the key and the watched columns as the structs `before` (null for a new key) and `after`.
+    Returns the key and the watched values as the structs `before` (null for a new key) and `after`.
     Re-read, repeated and stale rows give nothing.
     """
-    touched = having_key(earlier, added, entity.key)
-    versions = touched.withColumn("_added", F.lit(False)).unionByName(added.withColumn("_added", F.lit(True)))
-    values = F.struct(*watched)
+
+    def versions(rows: DataFrame, is_earlier: bool) -> DataFrame:
+        values, order = F.struct(*watched).alias("values"), recency(entity).alias("recency")
+        return rows.select(entity.key, values, order, F.lit(is_earlier).alias("is_earlier"))
+
     return (
-        versions.groupBy(entity.key)
+        versions(sift(earlier, added, entity.key), is_earlier=True)
+        .unionByName(versions(added, is_earlier=False))
+        .groupBy(entity.key)
         .agg(
-            F.max_by(values, F.when(~F.col("_added"), recency(entity))).alias("before"),
-            F.max_by(values, recency(entity)).alias("after"),
+            F.max_by("values", F.when(F.col("is_earlier"), F.col("recency"))).alias("before"),
+            F.max_by("values", "recency").alias("after"),
         )
         .where(~F.col("before").eqNullSafe(F.col("after")))
     )
+
+
+def effective_rows(offered: DataFrame, history: DataFrame, entity: Entity) -> DataFrame:
+    """Those of the `offered` rows that, as the newest load, would change what is current in `history`.
+
+    They have a new key, a later version, or other values under the same version. Stored rows are
+    compared by a 64-bit fingerprint, so only that and their version are shuffled.
+    """
+    # The hash passes over nulls, so without the flags a value could move to the next column unnoticed.
+    fingerprint = F.xxhash64(*entity.columns, *(F.isnull(name) for name in entity.columns))
+    # Wrapped so that a missing version compares as the lowest, and null can mean "not stored".
+    version = F.struct(entity.version.alias("time"))
+    known = sift(history, offered, entity.key).withColumn("_fingerprint", fingerprint)
+    stored = latest_version(known, entity).select(entity.key, version.alias("_version"), "_fingerprint")
+    corrects = (version == F.col("_version")) & (fingerprint != F.col("_fingerprint"))
+    return (
+        offered.join(stored, entity.key, "left")
+        .where(F.col("_version").isNull() | (version > F.col("_version")) | corrects)
+        .select(offered.columns)
+    )

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from farelake.defaults import CUTOFF
 from farelake.functions import time_literal
 from farelake.operators.joins import stack
+from farelake.operators.versions import effective_rows
 from farelake.records import last_change
 from farelake.schemas import TRAFFIC_ENTITIES, Entity
+from farelake.scratch import materialize
 from farelake.session import map_concurrently
 from farelake.sources import RawTables, Source, Warehouse
 
@@ -23,7 +25,7 @@ log = logging.getLogger(__name__)
 # How far an incremental extract reaches back, to catch rows that the source committed late.
 LATE_ROW_OVERLAP = timedelta(hours=48)
 
-Cutoffs = datetime | Mapping[Entity, datetime]
+Cutoffs = datetime | Mapping[Entity, datetime] | None
 
 
 @dataclass(frozen=True)
@@ -50,27 +52,39 @@ def stamp_version(rows: DataFrame, entity: Entity, run_time: datetime) -> DataFr
     return rows.withColumn("version_ts", F.coalesce("updated_at", "created_at", time_literal(run_time)))
 
 
-def append_load(warehouse: Warehouse, batches: Mapping[Entity, DataFrame], run_time: datetime) -> Load:
+def append_load(
+    warehouse: Warehouse, batches: Mapping[Entity, DataFrame], run_time: datetime, *, only_changes: bool = False
+) -> Load:
     """Append batches of source rows, one after another, under one new load number."""
     load_seq = warehouse.next_load_seq()
     rows_loaded = {}
     for entity, batch in batches.items():
-        rows_loaded[entity] = warehouse.append_raw(entity, stamp_version(batch, entity, run_time), load_seq)
+        rows = stamp_version(batch, entity, run_time)
+        if only_changes:
+            rows = effective_rows(materialize(rows), warehouse.history(entity), entity)
+        rows_loaded[entity] = warehouse.append_raw(entity, rows, load_seq)
         log.info("load %d: %d rows into %s", load_seq, rows_loaded[entity], entity.raw_name)
     return Load(load_seq, rows_loaded)
 
 
 def extract(
-    source: Source, warehouse: Warehouse, entities: Sequence[Entity], cutoff: Cutoffs, run_time: datetime
+    source: Source,
+    warehouse: Warehouse,
+    entities: Sequence[Entity],
+    cutoff: Cutoffs,
+    run_time: datetime,
+    *,
+    only_changes: bool = False,
 ) -> Load:
     """Load what changed since `cutoff`, which may differ by table; routes and buses are loaded whole.
 
     Every source table is opened before the first write, so a missing table or column changes nothing.
-    Loading a row again is harmless, because readers take only the latest version of each key.
+    Loading a row again is harmless, because readers take only the latest version of each key. It does
+    make the history longer, though; `only_changes` leaves such rows out, at the cost of a scan of it.
     """
     cutoffs = cutoff if isinstance(cutoff, Mapping) else dict.fromkeys(entities, cutoff)
     batches = {entity: source.read(entity, cutoffs.get(entity)) for entity in entities}
-    return append_load(warehouse, batches, run_time)
+    return append_load(warehouse, batches, run_time, only_changes=only_changes)
 
 
 def next_cutoff(
@@ -85,6 +99,21 @@ def next_cutoff(
     return first if mark is None else mark - overlap
 
 
+def next_cutoffs(
+    warehouse: Warehouse,
+    entities: Sequence[Entity],
+    run_time: datetime,
+    overlap: timedelta = LATE_ROW_OVERLAP,
+    first: datetime = CUTOFF,
+) -> dict[Entity, datetime]:
+    """The `next_cutoff` of each of a warehouse's tables."""
+
+    def cutoff_of(entity: Entity) -> tuple[Entity, datetime]:
+        return entity, next_cutoff(warehouse.history(entity), run_time, overlap, first)
+
+    return dict(map_concurrently(warehouse.spark, cutoff_of, entities))
+
+
 def incremental_extract(
     source: Source,
     warehouse: Warehouse,
@@ -93,7 +122,7 @@ def incremental_extract(
     entities: Sequence[Entity] = TRAFFIC_ENTITIES,
 ) -> DataFrame:
     """Load each table from its own `next_cutoff`, and report the rows and the new keys that came."""
-    cutoffs = {entity: next_cutoff(warehouse.history(entity), run_time, overlap) for entity in entities}
+    cutoffs = next_cutoffs(warehouse, entities, run_time, overlap)
     load = extract(source, warehouse, entities, cutoffs, run_time)
     return stack(
         warehouse.history(entity)

@@ -5,8 +5,7 @@ since, looks up their earlier versions, and moves that mark together with the ma
 run after any number of loads, twice, or again after a crash, and the mart always equals one computed
 afresh. After a purge, or a compaction of rows that it has not seen, the mart is rebuilt.
 
-The keys of each lookup are stored first. Spark then knows when they are few, and filters the history
-while scanning it instead of shuffling it.
+The history is sifted while it is scanned, so what is shuffled grows with the changes and not with it.
 """
 
 from __future__ import annotations
@@ -14,40 +13,24 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions import week_start
+from farelake.functions import money_total, week_start
+from farelake.functions.columns import ColumnOrName
 from farelake.marts import Marts, operations, passengers, revenue
 from farelake.operators.joins import having_key, stack
+from farelake.operators.sieve import sift
 from farelake.operators.versions import current_changes, latest_version
-from farelake.records import rides
+from farelake.records import is_collected, is_ride, rides
 from farelake.schemas import BOARDINGS, PAYMENTS, TRAFFIC_ENTITIES, TRIPS, Entity
 from farelake.scratch import materialize, materialize_measuring
+from farelake.session import map_concurrently
 from farelake.sources import RawTables, StoredTable, Warehouse
 from farelake.sources.upsert import upsert
 
 log = logging.getLogger(__name__)
 
-# The columns whose change can alter daily revenue, and those that can alter a trip's row.
-REVENUE_INPUTS = [
-    "status",
-    "amount",
-    "currency",
-    "payment_method",
-    "pass_id",
-    "ticket_id",
-    "franchise_id",
-    "created_at",
-    "updated_at",
-    "version_ts",
-]
-TRIP_INPUTS = {
-    BOARDINGS: ["trip_id", "status", "payment_txn_id", "onboarded_at"],
-    PAYMENTS: ["status", "amount"],
-    TRIPS: [*TRIPS.columns[1:], "version_ts"],
-}
-
 
 def _folders_reflected(table: StoredTable, mark: int) -> list[str]:
     """Where the records of commit `mark` lie, after any tidying that directly followed it."""
@@ -74,20 +57,24 @@ class Backlog(RawTables):
     def history(self, entity: Entity) -> DataFrame:
         return self._tables[entity].read()
 
-    def changes(self, entity: Entity, watched: Sequence[str]) -> DataFrame:
+    def changes(self, entity: Entity, watched: Sequence[ColumnOrName]) -> DataFrame:
         table, seen = self._tables[entity], self._seen[entity]
         added = sorted(set(table.commit.folders) - set(seen))
         return current_changes(table.read(seen), table.read(added), entity, watched)
 
     def current_of(self, entity: Entity, keys: DataFrame) -> DataFrame:
-        """The current rows of some keys, given as the only column of `keys`."""
-        return latest_version(having_key(self.history(entity), keys.toDF(entity.key), entity.key), entity)
+        """The current rows of the keys in the only column of `keys`, and of a few stray ones."""
+        return latest_version(sift(self.history(entity), keys.toDF(entity.key), entity.key), entity)
 
 
 def daily_revenue_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("daily_revenue", split_by=F.col("revenue_date"))
 
 
+def payment_status_table(warehouse: Warehouse) -> StoredTable:
+    return warehouse.table("payment_status_summary")
+
+
 def trip_operations_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("trip_operations_summary", split_by=week_start("trip_date"))
 
@@ -97,33 +84,15 @@ def trip_passenger_revenue_table(warehouse: Warehouse) -> StoredTable:
 
 
 def update_daily_revenue(warehouse: Warehouse) -> int:
-    """Bring the stored `daily_revenue` up to date, and return the number of dates rewritten.
-
-    Each changed payment takes its old line out of the totals and puts its new one in.
-    """
+    """Bring the stored `daily_revenue` up to date, and return the number of dates rewritten."""
     mart = daily_revenue_table(warehouse)
-    backlog = Backlog(warehouse, mart, [PAYMENTS])
-    if backlog.is_empty:
-        return 0
-    if backlog.needs_rebuild:
-        mart.overwrite(Marts(backlog).daily_revenue, backlog.marks)
-        return len(mart.commit.folders)
+    return _update_payment_totals(warehouse, mart, "daily_revenue", revenue.revenue_labels(), is_collected())
 
-    count, amount = F.col("successful_transactions"), F.col("total_revenue")
-    changes = materialize(backlog.changes(PAYMENTS, REVENUE_INPUTS))
-    added = revenue.revenue_lines(changes.select("after.*"))
-    withdrawn = revenue.revenue_lines(changes.select("before.*")).withColumns(
-        {"successful_transactions": -count, "total_revenue": -amount}
-    )
-    net = revenue.total_revenue_by(added.unionByName(withdrawn), *revenue.DAILY_REVENUE_KEYS)
-    corrections = net.where((count != 0) | (amount != 0))
 
-    dates = mart.parts_of(corrections)
-    lines = mart.read_parts(dates).unionByName(corrections)
-    corrected = revenue.total_revenue_by(lines, *revenue.DAILY_REVENUE_KEYS).where(count > 0)
-    mart.replace_parts(dates, corrected, backlog.marks)
-    log.info("rewrote %d dates of %s", len(dates), mart.location)
-    return len(dates)
+def update_payment_status(warehouse: Warehouse) -> None:
+    """Bring the stored `payment_status_summary` up to date."""
+    mart = payment_status_table(warehouse)
+    _update_payment_totals(warehouse, mart, "payment_status_summary", [revenue.status_label()], F.lit(True))
 
 
 def update_trip_operations(warehouse: Warehouse) -> int:
@@ -135,10 +104,10 @@ def update_trip_operations(warehouse: Warehouse) -> int:
     if backlog.needs_rebuild:
         return mart.overwrite(Marts(backlog).trip_operations_summary, backlog.marks)
 
-    changed = backlog.changes(TRIPS, TRIP_INPUTS[TRIPS]).select(F.col("id").alias("trip_id"))
+    changed = backlog.changes(TRIPS, [*TRIPS.columns[1:], "version_ts"]).select(F.col("id").alias("trip_id"))
     touched = materialize(changed.unionByName(_trips_with_changed_rides(backlog)).distinct())
-    trips = backlog.current_of(TRIPS, touched)
-    context, recomputed = materialize_measuring(operations.trip_context(trips), F.count("*"))
+    trips = operations.trip_context(backlog.current_of(TRIPS, touched))
+    context, recomputed = materialize_measuring(trips.join(touched, "trip_id"), F.count("*"))
     rows = operations.trip_operations_summary(context, _passenger_revenue_of(backlog, context))
     upsert(mart, rows, ["trip_id"], notes=backlog.marks)
     log.info("recomputed %d trips of %s", recomputed, mart.location)
@@ -160,23 +129,77 @@ def update_trip_passenger_revenue(warehouse: Warehouse) -> int:
     return recomputed
 
 
+def update_base_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Update, and return by name, the three marts that hold all that the others need of boardings and payments."""
+    updates = [update_trip_passenger_revenue, update_daily_revenue, update_payment_status]
+    map_concurrently(warehouse.spark, lambda update: update(warehouse), updates)
+    return {
+        "trip_passenger_revenue_summary": trip_passenger_revenue_table(warehouse).read(),
+        "daily_revenue": daily_revenue_table(warehouse).read(),
+        "payment_status_summary": payment_status_table(warehouse).read(),
+    }
+
+
+def _update_payment_totals(
+    warehouse: Warehouse, mart: StoredTable, name: str, labels: Sequence[Column], counts: Column
+) -> int:
+    """Update a mart whose columns are `labels`, then the number and the amount of the payments that count.
+
+    Each changed payment is taken out of its old line and put into its new one. Returns the number of
+    parts rewritten.
+    """
+    backlog = Backlog(warehouse, mart, [PAYMENTS])
+    if backlog.is_empty:
+        return 0
+    afresh = Marts(backlog).named(name)
+    if backlog.needs_rebuild:
+        mart.overwrite(afresh, backlog.marks)
+        return len(mart.commit.folders)
+
+    *keys, count, amount = afresh.columns
+
+    def totals(lines: DataFrame) -> DataFrame:
+        return lines.groupBy(*keys).agg(F.sum(count).alias(count), money_total(amount).alias(amount))
+
+    signed = F.array(F.col("after").withField(count, F.lit(1)), F.col("before").withField(count, F.lit(-1)))
+    moves = (
+        backlog.changes(PAYMENTS, [*labels, "amount", counts.alias("counts")])
+        .select(F.inline(signed))
+        .where("counts")
+        .withColumn(amount, F.col(count) * F.col("amount"))
+    )
+    corrections, parts = materialize_measuring(
+        totals(moves).where((F.col(count) != 0) | (F.col(amount) != 0)), F.collect_set(mart.part)
+    )
+    corrected = totals(mart.read_parts(parts).unionByName(corrections)).where(F.col(count) > 0)
+    mart.replace_parts(parts, corrected, backlog.marks)
+    log.info("rewrote %d parts of %s", len(parts), mart.location)
+    return len(parts)
+
+
 def _trips_with_changed_rides(backlog: Backlog) -> DataFrame:
-    """Trips that a changed boarding left or joined, and trips that a changed payment has paid for."""
-    boardings = backlog.changes(BOARDINGS, TRIP_INPUTS[BOARDINGS])
-    payments = backlog.changes(PAYMENTS, TRIP_INPUTS[PAYMENTS]).select(F.col("id").alias("payment_txn_id"))
-    paid_for = having_key(rides(backlog.history(BOARDINGS)), materialize(payments), "payment_txn_id")
-    left_or_joined = boardings.select(F.explode(F.array("before.trip_id", "after.trip_id")).alias("trip_id"))
+    """Trips that a changed ride left or joined, and trips that a payment with a changed yield has paid for."""
+    ride = [F.when(is_ride(), F.col("trip_id")).alias("trip_id"), "payment_txn_id", "onboarded_at"]
+    left_or_joined = backlog.changes(BOARDINGS, ride).select(
+        F.explode(F.array("before.trip_id", "after.trip_id")).alias("trip_id")
+    )
+    payments = materialize(
+        backlog.changes(PAYMENTS, [is_collected().alias("collected"), "amount"])
+        .where(F.col("before.collected") | F.col("after.collected"))
+        .select(F.col("id").alias("payment_txn_id"))
+    )
+    candidates = sift(rides(backlog.history(BOARDINGS)), payments, "payment_txn_id")
+    paid_for = having_key(candidates, payments, "payment_txn_id")
     return stack([left_or_joined, paid_for.select("trip_id")]).dropna()
 
 
 def _passenger_revenue_of(backlog: Backlog, trips: DataFrame) -> DataFrame:
-    """`trip_passenger_revenue_summary` of some trips only.
+    """`trip_passenger_revenue_summary` of some trips only, each of which `trips` holds once.
 
     A boarding that was ever on one of them is resolved with all its versions, since a later one may
-    have moved it away.
+    have moved it away. The partial totals that this gives other trips are dropped at the end.
     """
-    ever_aboard = materialize(having_key(backlog.history(BOARDINGS), trips, "trip_id").select("id"))
-    current = backlog.current_of(BOARDINGS, ever_aboard).select(TRIP_INPUTS[BOARDINGS])
-    boardings = materialize(having_key(current, trips, "trip_id"))
-    payments = backlog.current_of(PAYMENTS, boardings.select("payment_txn_id"))
-    return passengers.trip_passenger_revenue_summary(boardings, payments)
+    ever_aboard = sift(backlog.history(BOARDINGS), trips, "trip_id")
+    boardings = backlog.current_of(BOARDINGS, ever_aboard.select("id"))
+    payments = backlog.current_of(PAYMENTS, ever_aboard.select("payment_txn_id"))
+    return passengers.trip_passenger_revenue_summary(boardings, payments).join(trips.select("trip_id"), "trip_id")

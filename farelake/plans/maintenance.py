@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake.errors import CommitError
 from farelake.functions import count_total
-from farelake.operators.joins import lacking_key
+from farelake.operators.joins import having_key, lacking_key
 from farelake.operators.versions import latest_version, recency
 from farelake.schemas import BOARDINGS, Entity
 from farelake.scratch import materialize_measuring
@@ -67,7 +67,10 @@ def purge_hard_deletes(source: Source, warehouse: Warehouse, max_share: float =
 
     The list is logged before the rows go, so a run that stops in between has removed nothing unrecorded.
     If more than `max_share` of the rows would go, the source is taken to be incomplete and the purge fails.
+    Loads that hold none of those boardings are not rewritten.
     """
+    # Pinned, so that a load in the meantime fails the purge rather than slip past its checks.
+    warehouse = warehouse.pinned([BOARDINGS])
     history = warehouse.history(BOARDINGS)
     purged, rows_removed = materialize_measuring(
         deleted_boardings(history, source.read(BOARDINGS)), count_total("rows_removed")
@@ -81,6 +84,11 @@ def purge_hard_deletes(source: Source, warehouse: Warehouse, max_share: float =
 
     if rows_removed:
         upsert(warehouse.table(PURGE_LOG_TABLE), purged, ["id"])
-        warehouse.rewrite_raw(BOARDINGS, lambda rows: lacking_key(rows, purged, "id"), confirm_rest_kept)
+        warehouse.rewrite_raw(
+            BOARDINGS,
+            lambda rows: lacking_key(rows, purged, "id"),
+            confirm_rest_kept,
+            affected=lambda rows: having_key(rows, purged, "id"),
+        )
     log.info("purged %d rows from %s", rows_removed, BOARDINGS.raw_name)
     return purged

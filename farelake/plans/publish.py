@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.marts import MART_NAMES, Marts
 from farelake.operators.joins import stack
+from farelake.plans.incremental import update_base_marts
 from farelake.quality.checks import validation_report
-from farelake.schemas import MART_ENTITIES, Entity
+from farelake.schemas import ENTITIES, MART_ENTITIES, Entity
 from farelake.session import map_concurrently
 from farelake.sources import RawFrames, RawTables, Warehouse, catalog
 
@@ -19,8 +20,11 @@ log = logging.getLogger(__name__)
 
 REPORT_TABLE = "validation_report"
 
-# The costly marts that others are built from. An export computes them once, in this order.
-SHARED_MARTS = ("trip_passenger_revenue_summary", "trip_operations_summary")
+# An export stores these groups in turn, and then the rest. Only the first reads raw tables.
+EXPORT_ORDER = (
+    ("trip_passenger_revenue_summary", "daily_revenue", "payment_status_summary", "trip_context", "route_context"),
+    ("trip_operations_summary",),
+)
 
 
 def create_views(warehouse: Warehouse, entities: Sequence[Entity] = MART_ENTITIES) -> None:
@@ -29,7 +33,7 @@ def create_views(warehouse: Warehouse, entities: Sequence[Entity] = MART_ENTITIE
     The views hold no rows, so later loads show in them at once. This session reads them by their bare
     names, and the application's other sessions through the global temporary database.
     """
-    live = RawFrames({entity: warehouse.live_history(entity) for entity in entities})
+    live = RawFrames({each: warehouse.spark.table(warehouse.link(each)).drop(catalog.FOLDER) for each in entities})
     marts = Marts(live)
     views = {
         **{entity.raw_name: live.history(entity) for entity in entities},
@@ -45,40 +49,77 @@ def create_views(warehouse: Warehouse, entities: Sequence[Entity] = MART_ENTITIE
 def publish_marts(warehouse: Warehouse) -> DataFrame:
     """Create the views, run the validation checks through them, and store and return that report."""
     create_views(warehouse)
-    view = warehouse.spark.table
-    report = warehouse.table(REPORT_TABLE)
-    report.overwrite(
-        validation_report(
-            warehouse, view("trip_operations_summary"), view("daily_revenue"), view("payment_status_summary")
-        )
-    )
-    log.info("stored the validation report at %s", report.location)
-    return report.read().orderBy("check_name", F.desc("records"), "payment_status")
+    return _stored_report(warehouse, warehouse.spark.table)
+
 
+def publish_raw(warehouse: Warehouse, database: str = "raw", entities: Sequence[Entity] = ENTITIES) -> None:
+    """Create the permanent views `<database>.<table>` of current rows and `<table>_history` of all versions.
 
-def export_marts(raw: RawTables, warehouse: Warehouse, database: str = "marts") -> None:
+    They follow every later load by an application that shares the metastore.
+    """
+    warehouse.create_database(database)
+    for entity in entities:
+        columns = ", ".join(map(catalog.quoted, entity.raw_schema.names))
+        history = warehouse.link(entity)
+        newest_first = f"PARTITION BY {entity.key} ORDER BY {entity.version_sql} DESC NULLS LAST, load_seq DESC"
+        current = f"(SELECT *, row_number() OVER ({newest_first}) AS _recency FROM {history}) WHERE _recency = 1"
+        for name, rows in {f"{entity.name}_history": history, entity.name: current}.items():
+            view = catalog.quoted(database, name)
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {rows}")
+
+
+def export_marts(
+    raw: RawTables, warehouse: Warehouse, database: str = "marts", ready: Mapping[str, DataFrame] | None = None
+) -> None:
     """Store every mart of `raw`, and point the permanent view `<database>.<mart>` at the stored rows.
 
     This is how other applications that share the metastore read the marts, without resolving the raw
-    history in every dashboard query. All marts are stored before the first view moves.
+    history in every dashboard query. All marts are stored before the first view moves. Those that are
+    `ready` are taken as they are.
     """
     tables = {name: warehouse.table(f"exports/{name}") for name in MART_NAMES}
     # Opened once and together, so that a load during the export shows in no mart rather than in some.
     marts = Marts(RawFrames({entity: raw.history(entity) for entity in MART_ENTITIES}))
+    for name, rows in (ready or {}).items():
+        marts.substitute(name, rows)
 
     def store(name: str) -> None:
         rows = tables[name].overwrite(marts.named(name))
         log.info("exported %d rows of %s", rows, name)
 
-    for name in SHARED_MARTS:
-        store(name)
-        marts.substitute(name, tables[name].read())
-    map_concurrently(warehouse.spark, store, [name for name in MART_NAMES if name not in SHARED_MARTS])
-    catalog.create_database(warehouse.spark, database, f"{warehouse.location}/catalog/{database}")
+    for group in EXPORT_ORDER:
+        map_concurrently(warehouse.spark, store, group)
+        for name in group:
+            marts.substitute(name, tables[name].read())
+    map_concurrently(warehouse.spark, store, set(MART_NAMES).difference(*EXPORT_ORDER))
+    warehouse.create_database(database)
     for name, table in tables.items():
         catalog.point_view(table, catalog.quoted(database, name))
 
 
+def export_updated_marts(warehouse: Warehouse, database: str = "marts") -> None:
+    """Export a warehouse's own marts, shuffling only the boardings and payments that recent loads touch.
+
+    The first export builds three stored marts in full. Later ones correct them, and derive the other ten
+    from them and from the much smaller tables of trips and routes.
+    """
+    pinned = warehouse.pinned(MART_ENTITIES)
+    export_marts(pinned, warehouse, database, ready=update_base_marts(pinned))
+
+
+def exported_report(warehouse: Warehouse, database: str = "marts") -> DataFrame:
+    """Run the validation checks through the exported views, and store and return that report."""
+    return _stored_report(warehouse, lambda name: warehouse.spark.table(catalog.quoted(database, name)))
+
+
+def _stored_report(warehouse: Warehouse, view: Callable[[str], DataFrame]) -> DataFrame:
+    checked = map(view, ["trip_operations_summary", "daily_revenue", "payment_status_summary"])
+    report = warehouse.table(REPORT_TABLE)
+    report.overwrite(validation_report(warehouse, *checked))
+    log.info("stored the validation report at %s", report.location)
+    return report.read().orderBy("check_name", F.desc("records"), "payment_status")
+
+
 def row_counts(marts: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows that each of the named marts returns."""
     return stack(

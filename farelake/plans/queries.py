@@ -7,9 +7,11 @@ from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.defaults import CUTOFF, SNAPSHOT_TIME
 from farelake.marts import MART_NAMES
+from farelake.operators.joins import stack
 from farelake.plans import dimensions, extract, incremental, maintenance, publish, validation
 from farelake.plans.drill import restart_drill
 from farelake.plans.refresh import refresh
@@ -37,6 +39,10 @@ def _extracted(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return extract.extract(folder, warehouse, [entity], CUTOFF, SNAPSHOT_TIME).rows(warehouse, entity)
 
 
+def _unused_database() -> str:
+    return f"marts_{uuid4().hex}"
+
+
 def extract_boarding_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the boardings that changed after the cutoff."""
     return _extracted(spark, data_dir, BOARDINGS)
@@ -83,11 +89,32 @@ def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the marts behind permanent views in a new database; returns the rows found under each name."""
-    database = f"marts_{uuid4().hex}"
+    database = _unused_database()
     publish.export_marts(TableFolder(spark, data_dir), empty_warehouse(spark), database)
     return publish.row_counts({name: spark.table(f"{database}.{name}") for name in MART_NAMES})
 
 
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export all marts, then refresh them from only the rows that changed; returns the validation report."""
+    folder, database = TableFolder(spark, data_dir), _unused_database()
+    warehouse = warehouse_copy(folder, *MART_ENTITIES)
+    publish.export_updated_marts(warehouse, database)
+    return refresh(folder, warehouse, CUTOFF, SNAPSHOT_TIME, only_changes=True, export_to=database).report
+
+
+def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sweep the whole source, with no cutoff, for rows that earlier loads missed; returns those it loaded."""
+    folder = TableFolder(spark, data_dir)
+    warehouse = warehouse_copy(folder, *TRAFFIC_ENTITIES)
+    load = extract.extract(folder, warehouse, TRAFFIC_ENTITIES, None, SNAPSHOT_TIME, only_changes=True)
+    return stack(
+        load.rows(warehouse, entity).select(
+            F.lit(entity.name).alias("table_name"), F.col(entity.key).alias("record_id"), entity.version.alias("version")
+        )
+        for entity in TRAFFIC_ENTITIES
+    )
+
+
 def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill an empty warehouse, load again at a later cutoff, and count what each load appended."""
     folder, cutoffs = TableFolder(spark, data_dir), [CUTOFF, LATER_CUTOFF]

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.defaults import SNAPSHOT_TIME
 from farelake.marts import Marts
 from farelake.marts import queries as marts
-from farelake.quality import audits, checks
+from farelake.quality import audits, checks, volumes
 from farelake.sources import TableFolder, raw_tables
 
 
@@ -57,6 +57,11 @@ def extract_overlap_audit(spark: SparkSession, data_dir: str, run_time: datetime
     return audits.extract_overlap_audit(raw_tables(spark, data_dir), run_time)
 
 
+def daily_volume_audit(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Days for which the warehouse holds far fewer or more records than usual, or none."""
+    return volumes.daily_volume_audit(raw_tables(spark, data_dir), run_time)
+
+
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each column of the current boardings, payments and trips is filled."""
     return audits.raw_column_profile(raw_tables(spark, data_dir))

@@ -20,9 +20,17 @@ def has_status(*statuses: str) -> Column:
     return cleaned("status").isin(*statuses)
 
 
+def is_ride() -> Column:
+    return has_status(*BOARDED_STATUSES) & F.col("trip_id").isNotNull()
+
+
+def is_collected() -> Column:
+    return has_status("successful")
+
+
 def rides(boardings: DataFrame) -> DataFrame:
     """Boardings of passengers who were carried on some trip."""
-    return boardings.where(has_status(*BOARDED_STATUSES) & F.col("trip_id").isNotNull())
+    return boardings.where(is_ride())
 
 
 def account_rides(boardings: DataFrame) -> DataFrame:
@@ -37,7 +45,12 @@ def stage_to_stage_rides(boardings: DataFrame) -> DataFrame:
 
 def collected(payments: DataFrame) -> DataFrame:
     """Payments that count as revenue."""
-    return payments.where(has_status("successful"))
+    return payments.where(is_collected())
+
+
+def by_txn_id(payments: DataFrame, *columns: Column | str) -> DataFrame:
+    """Some `columns` of payments, keyed as boardings name them."""
+    return payments.select(F.col("id").alias("payment_txn_id"), *columns)
 
 
 def timed_runs(trips: DataFrame) -> DataFrame:

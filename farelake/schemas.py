@@ -66,9 +66,13 @@ class Entity:
         return schema.add("load_seq", T.LongType())
 
     @property
-    def version(self) -> Column:
+    def version_sql(self) -> str:
         """How recent a raw row is. Null, which only unstamped rows can have, is the oldest."""
-        return F.col("version_ts") if self.stamped else F.coalesce("updated_at", "created_at")
+        return "version_ts" if self.stamped else "coalesce(updated_at, created_at)"
+
+    @property
+    def version(self) -> Column:
+        return F.expr(self.version_sql)
 
 
 # The column names and order of the operational database's tables.

@@ -18,6 +18,9 @@ CONCURRENT_ACTIONS = 6
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The tables are mostly UUIDs in hexadecimal, which the default codec cannot shrink.
+    "spark.sql.parquet.compression.codec": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
 }
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from farelake.sources.table import StoredTable
 
@@ -18,6 +18,11 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def is_shared(spark: SparkSession) -> bool:
+    """Whether the session's catalog is a metastore, whose views outlive this application."""
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
 def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(location)}")
 
@@ -34,18 +39,17 @@ def point_view(table: StoredTable, name: str) -> None:
     table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
-def link(table: StoredTable, name: str) -> DataFrame:
-    """Show an unsplit table under the quoted `name`, and return a frame that follows its changes.
+def link(table: StoredTable, name: str) -> None:
+    """Show an unsplit table under the quoted `name`, as an external table that follows its changes.
 
     Each folder is a catalog partition. Spark asks the catalog for partitions whenever it plans a query,
-    whereas it lists a path only once; so views built on this frame see what `sync` adds later.
+    whereas it lists a path only once; so views built on this table see what `sync` adds later.
     """
     table.spark.sql(
         f"CREATE TABLE IF NOT EXISTS {name} ({table.read([]).schema.toDDL()}, {FOLDER} STRING) USING parquet "
         f"PARTITIONED BY ({FOLDER}) LOCATION {_literal(table.location)}"
     )
     sync(table, name)
-    return table.spark.table(name).drop(FOLDER)
 
 
 def sync(table: StoredTable, name: str) -> None:

@@ -55,6 +55,13 @@ class StoredTable:
     def exists(self) -> bool:
         return self.commit.number > 0
 
+    @property
+    def part(self) -> Column:
+        """The part that a row belongs in. There is at most one per calendar day."""
+        if self.split_by is None:
+            return F.lit("")
+        return F.coalesce(self.split_by.cast("date").cast("string"), F.lit("undated"))
+
     def commit_at(self, number: int) -> Commit:
         if number == 0:
             return Commit()
@@ -74,9 +81,20 @@ class StoredTable:
     def read_parts(self, parts: Collection[str]) -> DataFrame:
         return self.read([folder for folder in self.commit.folders if _part_of(folder) in parts])
 
+    def read_other_parts(self, parts: Collection[str]) -> DataFrame:
+        return self.read([folder for folder in self.commit.folders if _part_of(folder) not in parts])
+
     def parts_of(self, rows: DataFrame) -> set[str]:
-        """The parts that `rows` belong in: at most one per calendar day, however many rows there are."""
-        return {row[PART] for row in rows.select(self._part().alias(PART)).distinct().collect()}
+        """The parts that `rows` belong in."""
+        return {row[PART] for row in rows.select(self.part.alias(PART)).distinct().collect()}
+
+    def folders_holding(self, chosen: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """The folders with at least one row that the filter `chosen` keeps."""
+        if not self.commit.folders:
+            return set()
+        folder = F.regexp_extract("_metadata.file_path", r".*/data/(.+)/[^/]+$", 1)
+        holders = chosen(self.read().withColumn("_folder", folder)).select("_folder").distinct()
+        return {row["_folder"] for row in holders.collect()}
 
     def create(self, schema: StructType) -> None:
         """Start the table empty, unless it exists."""
@@ -119,7 +137,7 @@ class StoredTable:
         split = [] if self.split_by is None else [PART]
         if split:
             # Gathers a small part into one file and spreads a large one over many tasks.
-            rows = rows.withColumn(PART, self._part()).hint("rebalance", PART)
+            rows = rows.withColumn(PART, self.part).hint("rebalance", PART)
         observation = Observation()
         observed = rows.observe(observation, F.count("*").alias("rows"), *measures)
         observed.write.partitionBy(*split).parquet(target.path)
@@ -154,11 +172,6 @@ class StoredTable:
         inside = files.subfolders(self.spark, self.folder_path(name))
         return [f"{name}/{part}" for part in inside if part.startswith(f"{PART}=")] or [name]
 
-    def _part(self) -> Column:
-        if self.split_by is None:
-            return F.lit("")
-        return F.coalesce(self.split_by.cast("date").cast("string"), F.lit("undated"))
-
     def _commit_path(self, number: int) -> str:
         return f"{self.location}/commits/{number:012d}.json"
 

@@ -6,9 +6,11 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.operators.joins import having_key, lacking_key
-from farelake.scratch import materialize
+from farelake.operators.sieve import sift
+from farelake.scratch import materialize_measuring
 from farelake.sources.table import StoredTable
 
 
@@ -19,16 +21,21 @@ def upsert(
     *,
     outdated: DataFrame | None = None,
     notes: Mapping[str, Any] | None = None,
+    rows_move: bool = True,
 ) -> None:
     """Store `rows` in place of the stored rows with the same `keys`, rewriting only the parts involved.
 
-    `outdated` may name more keys than `rows` has; those are deleted. A row may move between parts.
+    Keys of `outdated` that `rows` lacks are deleted. To find those, and rows that move to another part,
+    the keys of the other parts are scanned; say `rows_move=False` if the keys decide the part.
     """
     if not table.commit.folders:
         table.overwrite(rows, notes)
         return
-    rows = materialize(rows)
-    outdated = rows if outdated is None else outdated
-    parts = table.parts_of(having_key(table.read(), outdated, *keys).unionByName(rows))
-    kept = lacking_key(table.read_parts(parts), outdated, *keys)
+    rows, entered = materialize_measuring(rows, F.collect_set(table.part))
+    parts, replaced = set(entered), rows.select(*keys)
+    if outdated is not None:
+        replaced = replaced.unionByName(outdated.select(*keys))
+    if rows_move or outdated is not None:
+        parts |= table.parts_of(having_key(sift(table.read_other_parts(parts), replaced, *keys), replaced, *keys))
+    kept = lacking_key(table.read_parts(parts), replaced, *keys)
     table.replace_parts(parts, kept.unionByName(rows), notes)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +51,18 @@ class Warehouse(RawTables):
         table = self.table(entity.raw_name)
         return table.read() if table.exists else no_rows(self.spark, entity.raw_schema)
 
-    def live_history(self, entity: Entity) -> DataFrame:
-        """The raw table as it is whenever a query on it runs."""
-        catalog.create_database(self.spark, self._database, f"{self.location}/catalog/{self._database}")
-        return catalog.link(self.raw(entity), self._catalog_name(entity))
+    def pinned(self, entities: Sequence[Entity]) -> Warehouse:
+        """This warehouse with some raw tables held as they are now, for steps that must see the same loads."""
+        return _PinnedWarehouse(self, {entity.raw_name: self.raw(entity) for entity in entities})
+
+    def create_database(self, database: str) -> None:
+        catalog.create_database(self.spark, database, f"{self.location}/catalog/{database}")
+
+    def link(self, entity: Entity) -> str:
+        """Enter a raw table in the catalog, where it follows later loads, and return its name for SQL."""
+        self.create_database(self._database)
+        catalog.link(self.raw(entity), self._catalog_name(entity))
+        return self._catalog_name(entity)
 
     def next_load_seq(self) -> int:
         """A load number above every one that any raw table has ever held."""
@@ -89,18 +97,23 @@ class Warehouse(RawTables):
         entity: Entity,
         rewrite: Callable[[DataFrame], DataFrame],
         audit: Callable[[DataFrame, DataFrame], None],
+        *,
+        affected: Callable[[DataFrame], DataFrame] | None = None,
         only_tidies: bool = False,
     ) -> int:
-        """Replace a raw table's rows by `rewrite(rows)`, and return the new number of rows.
+        """Replace a raw table's rows by `rewrite(rows)`, and return the number of rows written.
 
-        `audit(old, new)` sees the new rows as written, and raises to keep the old ones. A rewrite that
-        `only_tidies` leaves every current row as it is.
+        With `affected`, a filter, only the folders that hold such a row are rewritten. `audit(old, new)`
+        sees the new rows as written, and raises to keep the old ones. A rewrite that `only_tidies` leaves
+        every current row as it is.
         """
         table = self.raw(entity)
-        old = table.read()
-        folders, measured = table.stage(conform(rewrite(old), entity.raw_name, entity.raw_schema))
-        audit(old, table.read(folders))
-        table.publish(folders, entity.raw_schema, only_tidies=only_tidies)
+        replaced = table.folders_holding(affected) if affected else set(table.commit.folders)
+        old = table.read(replaced)
+        written, measured = table.stage(conform(rewrite(old), entity.raw_name, entity.raw_schema))
+        audit(old, table.read(written))
+        kept = [folder for folder in table.commit.folders if folder not in replaced]
+        table.publish(kept + written, entity.raw_schema, only_tidies=only_tidies)
         self._sync_catalog(entity, table)
         return measured["rows"]
 
@@ -121,3 +134,12 @@ class Warehouse(RawTables):
     def _sync_catalog(self, entity: Entity, table: StoredTable) -> None:
         if self.spark.catalog.tableExists(self._catalog_name(entity)):
             catalog.sync(table, self._catalog_name(entity))
+
+
+class _PinnedWarehouse(Warehouse):
+    def __init__(self, warehouse: Warehouse, tables: Mapping[str, StoredTable]) -> None:
+        super().__init__(warehouse.spark, warehouse.location)
+        self._tables = tables
+
+    def table(self, name: str, split_by: Column | None = None) -> StoredTable:
+        return self._tables.get(name) or super().table(name, split_by)

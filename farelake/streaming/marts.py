@@ -17,6 +17,10 @@ from farelake.session import map_concurrently
 from farelake.sources import StoredTable
 from farelake.streaming.live import LiveTable
 
+# The columns that each mart reads, besides keys and times.
+REVENUE_INPUTS = ["status", "amount", "currency", "payment_method", "pass_id", "ticket_id", "franchise_id"]
+TRIP_INPUTS = {BOARDINGS: ["trip_id", "status", "payment_txn_id", "onboarded_at"], PAYMENTS: ["status", "amount"]}
+
 
 def _keeping_only(rows: DataFrame, entity: Entity, needed: Sequence[str]) -> DataFrame:
     """Blank what the mart never reads, so that its history is small and holds no passenger names."""
@@ -40,7 +44,7 @@ class LiveDailyRevenue(LiveTable):
         return incremental.daily_revenue_table(self.home)
 
     def apply_batch(self, batch: DataFrame) -> None:
-        self.home.append_raw(PAYMENTS, _keeping_only(batch, PAYMENTS, incremental.REVENUE_INPUTS))
+        self.home.append_raw(PAYMENTS, _keeping_only(batch, PAYMENTS, REVENUE_INPUTS))
         incremental.update_daily_revenue(self.home)
         self.home.merge_raw_appends(PAYMENTS, self.batches_per_merge)
 
@@ -71,7 +75,7 @@ class LiveTripPassengerRevenue(LiveTable):
     def apply_batch(self, batch: DataFrame) -> None:
         def record(entity: Entity) -> None:
             rows = batch.where(F.col("entity") == entity.name)
-            self.home.append_raw(entity, _keeping_only(rows, entity, incremental.TRIP_INPUTS[entity]))
+            self.home.append_raw(entity, _keeping_only(rows, entity, TRIP_INPUTS[entity]))
 
         map_concurrently(self.spark, record, self.inputs)
         incremental.update_trip_passenger_revenue(self.home)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import having_key, lacking_key
-from farelake.operators.versions import latest_version
+from farelake.operators.joins import lacking_key
+from farelake.operators.sieve import sift
+from farelake.operators.versions import latest_version, recency
 from farelake.plans.dimensions import current_trips_table
 from farelake.schemas import BOARDINGS, TRIPS
 from farelake.sources import StoredTable
@@ -47,5 +48,7 @@ class CurrentTrips(LiveTable):
     def apply_batch(self, batch: DataFrame) -> None:
         table = self.table()
         table.create(self.schema)
-        contenders = having_key(table.read(), batch, "id").unionByName(batch)
-        upsert(table, latest_version(contenders, TRIPS), ["id"])
+        stored = sift(table.read(), batch, "id").select("id", recency(TRIPS).alias("stored"))
+        arrivals = latest_version(batch, TRIPS).join(stored, "id", "left")
+        is_later = F.col("stored").isNull() | (recency(TRIPS) > F.col("stored"))
+        upsert(table, arrivals.where(is_later).drop("stored"), ["id"])

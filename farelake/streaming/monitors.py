@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import MICROS_PER_SECOND, epoch_micros, is_real, payment_method, seconds_between, week_start
-from farelake.operators.joins import having_key, lookup
+from farelake.operators.joins import lookup
+from farelake.operators.sieve import sift
 from farelake.records import has_status, rides
 from farelake.schemas import BOARDINGS, PAYMENTS
 from farelake.sources import StoredTable
@@ -38,7 +39,7 @@ class StageDemand(LiveTable):
         return taps.select(*cell, "id").distinct().groupBy(*cell).agg(F.count("*").alias("tap_ons"))
 
     def apply_batch(self, batch: DataFrame) -> None:
-        upsert(self.table(), batch, ["onboard_stage_id", "window_start"])
+        upsert(self.table(), batch, ["onboard_stage_id", "window_start"], rows_move=False)
 
 
 class PaymentFailureRate(LiveTable):
@@ -73,7 +74,7 @@ class PaymentFailureRate(LiveTable):
         )
 
     def apply_batch(self, batch: DataFrame) -> None:
-        upsert(self.table(), batch, ["window_start", "payment_method"])
+        upsert(self.table(), batch, ["window_start", "payment_method"], rows_move=False)
 
 
 class StuckPayments(LiveTable):
@@ -104,7 +105,7 @@ class StuckPayments(LiveTable):
         observations, table = self.home.table("observations"), self.table()
         observations.append(batch.distinct())
         observations.merge_appends(self.batches_per_merge)
-        waits = _pending_waits(having_key(observations.read(), batch, "payment_id"))
+        waits = _pending_waits(sift(observations.read(), batch, "payment_id"))
         too_long = seconds_between("pending_since", "resolved_at") > self.limit_seconds
         upsert(
             table,

@@ -3,11 +3,11 @@
 import pytest
 
 from farelake.errors import CommitError
-from farelake.marts import Marts
-from farelake.plans import dimensions, incremental, maintenance
+from farelake.marts import MART_NAMES, Marts
+from farelake.plans import dimensions, incremental, maintenance, publish
 from farelake.plans.extract import import_history
-from farelake.schemas import BOARDINGS, PAYMENTS, TRAFFIC_ENTITIES, TRIPS
-from farelake.sources import TableFolder
+from farelake.schemas import BOARDINGS, MART_ENTITIES, PAYMENTS, TRAFFIC_ENTITIES, TRIPS
+from farelake.sources import RawFrames, TableFolder
 from tests.compare import assert_same_rows
 from tests.rows import HandMade, at, boarding, frame, payment, trip, values
 
@@ -61,6 +61,19 @@ def test_a_purge_keeps_repeats_of_other_boardings_and_logs_what_went(spark, ware
     assert values(warehouse.history(BOARDINGS), "id") == [("kept",), ("kept",)]
 
 
+def test_a_purge_rewrites_only_the_loads_that_hold_a_deleted_boarding(spark, warehouse, load):
+    load(boarding_records=[boarding("a", "t")])
+    load(boarding_records=[boarding("b", "t"), boarding("gone", "t")])
+    clean, affected = warehouse.raw(BOARDINGS).commit.folders
+    source = HandMade(spark, boarding_records=[boarding("a", "t"), boarding("b", "t")])
+
+    maintenance.purge_hard_deletes(source, warehouse)
+
+    table = warehouse.raw(BOARDINGS)
+    assert clean in table.commit.folders and table.unused_folders() == [table.folder_path(affected)]
+    assert values(table.read(), "id") == [("a",), ("b",)]
+
+
 def test_a_purge_against_an_incomplete_source_is_refused(spark, warehouse, load):
     load(boarding_records=[boarding("a", "t"), boarding("b", "t")])
     with pytest.raises(CommitError, match="is the source whole"):
@@ -151,3 +164,28 @@ def test_a_stored_mart_notices_a_purge(spark, warehouse, load):
     incremental.update_trip_operations(warehouse)
 
     assert values(incremental.trip_operations_table(warehouse).read(), "calculated_passenger_count") == [(1,)]
+
+
+def test_all_exported_marts_keep_up_with_rows_that_arrive_in_any_order(spark, warehouse, awkward_dir):
+    folder = TableFolder(spark, awkward_dir)
+    for lot in ("hash(load_seq) >= 0", "hash(load_seq) < 0"):
+        arrivals = RawFrames({entity: folder.history(entity).where(lot) for entity in MART_ENTITIES})
+        import_history(arrivals, warehouse, MART_ENTITIES)
+        publish.export_updated_marts(warehouse, "updated")
+
+    afresh = Marts(folder)
+    for name in MART_NAMES:
+        assert_same_rows(spark.table(f"updated.{name}"), afresh.named(name))
+
+
+def test_a_pinned_warehouse_does_not_see_later_loads(warehouse, load):
+    load(payment_transactions=[payment("a")])
+    pinned = warehouse.pinned([PAYMENTS])
+    load(payment_transactions=[payment("b")])
+
+    def updated_from(tables):
+        incremental.update_payment_status(tables)
+        return values(incremental.payment_status_table(warehouse).read())
+
+    assert updated_from(pinned) == [("successful", 1, 100)]
+    assert updated_from(warehouse) == [("successful", 2, 200)]

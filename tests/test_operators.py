@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from farelake.operators.joins import lookup
 from farelake.operators.ordered import SLICE, OrderedGroups, max_before, previous, scan_groups, sum_before
 from farelake.operators.percentiles import exact_percentiles
+from farelake.operators.sieve import sift
 from farelake.operators.temporal import as_of_join, overlapping_pairs, peak_concurrency
-from farelake.operators.versions import current_changes, latest_version
+from farelake.operators.versions import current_changes, effective_rows, latest_version
 from farelake.schemas import PAYMENTS
 from tests.compare import assert_same_rows, physical_plan
 from tests.rows import at, frame, payment, values
@@ -91,6 +92,18 @@ def test_lookup_lets_spark_split_a_hot_key(sliced_finely):
     assert "skew=true" in physical_plan(totals)
 
 
+@pytest.mark.parametrize(("words", "most_strays"), [(1, 49_500), (100, 1_000), (100_000, 0)])
+def test_a_sieve_of_any_size_keeps_every_row_of_a_wanted_key(spark, words, most_strays):
+    rows = spark.range(100_000).selectExpr("nullif(string(id DIV 2), '0') AS key")
+    wanted = spark.range(0, 50_000, 100).selectExpr("nullif(string(id), '0') AS key")
+
+    passed = dict(sift(rows, wanted, "key", words=words).groupBy("key").count().collect())
+
+    assert passed.keys() >= {row.key for row in wanted.collect()}
+    assert set(passed.values()) == {2}
+    assert len(passed) - 500 <= most_strays
+
+
 def test_as_of_join_takes_the_latest_state_not_after_the_event(sliced_finely):
     events = [(group, key, start) for group, key, start, _ in random_intervals(300)]
     states = [(group, since, f"{group}@{since}") for group in ("hot", "a") for since in (10, 11, 40)]
@@ -158,6 +171,23 @@ def test_only_real_changes_of_the_current_row_are_changes(spark):
     assert values(changes, "id", "before.amount", "after.amount") == [("corrected", 100, 2), ("new", None, 3)]
 
 
+def test_a_row_is_effective_if_loading_it_would_change_the_current_one(spark):
+    keys = ("reread", "stale", "corrected", "shifted", "touched")
+    stored = [payment(key, ticket_id="x", updated_at=at(5)) for key in keys]
+    offered = [
+        payment("reread", ticket_id="x", updated_at=at(5)),
+        payment("stale", 1, updated_at=at(4)),
+        payment("corrected", 2, ticket_id="x", updated_at=at(5)),
+        payment("shifted", pass_id="x", updated_at=at(5)),
+        payment("touched", ticket_id="x", updated_at=at(6)),
+        payment("new"),
+    ]
+
+    effective = effective_rows(*(frame(spark, PAYMENTS.raw_schema, rows) for rows in (offered, stored)), PAYMENTS)
+
+    assert values(effective, "id") == [("corrected",), ("new",), ("shifted",), ("touched",)]
+
+
 def test_a_scan_may_be_retried_after_an_executor_is_lost(sliced_finely):
     """Spark aborts a job rather than rerun part of a stage whose output it takes to be indeterminate."""
     groups = OrderedGroups.of(sliced_finely.range(100).selectExpr("id", "id % 3 AS group"), ["group"], ["id"])

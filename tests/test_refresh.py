@@ -115,6 +115,31 @@ def test_exported_marts_are_permanent_views_of_the_same_rows(spark, warehouse, a
         assert_same_rows(reader.table(f"exported.{name}"), marts.named(name))
 
 
+def test_permanent_raw_views_show_current_rows_and_follow_later_loads(spark, warehouse, awkward_dir):
+    folder, reader = TableFolder(spark, awkward_dir), spark.newSession()
+    publish.publish_raw(warehouse, "raw_views")
+    assert reader.table("raw_views.trips").isEmpty()
+
+    import_history(folder, warehouse, ENTITIES)
+
+    assert_same_rows(reader.table("raw_views.trips_history"), folder.history(TRIPS))
+    for entity in ENTITIES:
+        assert_same_rows(reader.table(f"raw_views.{entity.name}"), folder.current(entity))
+
+
+def test_loading_only_changes_gives_the_same_current_rows_and_then_adds_nothing(spark, tmp_path, awkward_dir):
+    folder = TableFolder(spark, awkward_dir)
+    full, lean = (Warehouse(spark, str(tmp_path / name)) for name in ("full", "lean"))
+    for each in (full, lean):
+        import_history(folder, each, ENTITIES)
+        extract(folder, each, ENTITIES, None, SNAPSHOT_TIME, only_changes=each is lean)
+
+    for entity in ENTITIES:
+        assert_same_rows(lean.current(entity).drop("load_seq"), full.current(entity).drop("load_seq"))
+    again = extract(folder, lean, ENTITIES, None, SNAPSHOT_TIME, only_changes=True)
+    assert set(again.rows_loaded.values()) == {0}
+
+
 def test_the_next_cutoff_ignores_times_in_the_future(spark):
     rows = [trip("a", updated_at=at(9)), trip("b", created_at=at(10), updated_at=datetime(2999, 1, 1))]
     assert next_cutoff(HandMade(spark, trips=rows).history(TRIPS), SNAPSHOT_TIME) == at(8)

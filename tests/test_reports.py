@@ -6,11 +6,11 @@ from decimal import Decimal
 import pytest
 
 from farelake.defaults import SNAPSHOT_TIME
-from farelake.finance import assurance, payments, statements
+from farelake.finance import allocation, assurance, passes, payments, statements
 from farelake.fleet import crews, loading, service, vehicles
 from farelake.functions import ZERO_UUID
 from farelake.network import stages
-from farelake.quality import audits
+from farelake.quality import audits, volumes
 from farelake.ridership import demand, riders
 from farelake.schemas import BOARDINGS, BUSES, PAYMENTS, ROUTES, TRIPS
 from tests.rows import HandMade, at, boarding, frame, payment, route, trip, values
@@ -63,7 +63,7 @@ def test_a_transition_is_timed_from_when_the_old_status_began(table):
 def test_the_odd_cent_of_a_shared_payment_goes_to_the_first_ride(table, sign):
     rides = table(BOARDINGS, boarding("1", "B", "p"), boarding("2", "A", "p"), boarding("3", "A", "p"))
 
-    shares = assurance.allocated_trip_revenue(rides, table(PAYMENTS, payment("p", 100 * sign)))
+    shares = allocation.allocated_trip_revenue(rides, table(PAYMENTS, payment("p", 100 * sign)))
 
     assert values(shares) == [("A", 2, 0, Decimal("66.66") * sign), ("B", 1, 0, Decimal("33.34") * sign)]
 
@@ -184,3 +184,47 @@ def test_the_load_audits_tell_late_repeated_and_stale_rows_apart(spark):
     assert values(audits.raw_load_audit(tables))[1] == ("raw_trips", 2, 5, 1, 1, 1, 1, 1)
     overlaps = audits.extract_overlap_audit(tables, SNAPSHOT_TIME, overlap_hours=[0, 24, 120])
     assert values(overlaps, "overlap_hours", "missed_changes") == [(0, 2), (24, 1), (120, 0)]
+
+
+def test_a_pass_is_settled_with_the_franchises_that_carried_its_holder(table):
+    rides = table(BOARDINGS, boarding("1", "own", "p"), boarding("2", "rival", "p"), boarding("3", "unknown", "p"))
+    trips = table(TRIPS, trip("own", franchise_id="red"), trip("rival", franchise_id="blue"))
+
+    lines = allocation.franchise_settlement(rides, table(PAYMENTS, payment("p", 100, franchise_id="red")), trips)
+
+    assert values(lines, "collecting_franchise_id", "operating_franchise_id", "allocated_revenue", "is_owed") == [
+        ("red", None, Decimal("33.33"), False),
+        ("red", "blue", Decimal("33.33"), True),
+        ("red", "red", Decimal("33.34"), False),
+    ]
+
+
+def test_a_pass_is_shared_only_if_a_ride_begins_before_an_earlier_tap_off(table):
+    stays = {
+        "shared": [(at(1, 8), at(1, 12)), (at(1, 9), at(1, 10)), (at(1, 11), None)],
+        "changes_buses": [(at(1, 8), at(1, 9)), (at(1, 9), at(1, 10))],
+        "never_taps_off": [(at(1, 8), None), (at(1, 9), None)],
+    }
+    rides = [
+        boarding(f"{name} {on}", "t", name, onboarded_at=on, alighted_at=off, user_id="holder")
+        for name, times in stays.items()
+        for on, off in times
+    ]
+    sales = table(PAYMENTS, *(payment(name, pass_id=name) for name in stays))
+
+    assert values(passes.shared_pass_alerts(table(BOARDINGS, *rides), sales)) == [("shared", 3, 1, 2, at(1, 11))]
+
+
+def test_thin_empty_and_swollen_days_stand_out_from_their_weekday(spark):
+    per_wednesday = {1: 4, 8: 2, 15: 1, 29: 5}
+    trips = [trip(f"{day}-{each}", created_at=at(day)) for day, count in per_wednesday.items() for each in range(count)]
+
+    audit = volumes.daily_volume_audit(HandMade(spark, trips=trips * 2), run_time=at(30))
+
+    assert [row[1:] for row in values(audit.drop("table_name"))] == [
+        (4, None, "new"),
+        (2, 4, "normal"),
+        (1, 3, "low"),
+        (0, 2, "missing"),
+        (5, 2, "high"),
+    ]
