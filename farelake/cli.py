@@ -17,7 +17,7 @@ from farelake.plans.refresh import refresh
 from farelake.quality.audits import source_warehouse_reconciliation
 from farelake.quality.checks import check_source_counts
 from farelake.registry import Query, all_queries
-from farelake.schemas import ENTITIES, MART_ENTITIES, ROUTES, TRIPS, Entity
+from farelake.schemas import ENTITIES, MART_ENTITIES, ROUTES, TRAFFIC_ENTITIES, TRIPS, Entity
 from farelake.scratch import scratch_scope
 from farelake.session import build_session
 from farelake.sources import CsvExport, Database, Source, TableFolder, Warehouse, catalog, raw_tables
@@ -28,6 +28,9 @@ log = logging.getLogger(__name__)
 
 ENTITY_BY_NAME = {entity.name: entity for entity in ENTITIES}
 
+# How an option is read, by the type of its default.
+PARSERS = {datetime: datetime.fromisoformat, int: int, float: float}
+
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
 
@@ -124,6 +127,13 @@ def _reconcile(spark: SparkSession, args: Namespace) -> DataFrame:
     return source_warehouse_reconciliation(_source(spark, args), Warehouse.existing(spark, args.warehouse))
 
 
+def _snapshot(spark: SparkSession, args: Namespace) -> None:
+    """store the current rows, so that reports resolve only what is loaded afterwards"""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    for entity in _entities(args):
+        log.info("stored %d current rows of %s", warehouse.take_snapshot(entity), entity.raw_name)
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """reduce raw tables to their current rows"""
     for entity in _entities(args):
@@ -238,6 +248,7 @@ def build_parser() -> ArgumentParser:
     export.add_argument("--raw-database", default="raw", help="default: %(default)s")
     add("update", _update, _with_warehouse)
     add("reconcile", _reconcile, _with_source, _with_warehouse, _with_output)
+    add("snapshot", _snapshot, _with_warehouse, _with_tables(TRAFFIC_ENTITIES))
     add("compact", _compact, _with_warehouse, _with_tables())
     add("purge", _purge, _with_source, _with_warehouse, _with_output).add_argument(
         "--max-share", type=float, default=0.05, help="fail rather than purge more of the rows; default: %(default)s"
@@ -258,7 +269,7 @@ def build_parser() -> ArgumentParser:
         subparser.add_argument("location", help="a warehouse, or a folder of Parquet tables")
         _with_output(subparser)
         for setting, default in _settings_of(query).items():
-            parse = datetime.fromisoformat if isinstance(default, datetime) else str
+            parse = PARSERS.get(type(default), str)
             subparser.add_argument(
                 f"--{setting.replace('_', '-')}", type=parse, default=default, help="default: %(default)s"
             )

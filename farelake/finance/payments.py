@@ -1,6 +1,6 @@
 """How payments behave: double charges, retries, moves between statuses and typical amounts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import (
@@ -15,7 +15,8 @@ from farelake.functions import (
     seconds_between,
     to_cents,
 )
-from farelake.operators.ordered import previous, scan_groups
+from farelake.operators.ordered import OrderedGroups, previous, scan_groups
+from farelake.operators.versions import most_loads
 from farelake.records import collected, has_status
 
 # A KLL sketch of this size misplaces a quantile by under 0.1% of the rows.
@@ -67,20 +68,21 @@ def payment_retry_recovery(payments: DataFrame, within_seconds: float = 1800) ->
 
 def payment_status_transitions(payment_history: DataFrame) -> DataFrame:
     """How often payments moved from one status to another, and how long they had been in the first."""
-    # Without repeats, a payment's window holds at most one row per load.
-    versions = payment_history.select("id", "version_ts", "load_seq", cleaned("status").alias("to_status"))
-    timeline = Window.partitionBy("id").orderBy("version_ts", "load_seq")
+    versions = payment_history.select("id", "version_ts", "load_seq", cleaned("status").alias("to_status")).distinct()
+    starts_run = ~F.col("from_status").eqNullSafe(F.col("to_status"))
+    runs = (
+        OrderedGroups.of(versions, ["id"], ["version_ts", "load_seq"], at_most=most_loads(payment_history))
+        .scan(from_status=previous("to_status"))
+        .scan(run_started_at=previous(F.when(starts_run, F.col("version_ts"))))
+    )
+    seconds = seconds_between("run_started_at", "version_ts")
     return (
-        versions.distinct()
-        .withColumn("from_status", F.lag("to_status").over(timeline))
-        .where(~F.col("from_status").eqNullSafe(F.col("to_status")))
-        .withColumn("seconds", seconds_between(F.lag("version_ts").over(timeline), "version_ts"))
-        .where(F.col("from_status").isNotNull())
+        runs.rows.where(F.col("from_status") != F.col("to_status"))
         .groupBy("from_status", "to_status")
         .agg(
             F.count("*").alias("transitions"),
-            F.avg("seconds").alias("mean_seconds"),
-            F.max("seconds").alias("max_seconds"),
+            F.avg(seconds).alias("mean_seconds"),
+            F.max(seconds).alias("max_seconds"),
         )
     )
 

@@ -26,12 +26,21 @@ def _word_and_bits(keys: tuple[str, ...], words: int) -> tuple[Column, Column]:
     return F.shiftrightunsigned(digest, 32) % words, reduce(lambda some, bit: some.bitwiseOR(bit), bits)
 
 
+def _join_filter(rows: DataFrame, others: DataFrame, keys: tuple[str, ...], words: int, how: str) -> DataFrame:
+    word, bits = _word_and_bits(keys, words)
+    bloom_filter = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_occur = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
+    return rows.join(F.broadcast(bloom_filter), may_occur, how)
+
+
 def sift(rows: DataFrame, others: DataFrame, *keys: str, words: int = FILTER_WORDS) -> DataFrame:
     """All `rows` whose `keys` occur in `others`, and perhaps more. The keys must have the same types.
 
     A key's rows pass or fail together, so whatever is computed per key is right for stray keys too.
     """
-    word, bits = _word_and_bits(keys, words)
-    bloom_filter = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_occur = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
-    return rows.join(F.broadcast(bloom_filter), may_occur, "left_semi")
+    return _join_filter(rows, others, keys, words, "left_semi")
+
+
+def held_back(rows: DataFrame, others: DataFrame, *keys: str, words: int = FILTER_WORDS) -> DataFrame:
+    """Exactly the `rows` that `sift` does not return. None of their `keys` occurs in `others`."""
+    return _join_filter(rows, others, keys, words, "left_anti")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import ColumnOrName
-from farelake.operators.sieve import sift
+from farelake.operators.sieve import held_back, sift
 from farelake.schemas import Entity
 
 
@@ -25,6 +25,21 @@ def latest_version(history: DataFrame, entity: Entity, per: Sequence[str] = ())
     return ranked.where(F.col("_recency") == 1).drop("_recency")
 
 
+def caught_up(current: DataFrame, added: DataFrame, entity: Entity) -> DataFrame:
+    """The `latest_version` of `current`, which has one row per key, together with `added`.
+
+    Rows whose key `added` lacks go straight from the scan to whatever reads them, without a shuffle.
+    """
+    contenders = sift(current, added, entity.key).unionByName(added)
+    return held_back(current, added, entity.key).unionByName(latest_version(contenders, entity))
+
+
+def most_loads(history: DataFrame) -> int:
+    """An upper bound on the number of loads in `history`, and so on the different rows of any one key."""
+    first, last = history.agg(F.min("load_seq"), F.max("load_seq")).first()
+    return 0 if first is None else last - first + 1
+
+
 def recency(entity: Entity) -> Column:
     """A value that is greatest in a key's current row, for use inside aggregates."""
     return F.struct(entity.version, "load_seq")

@@ -32,35 +32,26 @@ from farelake.sources.upsert import upsert
 log = logging.getLogger(__name__)
 
 
-def _folders_reflected(table: StoredTable, mark: int) -> list[str]:
-    """Where the records of commit `mark` lie, after any tidying that directly followed it."""
-    while mark < table.commit.number and table.commit_at(mark + 1).only_tidies:
-        mark += 1
-    return table.commit_at(mark).folders
-
-
 class Backlog(RawTables):
     """Raw tables pinned at their newest commits, and what a mart has not yet seen of them."""
 
     def __init__(self, warehouse: Warehouse, mart: StoredTable, entities: Sequence[Entity]) -> None:
         self._tables = {entity: warehouse.raw(entity) for entity in entities}
-        self._seen = {
-            entity: _folders_reflected(table, mart.commit.notes.get(entity.raw_name, 0))
+        self._unseen = {
+            entity: table.appended_since(mart.commit.notes.get(entity.raw_name, 0))
             for entity, table in self._tables.items()
         }
         self.marks = {entity.raw_name: table.commit.number for entity, table in self._tables.items()}
         self.is_empty = self.marks.items() <= mart.commit.notes.items()
-        self.needs_rebuild = not mart.exists or any(
-            not set(self._seen[entity]) <= set(table.commit.folders) for entity, table in self._tables.items()
-        )
+        self.needs_rebuild = not mart.exists or None in self._unseen.values()
 
     def history(self, entity: Entity) -> DataFrame:
         return self._tables[entity].read()
 
     def changes(self, entity: Entity, watched: Sequence[ColumnOrName]) -> DataFrame:
-        table, seen = self._tables[entity], self._seen[entity]
-        added = sorted(set(table.commit.folders) - set(seen))
-        return current_changes(table.read(seen), table.read(added), entity, watched)
+        table, unseen = self._tables[entity], self._unseen[entity]
+        seen = sorted(set(table.commit.folders) - set(unseen))
+        return current_changes(table.read(seen), table.read(unseen), entity, watched)
 
     def current_of(self, entity: Entity, keys: DataFrame) -> DataFrame:
         """The current rows of the keys in the only column of `keys`, and of a few stray ones."""

@@ -133,6 +133,15 @@ def validated_payment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.validated_payment_load(folder, empty_warehouse(spark), CUTOFF, SNAPSHOT_TIME).verdicts
 
 
+def snapshot_current_boardings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshot the boardings and load again; returns the current ones as reports then read them."""
+    folder = TableFolder(spark, data_dir)
+    warehouse = warehouse_copy(folder, BOARDINGS)
+    warehouse.take_snapshot(BOARDINGS)
+    extract.extract(folder, warehouse, [BOARDINGS], CUTOFF, SNAPSHOT_TIME)
+    return warehouse.current(BOARDINGS).drop("load_seq")
+
+
 def compact_raw_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop superseded and repeated payment rows; returns the compacted table."""
     warehouse = warehouse_copy(TableFolder(spark, data_dir), PAYMENTS)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from farelake.functions import MICROS_PER_HOUR, ZERO_UUID, count_total, micros_between
 from farelake.operators.joins import lookup, stack
+from farelake.operators.ordered import OrderedGroups, max_before
+from farelake.operators.versions import most_loads
 from farelake.records import last_change
 from farelake.schemas import (
     BOARDINGS,
@@ -65,11 +67,6 @@ def source_warehouse_reconciliation(
     return stack(reconcile(source.read(entity), tables.current(entity), entity) for entity in entities)
 
 
-def _earlier_loads(*keys: str) -> WindowSpec:
-    """For rows already reduced to one per `keys` and load, so that no window outgrows the list of loads."""
-    return Window.partitionBy(*keys).orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
-
-
 def raw_load_audit(tables: RawTables, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """What each load brought: new keys, and versions newer than, equal to or older than those held."""
     rows = stack(
@@ -83,10 +80,11 @@ def raw_load_audit(tables: RawTables, entities: Sequence[Entity] = ENTITIES) ->
         for entity in entities
     )
     deliveries = rows.groupBy("table_name", "key", "load_seq", "version").agg(F.count("*").alias("copies"))
+    by_key = OrderedGroups.of(deliveries, ["key", "table_name"], ["load_seq"], at_most=most_loads(rows))
     version, held = F.col("version"), F.col("held")
     return (
-        deliveries.withColumn("held", F.max("version").over(_earlier_loads("table_name", "key")))
-        .groupBy("table_name", "load_seq")
+        by_key.scan(held=max_before("version"))
+        .rows.groupBy("table_name", "load_seq")
         .agg(
             F.sum("copies").alias("row_count"),
             F.sum(F.col("copies") - 1).alias("repeated_rows"),
@@ -111,13 +109,11 @@ def extract_overlap_audit(
             F.lit(entity.raw_name).alias("table_name"), "id", "load_seq", last_change(run_time).alias("time")
         )
         for entity in TRAFFIC_ENTITIES
-    ).dropna()
-    arrivals = changes.groupBy("table_name", "id", "time").agg(F.min("load_seq").alias("load_seq"))
-    marks = (
-        arrivals.groupBy("table_name", "load_seq")
-        .agg(F.max("time").alias("newest"))
-        .withColumn("mark", F.max("newest").over(_earlier_loads("table_name")))
     )
+    arrivals = changes.dropna().groupBy("table_name", "id", "time").agg(F.min("load_seq").alias("load_seq"))
+    loads = arrivals.groupBy("table_name", "load_seq").agg(F.max("time").alias("newest"))
+    by_table = OrderedGroups.of(loads, ["table_name"], ["load_seq"], at_most=most_loads(changes))
+    marks = by_table.scan(mark=max_before("newest")).rows
     lateness = micros_between("time", "mark")
     outcomes = [
         F.struct(

@@ -67,6 +67,18 @@ class StoredTable:
             return Commit()
         return Commit(**json.loads(files.read_text(self.spark, self._commit_path(number))))
 
+    def appended_since(self, number: int) -> list[str] | None:
+        """The folders added after commit `number`; None if its own records have been rewritten since.
+
+        Tidying that directly followed that commit does not count, as it kept the same records.
+        """
+        while number < self.commit.number and self.commit_at(number + 1).only_tidies:
+            number += 1
+        then = set(self.commit_at(number).folders)
+        if not then <= set(self.commit.folders):
+            return None
+        return [folder for folder in self.commit.folders if folder not in then]
+
     def folder_path(self, folder: str) -> str:
         return f"{self.location}/data/{folder}"
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farelake import files
 from farelake.errors import CommitError, SourceError
+from farelake.operators.versions import caught_up
 from farelake.schemas import ENTITIES, Entity
 from farelake.sources import catalog
 from farelake.sources.base import RawTables
@@ -51,6 +52,23 @@ class Warehouse(RawTables):
         table = self.table(entity.raw_name)
         return table.read() if table.exists else no_rows(self.spark, entity.raw_schema)
 
+    def current(self, entity: Entity) -> DataFrame:
+        """The latest version of every record; where there is a snapshot, from it and the loads since."""
+        raw, snapshot = self.table(entity.raw_name), self._snapshot_table(entity)
+        added = raw.appended_since(snapshot.commit.notes[entity.raw_name]) if snapshot.exists else None
+        if added is None:
+            return super().current(entity)
+        return caught_up(snapshot.read(), raw.read(added), entity) if added else snapshot.read()
+
+    def take_snapshot(self, entity: Entity) -> int:
+        """Store the current rows beside the history, so that no report has to shuffle all of that again.
+
+        Returns their number. Results never depend on a snapshot's age; after a purge it is ignored.
+        """
+        pinned = self.pinned([entity])
+        notes = {entity.raw_name: pinned.raw(entity).commit.number}
+        return self._snapshot_table(entity).overwrite(pinned.current(entity), notes)
+
     def pinned(self, entities: Sequence[Entity]) -> Warehouse:
         """This warehouse with some raw tables held as they are now, for steps that must see the same loads."""
         return _PinnedWarehouse(self, {entity.raw_name: self.raw(entity) for entity in entities})
@@ -128,6 +146,9 @@ class Warehouse(RawTables):
         """Named after the location, so that warehouses sharing a catalog stay apart."""
         return f"farelake_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
 
+    def _snapshot_table(self, entity: Entity) -> StoredTable:
+        return self.table(f"snapshots/{entity.name}")
+
     def _catalog_name(self, entity: Entity) -> str:
         return catalog.quoted(self._database, entity.raw_name)
 

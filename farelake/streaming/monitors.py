@@ -11,15 +11,16 @@ from farelake.schemas import BOARDINGS, PAYMENTS
 from farelake.sources import StoredTable
 from farelake.sources.upsert import upsert
 from farelake.streaming.live import LiveTable
+from farelake.streaming.repeats import without_nearby_repeats
 
 QUARTER_HOUR = "15 minutes"
 
 
-def _in_windows(rows: DataFrame, time: str, length: str) -> DataFrame:
-    """Each row once per window that holds its `time`; a window starts every quarter of an hour."""
-    return rows.withColumn("window", F.window(time, length, QUARTER_HOUR)).withColumns(
-        {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-    )
+def _distinct_in_windows(rows: DataFrame, time: str, length: str) -> DataFrame:
+    """The other columns of `rows`, once per window that holds their `time`; one starts every quarter hour."""
+    windowed = without_nearby_repeats(rows).withColumn("window", F.window(time, length, QUARTER_HOUR))
+    bounds = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    return windowed.withColumns(bounds).drop(time, "window").distinct()
 
 
 class StageDemand(LiveTable):
@@ -35,8 +36,9 @@ class StageDemand(LiveTable):
 
     def transform(self, boardings: DataFrame) -> DataFrame:
         cell = ["onboard_stage_id", "window_start", "window_end"]
-        taps = _in_windows(rides(boardings).where(is_real("onboard_stage_id")), "onboarded_at", QUARTER_HOUR)
-        return taps.select(*cell, "id").distinct().groupBy(*cell).agg(F.count("*").alias("tap_ons"))
+        taps = rides(boardings).where(is_real("onboard_stage_id")).select("id", "onboard_stage_id", "onboarded_at")
+        windowed = _distinct_in_windows(taps, "onboarded_at", QUARTER_HOUR)
+        return windowed.groupBy(*cell).agg(F.count("*").alias("tap_ons"))
 
     def apply_batch(self, batch: DataFrame) -> None:
         upsert(self.table(), batch, ["onboard_stage_id", "window_start"], rows_move=False)
@@ -58,13 +60,11 @@ class PaymentFailureRate(LiveTable):
 
     def transform(self, payments: DataFrame) -> DataFrame:
         cell = ["window_start", "window_end", "payment_method"]
-        outcomes = payments.where(has_status("failed", "successful")).withColumns(
-            {"payment_method": payment_method(), "failed": has_status("failed")}
+        outcomes = payments.where(has_status("failed", "successful")).select(
+            "id", "version_ts", payment_method().alias("payment_method"), has_status("failed").alias("failed")
         )
         return (
-            _in_windows(outcomes, "version_ts", "1 hour")
-            .select(*cell, "failed", "id")
-            .distinct()
+            _distinct_in_windows(outcomes, "version_ts", "1 hour")
             .groupBy(*cell)
             .agg(
                 F.count_if("failed").alias("failed_payments"),

@@ -44,6 +44,7 @@ def test_a_warehouse_from_import_to_reports(spark, tables, tmp_path, capsys):
     assert len(run("unused", "raw_payment_transactions", *warehouse).splitlines()) == 3
     run("export", *warehouse, "--database", "for_dashboards")
     assert values(spark.table("raw.payment_transactions"), "amount") == [(70,)]
+    run("snapshot", *warehouse)
     run("update", *warehouse)
     assert "70.00" in run("show", "daily_revenue", *warehouse)
     assert "Ring" in run("sql", "SELECT route_name FROM route_performance_summary", *warehouse)

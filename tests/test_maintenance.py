@@ -8,7 +8,7 @@ from farelake.plans import dimensions, incremental, maintenance, publish
 from farelake.plans.extract import import_history
 from farelake.schemas import BOARDINGS, MART_ENTITIES, PAYMENTS, TRAFFIC_ENTITIES, TRIPS
 from farelake.sources import RawFrames, TableFolder
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, physical_plan
 from tests.rows import HandMade, at, boarding, frame, payment, trip, values
 
 
@@ -189,3 +189,19 @@ def test_a_pinned_warehouse_does_not_see_later_loads(warehouse, load):
 
     assert updated_from(pinned) == [("successful", 1, 100)]
     assert updated_from(warehouse) == [("successful", 2, 200)]
+
+
+def test_a_snapshot_saves_the_shuffle_and_never_changes_what_is_current(spark, warehouse, load):
+    def current():
+        return values(warehouse.current(BOARDINGS), "id", "trip_id")
+
+    load(boarding_records=[boarding(key, "A", updated_at=at(5)) for key in ("idle", "moved", "stale", "stale")])
+    assert warehouse.take_snapshot(BOARDINGS) == 3
+    assert "Exchange" not in physical_plan(warehouse.current(BOARDINGS))
+
+    load(boarding_records=[boarding("moved", "B", updated_at=at(5)), boarding("stale", "B"), boarding("new", "B")])
+    assert current() == [("idle", "A"), ("moved", "B"), ("new", "B"), ("stale", "A")]
+    assert warehouse.take_snapshot(BOARDINGS) == 4
+
+    maintenance.purge_hard_deletes(HandMade(spark, boarding_records=[boarding("moved", "B")]), warehouse)
+    assert current() == [("moved", "B")]

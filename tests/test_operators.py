@@ -9,9 +9,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import lookup
-from farelake.operators.ordered import SLICE, OrderedGroups, max_before, previous, scan_groups, sum_before
+from farelake.operators.ordered import SLICE, OrderedGroups, max_before, previous, sum_before
 from farelake.operators.percentiles import exact_percentiles
-from farelake.operators.sieve import sift
+from farelake.operators.sieve import held_back, sift
 from farelake.operators.temporal import as_of_join, overlapping_pairs, peak_concurrency
 from farelake.operators.versions import current_changes, effective_rows, latest_version
 from farelake.schemas import PAYMENTS
@@ -35,8 +35,8 @@ def random_intervals(count: int) -> list[tuple]:
     return [(draw.choice(GROUPS), key, start, start + draw.choice(lengths)) for key, start in enumerate(starts)]
 
 
-@pytest.mark.parametrize("count", [0, 1, 20, 600])
-def test_sliced_scans_equal_a_single_window(sliced_finely, count):
+@pytest.mark.parametrize(("count", "at_most"), [(0, None), (1, None), (20, None), (600, None), (600, 600)])
+def test_sliced_scans_equal_a_single_window(sliced_finely, count, at_most):
     draw = random.Random(count)
     # Values are rare, so that some must be carried across slices that have none.
     data = [
@@ -54,17 +54,14 @@ def test_sliced_scans_equal_a_single_window(sliced_finely, count):
         }
     )
 
-    scanned = scan_groups(
-        rows,
-        ["group"],
-        ["time", "id"],
+    scanned = OrderedGroups.of(rows, ["group"], ["time", "id"], at_most).scan(
         total=sum_before("value"),
         top=max_before("value"),
         last_value=previous("value"),
         last_id=previous("id"),
     )
 
-    assert_same_rows(scanned, expected)
+    assert_same_rows(scanned.rows, expected)
 
 
 def test_a_hot_group_is_spread_even_if_all_its_rows_are_simultaneous(sliced_finely):
@@ -102,6 +99,7 @@ def test_a_sieve_of_any_size_keeps_every_row_of_a_wanted_key(spark, words, most_
     assert passed.keys() >= {row.key for row in wanted.collect()}
     assert set(passed.values()) == {2}
     assert len(passed) - 500 <= most_strays
+    assert held_back(rows, wanted, "key", words=words).count() == 100_000 - sum(passed.values())
 
 
 def test_as_of_join_takes_the_latest_state_not_after_the_event(sliced_finely):

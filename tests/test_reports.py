@@ -228,3 +228,16 @@ def test_thin_empty_and_swollen_days_stand_out_from_their_weekday(spark):
         (0, 2, "missing"),
         (5, 2, "high"),
     ]
+
+
+@pytest.mark.parametrize("step", [1, 10**9])
+def test_a_payments_history_is_followed_however_many_loads_there_may_be(spark, step):
+    statuses = ["PENDING", "PENDING", "FAILED", "PENDING", "FAILED", "FAILED"]
+    rows = [payment("p", status=name, updated_at=at(1, hour), load_seq=hour * step) for hour, name in enumerate(statuses)]
+    tables = HandMade(spark, payment_transactions=rows * 2)
+
+    assert values(payments.payment_status_transitions(tables.history(PAYMENTS))) == [
+        ("failed", "pending", 1, 3600, 3600),
+        ("pending", "failed", 2, 5400, 7200),
+    ]
+    assert values(audits.raw_load_audit(tables, [PAYMENTS]), "new_keys", "newer_versions") == [(0, 1)] * 5 + [(1, 0)]

@@ -13,6 +13,7 @@ from farelake.streaming import LIVE_TABLES
 from farelake.streaming.live import STATE_ON_DISK, read_inbox
 from farelake.streaming.marts import LiveDailyRevenue, LiveTripPassengerRevenue
 from farelake.streaming.monitors import StageDemand, StuckPayments
+from farelake.streaming.repeats import without_nearby_repeats
 from tests.awkward import write_tables
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import at, boarding, frame, payment, values
@@ -108,3 +109,12 @@ def test_a_payment_gets_stuck_by_time_alone_and_late_rows_correct_or_withdraw_it
     assert observe("other", "FAILED", 50) == [("slow", None, 3000.0)]
     assert observe("slow", "SUCCESSFUL", 40) == [("slow", at(1, 12, 40), 2400.0)]
     assert observe("slow", None, 10) == []
+
+
+def test_a_flood_of_copies_is_thinned_before_the_shuffle_and_no_row_is_lost(spark):
+    rows = spark.range(0, 30_000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, string(id)) AS id", "true AS flag")
+
+    thinned = without_nearby_repeats(rows)
+
+    assert thinned.where("id IS NULL").count() == 3
+    assert_same_rows(thinned.distinct(), rows.distinct())
