@@ -19,11 +19,15 @@ from farelake.operators.ordered import OrderedGroups, previous, scan_groups
 from farelake.operators.versions import most_loads
 from farelake.records import collected, has_status
 
+# How soon a second charge is taken for a duplicate, and how soon a success makes a failure good.
+DUPLICATE_SECONDS = 5 * 60
+RECOVERY_SECONDS = 30 * 60
+
 # A KLL sketch of this size misplaces a quantile by under 0.1% of the rows.
 QUANTILE_SKETCH_SIZE = 4096
 
 
-def duplicate_charges(payments: DataFrame, within_seconds: float = 300) -> DataFrame:
+def duplicate_charges(payments: DataFrame, within_seconds: float = DUPLICATE_SECONDS) -> DataFrame:
     """Collected payments that closely follow another of the same rider, order number and amount."""
     charge = ["user_id", "reference_id", "amount"]
     candidates = collected(payments).where(is_real("user_id")).select(*charge, "created_at", "id").dropna()
@@ -39,7 +43,7 @@ def duplicate_charges(payments: DataFrame, within_seconds: float = 300) -> DataF
     ).where(F.col("gap_seconds") <= within_seconds)
 
 
-def payment_retry_recovery(payments: DataFrame, within_seconds: float = 1800) -> DataFrame:
+def payment_retry_recovery(payments: DataFrame, within_seconds: float = RECOVERY_SECONDS) -> DataFrame:
     """Per day and method, the failures that the rider's next successful payment soon made good."""
     attempts = payments.where(
         has_status("failed", "successful") & is_real("user_id") & F.col("created_at").isNotNull()

@@ -76,14 +76,18 @@ def fare_compliance_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return assurance.fare_compliance_as_of(*current, tables.history(ROUTES))
 
 
-def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_charges(
+    spark: SparkSession, data_dir: str, within_seconds: float = payments.DUPLICATE_SECONDS
+) -> DataFrame:
     """Second charges for one order within five minutes."""
-    return payments.duplicate_charges(*current_tables(spark, data_dir, PAYMENTS))
+    return payments.duplicate_charges(*current_tables(spark, data_dir, PAYMENTS), within_seconds)
 
 
-def payment_retry_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_retry_recovery(
+    spark: SparkSession, data_dir: str, within_seconds: float = payments.RECOVERY_SECONDS
+) -> DataFrame:
     """Failed payments made good within half an hour, and the money lost on the others."""
-    return payments.payment_retry_recovery(*current_tables(spark, data_dir, PAYMENTS))
+    return payments.payment_retry_recovery(*current_tables(spark, data_dir, PAYMENTS), within_seconds)
 
 
 def payment_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

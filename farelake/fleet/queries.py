@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.defaults import LOCAL_ZONE
 from farelake.fleet import crews, loading, service, vehicles
 from farelake.marts import Marts
 from farelake.schemas import BOARDINGS, BUSES, TRIPS
@@ -28,14 +29,14 @@ def route_headways(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.route_headways(*current_tables(spark, data_dir, TRIPS))
 
 
-def trip_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_duration_percentiles(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Typical and slow running times by hour, as a timetable needs them."""
-    return service.trip_duration_percentiles(*current_tables(spark, data_dir, TRIPS))
+    return service.trip_duration_percentiles(*current_tables(spark, data_dir, TRIPS), zone)
 
 
-def peak_vehicle_requirement(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_vehicle_requirement(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """How many buses each route needs at the busiest moment of each day."""
-    return service.peak_vehicle_requirement(*current_tables(spark, data_dir, TRIPS))
+    return service.peak_vehicle_requirement(*current_tables(spark, data_dir, TRIPS), zone)
 
 
 def driver_duties(spark: SparkSession, data_dir: str) -> DataFrame:

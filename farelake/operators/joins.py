@@ -2,26 +2,60 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import math
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.session import shuffle_partitions, splits_skewed_joins
+
+# Keys are counted in this many hash buckets per shuffle partition, so that few share one with a hot key.
+BUCKETS_PER_PARTITION = 16
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join `facts` to a `dimension` that has one row, or a few, per value of `keys`; null equals null.
 
+    A hot key never ends up in one task. Adaptive execution splits it for free; in a session where that
+    would not happen, the hot keys are found in an extra pass over `facts` and salted.
+    """
+    if splits_skewed_joins(facts.sparkSession):
+        return null_safe_join(facts, dimension, keys, how)
+    return null_safe_join(*_salted(facts, dimension, keys), [*keys, "_salt"], how).drop("_salt")
+
+
+def null_safe_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in the shape that adaptive execution can split.
+
     A dimension usually comes straight from a window or aggregate on its key. A plain equi-join would
-    inherit that partitioning, and adaptive execution cannot split a skewed partition unless both sides
-    have a shuffle of their own. The null-safe comparison gives them one. Spark then also sees the true
-    size of the dimension, and broadcasts it only if that is under the session's threshold.
+    inherit that partitioning, and a skewed partition cannot be split unless both sides have a shuffle
+    of their own. The null-safe comparison gives them one. Spark then also sees the true size of the
+    dimension, and broadcasts it only if that is under the session's threshold.
     """
     aliases = {key: f"_dimension_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return facts.join(dimension.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def _salted(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `_salt` that gives each bucket of keys as many tasks as its share of the facts needs."""
+    tasks = shuffle_partitions(facts.sparkSession)
+    # Equal values hash alike only under one type.
+    digest = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
+    bucket = F.pmod(digest, F.lit(tasks * BUCKETS_PER_PARTITION)).cast("int")
+    sizes = dict(facts.groupBy(bucket).count().collect())
+    per_task = sum(sizes.values()) / tasks
+    hot = {number: math.ceil(size / per_task) for number, size in sizes.items() if size > per_task}
+    ways = F.coalesce(F.map_from_arrays(F.lit([*hot]), F.lit([*hot.values()]))[bucket], F.lit(1)) if hot else F.lit(1)
+    # Unlike a random number, a row's partition is the same when a lost task is run again.
+    return (
+        facts.withColumn("_salt", F.spark_partition_id() % ways),
+        dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))),
+    )
+
+
 def having_key(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:
     """The `rows` whose `keys` occur in `others`."""
     return lookup(rows, others.select(*keys).distinct(), *keys, how="left_semi")

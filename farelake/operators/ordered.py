@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import ColumnOrName, as_column
-from farelake.operators.joins import lookup
+from farelake.operators.joins import null_safe_join
 from farelake.scratch import materialize
+from farelake.session import shuffle_partitions
 
 SLICE = "_slice"
 
@@ -99,7 +100,7 @@ class OrderedGroups:
             return self.with_columns(**self._running_values(columns, self.keys))
         scanned = materialize(self._scan_each_slice(columns))
         # There is one carry per slice, so never more than there are shuffle partitions.
-        carried = lookup(scanned, F.broadcast(self._carries(scanned, columns)), SLICE, *self.keys)
+        carried = null_safe_join(scanned, F.broadcast(self._carries(scanned, columns)), [SLICE, *self.keys], "left")
         completed = carried.withColumns(
             {name: running.combine(F.col("_carry")[name], F.col(name)) for name, running in columns.items()}
         )
@@ -112,7 +113,7 @@ class OrderedGroups:
     def _scan_each_slice(self, columns: dict[str, Running]) -> DataFrame:
         """The running values as if each slice stood alone, with its first and last row marked."""
         in_slice = Window.partitionBy(SLICE).orderBy(*self.keys, *self.order)
-        tasks = int(self.sliced.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_partitions(self.sliced.sparkSession)
         return self.sliced.repartitionById(tasks, SLICE).select(
             "*",
             *(value.alias(name) for name, value in self._running_values(columns, [SLICE, *self.keys]).items()),

@@ -2,15 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farelake.defaults import LOCAL_ZONE
 from farelake.ridership import demand, estimates, riders
 from farelake.schemas import BOARDINGS, ROUTES, TRIPS
 from farelake.scratch import scratch_path
 from farelake.sources import StoredTable, current_tables
 
 
-def hourly_ridership(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_ridership(spark: SparkSession, data_dir: str, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each route's week of demand, hour by hour in local time."""
-    return demand.hourly_ridership(*current_tables(spark, data_dir, BOARDINGS, TRIPS))
+    return demand.hourly_ridership(*current_tables(spark, data_dir, BOARDINGS, TRIPS), zone)
 
 
 def origin_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,14 +24,16 @@ def route_segment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.route_segment_load(*current_tables(spark, data_dir, ROUTES, TRIPS, BOARDINGS))
 
 
-def rider_journeys(spark: SparkSession, data_dir: str) -> DataFrame:
+def rider_journeys(spark: SparkSession, data_dir: str, transfer_seconds: float = riders.TRANSFER_SECONDS) -> DataFrame:
     """Whole journeys, made of rides that follow each other within 45 minutes."""
-    return riders.rider_journeys(*current_tables(spark, data_dir, BOARDINGS))
+    return riders.rider_journeys(*current_tables(spark, data_dir, BOARDINGS), transfer_seconds)
 
 
-def route_transfer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def route_transfer_flows(
+    spark: SparkSession, data_dir: str, transfer_seconds: float = riders.TRANSFER_SECONDS
+) -> DataFrame:
     """Between which routes riders change, and how long they wait."""
-    return riders.route_transfer_flows(*current_tables(spark, data_dir, BOARDINGS, TRIPS))
+    return riders.route_transfer_flows(*current_tables(spark, data_dir, BOARDINGS, TRIPS), transfer_seconds)
 
 
 def rider_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,11 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 6
 
+# Beyond this many shuffle partitions Spark records only the mean size of a task's blocks, which hides a hot
+# key from adaptive execution. The setting makes it record the outsized ones too; it is read only at start-up.
+EXACTLY_SIZED_PARTITIONS = 2000
+SKEWED_BLOCK_SETTING = "spark.shuffle.accurateBlockSkewedFactor"
+
 PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -29,6 +34,20 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions a shuffle goes, before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def splits_skewed_joins(spark: SparkSession) -> bool:
+    """Whether adaptive execution would notice a hot join key and split it."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    if any(spark.conf.get(name).lower() != "true" for name in switches):
+        return False
+    return shuffle_partitions(spark) <= EXACTLY_SIZED_PARTITIONS or float(spark.conf.get(SKEWED_BLOCK_SETTING, "0")) > 0
+
+
 def single_machine_settings(spark: SparkSession) -> dict[str, str]:
     """One shuffle partition per core in place of Spark's 200. On a cluster there is nothing to change."""
     if not runs_locally(spark):
@@ -51,6 +70,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(SKEWED_BLOCK_SETTING, "5")
         .config(map=dict(settings or {}))
     )
     spark = (builder.master(master) if master else builder).getOrCreate()

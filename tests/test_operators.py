@@ -72,8 +72,12 @@ def test_a_hot_group_is_spread_even_if_all_its_rows_are_simultaneous(sliced_fine
     assert scanned.rows.where("group = -1 AND number != id / 3").isEmpty()
 
 
-def test_lookup_lets_spark_split_a_hot_key(sliced_finely):
+@pytest.mark.parametrize("partitions", [16, 2001])
+def test_lookup_lets_spark_split_a_hot_key(sliced_finely, partitions):
+    """Beyond 2,000 partitions Spark records block sizes only roughly, which must not hide the key."""
     for setting, value in {
+        "spark.sql.shuffle.partitions": partitions,
+        "spark.sql.adaptive.coalescePartitions.enabled": partitions > 2000,
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -89,6 +93,20 @@ def test_lookup_lets_spark_split_a_hot_key(sliced_finely):
     assert "skew=true" in physical_plan(totals)
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hot_key", ["0", "1", "NULL"])
+def test_lookup_salts_a_hot_key_where_spark_would_not_split_it(sliced_finely, hot_key, how):
+    sliced_finely.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    sliced_finely.conf.set("spark.sql.adaptive.enabled", False)
+    facts = sliced_finely.range(0, 6000, numPartitions=12).selectExpr("id", f"if(id % 3 = 0, {hot_key}, id) AS key")
+    dimension = sliced_finely.range(0, 6000, 2).selectExpr("int(nullif(id, 2)) AS key", "-id AS label")
+
+    joined = lookup(facts, dimension, "key", how=how)
+
+    assert_same_rows(joined, facts.join(dimension, facts.key.eqNullSafe(dimension.key), how).drop(dimension.key))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 6000 / 4
+
+
 @pytest.mark.parametrize(("words", "most_strays"), [(1, 49_500), (100, 1_000), (100_000, 0)])
 def test_a_sieve_of_any_size_keeps_every_row_of_a_wanted_key(spark, words, most_strays):
     rows = spark.range(100_000).selectExpr("nullif(string(id DIV 2), '0') AS key")
