@@ -146,10 +146,17 @@ def _purge(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.purge_hard_deletes(_source(spark, args), warehouse, args.max_share)
 
 
+def _tables(spark: SparkSession, args: Namespace) -> None:
+    """print the names of the warehouse's stored tables"""
+    print(*Warehouse.existing(spark, args.warehouse).table_names(), sep="\n")
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
-    """print the folders that a stored table no longer uses"""
-    for path in Warehouse(spark, args.warehouse).table(args.table).unused_folders():
-        print(path)
+    """print the folders that one stored table, or all of them, no longer use"""
+    warehouse = Warehouse(spark, args.warehouse)
+    for name in [args.table] if args.table else warehouse.table_names():
+        for path in warehouse.table(name).unused_folders():
+            print(path)
 
 
 def _show(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -253,7 +260,8 @@ def build_parser() -> ArgumentParser:
     add("purge", _purge, _with_source, _with_warehouse, _with_output).add_argument(
         "--max-share", type=float, default=0.05, help="fail rather than purge more of the rows; default: %(default)s"
     )
-    add("unused", _unused, _with_warehouse).add_argument("table")
+    add("tables", _tables, _with_warehouse)
+    add("unused", _unused, _with_warehouse).add_argument("table", nargs="?")
     add("show", _show, _with_warehouse, _with_output).add_argument("table")
     add("sql", _sql, _with_warehouse, _with_output).add_argument("statement")
 

@@ -23,7 +23,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, *keys: str, how: str = "left"
     """
     if splits_skewed_joins(facts.sparkSession):
         return null_safe_join(facts, dimension, keys, how)
-    return null_safe_join(*_salted(facts, dimension, keys), [*keys, "_salt"], how).drop("_salt")
+    return salted_join(facts, dimension, keys, how)
 
 
 def null_safe_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -39,8 +39,8 @@ def null_safe_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str],
     return facts.join(dimension.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
-def _salted(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a `_salt` that gives each bucket of keys as many tasks as its share of the facts needs."""
+def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A `null_safe_join` that counts the facts first, and gives each bucket of keys as many tasks as it needs."""
     tasks = shuffle_partitions(facts.sparkSession)
     # Equal values hash alike only under one type.
     digest = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
@@ -50,10 +50,9 @@ def _salted(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) -> tupl
     hot = {number: math.ceil(size / per_task) for number, size in sizes.items() if size > per_task}
     ways = F.coalesce(F.map_from_arrays(F.lit([*hot]), F.lit([*hot.values()]))[bucket], F.lit(1)) if hot else F.lit(1)
     # Unlike a random number, a row's partition is the same when a lost task is run again.
-    return (
-        facts.withColumn("_salt", F.spark_partition_id() % ways),
-        dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1))),
-    )
+    spread = facts.withColumn("_salt", F.spark_partition_id() % ways)
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
+    return null_safe_join(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def having_key(rows: DataFrame, others: DataFrame, *keys: str) -> DataFrame:

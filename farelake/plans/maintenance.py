@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from farelake.errors import CommitError
 from farelake.functions import count_total
-from farelake.operators.joins import having_key, lacking_key
+from farelake.operators.joins import salted_join
+from farelake.operators.sieve import held_back, sift
 from farelake.operators.versions import latest_version, recency
 from farelake.schemas import BOARDINGS, Entity
 from farelake.scratch import materialize_measuring
@@ -62,6 +63,15 @@ def deleted_boardings(history: DataFrame, source_rows: DataFrame) -> DataFrame:
     )
 
 
+def _without_ids(history: DataFrame, ids: DataFrame) -> DataFrame:
+    """Only rows that may have one of the `ids` are shuffled.
+
+    They are salted by their number: copies of one row compress so well that Spark would not see the skew.
+    """
+    strays = salted_join(sift(history, ids, "id"), ids, ["id"], "left_anti")
+    return held_back(history, ids, "id").unionByName(strays)
+
+
 def purge_hard_deletes(source: Source, warehouse: Warehouse, max_share: float = 1.0) -> DataFrame:
     """Remove every version of the boardings that were deleted at the source, and return their list.
 
@@ -83,12 +93,8 @@ def purge_hard_deletes(source: Source, warehouse: Warehouse, max_share: float =
             raise CommitError(f"the rows kept and removed do not add up to those of {BOARDINGS.raw_name}")
 
     if rows_removed:
+        ids = purged.select("id")
         upsert(warehouse.table(PURGE_LOG_TABLE), purged, ["id"])
-        warehouse.rewrite_raw(
-            BOARDINGS,
-            lambda rows: lacking_key(rows, purged, "id"),
-            confirm_rest_kept,
-            affected=lambda rows: having_key(rows, purged, "id"),
-        )
+        warehouse.rewrite_raw(BOARDINGS, lambda rows: _without_ids(rows, ids), confirm_rest_kept, affected_keys=ids)
     log.info("purged %d rows from %s", rows_removed, BOARDINGS.raw_name)
     return purged

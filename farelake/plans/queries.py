@@ -109,7 +109,7 @@ def catch_up_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load = extract.extract(folder, warehouse, TRAFFIC_ENTITIES, None, SNAPSHOT_TIME, only_changes=True)
     return stack(
         load.rows(warehouse, entity).select(
-            F.lit(entity.name).alias("table_name"), F.col(entity.key).alias("record_id"), entity.version.alias("version")
+            F.lit(entity.name).alias("table_name"), F.col("id").alias("record_id"), entity.version.alias("version")
         )
         for entity in TRAFFIC_ENTITIES
     )

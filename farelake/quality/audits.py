@@ -178,7 +178,7 @@ def _link_targets(tables: RawTables, entity: Entity) -> DataFrame:
     if "deleted_at" in entity.fields:
         keys = tables.current(entity).select(entity.key, F.col("deleted_at").isNotNull())
     else:
-        keys = tables.history(entity).select(entity.key, F.lit(False)).distinct()
+        keys = tables.keys(entity).select(entity.key, F.lit(False))
     return keys.toDF("target_id", "deleted")
 
 

@@ -30,10 +30,7 @@ def check_source_counts(source: Source, entities: Sequence[Entity] = ENTITIES) -
 
 def check_raw_counts(tables: RawTables, entities: Sequence[Entity] = MART_ENTITIES) -> DataFrame:
     """The number of current records per raw table. Each key has one, so only the keys are read."""
-    return stack(
-        _named(entity.raw_name, tables.history(entity).agg(F.count_distinct(entity.key).alias("records")))
-        for entity in entities
-    )
+    return stack(_named(each.raw_name, tables.keys(each).agg(F.count("*").alias("records"))) for each in entities)
 
 
 def check_trip_operations(trip_operations: DataFrame) -> DataFrame:

@@ -44,6 +44,10 @@ class RawTables(ABC):
         """The latest version of every record."""
         return latest_version(self.history(entity), entity)
 
+    def keys(self, entity: Entity) -> DataFrame:
+        """The key of every record, once. Cheaper than `current`, since no versions are compared."""
+        return self.history(entity).select(entity.key).distinct()
+
 
 @dataclass(frozen=True)
 class RawFrames(RawTables):

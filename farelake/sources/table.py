@@ -20,6 +20,8 @@ from pyspark.sql.types import StructType
 
 from farelake import files
 from farelake.errors import CommitError, SourceError
+from farelake.operators.joins import having_key
+from farelake.operators.sieve import sift
 
 PART = "part"
 LAST_MERGE = "last_merged_folder"
@@ -100,13 +102,14 @@ class StoredTable:
         """The parts that `rows` belong in."""
         return {row[PART] for row in rows.select(self.part.alias(PART)).distinct().collect()}
 
-    def folders_holding(self, chosen: Callable[[DataFrame], DataFrame]) -> set[str]:
-        """The folders with at least one row that the filter `chosen` keeps."""
+    def folders_holding(self, keys: DataFrame) -> set[str]:
+        """The folders with at least one row whose values of the columns of `keys` occur there."""
         if not self.commit.folders:
             return set()
-        folder = F.regexp_extract("_metadata.file_path", r".*/data/(.+)/[^/]+$", 1)
-        holders = chosen(self.read().withColumn("_folder", folder)).select("_folder").distinct()
-        return {row["_folder"] for row in holders.collect()}
+        folder = F.regexp_extract("_metadata.file_path", r".*/data/(.+)/[^/]+$", 1).alias("_folder")
+        candidates = sift(self.read().select(*keys.columns, "_metadata"), keys, *keys.columns)
+        holders = having_key(candidates.select(*keys.columns, folder).distinct(), keys, *keys.columns)
+        return {row["_folder"] for row in holders.select("_folder").distinct().collect()}
 
     def create(self, schema: StructType) -> None:
         """Start the table empty, unless it exists."""

@@ -41,6 +41,13 @@ class Warehouse(RawTables):
     def table(self, name: str, split_by: Column | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.location}/{name}", split_by)
 
+    def table_names(self, prefix: str = "") -> list[str]:
+        """All stored tables, such as `raw_trips` and `exports/daily_revenue`."""
+        inside = files.subfolders(self.spark, f"{self.location}/{prefix}")
+        if "commits" in inside:
+            return [prefix.rstrip("/")] if self.table(prefix).exists else []
+        return [name for folder in inside for name in self.table_names(f"{prefix}{folder}/")]
+
     def raw(self, entity: Entity) -> StoredTable:
         """The entity's raw table, created with its declared schema on first use."""
         table = self.table(entity.raw_name)
@@ -53,12 +60,12 @@ class Warehouse(RawTables):
         return table.read() if table.exists else no_rows(self.spark, entity.raw_schema)
 
     def current(self, entity: Entity) -> DataFrame:
-        """The latest version of every record; where there is a snapshot, from it and the loads since."""
-        raw, snapshot = self.table(entity.raw_name), self._snapshot_table(entity)
-        added = raw.appended_since(snapshot.commit.notes[entity.raw_name]) if snapshot.exists else None
-        if added is None:
-            return super().current(entity)
-        return caught_up(snapshot.read(), raw.read(added), entity) if added else snapshot.read()
+        rows = self._current_from_snapshot(entity)
+        return super().current(entity) if rows is None else rows
+
+    def keys(self, entity: Entity) -> DataFrame:
+        rows = self._current_from_snapshot(entity)
+        return super().keys(entity) if rows is None else rows.select(entity.key)
 
     def take_snapshot(self, entity: Entity) -> int:
         """Store the current rows beside the history, so that no report has to shuffle all of that again.
@@ -116,17 +123,19 @@ class Warehouse(RawTables):
         rewrite: Callable[[DataFrame], DataFrame],
         audit: Callable[[DataFrame, DataFrame], None],
         *,
-        affected: Callable[[DataFrame], DataFrame] | None = None,
+        affected_keys: DataFrame | None = None,
         only_tidies: bool = False,
     ) -> int:
         """Replace a raw table's rows by `rewrite(rows)`, and return the number of rows written.
 
-        With `affected`, a filter, only the folders that hold such a row are rewritten. `audit(old, new)`
-        sees the new rows as written, and raises to keep the old ones. A rewrite that `only_tidies` leaves
-        every current row as it is.
+        With `affected_keys`, only the folders that hold one of them are rewritten. `audit(old, new)` sees
+        the new rows as written, and raises to keep the old ones. A rewrite that `only_tidies` leaves every
+        current row as it is.
         """
         table = self.raw(entity)
-        replaced = table.folders_holding(affected) if affected else set(table.commit.folders)
+        replaced = set(table.commit.folders)
+        if affected_keys is not None and len(replaced) > 1:
+            replaced = table.folders_holding(affected_keys)
         old = table.read(replaced)
         written, measured = table.stage(conform(rewrite(old), entity.raw_name, entity.raw_schema))
         audit(old, table.read(written))
@@ -149,6 +158,15 @@ class Warehouse(RawTables):
     def _snapshot_table(self, entity: Entity) -> StoredTable:
         return self.table(f"snapshots/{entity.name}")
 
+    def _current_from_snapshot(self, entity: Entity) -> DataFrame | None:
+        """The snapshot with the loads since; None if there is none, or the history has been rewritten."""
+        # In this order, so that the snapshot cannot be of a later commit than the one that is read.
+        snapshot, raw = self._snapshot_table(entity), self.table(entity.raw_name)
+        added = raw.appended_since(snapshot.commit.notes[entity.raw_name]) if snapshot.exists else None
+        if added is None:
+            return None
+        return caught_up(snapshot.read(), raw.read(added), entity) if added else snapshot.read()
+
     def _catalog_name(self, entity: Entity) -> str:
         return catalog.quoted(self._database, entity.raw_name)
 

@@ -46,6 +46,8 @@ def test_a_warehouse_from_import_to_reports(spark, tables, tmp_path, capsys):
     assert values(spark.table("raw.payment_transactions"), "amount") == [(70,)]
     run("snapshot", *warehouse)
     run("update", *warehouse)
+    assert {"raw_trips", "snapshots/trips", "exports/daily_revenue"} < set(run("tables", *warehouse).split())
+    assert "exports/daily_revenue" in run("unused", *warehouse)
     assert "70.00" in run("show", "daily_revenue", *warehouse)
     assert "Ring" in run("sql", "SELECT route_name FROM route_performance_summary", *warehouse)
     run("run", "revenue_by_type", location, "--output", output)

@@ -201,7 +201,7 @@ def test_a_snapshot_saves_the_shuffle_and_never_changes_what_is_current(spark, w
 
     load(boarding_records=[boarding("moved", "B", updated_at=at(5)), boarding("stale", "B"), boarding("new", "B")])
     assert current() == [("idle", "A"), ("moved", "B"), ("new", "B"), ("stale", "A")]
-    assert warehouse.take_snapshot(BOARDINGS) == 4
+    assert warehouse.keys(BOARDINGS).count() == warehouse.take_snapshot(BOARDINGS) == 4
 
     maintenance.purge_hard_deletes(HandMade(spark, boarding_records=[boarding("moved", "B")]), warehouse)
     assert current() == [("moved", "B")]

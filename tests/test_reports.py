@@ -232,8 +232,8 @@ def test_thin_empty_and_swollen_days_stand_out_from_their_weekday(spark):
 
 @pytest.mark.parametrize("step", [1, 10**9])
 def test_a_payments_history_is_followed_however_many_loads_there_may_be(spark, step):
-    statuses = ["PENDING", "PENDING", "FAILED", "PENDING", "FAILED", "FAILED"]
-    rows = [payment("p", status=name, updated_at=at(1, hour), load_seq=hour * step) for hour, name in enumerate(statuses)]
+    statuses = enumerate(["PENDING", "PENDING", "FAILED", "PENDING", "FAILED", "FAILED"])
+    rows = [payment("p", status=name, updated_at=at(1, hour), load_seq=hour * step) for hour, name in statuses]
     tables = HandMade(spark, payment_transactions=rows * 2)
 
     assert values(payments.payment_status_transitions(tables.history(PAYMENTS))) == [
