@@ -114,7 +114,8 @@ class Warehouse(RawTables):
         if folders:
             notes = {LAST_LOAD: max(measured[LAST_LOAD], last_load)}
             table.publish(table.commit.folders + folders, entity.raw_schema, notes)
-            self._sync_catalog(entity, table)
+        # Also without new rows: the run before may have stopped between its commit and this step.
+        self._sync_catalog(entity, table)
         return measured["rows"]
 
     def rewrite_raw(

@@ -11,7 +11,7 @@ from farelake.plans import maintenance, publish, validation
 from farelake.plans.extract import extract, import_history, incremental_extract, next_cutoff
 from farelake.plans.refresh import refresh
 from farelake.schemas import BOARDINGS, BUSES, ENTITIES, MART_ENTITIES, PAYMENTS, ROUTES, TRIPS
-from farelake.sources import TableFolder, Warehouse
+from farelake.sources import TableFolder, Warehouse, catalog
 from tests.compare import assert_same_rows
 from tests.rows import HandMade, at, boarding, payment, route, trip, values
 
@@ -127,6 +127,20 @@ def test_permanent_raw_views_show_current_rows_and_follow_later_loads(spark, war
         assert_same_rows(reader.table(f"raw_views.{entity.name}"), folder.current(entity))
 
 
+def test_a_rerun_shows_a_load_that_was_stored_but_never_reached_the_catalog(spark, warehouse, monkeypatch):
+    def load():
+        extract(HandMade(spark, trips=[trip("t")]), warehouse, [TRIPS], CUTOFF, SNAPSHOT_TIME, only_changes=True)
+
+    name = warehouse.link(TRIPS)
+    with monkeypatch.context() as outage:
+        outage.setattr(catalog, "sync", lambda table, name: None)
+        load()
+    assert spark.table(name).count() == 0
+
+    load()
+    assert spark.table(name).count() == 1
+
+
 def test_loading_only_changes_gives_the_same_current_rows_and_then_adds_nothing(spark, tmp_path, awkward_dir):
     folder = TableFolder(spark, awkward_dir)
     full, lean = (Warehouse(spark, str(tmp_path / name)) for name in ("full", "lean"))
