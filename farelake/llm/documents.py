@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.scratch import materialize_measuring
+from farelake.session import set_where_unset
 
 IDENTITY = ("doc_id", "digest")
 
-# An identity is two longs, so this many take about 32 MB as a hash table.
-BROADCAST_IDENTITIES = 400_000
+BROADCAST_BYTES = 32 << 20
+# What a row takes in a hash table, apart from its note.
+ROW_BYTES = 100
 
 
 def whole_text() -> Column:
@@ -35,21 +40,25 @@ def identified(docs: DataFrame) -> DataFrame:
 
 def among(docs: DataFrame, identities: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose identity is listed."""
-    return _sift(docs, identities, "left_semi")
+    return _join_notes(docs, identities.select(*IDENTITY, F.lit("")).distinct(), "left_semi")
 
 
 def without(docs: DataFrame, identities: DataFrame) -> DataFrame:
     """The rows of `docs`, with all their columns, whose identity is not listed."""
-    return _sift(docs, identities, "left_anti")
+    return _join_notes(docs, identities.select(*IDENTITY, F.lit("")).distinct(), "left_anti")
+
+
+def with_note(docs: DataFrame, notes: DataFrame) -> DataFrame:
+    """`docs` with one more column at the end: the text `note` that `notes` has for the row's identity, or null."""
+    return _join_notes(docs, notes.select(*IDENTITY, "note"), "left")
 
 
-def _sift(docs: DataFrame, identities: DataFrame, how: str) -> DataFrame:
-    """A short list goes to the texts. A long one meets them in a shuffle, whose hot keys Spark splits."""
-    listed, size = materialize_measuring(identities.select(*IDENTITY).distinct(), F.count("*"))
-    listed_id, listed_digest = (unused_name(docs, f"listed_{name}") for name in IDENTITY)
-    listed = listed.toDF(listed_id, listed_digest)
-    same = F.col("doc_id").eqNullSafe(F.col(listed_id)) & (text_digest() == F.col(listed_digest))
-    return docs.join(F.broadcast(listed) if size <= BROADCAST_IDENTITIES else listed, same, how)
+def _join_notes(docs: DataFrame, notes: DataFrame, how: str) -> DataFrame:
+    """A list that is measured to be short goes to the texts. A long one meets them in a shuffle."""
+    doc_id, digest, note = (unused_name(docs, f"listed_{name}") for name in (*IDENTITY, "note"))
+    notes, size = materialize_measuring(notes.toDF(doc_id, digest, note), F.sum(F.octet_length(note) + ROW_BYTES))
+    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (text_digest() == F.col(digest))
+    return docs.join(F.broadcast(notes) if (size or 0) <= BROADCAST_BYTES else notes, same, how).drop(doc_id, digest)
 
 
 def unused_name(docs: DataFrame, name: str) -> str:
@@ -58,3 +67,14 @@ def unused_name(docs: DataFrame, name: str) -> str:
     while name in taken:
         name += "_"
     return name
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each step inside the block as soon as that step's table is written."""
+    changed = set_where_unset(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    try:
+        yield
+    finally:
+        for name in changed:
+            spark.conf.unset(name)
