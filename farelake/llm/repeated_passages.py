@@ -2,8 +2,9 @@
 
 Shards are cut by content, so that no match lies between two of them. The anchor of a window of bytes is the
 least hash of the shorter strings inside it; equal windows have equal anchors. Neighbouring windows mostly share
-their anchor and form a segment. Segments whose anchor occurs once cannot hold a repeat. The others are counted
-by content and sent to their anchor's shard, whose suffix array shows exactly which windows are repeated.
+their anchor and form a segment. Segments are counted by anchor and content before any bytes move. Where an anchor
+has only one content, the count says all. The contents of every other anchor are one shard, whose suffix array
+shows exactly which of their windows are repeated.
 """
 
 from __future__ import annotations
@@ -14,24 +15,25 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from farelake.llm.batches import Batches, cut_bytes, flat_bytes, run_bounds, sums_between, text_blocks, whole_groups
 from farelake.llm.documents import releasing_shuffles, whole_texts
-from farelake.llm.suffix_arrays import permuted_common_prefixes, suffix_array
+from farelake.llm.suffix_arrays import permuted_common_prefixes, shard_text, suffix_array
 from farelake.operators.joins import lookup
 from farelake.scratch import materialize, materialize_measuring
 
-# Shards and hashing strides are sized to stay in the processor's cache.
-SHARD_BYTES = 1 << 16
+SHARD_BYTES = 1 << 20
+# How much a task sorts at a time, and how much it hashes at a time to stay in the processor's cache.
+SORT_BYTES = 1 << 20
 STRIDE_BYTES = 1 << 15
-ANCHOR_BYTES = 1 << 20
 SEGMENT_WINDOWS = 4096
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def remove_repeats(docs: DataFrame, length: int = 200, anchor_bytes: int = ANCHOR_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Cut out each byte that lies in a string of `length` bytes which also starts elsewhere, in any document.
 
     Returns `doc_id`, `n_bytes`, the maximal removed `spans` (`start`, `end`) and the `kept` UTF-8 bytes, which a cut
@@ -39,57 +41,59 @@ def remove_repeats(docs: DataFrame, length: int = 200, anchor_bytes: int = ANCHO
     A null text is empty. Every input row is a document and gives one row, also without a `doc_id`; a repeated row
     therefore loses its whole text, unless that is shorter than `length`.
     """
-    texts = whole_texts(docs).withColumn("text", F.col("text").cast("binary")).withColumn("key", _key("text"))
+    key = F.unhex(F.substring(F.sha2("text", 256), 1, 32))
+    texts = whole_texts(docs).withColumn("text", F.col("text").cast("binary")).withColumn("key", key)
     with releasing_shuffles(docs.sparkSession):
         counted = texts.select("key", "text", F.lit(1).cast("long").alias("copies"))
-        ranges = _repeated_ranges(counted, length, max(1, 2 * length // 3), anchor_bytes)
-        in_order = F.sort_array(F.collect_list(F.struct("start", "end")))
+        ranges = _repeated_ranges(counted, length, max(1, 2 * length // 3), shard_bytes)
+        in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
         per_text = materialize(ranges.groupBy("key").agg(in_order.alias("ranges")))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return lookup(texts, per_text, "key").drop("key").mapInArrow(_cut_out, schema)
 
 
-def _key(text: str) -> Column:
-    """128 bits that stand for a text."""
-    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
-
-
-def _repeated_ranges(texts: DataFrame, length: int, choices: int, anchor_bytes: int) -> DataFrame:
+def _repeated_ranges(texts: DataFrame, length: int, choices: int, shard_bytes: int) -> DataFrame:
     """Byte ranges (`key`, `start`, `end`) that cover the repeated windows of `texts` (`key`, `text`, `copies`).
 
     A window picks its anchor from `choices` strings. An anchor inside boilerplate can gather more than
-    `anchor_bytes` of distinct segments. Those are then texts of their own, searched with fewer and longer strings,
+    `shard_bytes` of distinct segments. Those are then texts of their own, searched with fewer and longer strings,
     which reach into what tells them apart. With one choice the anchor is the window's own hash, and none is crowded.
     """
     cut = partial(_cut_segments, length=length, choices=choices)
-    segments = materialize(texts.mapInArrow(cut, "key binary, anchor long, start int, size int, weight long"))
-    shared = segments.groupBy("anchor").agg(F.sum("weight").alias("weight")).where(F.col("weight") > 1)
-    candidates = lookup(segments, shared.select("anchor"), "anchor", how="left_semi")
-    wanted = materialize(candidates.groupBy("key").agg(F.collect_set(F.struct("anchor", "start", "size")).alias("all")))
-    places = materialize(
-        lookup(texts, wanted, "key", how="inner")
-        .select("key", "text", "copies", F.inline("all"))
-        .groupBy("key", "start", "anchor", F.expr("substring(text, start + 1, size)").alias("text"))
-        .agg(F.sum("copies").alias("copies"))
-        .withColumn("content", _key("text"))
+    schema = "anchor long, content long, start int, size int, copies long, periodic boolean"
+    segments = materialize(texts.mapInArrow(cut, f"key {texts.schema['key'].dataType.simpleString()}, {schema}"))
+    anchors = segments.groupBy("anchor").agg(
+        F.sum("copies").alias("copies"), ((F.min("content") != F.max("content")) | F.max("periodic")).alias("mixed")
     )
+    shared = anchors.where(F.col("mixed") | (F.col("copies") > 1)).drop("copies")
+    candidates = materialize(lookup(segments.drop("periodic"), shared, "anchor", how="inner"))
 
-    kinds = places.select("anchor", "content", F.octet_length("text").alias("size")).distinct()
-    loads = kinds.groupBy("anchor").agg(F.sum("size").alias("size"))
-    crowded = loads.where((F.col("size") > anchor_bytes) & F.lit(choices > 1)).select("anchor")
-    crowded, crowded_count = materialize_measuring(crowded, F.count("*"))
-
-    def contents(how: str) -> DataFrame:
-        chosen = lookup(places, crowded, "anchor", how=how)
-        return chosen.groupBy("anchor", F.col("content").alias("key"), "text").agg(F.sum("copies").alias("copies"))
+    mixed, content_key = candidates.where("mixed"), F.struct("anchor", "content")
+    kinds = mixed.groupBy("anchor", "content").agg(
+        F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "size")).alias("sample")
+    )
+    kinds = kinds.select("anchor", "content", "copies", "sample.*")
+    kinds = lookup(kinds, kinds.groupBy("anchor").agg(F.sum("size").alias("load")), "anchor")
+    wanted = kinds.groupBy("key").agg(F.collect_list(F.struct(*kinds.drop("key").columns)).alias("wanted"))
+    crowded = (F.col("load") > shard_bytes) & F.lit(choices > 1)
+    contents, crowded_count = materialize_measuring(
+        lookup(texts.drop("copies"), wanted, "key", how="inner")
+        .select("text", F.inline("wanted"))
+        .withColumns({"key": content_key, "text": F.expr("substring(text, start + 1, size)")})
+        .select("anchor", "load", "key", "text", "copies")
+        .distinct(),
+        F.count_if(crowded),
+    )
 
-    shards = contents("left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    found = shards.mapInArrow(partial(_search_shards, length=length), "key binary, start long, end long")
+    shards = contents.where(~crowded).repartition("anchor").sortWithinPartitions("load", "anchor")
+    search = partial(_search_shards, length=length)
+    found = shards.mapInArrow(search, "key struct<anchor: long, content: long>, start long, end long")
     if crowded_count:
-        boilerplate = materialize(contents("left_semi").drop("anchor"))
-        found = found.union(_repeated_ranges(boilerplate, length, max(1, choices // 32), anchor_bytes))
-    located = lookup(places.drop("text"), found.toDF("content", "first", "last"), "content", how="inner")
-    return located.selectExpr("key", "start + first AS start", "start + last AS end")
+        boilerplate = contents.where(crowded).select("key", "text", "copies")
+        found = found.union(_repeated_ranges(boilerplate, length, max(1, choices // 32), shard_bytes))
+    found = found.selectExpr("key.*", "start AS first", "end AS last")
+    partly = lookup(mixed, found, "anchor", "content", how="inner").selectExpr("key", "start + first", "start + last")
+    return candidates.where(~F.col("mixed")).selectExpr("key", "start", "start + size AS end").union(partly)
 
 
 def _fold(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
@@ -124,7 +128,7 @@ def _anchors(data: np.ndarray, bounds: np.ndarray, length: int, choices: int) ->
 
 
 def _cut_segments(batches: Batches, length: int, choices: int) -> Iterator[pa.RecordBatch]:
-    """A segment that meets its anchor twice may repeat itself, and so weighs more than its text's copies."""
+    """Only a segment that meets its anchor again, which makes it `periodic`, can repeat a window of its own."""
     for block in text_blocks(batches, 1 << 21):
         data, bounds = flat_bytes(block["text"])
         if len(data) < length:
@@ -132,43 +136,50 @@ def _cut_segments(batches: Batches, length: int, choices: int) -> Iterator[pa.Re
         begins, anchors, again = _anchors(data, bounds, length, choices)
         owners = np.searchsorted(bounds, begins, "right") - 1
         stops = np.minimum(np.append(begins[1:], len(data)), bounds[owners + 1] - length + 1)
-        weights = block["copies"].to_numpy()[owners] + (np.searchsorted(again, stops) > np.searchsorted(again, begins))
         parts = np.maximum(-((begins - stops) // SEGMENT_WINDOWS), 0)
         run = np.repeat(np.arange(len(parts)), parts)
         starts = begins[run] + SEGMENT_WINDOWS * (np.arange(len(run)) - (np.cumsum(parts) - parts)[run])
+        ends = np.minimum(stops[run], starts + SEGMENT_WINDOWS) + length - 1
+        segments = map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
         columns = {
             "key": block["key"].take(owners[run]),
             "anchor": anchors[run].view(np.int64),
+            "content": np.fromiter(map(xxh3_64_intdigest, segments), np.uint64).view(np.int64),
             "start": (starts - bounds[owners[run]]).astype(np.int32),
-            "size": (np.minimum(stops[run] - starts, SEGMENT_WINDOWS) + length - 1).astype(np.int32),
-            "weight": weights[run],
+            "size": (ends - starts).astype(np.int32),
+            "copies": block["copies"].take(owners[run]),
+            "periodic": (np.searchsorted(again, stops) > np.searchsorted(again, begins))[run],
         }
         yield pa.record_batch(columns)
 
 
 def _search_shards(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "anchor"):
-        groups = run_bounds(batch["anchor"].to_numpy())
+        shards = run_bounds(batch["anchor"].to_numpy())
         _, bounds = flat_bytes(batch["text"])
-        for first, stop in pairwise(groups[run_bounds(bounds[groups[:-1]] // SHARD_BYTES)]):
-            yield _search_shard(batch.slice(first, stop - first), length)
-
-
-def _search_shard(shard: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Suffixes that begin with one window are neighbours. Those that run into the next segment weigh nothing."""
-    data, bounds = flat_bytes(shard["text"])
-    owner = np.repeat(np.arange(len(shard)), np.diff(bounds))
-    fits = np.arange(len(data)) + length <= bounds[1:][owner]
-    suffixes = suffix_array(data)
-    runs = np.append(np.flatnonzero(permuted_common_prefixes(data, suffixes)[suffixes] < length), len(data))
-    occurrences = sums_between((shard["copies"].to_numpy()[owner] * fits)[suffixes], runs)
-    repeated = np.empty(len(data), bool)
-    repeated[suffixes] = np.repeat(occurrences > 1, np.diff(runs))
-    windows = np.flatnonzero(repeated & fits)
-    stretches = run_bounds(windows - np.arange(len(windows)) + owner[windows])
-    first, last = windows[stretches[:-1]], windows[stretches[1:] - 1]
-    base = bounds[owner[first]]
-    return pa.record_batch({"key": shard["key"].take(owner[first]), "start": first - base, "end": last + length - base})
+        for first, stop in pairwise(shards[run_bounds(bounds[shards[:-1]] // SORT_BYTES)]):
+            yield _repeats_within(batch.slice(first, stop - first), length)
+
+
+def _repeats_within(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
+    """Suffixes that begin with one window are neighbours. Those that run out of their segment weigh nothing."""
+    data, bounds = flat_bytes(segments["text"])
+    shards = run_bounds(segments["anchor"].to_numpy())
+    text, sentinels = shard_text(data, np.diff(bounds[shards]))
+    bases = bounds[:-1] + np.repeat(np.arange(len(sentinels)), np.diff(shards))
+    counts = np.diff(bounds) - length + 1
+    owner = np.repeat(np.arange(len(segments)), counts)
+    start = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+
+    suffixes = suffix_array(text, sentinels)
+    run_of = np.empty_like(suffixes)
+    run_of[suffixes] = np.cumsum((permuted_common_prefixes(text, suffixes) < length)[suffixes])
+    runs = run_of[bases[owner] + start]
+    repeated = np.flatnonzero(np.bincount(runs, segments["copies"].to_numpy()[owner])[runs] > 1)
+    stretches = run_bounds(repeated - np.arange(len(repeated)) + owner[repeated])
+    first, last = repeated[stretches[:-1]], repeated[stretches[1:] - 1]
+    keys = segments["key"].take(owner[first])
+    return pa.record_batch({"key": keys, "start": start[first], "end": start[last] + length})
 
 
 def _cut_out(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -1,59 +1,87 @@
-"""The suffix array of one shard by induced sorting (Nong, Zhang and Chan, 2009), and its common prefixes."""
+"""Suffix arrays of many shards at once by induced sorting (Nong, Zhang and Chan, 2009), and common prefixes.
+
+Inducing is a scan that reads what it has just written, so one shard cannot be vectorised. Shards do not touch
+each other's buckets, though, and a task therefore scans its shards in step, one array operation per place.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from itertools import chain
 
 import numpy as np
 
+# With fewer shards left than this, a plain loop is quicker than array operations.
+FEWEST_IN_STEP = 16
+
+
+def shard_text(data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Symbols for consecutive shards of `data`, and the places of the sentinels that close them.
+
+    A sentinel is the least symbol of its shard, and greater than all symbols of the shards before.
+    """
+    symbols = np.insert(data.astype(np.int32) + 1, np.cumsum(sizes), 0)
+    return symbols + np.repeat(257 * np.arange(len(sizes), dtype=np.int32), sizes + 1), np.cumsum(sizes + 1) - 1
+
 
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes of the non-negative `symbols`, in sorted order, in linear time."""
-    if not len(symbols):
-        return np.empty(0, np.int32)
-    text = np.append(symbols.astype(np.int32) + 1, np.int32(0))
+def suffix_array(text: np.ndarray, sentinels: np.ndarray) -> np.ndarray:
+    """The starts of the suffixes of a `shard_text` in sorted order, which is shard by shard."""
     # A suffix is smaller than the next one if the first symbol that differs from its own is greater.
     step = np.append(np.diff(text), 1)
     turns = np.flatnonzero(step)
     smaller = np.repeat(step[turns] > 0, np.diff(turns, prepend=-1))
     is_leftmost = smaller & ~np.roll(smaller, 1)
+    is_leftmost[sentinels] = True
     leftmost = np.flatnonzero(is_leftmost)
 
-    # Each symbol has two buckets: first its larger suffixes, then its smaller ones. 0 stands for no bucket.
-    bucket_of = 2 * text + smaller
-    larger_before = [0, *np.where(smaller, 0, bucket_of).tolist()]
-    smaller_before = [0, *np.where(smaller, bucket_of, 0).tolist()]
+    firsts = np.append(0, sentinels[:-1] + 1)
+    longest_first = np.argsort(firsts - sentinels)
+    sizes = (sentinels - firsts + 1)[longest_first]
+    bucket_ends = np.cumsum(np.bincount(text))
+    # A suffix whose predecessor a scan must pass over sends it to one more bucket, behind the array.
+    spare = np.intp(len(bucket_ends))
+    larger_before, smaller_before = (np.roll(np.where(kind, text, spare), 1) for kind in (~smaller, smaller))
+    smaller_before[firsts] = spare
 
     def induce(seeds: np.ndarray) -> np.ndarray:
-        """Each scan appends to buckets that it has yet to finish, and so also reads what it placed."""
-        buckets = [[] for _ in range(bucket_of.max() + 1)]
-        for start, bucket in zip(seeds.tolist(), bucket_of[seeds].tolist(), strict=True):
-            buckets[bucket].append(start)
-        for start in chain.from_iterable(buckets):
-            if bucket := larger_before[start]:
-                buckets[bucket].append(start - 1)
-        for larger in buckets[2::2]:
-            larger.reverse()
-        for seeded in buckets[3::2]:
-            seeded.clear()
-        buckets.reverse()
-        for start in chain.from_iterable(buckets):
-            if bucket := smaller_before[start]:
-                buckets[~bucket].append(start - 1)
-        return np.fromiter(chain.from_iterable(buckets), np.int32, len(text))[::-1]
-
-    rough = induce(leftmost)
-    order = (np.cumsum(is_leftmost) - 1)[rough[is_leftmost[rough]]]
+        order = np.zeros(len(text) + sizes[:FEWEST_IN_STEP].sum(), np.intp)
+        unseeded = bucket_ends - np.cumsum(np.bincount(text[seeds], minlength=spare))
+        order[unseeded[text[seeds]] + np.arange(len(seeds))] = seeds
+        _scan_shards(firsts[longest_first], sizes, 1, order, larger_before, np.append(0, bucket_ends))
+        _scan_shards(sentinels[longest_first], sizes, -1, order, smaller_before, np.append(bucket_ends, len(order)) - 1)
+        return order[: len(text)]
+
+    rough = induce(np.sort(text[leftmost].astype(np.int64) << 32 | leftmost) & 0xFFFFFFFF)
+    order = (np.cumsum(is_leftmost) - 1)[rough.compress(is_leftmost[rough])]
     names = _name_substrings(text, leftmost, order)
     if names.max() < len(names) - 1:
-        order = suffix_array(names)
-    return induce(leftmost[order])[1:]
+        order = suffix_array(names, np.searchsorted(leftmost, sentinels))
+    return induce(leftmost[order])
+
+
+def _scan_shards(origins: np.ndarray, sizes: np.ndarray, direction: int, *arrays: np.ndarray) -> None:
+    together = sizes[FEWEST_IN_STEP - 1] if len(sizes) >= FEWEST_IN_STEP else 0
+    unfinished = np.searchsorted(-sizes, -np.arange(together)).tolist()
+    _scan((origins[:shards] + direction * done for done, shards in enumerate(unfinished)), direction, *arrays)
+    rests = zip(origins[sizes > together].tolist(), sizes.tolist())
+    places = (range(origin + direction * together, origin + direction * size, direction) for origin, size in rests)
+    _scan(chain.from_iterable(places), direction, *map(memoryview, arrays))
+
+
+def _scan(places: Iterable, direction: int, order, bucket_before, next_free) -> None:
+    """Put the predecessor of the suffix at each place, or array of places, into its bucket."""
+    for place in places:
+        start = order[place]
+        bucket = bucket_before[start]
+        free = next_free[bucket]
+        order[free] = start - 1
+        next_free[bucket] = free + direction
 
 
 def _name_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Number the substrings from each leftmost-smaller position to the next by their `order`, equal ones alike."""
     starts, sizes = leftmost[order], np.diff(leftmost, append=leftmost[-1])[order] + 1
-    alike = np.flatnonzero(sizes[1:] == sizes[:-1])
+    alike = np.flatnonzero((sizes[1:] == sizes[:-1]) & (np.diff(text[starts]) == 0))
     pair = np.repeat(alike, sizes[alike])
     within = np.arange(len(pair)) - np.repeat(np.cumsum(sizes[alike]) - sizes[alike], sizes[alike])
     differs = np.ones(len(order) - 1, bool)
@@ -64,24 +92,21 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray)
     return names
 
 
-def permuted_common_prefixes(data: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
-    """In text order, how many bytes each suffix shares with the one sorted before it.
+def permuted_common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+    """In the order of a `shard_text`, how many symbols each suffix shares with the one sorted before it.
 
-    Where both are preceded by the same byte, that is the previous value less one. Only the others are compared
-    (Kärkkäinen, Manzini and Puglisi, 2009), all at once and in ever longer strides.
+    Where both are preceded by the same symbol, that is the previous value less one. Only the others are compared
+    (Kärkkäinen, Manzini and Puglisi, 2009), all at once and in longer strides as they become fewer.
     """
-    size = len(data)
-    text = np.append(data.astype(np.int16), np.int16(-1))
-    previous = np.full(size, size)
-    previous[suffixes[1:]] = suffixes[:-1]
-    ends = np.arange(size)
-    open_starts = np.flatnonzero(text[ends - 1] != text[previous - 1])
-    shared, stride = 0, 4
-    while len(open_starts):
-        steps = np.arange(shared, shared + stride)
-        ours, theirs = (text.take(at[:, None] + steps, mode="clip") for at in (open_starts, previous[open_starts]))
-        mismatch = ours != theirs
-        ends[open_starts] = open_starts + shared + mismatch.argmax(axis=1)
-        open_starts = open_starts[~mismatch.any(axis=1)]
-        shared, stride = shared + stride, min(2 * stride, 4 * size // max(len(open_starts), 1))
-    return np.maximum.accumulate(ends) - np.arange(size)
+    previous = np.empty_like(suffixes)
+    previous[suffixes] = np.roll(suffixes, 1)
+    ends = np.arange(len(text))
+    ours = np.flatnonzero(np.roll(text, 1) != text[previous - 1])
+    theirs, shared = previous[ours], 0
+    while len(ours):
+        steps = shared + np.arange(max(1, min(shared // 2, len(text) // len(ours))))[:, None]
+        same = text.take(ours + steps, mode="clip") == text.take(theirs + steps, mode="clip")
+        ends[ours] = ours + shared + (same.argmin(axis=0) if len(steps) > 1 else 0)
+        going = np.flatnonzero(same.all(axis=0))
+        ours, theirs, shared = ours[going], theirs[going], shared + len(steps)
+    return np.maximum.accumulate(ends) - np.arange(len(text))
