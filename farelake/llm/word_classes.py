@@ -72,8 +72,8 @@ def cluster_words(docs: DataFrame, classes: int = 64, core_words: int = CORE_WOR
         .mapInArrow(partial(_choose_classes, gains=_gains_per_neighbour(transitions)), schema)
     )
     settled = pa.table({"word": core, "count": bigrams.sum(axis=0), "word_class": class_of})
-    words = others.union(docs.sparkSession.createDataFrame(settled).where(F.col("count") > 0))
-    return Lexicon(materialize(words), classes, *totals)
+    settled = docs.sparkSession.createDataFrame(settled).where((F.col("word_class") != RARE) & (F.col("count") > 0))
+    return Lexicon(materialize(others.union(settled)), classes, *totals)
 
 
 def commonest(words: DataFrame, limit: int) -> pa.Table:
