@@ -6,13 +6,14 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.defaults import CUTOFF
 from farelake.errors import FarelakeError
-from farelake.plans import dimensions, extract, incremental, maintenance, publish, validation
+from farelake.plans import dimensions, extract, facts, incremental, maintenance, publish, retention, validation
 from farelake.plans.refresh import refresh
 from farelake.quality.audits import source_warehouse_reconciliation
 from farelake.quality.checks import check_source_counts
@@ -39,7 +40,7 @@ def _source(spark: SparkSession, args: Namespace, exact_types: bool = False) ->
         return TableFolder(spark, args.parquet_source, exact_types)
     if args.csv_source:
         return CsvExport(spark, args.csv_source, "\r\n" if args.crlf else "\n")
-    return Database.from_settings(spark)
+    return replace(Database.from_settings(spark), exact_types=exact_types)
 
 
 def _entities(args: Namespace) -> list[Entity]:
@@ -55,9 +56,10 @@ def _cutoffs(warehouse: Warehouse, args: Namespace) -> extract.Cutoffs:
     return extract.next_cutoffs(warehouse, _entities(args), args.run_time, overlap, first=args.cutoff)
 
 
-def _warn_without_metastore(spark: SparkSession) -> None:
+def _namespaces(spark: SparkSession, args: Namespace) -> publish.Namespaces:
     if not catalog.is_shared(spark):
         log.warning("the views will end with this application; set spark.sql.catalogImplementation=hive to keep them")
+    return publish.Namespaces(args.raw_database, args.database)
 
 
 def _check_source(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -74,9 +76,7 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     """extract, recreate the marts and report the validation totals"""
     warehouse = Warehouse(spark, args.warehouse)
     cutoffs = _cutoffs(warehouse, args)
-    if args.database:
-        _warn_without_metastore(spark)
-    options = {"only_changes": args.only_changes, "export_to": args.database}
+    options = {"only_changes": args.only_changes, "names": _namespaces(spark, args), "export_to": args.export_to}
     return refresh(_source(spark, args), warehouse, cutoffs, args.run_time, _entities(args), **options).report
 
 
@@ -102,16 +102,30 @@ def _merge_trips(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
-    """recreate the marts without loading, and report the validation totals"""
-    return publish.publish_marts(Warehouse.existing(spark, args.warehouse))
+    """recreate the live views of the marts without loading, and report the validation totals"""
+    return publish.publish_marts(Warehouse.existing(spark, args.warehouse), _namespaces(spark, args))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
-    """put the marts and the raw tables behind permanent views, for dashboards in other applications"""
+    """correct the stored marts and point the views at them, so that dashboards resolve no history"""
+    warehouse, names = Warehouse.existing(spark, args.warehouse), _namespaces(spark, args)
+    publish.export_updated_marts(warehouse, names.marts)
+    publish.publish_raw(warehouse, names.raw, ENTITIES)
+
+
+def _facts(spark: SparkSession, args: Namespace) -> None:
+    """store every ride with its trip, route, bus and payment, under the name boarding_facts"""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    facts.store_boarding_facts(warehouse, warehouse, _namespaces(spark, args).marts)
+
+
+def _expire(spark: SparkSession, args: Namespace) -> None:
+    """blank the names and accounts of old records, and print the superseded folders that still hold them"""
     warehouse = Warehouse.existing(spark, args.warehouse)
-    _warn_without_metastore(spark)
-    publish.export_updated_marts(warehouse, args.database)
-    publish.publish_raw(warehouse, args.raw_database)
+    for expiry in retention.expire_rider_details(warehouse, timedelta(days=args.retention_days), args.run_time):
+        if expiry.superseded_folders:
+            log.warning("%s: old rows stay on disk until the printed folders are removed", expiry.table_name)
+            print(*expiry.superseded_folders, sep="\n")
 
 
 def _update(spark: SparkSession, args: Namespace) -> None:
@@ -175,7 +189,7 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """run a statement over the marts and the raw_ and current_ views"""
-    publish.create_views(Warehouse.existing(spark, args.warehouse), ENTITIES)
+    publish.create_session_views(Warehouse.existing(spark, args.warehouse), ENTITIES)
     return spark.sql(args.statement)
 
 
@@ -188,7 +202,8 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
 def _settings_of(query: Query) -> dict[str, object]:
     """A query's optional parameters with their defaults; each becomes an option of its command."""
     parameters = inspect.signature(query).parameters.values()
-    return {each.name: each.default for each in parameters if each.default is not each.empty}
+    defaults = {each.name: each.default for each in parameters if each.default is not each.empty}
+    return defaults | ({"run_time": datetime.now(UTC)} if "run_time" in defaults else {})
 
 
 def _with_source(parser: ArgumentParser) -> None:
@@ -203,8 +218,16 @@ def _with_warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", required=True, metavar="FOLDER")
 
 
-def _with_load_times(parser: ArgumentParser) -> None:
+def _with_namespaces(parser: ArgumentParser) -> None:
+    parser.add_argument("--database", default="marts", help="default: %(default)s")
+    parser.add_argument("--raw-database", default="raw", help="default: %(default)s")
+
+
+def _with_cutoff(parser: ArgumentParser) -> None:
     parser.add_argument("--cutoff", type=datetime.fromisoformat, default=CUTOFF, help="default: %(default)s")
+
+
+def _with_run_time(parser: ArgumentParser) -> None:
     parser.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(UTC), help="default: now")
 
 
@@ -240,19 +263,20 @@ def build_parser() -> ArgumentParser:
             add_option(subparser)
         return subparser
 
-    loading = (_with_source, _with_warehouse, _with_load_times)
+    loading = (_with_source, _with_warehouse, _with_cutoff, _with_run_time)
     add("check-source", _check_source, _with_source, _with_tables(ENTITIES), _with_output)
     add("import-history", _import_history, _with_warehouse, _with_tables(ENTITIES)).add_argument("folder")
-    add("refresh", _refresh, *loading, _with_reach, _with_tables(MART_ENTITIES), _with_output).add_argument(
-        "--export-to", dest="database", help="afterwards, export the marts to this database"
+    refreshing = (*loading, _with_reach, _with_tables(MART_ENTITIES), _with_namespaces, _with_output)
+    add("refresh", _refresh, *refreshing).add_argument(
+        "--export-to", metavar="DATABASE", help="publish stored marts there, instead of live views"
     )
     add("extract", _extract, *loading, _with_reach, _with_tables(ENTITIES))
     add("load-payments", _load_payments, *loading, _with_output)
     add("merge-trips", _merge_trips, *loading, _with_output)
-    add("publish", _publish, _with_warehouse, _with_output)
-    export = add("export", _export, _with_warehouse)
-    export.add_argument("--database", default="marts", help="default: %(default)s")
-    export.add_argument("--raw-database", default="raw", help="default: %(default)s")
+    add("publish", _publish, _with_warehouse, _with_namespaces, _with_output)
+    add("export", _export, _with_warehouse, _with_namespaces)
+    add("facts", _facts, _with_warehouse, _with_namespaces)
+    add("expire", _expire, _with_warehouse, _with_run_time).add_argument("--retention-days", type=float, required=True)
     add("update", _update, _with_warehouse)
     add("reconcile", _reconcile, _with_source, _with_warehouse, _with_output)
     add("snapshot", _snapshot, _with_warehouse, _with_tables(TRAFFIC_ENTITIES))

@@ -74,6 +74,9 @@ class NewFolder:
         self.name = f"{prefix}{uuid4().hex}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
 
-    def discard(self) -> None:
-        filesystem, location = _resolve(self._spark, self.path)
+    def discard(self, inside: str = "") -> None:
+        """Delete the folder, or only what lies at a relative path `inside` it."""
+        if ".." in inside.split("/"):
+            raise ValueError(f"{inside} leads out of {self.path}")
+        filesystem, location = _resolve(self._spark, f"{self.path}/{inside}")
         filesystem.delete(location, True)

@@ -18,6 +18,12 @@ from farelake.operators.joins import lookup
 from farelake.records import by_txn_id, collected, rides, with_trip
 
 
+def equal_shares(ride_count: Column, smallest_id: Column) -> Column:
+    """What some rides get of a payment's `cents`, given the number of `all_rides` and the `first_id` among them."""
+    remainder = F.when(smallest_id == F.col("first_id"), F.col("cents") % F.col("all_rides")).otherwise(0)
+    return from_cents(whole_quotient("cents", "all_rides") * ride_count + remainder)
+
+
 def payment_shares(boardings: DataFrame, payments: DataFrame, *payment_columns: Column) -> DataFrame:
     """Per collected payment and trip: its `rides` there, their equal shares as `allocated`, and `payment_columns`.
 
@@ -34,10 +40,9 @@ def payment_shares(boardings: DataFrame, payments: DataFrame, *payment_columns:
         F.sum("rides").alias("all_rides"), F.min("party_first_id").alias("first_id")
     )
     paid = by_txn_id(collected(payments), F.coalesce(to_cents("amount"), F.lit(0)).alias("cents"), *payment_columns)
-    remainder = F.when(F.col("party_first_id") == F.col("first_id"), F.col("cents") % F.col("all_rides")).otherwise(0)
     return (
         lookup(parties, usage.join(paid, "payment_txn_id"), "payment_txn_id", how="inner")
-        .withColumn("allocated", from_cents(whole_quotient("cents", "all_rides") * F.col("rides") + remainder))
+        .withColumn("allocated", equal_shares(F.col("rides"), F.col("party_first_id")))
         .drop("party_first_id", "first_id", "all_rides", "cents")
     )
 

@@ -2,16 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.defaults import HOME_CURRENCY
 from farelake.functions import business_date, count_total, currency, is_real, money_total, real_or_null
 from farelake.operators.joins import lookup
-from farelake.operators.temporal import as_of_join
-from farelake.operators.versions import latest_version
 from farelake.records import by_txn_id, collected, is_collected, rides, with_trip
-from farelake.schemas import ROUTES
 
 
 def _rides_by_first_match(cases: Mapping[str, Column], otherwise: str) -> list[Column]:
@@ -69,6 +66,26 @@ def revenue_link_reconciliation(boardings: DataFrame, payments: DataFrame, trips
     )
 
 
+def _tariff_periods(route_history: DataFrame) -> DataFrame:
+    """Each route's fares with the period in which they held; a null end is open. The first period has no fares.
+
+    Versions that leave the fares alone start no period, so a route has as many as it had price changes.
+    """
+    timeline = Window.partitionBy("route_id").orderBy("valid_from")
+    tariffs = (
+        route_history.groupBy("route_id", F.col("version_ts").alias("valid_from"))
+        .agg(F.max_by(F.struct("fare_amount", "max_fare"), "load_seq").alias("tariff"))
+        .withColumn("earlier", F.lag("tariff").over(timeline))
+        .where(~F.col("tariff").eqNullSafe(F.col("earlier")))
+    )
+    return (
+        tariffs.withColumn("valid_from", F.explode(F.array("valid_from", F.lit(None))))
+        .where(F.col("valid_from").isNotNull() | F.col("earlier").isNull())
+        .withColumn("tariff", F.when(F.col("valid_from").isNotNull(), F.col("tariff")))
+        .select("route_id", "valid_from", F.lead("valid_from").over(timeline).alias("valid_to"), "tariff.*")
+    )
+
+
 def fare_compliance_as_of(
     boardings: DataFrame, payments: DataFrame, trips: DataFrame, route_history: DataFrame
 ) -> DataFrame:
@@ -91,16 +108,15 @@ def fare_compliance_as_of(
     )
     paid_rides = single_rides.join(by_txn_id(comparable, "amount"), "payment_txn_id")
     fares = with_trip(paid_rides, trips, "route_id", how="inner").drop("trip_id")
-    tariffs = latest_version(route_history, ROUTES, per=["version_ts"]).select(
-        "route_id", "version_ts", "fare_amount", "max_fare"
-    )
+    out_of_force = (F.col("onboarded_at") < F.col("valid_from")) | (F.col("onboarded_at") >= F.col("valid_to"))
     cases = {
         "no_tariff": F.col("fare_amount").isNull(),
         "below_fare": F.col("amount") < F.col("fare_amount"),
         "above_max": F.col("amount") > F.col("max_fare"),
     }
     return (
-        as_of_join(fares, tariffs, ["route_id"], "onboarded_at", "version_ts")
+        lookup(fares, _tariff_periods(route_history), "route_id")
+        .where(~out_of_force.eqNullSafe(True))
         .groupBy("route_id")
         .agg(F.count("*").alias("fares"), *_rides_by_first_match(cases, "within_tariff"))
     )

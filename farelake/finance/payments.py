@@ -1,6 +1,6 @@
 """How payments behave: double charges, retries, moves between statuses and typical amounts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions import (
@@ -15,8 +15,7 @@ from farelake.functions import (
     seconds_between,
     to_cents,
 )
-from farelake.operators.ordered import OrderedGroups, previous, scan_groups
-from farelake.operators.versions import most_loads
+from farelake.operators.ordered import previous, scan_groups
 from farelake.records import collected, has_status
 
 # How soon a second charge is taken for a duplicate, and how soon a success makes a failure good.
@@ -71,17 +70,20 @@ def payment_retry_recovery(payments: DataFrame, within_seconds: float = RECOVERY
 
 
 def payment_status_transitions(payment_history: DataFrame) -> DataFrame:
-    """How often payments moved from one status to another, and how long they had been in the first."""
+    """How often payments moved from one status to another, and how long they had been in the first.
+
+    A payment's window has at most one row per load.
+    """
     versions = payment_history.select("id", "version_ts", "load_seq", cleaned("status").alias("to_status")).distinct()
     starts_run = ~F.col("from_status").eqNullSafe(F.col("to_status"))
-    runs = (
-        OrderedGroups.of(versions, ["id"], ["version_ts", "load_seq"], at_most=most_loads(payment_history))
-        .scan(from_status=previous("to_status"))
-        .scan(run_started_at=previous(F.when(starts_run, F.col("version_ts"))))
+    timeline = Window.partitionBy("id").orderBy("version_ts", "load_seq")
+    run_start = F.last(F.when(starts_run, F.col("version_ts")), ignorenulls=True)
+    runs = versions.withColumn("from_status", F.lag("to_status").over(timeline)).withColumn(
+        "run_started_at", run_start.over(timeline.rowsBetween(Window.unboundedPreceding, -1))
     )
     seconds = seconds_between("run_started_at", "version_ts")
     return (
-        runs.rows.where(F.col("from_status") != F.col("to_status"))
+        runs.where(F.col("from_status") != F.col("to_status"))
         .groupBy("from_status", "to_status")
         .agg(
             F.count("*").alias("transitions"),

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.defaults import LOCAL_ZONE
-from farelake.fleet import crews, loading, service, vehicles
+from farelake.fleet import crews, loading, service, timetables, vehicles
 from farelake.marts import Marts
-from farelake.schemas import BOARDINGS, BUSES, TRIPS
+from farelake.schemas import BOARDINGS, BUSES, ROUTES, TRIPS
 from farelake.sources import current_tables, raw_tables
 
 
@@ -59,3 +59,8 @@ def trip_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
 def passenger_count_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each conductor's passenger totals are from the recorded rides."""
     return loading.passenger_count_variance(*current_tables(spark, data_dir, TRIPS, BOARDINGS))
+
+
+def trip_stage_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each trip reached every stage of its route, from passengers' taps."""
+    return timetables.trip_stage_times(*current_tables(spark, data_dir, ROUTES, TRIPS, BOARDINGS))

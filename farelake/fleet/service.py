@@ -1,13 +1,13 @@
 """Each route's service: how evenly buses leave, how long they take, and how many that needs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.defaults import LOCAL_ZONE
 from farelake.functions import cleaned, is_real, local_time, seconds_between
 from farelake.operators.ordered import previous, scan_groups
 from farelake.operators.percentiles import exact_percentiles
-from farelake.operators.temporal import peak_concurrency
+from farelake.operators.temporal import concurrency, peaks
 from farelake.records import has_status, running_minutes, timed_runs
 
 
@@ -56,11 +56,22 @@ def trip_duration_percentiles(trips: DataFrame, zone: str = LOCAL_ZONE) -> DataF
 
 
 def peak_vehicle_requirement(trips: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Per route and local day of departure, the most completed trips under way at once, and when first.
+    """Per route and local day on which trips leave or arrive, the most completed ones under way at once, and when.
 
-    No roster can run that day's service with fewer buses.
+    Trips still running from earlier days count. No roster can run that day's service with fewer buses.
     """
-    service_date = local_time("departure_time", zone).cast("date")
-    runs = timed_runs(trips).where(is_real("route_id")).withColumn("service_date", service_date)
-    peaks = peak_concurrency(runs, ["route_id", "service_date"], "departure_time", "arrival_time")
-    return peaks.withColumnRenamed("peak", "peak_vehicles")
+
+    def local_day(moment: str) -> Column:
+        return local_time(moment, zone).cast("date")
+
+    def span(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    ends = ("departure_time", "arrival_time")
+    midnights = [F.convert_timezone(F.lit(zone), F.lit("UTC"), local_day(end).cast("timestamp_ntz")) for end in ends]
+    # An empty interval at midnight has the sweep report the level with which that day begins.
+    spans = F.array(span(*map(F.col, ends)), *(span(midnight, midnight) for midnight in midnights))
+    intervals = timed_runs(trips).where(is_real("route_id")).select("route_id", F.inline(spans))
+    levels = concurrency(intervals, ["route_id"], "start", "end").where(F.col("level") > 0)
+    daily = peaks(levels, ["route_id", local_day("time").alias("service_date")])
+    return daily.withColumnRenamed("peak", "peak_vehicles")

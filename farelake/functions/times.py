@@ -15,11 +15,14 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 
 
+def in_utc(moment: datetime) -> datetime:
+    """The moment as a naive time that holds UTC. A naive `moment` is taken to be that already."""
+    return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
+
+
 def time_text(moment: datetime) -> str:
-    """The moment in UTC as SQL writes it. A naive `moment` is taken to be UTC already."""
-    if moment.tzinfo:
-        moment = moment.astimezone(UTC).replace(tzinfo=None)
-    return moment.isoformat(sep=" ")
+    """The moment in UTC as SQL writes it."""
+    return in_utc(moment).isoformat(sep=" ")
 
 
 def time_literal(moment: datetime) -> Column:

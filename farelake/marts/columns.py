@@ -94,10 +94,10 @@ ROUTE_ENRICHED = [
     "distance_covered",
 ]
 
+ROUTE_DAY_KEYS = ["trip_date", "franchise_id", "route_id"]
+
 ROUTE_PERFORMANCE = [
-    "trip_date",
-    "franchise_id",
-    "route_id",
+    *ROUTE_DAY_KEYS,
     "route_code",
     "route_name",
     "total_trips",

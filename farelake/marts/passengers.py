@@ -12,15 +12,11 @@ from farelake.operators.joins import lookup
 from farelake.records import by_txn_id, collected, rides
 
 
-def _passengers_by(boardings: DataFrame, *keys: str) -> DataFrame:
-    return (
-        rides(boardings)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("passenger_count"),
-            F.min("onboarded_at").alias("first_boarding_time"),
-            F.max("onboarded_at").alias("last_boarding_time"),
-        )
+def _passengers_by(carried: DataFrame, *keys: str) -> DataFrame:
+    return carried.groupBy(*keys).agg(
+        F.count("*").alias("passenger_count"),
+        F.min("onboarded_at").alias("first_boarding_time"),
+        F.max("onboarded_at").alias("last_boarding_time"),
     )
 
 
@@ -38,7 +34,7 @@ def _fare_totals() -> list[Column]:
 
 def trip_passenger_summary(boardings: DataFrame) -> DataFrame:
     """Rides per trip, and when the first and the last passenger got on."""
-    return _passengers_by(boardings, "trip_id")
+    return _passengers_by(rides(boardings), "trip_id")
 
 
 def trip_revenue_summary(boardings: DataFrame, payments: DataFrame) -> DataFrame:
@@ -54,14 +50,20 @@ def trip_passenger_revenue_summary(boardings: DataFrame, payments: DataFrame) ->
     Passengers who share a trip and a payment form a party. Counting parties first makes each payment
     appear once per trip, and shrinks the rows before they meet the payments.
     """
-    parties = _passengers_by(boardings, "trip_id", "payment_txn_id")
-    return (
-        lookup(parties, _fares(payments), "payment_txn_id")
-        .groupBy("trip_id")
-        .agg(
-            F.sum("passenger_count").alias("passenger_count"),
-            F.min("first_boarding_time").alias("first_boarding_time"),
-            F.max("last_boarding_time").alias("last_boarding_time"),
-            *_fare_totals(),
-        )
+    parties = _passengers_by(rides(boardings), "trip_id", "payment_txn_id")
+    return _totals_of_parties(lookup(parties, _fares(payments), "payment_txn_id"))
+
+
+def totals_of_paid_rides(carried: DataFrame, *trip_columns: str) -> DataFrame:
+    """`trip_passenger_revenue_summary` of rides that already have their `fare`, which is null unless collected."""
+    parties = _passengers_by(carried, "trip_id", "payment_txn_id", "fare", *trip_columns)
+    return _totals_of_parties(parties, *trip_columns)
+
+
+def _totals_of_parties(parties: DataFrame, *trip_columns: str) -> DataFrame:
+    return parties.groupBy("trip_id", *trip_columns).agg(
+        F.sum("passenger_count").alias("passenger_count"),
+        F.min("first_boarding_time").alias("first_boarding_time"),
+        F.max("last_boarding_time").alias("last_boarding_time"),
+        *_fare_totals(),
     )

@@ -22,9 +22,8 @@ FEATURES = ["log_km", "no_km", "log_stages", "no_stages", "express", "intercity"
 # A route's own offset counts half once it has this many trips.
 OFFSET_PRIOR_TRIPS = 1
 
-# What is predicted with nothing to learn from, and the range to which predictions are held.
+# What is predicted with nothing to learn from.
 UNTRAINED_MINUTES = 45
-SHORTEST_MINUTES, LONGEST_MINUTES = 1.0, 24 * 60.0
 
 
 def examples(trips: DataFrame, routes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
@@ -54,7 +53,7 @@ def examples(trips: DataFrame, routes: DataFrame, zone: str = LOCAL_ZONE) -> Dat
 
 
 def train(training: DataFrame, path: str) -> None:
-    """Fit the regression and the route offsets to rows of `examples`, and save both."""
+    """Fit the regression and the route offsets to rows of `examples`, and save both with the range of the times."""
     labelled = training.withColumn("label", F.log("actual_minutes"))
     if labelled.isEmpty():
         stages = [SQLTransformer(statement=f"SELECT *, ln({UNTRAINED_MINUTES}) AS prediction FROM __THIS__")]
@@ -71,12 +70,16 @@ def train(training: DataFrame, path: str) -> None:
     trust = F.count("*") / (F.count("*") + OFFSET_PRIOR_TRIPS)
     offsets = regression.transform(labelled).groupBy("route_id").agg((residual * trust).alias("offset"))
     offsets.write.parquet(f"{path}/route_offsets")
+    training.agg(F.min("actual_minutes").alias("shortest"), F.max("actual_minutes").alias("longest")).write.parquet(
+        f"{path}/range"
+    )
 
 
 def score(rows: DataFrame, path: str) -> DataFrame:
-    """Add `predicted_minutes` from the saved model to rows of `examples`."""
+    """Add `predicted_minutes` from the saved model to rows of `examples`, within the range that it has seen."""
+    shortest, longest = rows.sparkSession.read.parquet(f"{path}/range").first()
     offsets = rows.sparkSession.read.parquet(f"{path}/route_offsets")
     scored = lookup(PipelineModel.load(f"{path}/regression").transform(rows), offsets, "route_id")
     minutes = F.exp(F.col("prediction") + F.coalesce("offset", F.lit(0)))
-    plausible = F.least(F.greatest(minutes, F.lit(SHORTEST_MINUTES)), F.lit(LONGEST_MINUTES))
+    plausible = F.least(F.greatest(minutes, F.lit(shortest)), F.lit(longest))
     return scored.select(*rows.columns, plausible.alias("predicted_minutes"))

@@ -3,8 +3,7 @@
 A window partitioned by rider or bus sorts a whole group in one task, and the shared walk-in account
 alone holds a large part of all rows. Here the rows are cut into even ranges of (group, order), so a big
 group spans many slices. Each slice is scanned by a task of its own, and what a group has accumulated at
-the end of a slice is carried into the next. The result is exactly that of the single window, which is
-used instead where the caller can prove that every group is small.
+the end of a slice is carried into the next. The result is exactly that of the single window.
 """
 
 from __future__ import annotations
@@ -22,9 +21,6 @@ from farelake.session import shuffle_partitions
 
 SLICE = "_slice"
 
-# No task notices a group of up to this many rows.
-SMALL_GROUP = 20_000
-
 
 @dataclass(frozen=True)
 class Running:
@@ -70,16 +66,10 @@ class OrderedGroups:
     sliced: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    # Every group lies within one slice, so that there is nothing to carry.
-    whole: bool = False
 
     @classmethod
-    def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None
-    ) -> OrderedGroups:
-        """Slice `rows`, which `order` must tell apart within each group. `at_most` bounds a group's rows."""
-        if at_most is not None and at_most <= SMALL_GROUP:
-            return cls(rows.withColumn(SLICE, F.lit(0)), keys, order, whole=True)
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
+        """Slice `rows`, which `order` must tell apart within each group."""
         ranged = rows.repartitionByRange(*keys, *order)
         return cls(ranged.withColumn(SLICE, F.spark_partition_id()), keys, order)
 
@@ -96,8 +86,6 @@ class OrderedGroups:
         Spark may choose other range bounds each time it runs a plan. The scanned slices are therefore
         written down, so that the carries are taken from the very slices that they are added to.
         """
-        if self.whole:
-            return self.with_columns(**self._running_values(columns, self.keys))
         scanned = materialize(self._scan_each_slice(columns))
         # There is one carry per slice, so never more than there are shuffle partitions.
         carried = null_safe_join(scanned, F.broadcast(self._carries(scanned, columns)), [SLICE, *self.keys], "left")
@@ -106,17 +94,14 @@ class OrderedGroups:
         )
         return replace(self, sliced=completed.drop("_carry", "_opens_slice", "_closes_slice"))
 
-    def _running_values(self, columns: dict[str, Running], within: Sequence[str]) -> dict[str, Column]:
-        earlier = Window.partitionBy(*within).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
-        return {name: each.finish(each.aggregate(each.value).over(earlier)) for name, each in columns.items()}
-
     def _scan_each_slice(self, columns: dict[str, Running]) -> DataFrame:
         """The running values as if each slice stood alone, with its first and last row marked."""
         in_slice = Window.partitionBy(SLICE).orderBy(*self.keys, *self.order)
+        earlier = Window.partitionBy(SLICE, *self.keys).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
         tasks = shuffle_partitions(self.sliced.sparkSession)
         return self.sliced.repartitionById(tasks, SLICE).select(
             "*",
-            *(value.alias(name) for name, value in self._running_values(columns, [SLICE, *self.keys]).items()),
+            *(each.finish(each.aggregate(each.value).over(earlier)).alias(name) for name, each in columns.items()),
             F.lag(SLICE).over(in_slice).isNull().alias("_opens_slice"),
             F.lead(SLICE).over(in_slice).isNull().alias("_closes_slice"),
         )

@@ -9,33 +9,14 @@ from pyspark.sql import functions as F
 
 from farelake.functions import micros_between, whole_quotient
 from farelake.functions.columns import ColumnOrName
-from farelake.operators.joins import lookup, stack
-from farelake.operators.ordered import OrderedGroups, max_before, previous, scan_groups, sum_before
+from farelake.operators.joins import lookup
+from farelake.operators.ordered import OrderedGroups, max_before, scan_groups, sum_before
 from farelake.scratch import materialize
 
 # Overlap partners are fetched in blocks of this many consecutive intervals.
 PARTNER_BLOCK = 32
 
 
-def as_of_join(
-    events: DataFrame, states: DataFrame, keys: Sequence[str], event_time: str, state_time: str
-) -> DataFrame:
-    """Give each event the columns of the latest state with its keys that is not later; else nulls.
-
-    Times must not be null, and states must be unique in keys and time.
-    """
-    state = F.struct(*(name for name in states.columns if name not in keys))
-    # States have no `_turn` and so come first. The hash lets a crowd of simultaneous events be sliced.
-    timeline = stack(
-        [
-            events.withColumns({"_time": F.col(event_time), "_turn": F.xxhash64(*events.columns)}),
-            states.select(*keys, F.col(state_time).alias("_time"), state.alias("_state")),
-        ]
-    )
-    matched = scan_groups(timeline, keys, ["_time", "_turn"], _match=previous("_state"))
-    return matched.where(F.col("_turn").isNotNull()).select(*events.columns, "_match.*")
-
-
 def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], start: str, end: str, tie: str) -> DataFrame:
     """Every pair of a group's half-open intervals that overlap, as the structs `first` and `second`.
 
@@ -78,10 +59,10 @@ def overlapping_pairs(intervals: DataFrame, keys: Sequence[str], start: str, end
     )
 
 
-def peak_concurrency(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Per group, the most half-open intervals in force at once (`peak`), and when first (`peak_time`).
+def concurrency(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Per group and `time` at which a half-open interval starts or ends, how many are then in force (`level`).
 
-    An interval with a null end stays in force for good.
+    An interval with a null end stays in force for good, and an empty one only adds its time.
     """
     steps = F.array(
         F.struct(F.col(start).alias("time"), F.lit(1).alias("step")),
@@ -93,12 +74,19 @@ def peak_concurrency(intervals: DataFrame, keys: Sequence[str], start: str, end:
         .groupBy(*keys, "time")
         .agg(F.sum("step").alias("step"))
     )
-    level = F.col("level_before") + F.col("step")
-    return (
-        scan_groups(net_steps, keys, ["time"], level_before=sum_before("step"))
-        .groupBy(*keys)
-        .agg(F.max(level).alias("peak"), F.min_by("time", F.struct(-level, "time")).alias("peak_time"))
-    )
+    scanned = scan_groups(net_steps, keys, ["time"], level_before=sum_before("step"))
+    return scanned.select(*keys, "time", (F.col("level_before") + F.col("step")).alias("level"))
+
+
+def peaks(levels: DataFrame, keys: Sequence[ColumnOrName]) -> DataFrame:
+    """Per group of rows of `concurrency`, the highest level (`peak`) and when it was first reached (`peak_time`)."""
+    first_reached = F.min_by("time", F.struct(-F.col("level"), "time"))
+    return levels.groupBy(*keys).agg(F.max("level").alias("peak"), first_reached.alias("peak_time"))
+
+
+def peak_concurrency(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """The `peaks` of each group's `concurrency`."""
+    return peaks(concurrency(intervals, keys, start, end), keys)
 
 
 def with_coverage(intervals: OrderedGroups, end: str) -> OrderedGroups:

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.columns import ColumnOrName
 from farelake.operators.sieve import held_back, sift
 from farelake.schemas import Entity
 
@@ -34,57 +33,56 @@ def caught_up(current: DataFrame, added: DataFrame, entity: Entity) -> DataFrame
     return held_back(current, added, entity.key).unionByName(latest_version(contenders, entity))
 
 
-def most_loads(history: DataFrame) -> int:
-    """An upper bound on the number of loads in `history`, and so on the different rows of any one key."""
-    first, last = history.agg(F.min("load_seq"), F.max("load_seq")).first()
-    return 0 if first is None else last - first + 1
-
-
 def recency(entity: Entity) -> Column:
     """A value that is greatest in a key's current row, for use inside aggregates."""
-    return F.struct(entity.version, "load_seq")
+    return F.struct(entity.version.alias("version"), "load_seq")
+
+
+def fingerprint(entity: Entity) -> Column:
+    """A 64-bit hash of a row's source columns."""
+    # The hash passes over nulls, so without the flags a value could move to the next column unnoticed.
+    return F.xxhash64(*entity.columns, *(F.isnull(name) for name in entity.columns))
 
 
-def current_changes(
-    earlier: DataFrame, added: DataFrame, entity: Entity, watched: Sequence[ColumnOrName]
-) -> DataFrame:
-    """The keys whose current row changes in a `watched` value when `added` joins the `earlier` history.
+def current_changes(current: DataFrame, added: DataFrame, entity: Entity) -> DataFrame:
+    """What `added` does to `current`, which has one row per key and the same columns.
 
-    Returns the key and the watched values as the structs `before` (null for a new key) and `after`.
-    Re-read, repeated and stale rows give nothing.
+    A row that becomes current comes with `sign` 1, and the one that it displaces with -1. Repeated and
+    stale rows give nothing.
     """
 
-    def versions(rows: DataFrame, is_earlier: bool) -> DataFrame:
-        values, order = F.struct(*watched).alias("values"), recency(entity).alias("recency")
-        return rows.select(entity.key, values, order, F.lit(is_earlier).alias("is_earlier"))
+    def versions(rows: DataFrame, is_held: bool) -> DataFrame:
+        row = F.struct(recency(entity).alias("_recency"), *current.columns)
+        return rows.select(entity.key, row.alias("row"), F.lit(is_held).alias("is_held"))
 
+    order, before, after = F.col("row._recency"), F.col("before"), F.col("after")
     return (
-        versions(sift(earlier, added, entity.key), is_earlier=True)
-        .unionByName(versions(added, is_earlier=False))
+        versions(sift(current, added, entity.key), is_held=True)
+        .unionByName(versions(added, is_held=False))
         .groupBy(entity.key)
-        .agg(
-            F.max_by("values", F.when(F.col("is_earlier"), F.col("recency"))).alias("before"),
-            F.max_by("values", "recency").alias("after"),
-        )
-        .where(~F.col("before").eqNullSafe(F.col("after")))
+        .agg(F.max_by("row", F.when(F.col("is_held"), order)).alias("before"), F.max_by("row", order).alias("after"))
+        .where(~before["_recency"].eqNullSafe(after["_recency"]))
+        .select(signed_rows(before, after))
+        .drop("_recency")
     )
 
 
+def signed_rows(before: Column, after: Column) -> Column:
+    """Generator: the fields of the struct `before` with `sign` -1 and of `after` with 1, unless they are null."""
+    return F.inline(F.array_compact(F.array(before.withField("sign", F.lit(-1)), after.withField("sign", F.lit(1)))))
+
+
 def effective_rows(offered: DataFrame, history: DataFrame, entity: Entity) -> DataFrame:
     """Those of the `offered` rows that, as the newest load, would change what is current in `history`.
 
-    They have a new key, a later version, or other values under the same version. Stored rows are
-    compared by a 64-bit fingerprint, so only that and their version are shuffled.
+    They have a new key, or other values under the same or a later version. A later version alone is not
+    enough: a row without timestamps is stamped anew by every load, and that stamp is its business date.
+    Stored rows are compared by `fingerprint`, so only that and their version are shuffled.
     """
-    # The hash passes over nulls, so without the flags a value could move to the next column unnoticed.
-    fingerprint = F.xxhash64(*entity.columns, *(F.isnull(name) for name in entity.columns))
     # Wrapped so that a missing version compares as the lowest, and null can mean "not stored".
     version = F.struct(entity.version.alias("time"))
-    known = sift(history, offered, entity.key).withColumn("_fingerprint", fingerprint)
+    known = sift(history, offered, entity.key).withColumn("_fingerprint", fingerprint(entity))
     stored = latest_version(known, entity).select(entity.key, version.alias("_version"), "_fingerprint")
-    corrects = (version == F.col("_version")) & (fingerprint != F.col("_fingerprint"))
-    return (
-        offered.join(stored, entity.key, "left")
-        .where(F.col("_version").isNull() | (version > F.col("_version")) | corrects)
-        .select(offered.columns)
-    )
+    supersedes = (version >= F.col("_version")) & (fingerprint(entity) != F.col("_fingerprint"))
+    compared = offered.join(stored, entity.key, "left")
+    return compared.where(F.col("_version").isNull() | supersedes).select(offered.columns)

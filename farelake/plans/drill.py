@@ -5,10 +5,9 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
-
 from farelake.errors import FarelakeError
 from farelake.plans.extract import Cutoffs
+from farelake.plans.publish import Namespaces
 from farelake.plans.refresh import Refresh, refresh
 from farelake.schemas import TRIPS, Entity
 from farelake.sources import Source, Warehouse
@@ -25,20 +24,25 @@ class _FailingWarehouse(Warehouse):
         super().__init__(warehouse.spark, warehouse.location)
         self._fails_at = fails_at
 
-    def append_raw(self, entity: Entity, rows: DataFrame, load_seq: int | None = None) -> int:
+    def append_raw(self, entity: Entity, *load) -> int:
         if entity is self._fails_at:
             raise PlannedOutage(f"stopped before {entity.raw_name}")
-        return super().append_raw(entity, rows, load_seq)
+        return super().append_raw(entity, *load)
 
 
 def restart_drill(
-    source: Source, warehouse: Warehouse, cutoff: Cutoffs, run_time: datetime, fails_at: Entity = TRIPS
+    source: Source,
+    warehouse: Warehouse,
+    cutoff: Cutoffs,
+    run_time: datetime,
+    names: Namespaces,
+    fails_at: Entity = TRIPS,
 ) -> Refresh:
     """Stop a refresh before it appends `fails_at`, then run one that knows only what is stored."""
     try:
-        refresh(source, _FailingWarehouse(warehouse, fails_at), cutoff, run_time)
+        refresh(source, _FailingWarehouse(warehouse, fails_at), cutoff, run_time, names=names)
     except PlannedOutage as outage:
         log.info("%s, as planned; starting again", outage)
     else:
         raise ValueError(f"a refresh does not load {fails_at.name}, so it cannot stop there")
-    return refresh(source, Warehouse(warehouse.spark, warehouse.location), cutoff, run_time)
+    return refresh(source, Warehouse(warehouse.spark, warehouse.location), cutoff, run_time, names=names)

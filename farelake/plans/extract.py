@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farelake.defaults import CUTOFF
 from farelake.functions import time_literal
+from farelake.functions.times import in_utc
 from farelake.operators.joins import stack
 from farelake.operators.versions import effective_rows
 from farelake.records import last_change
@@ -62,7 +63,7 @@ def append_load(
         rows = stamp_version(batch, entity, run_time)
         if only_changes:
             rows = effective_rows(materialize(rows), warehouse.history(entity), entity)
-        rows_loaded[entity] = warehouse.append_raw(entity, rows, load_seq)
+        rows_loaded[entity] = warehouse.append_raw(entity, rows, load_seq, run_time)
         log.info("load %d: %d rows into %s", load_seq, rows_loaded[entity], entity.raw_name)
     return Load(load_seq, rows_loaded)
 
@@ -106,9 +107,15 @@ def next_cutoffs(
     overlap: timedelta = LATE_ROW_OVERLAP,
     first: datetime = CUTOFF,
 ) -> dict[Entity, datetime]:
-    """The `next_cutoff` of each of a warehouse's tables."""
+    """The `next_cutoff` of each of a warehouse's tables.
+
+    Every append notes its newest change, so a history is scanned only if that lies after `run_time`.
+    """
 
     def cutoff_of(entity: Entity) -> tuple[Entity, datetime]:
+        noted = warehouse.newest_change(entity)
+        if noted is not None and noted <= in_utc(run_time):
+            return entity, noted - overlap
         return entity, next_cutoff(warehouse.history(entity), run_time, overlap, first)
 
     return dict(map_concurrently(warehouse.spark, cutoff_of, entities))

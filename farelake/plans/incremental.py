@@ -1,29 +1,28 @@
 """Stored marts that catch up with the raw tables instead of being rebuilt.
 
-A mart's commit records which commits of the raw tables it reflects. An update starts from the rows added
-since, looks up their earlier versions, and moves that mark together with the mart's rows. It can therefore
-run after any number of loads, twice, or again after a crash, and the mart always equals one computed
-afresh. After a purge, or a compaction of rows that it has not seen, the mart is rebuilt.
-
-The history is sifted while it is scanned, so what is shuffled grows with the changes and not with it.
+A mart's commit records which commits of the ledgers it reflects. An update starts from the changes since, and
+moves that mark together with the mart's rows. It can therefore run after any number of loads, twice, or again
+after a crash, and the mart always equals one computed afresh. Only the parts that change are rewritten.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions import money_total, week_start
+from farelake.functions import business_date, money_total, week_start
 from farelake.functions.columns import ColumnOrName
 from farelake.marts import Marts, operations, passengers, revenue
+from farelake.marts.columns import ROUTE_DAY_KEYS
 from farelake.operators.joins import having_key, stack
 from farelake.operators.sieve import sift
-from farelake.operators.versions import current_changes, latest_version
+from farelake.plans.ledger import Ledger
 from farelake.records import is_collected, is_ride, rides
-from farelake.schemas import BOARDINGS, PAYMENTS, TRAFFIC_ENTITIES, TRIPS, Entity
+from farelake.schemas import BOARDINGS, MART_ENTITIES, PAYMENTS, TRAFFIC_ENTITIES, TRIPS, Entity
 from farelake.scratch import materialize, materialize_measuring
 from farelake.session import map_concurrently
 from farelake.sources import RawTables, StoredTable, Warehouse
@@ -33,29 +32,30 @@ log = logging.getLogger(__name__)
 
 
 class Backlog(RawTables):
-    """Raw tables pinned at their newest commits, and what a mart has not yet seen of them."""
+    """Some ledgers, brought up to date, and what the `marts` have not yet seen of them."""
 
-    def __init__(self, warehouse: Warehouse, mart: StoredTable, entities: Sequence[Entity]) -> None:
-        self._tables = {entity: warehouse.raw(entity) for entity in entities}
+    def __init__(self, warehouse: Warehouse, entities: Sequence[Entity], *marts: StoredTable) -> None:
+        self._ledgers = advanced_ledgers(warehouse, entities)
         self._unseen = {
-            entity: table.appended_since(mart.commit.notes.get(entity.raw_name, 0))
-            for entity, table in self._tables.items()
+            entity: ledger.changes_since(min(mart.commit.notes.get(entity.name, 0) for mart in marts))
+            for entity, ledger in self._ledgers.items()
         }
-        self.marks = {entity.raw_name: table.commit.number for entity, table in self._tables.items()}
-        self.is_empty = self.marks.items() <= mart.commit.notes.items()
-        self.needs_rebuild = not mart.exists or None in self._unseen.values()
+        self.marks = {entity.name: ledger.current.commit.number for entity, ledger in self._ledgers.items()}
+        self.is_empty = all(self.marks.items() <= mart.commit.notes.items() for mart in marts)
+        self.needs_rebuild = any(changes is None for changes in self._unseen.values())
 
     def history(self, entity: Entity) -> DataFrame:
-        return self._tables[entity].read()
+        return self.current(entity)
+
+    def current(self, entity: Entity) -> DataFrame:
+        return self._ledgers[entity].current.read()
+
+    def changes(self, entity: Entity) -> DataFrame:
+        return self._unseen[entity]
 
-    def changes(self, entity: Entity, watched: Sequence[ColumnOrName]) -> DataFrame:
-        table, unseen = self._tables[entity], self._unseen[entity]
-        seen = sorted(set(table.commit.folders) - set(unseen))
-        return current_changes(table.read(seen), table.read(unseen), entity, watched)
 
-    def current_of(self, entity: Entity, keys: DataFrame) -> DataFrame:
-        """The current rows of the keys in the only column of `keys`, and of a few stray ones."""
-        return latest_version(sift(self.history(entity), keys.toDF(entity.key), entity.key), entity)
+def advanced_ledgers(warehouse: Warehouse, entities: Sequence[Entity]) -> dict[Entity, Ledger]:
+    return dict(map_concurrently(warehouse.spark, lambda each: (each, Ledger(warehouse, each).advance()), entities))
 
 
 def daily_revenue_table(warehouse: Warehouse) -> StoredTable:
@@ -74,6 +74,10 @@ def trip_passenger_revenue_table(warehouse: Warehouse) -> StoredTable:
     return warehouse.table("trip_passenger_revenue_summary", split_by=week_start("first_boarding_time"))
 
 
+def route_days_table(warehouse: Warehouse) -> StoredTable:
+    return warehouse.table("route_days", split_by=week_start("trip_date"))
+
+
 def update_daily_revenue(warehouse: Warehouse) -> int:
     """Bring the stored `daily_revenue` up to date, and return the number of dates rewritten."""
     mart = daily_revenue_table(warehouse)
@@ -86,111 +90,111 @@ def update_payment_status(warehouse: Warehouse) -> None:
     _update_payment_totals(warehouse, mart, "payment_status_summary", [revenue.status_label()], F.lit(True))
 
 
-def update_trip_operations(warehouse: Warehouse) -> int:
-    """Bring the stored `trip_operations_summary` up to date, and return the number of trips recomputed."""
-    mart = trip_operations_table(warehouse)
-    backlog = Backlog(warehouse, mart, TRAFFIC_ENTITIES)
-    if backlog.is_empty:
-        return 0
-    if backlog.needs_rebuild:
-        return mart.overwrite(Marts(backlog).trip_operations_summary, backlog.marks)
-
-    changed = backlog.changes(TRIPS, [*TRIPS.columns[1:], "version_ts"]).select(F.col("id").alias("trip_id"))
-    touched = materialize(changed.unionByName(_trips_with_changed_rides(backlog)).distinct())
-    trips = operations.trip_context(backlog.current_of(TRIPS, touched))
-    context, recomputed = materialize_measuring(trips.join(touched, "trip_id"), F.count("*"))
-    rows = operations.trip_operations_summary(context, _passenger_revenue_of(backlog, context))
-    upsert(mart, rows, ["trip_id"], notes=backlog.marks)
-    log.info("recomputed %d trips of %s", recomputed, mart.location)
-    return recomputed
-
+def update_trip_operations(warehouse: Warehouse, passenger_mart: StoredTable | None = None) -> int:
+    """Bring the stored `trip_operations_summary` up to date, and return the number of trips recomputed.
 
-def update_trip_passenger_revenue(warehouse: Warehouse) -> int:
-    """Bring the stored `trip_passenger_revenue_summary` up to date; a trip that lost its rides goes."""
-    mart = trip_passenger_revenue_table(warehouse)
-    backlog = Backlog(warehouse, mart, [BOARDINGS, PAYMENTS])
+    A `passenger_mart` gets the `trip_passenger_revenue_summary` that is worked out on the way.
+    """
+    mart = trip_operations_table(warehouse)
+    backlog = Backlog(warehouse, TRAFFIC_ENTITIES, mart, passenger_mart or mart)
     if backlog.is_empty:
         return 0
     if backlog.needs_rebuild:
-        return mart.overwrite(Marts(backlog).trip_passenger_revenue_summary, backlog.marks)
-
-    trips, recomputed = materialize_measuring(_trips_with_changed_rides(backlog).distinct(), F.count("*"))
-    upsert(mart, _passenger_revenue_of(backlog, trips), ["trip_id"], outdated=trips, notes=backlog.marks)
+        afresh = Marts(backlog)
+        if passenger_mart:
+            passenger_mart.overwrite(afresh.trip_passenger_revenue_summary, backlog.marks)
+            afresh.substitute("trip_passenger_revenue_summary", passenger_mart.read())
+        return mart.overwrite(afresh.trip_operations_summary, backlog.marks)
+
+    touched, earlier_parts = materialize_measuring(_touched_trips(backlog), F.collect_set(mart.part))
+    aboard = materialize(_matching(rides(backlog.current(BOARDINGS)), touched, "trip_id"))
+    paid = sift(backlog.current(PAYMENTS), aboard.select(F.col("payment_txn_id").alias("id")), "id")
+    passenger_revenue = passengers.trip_passenger_revenue_summary(aboard, paid)
+    if passenger_mart:
+        passenger_revenue = materialize(passenger_revenue)
+        upsert(passenger_mart, passenger_revenue, ["trip_id"], outdated=touched, notes=backlog.marks)
+    context = _matching(operations.trip_context(backlog.current(TRIPS)), touched, "trip_id")
+    rows = operations.trip_operations_summary(context, passenger_revenue)
+    recomputed = upsert(mart, rows, ["trip_id"], notes=backlog.marks, earlier_parts=earlier_parts)
     log.info("recomputed %d trips of %s", recomputed, mart.location)
     return recomputed
 
 
-def update_base_marts(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """Update, and return by name, the three marts that hold all that the others need of boardings and payments."""
-    updates = [update_trip_passenger_revenue, update_daily_revenue, update_payment_status]
-    map_concurrently(warehouse.spark, lambda update: update(warehouse), updates)
-    return {
-        "trip_passenger_revenue_summary": trip_passenger_revenue_table(warehouse).read(),
-        "daily_revenue": daily_revenue_table(warehouse).read(),
-        "payment_status_summary": payment_status_table(warehouse).read(),
+def update_route_days(warehouse: Warehouse) -> None:
+    """Add up, per day, franchise and route, those weeks of the stored `trip_operations_summary` that changed."""
+    trips, totals = trip_operations_table(warehouse), route_days_table(warehouse)
+    weeks = trips.parts_changed_since(totals.commit.notes.get("trips_commit", 0))
+    if weeks or not totals.exists:
+        rows = operations.total_operations_by(trips.read_parts(weeks), *ROUTE_DAY_KEYS)
+        totals.replace_parts(weeks, rows, {"trips_commit": trips.commit.number})
+
+
+def update_all(warehouse: Warehouse) -> dict[str, StoredTable]:
+    """Bring up to one and the same load, and return by name, the tables from which all marts can be read cheaply."""
+
+    def update_trips(warehouse: Warehouse) -> None:
+        update_trip_operations(warehouse, trip_passenger_revenue_table(warehouse))
+        update_route_days(warehouse)
+
+    pinned = warehouse.pinned(MART_ENTITIES)
+    ledgers = advanced_ledgers(pinned, MART_ENTITIES)
+    updates = [update_trips, update_daily_revenue, update_payment_status]
+    map_concurrently(warehouse.spark, lambda update: update(pinned), updates)
+    return {entity.name: ledger.current for entity, ledger in ledgers.items()} | {
+        "daily_revenue": daily_revenue_table(warehouse),
+        "payment_status_summary": payment_status_table(warehouse),
+        "trip_passenger_revenue_summary": trip_passenger_revenue_table(warehouse),
+        "trip_operations_summary": trip_operations_table(warehouse),
+        "route_days": route_days_table(warehouse),
     }
 
 
-def _update_payment_totals(
-    warehouse: Warehouse, mart: StoredTable, name: str, labels: Sequence[Column], counts: Column
-) -> int:
-    """Update a mart whose columns are `labels`, then the number and the amount of the payments that count.
+def correct_totals(mart: StoredTable, moves: DataFrame, notes: Mapping[str, Any]) -> int:
+    """Correct a mart whose last two columns count and sum payments, and return the number of parts rewritten.
 
-    Each changed payment is taken out of its old line and put into its new one. Returns the number of
-    parts rewritten.
+    `moves` has the mart's other columns, an `amount`, and a `sign` that puts the payment in or takes it out.
     """
-    backlog = Backlog(warehouse, mart, [PAYMENTS])
-    if backlog.is_empty:
-        return 0
-    afresh = Marts(backlog).named(name)
-    if backlog.needs_rebuild:
-        mart.overwrite(afresh, backlog.marks)
-        return len(mart.commit.folders)
-
-    *keys, count, amount = afresh.columns
+    *keys, count, amount = mart.read([]).columns
 
     def totals(lines: DataFrame) -> DataFrame:
         return lines.groupBy(*keys).agg(F.sum(count).alias(count), money_total(amount).alias(amount))
 
-    signed = F.array(F.col("after").withField(count, F.lit(1)), F.col("before").withField(count, F.lit(-1)))
-    moves = (
-        backlog.changes(PAYMENTS, [*labels, "amount", counts.alias("counts")])
-        .select(F.inline(signed))
-        .where("counts")
-        .withColumn(amount, F.col(count) * F.col("amount"))
-    )
+    net = totals(moves.withColumns({count: F.col("sign"), amount: F.col("sign") * F.col("amount")}))
     corrections, parts = materialize_measuring(
-        totals(moves).where((F.col(count) != 0) | (F.col(amount) != 0)), F.collect_set(mart.part)
+        net.where((F.col(count) != 0) | (F.col(amount) != 0)), F.collect_set(mart.part)
     )
-    corrected = totals(mart.read_parts(parts).unionByName(corrections)).where(F.col(count) > 0)
-    mart.replace_parts(parts, corrected, backlog.marks)
+    mart.replace_parts(parts, totals(mart.read_parts(parts).unionByName(corrections)).where(F.col(count) > 0), notes)
     log.info("rewrote %d parts of %s", len(parts), mart.location)
     return len(parts)
 
 
-def _trips_with_changed_rides(backlog: Backlog) -> DataFrame:
-    """Trips that a changed ride left or joined, and trips that a payment with a changed yield has paid for."""
-    ride = [F.when(is_ride(), F.col("trip_id")).alias("trip_id"), "payment_txn_id", "onboarded_at"]
-    left_or_joined = backlog.changes(BOARDINGS, ride).select(
-        F.explode(F.array("before.trip_id", "after.trip_id")).alias("trip_id")
-    )
-    payments = materialize(
-        backlog.changes(PAYMENTS, [is_collected().alias("collected"), "amount"])
-        .where(F.col("before.collected") | F.col("after.collected"))
-        .select(F.col("id").alias("payment_txn_id"))
-    )
-    candidates = sift(rides(backlog.history(BOARDINGS)), payments, "payment_txn_id")
-    paid_for = having_key(candidates, payments, "payment_txn_id")
-    return stack([left_or_joined, paid_for.select("trip_id")]).dropna()
+def _update_payment_totals(
+    warehouse: Warehouse, mart: StoredTable, name: str, labels: Sequence[Column], counts: Column
+) -> int:
+    backlog = Backlog(warehouse, [PAYMENTS], mart)
+    if backlog.is_empty:
+        return 0
+    if backlog.needs_rebuild:
+        mart.overwrite(Marts(backlog).named(name), backlog.marks)
+        return len(mart.commit.folders)
+    moves = backlog.changes(PAYMENTS).where(counts).select(*labels, "amount", "sign")
+    return correct_totals(mart, moves, backlog.marks)
 
 
-def _passenger_revenue_of(backlog: Backlog, trips: DataFrame) -> DataFrame:
-    """`trip_passenger_revenue_summary` of some trips only, each of which `trips` holds once.
+def _touched_trips(backlog: Backlog) -> DataFrame:
+    """Trips that were edited, with each `trip_date` that they had, and trips whose rides or fares changed."""
 
-    A boarding that was ever on one of them is resolved with all its versions, since a later one may
-    have moved it away. The partial totals that this gives other trips are dropped at the end.
-    """
-    ever_aboard = sift(backlog.history(BOARDINGS), trips, "trip_id")
-    boardings = backlog.current_of(BOARDINGS, ever_aboard.select("id"))
-    payments = backlog.current_of(PAYMENTS, ever_aboard.select("payment_txn_id"))
-    return passengers.trip_passenger_revenue_summary(boardings, payments).join(trips.select("trip_id"), "trip_id")
+    def differing(changes: DataFrame, *watched: ColumnOrName) -> DataFrame:
+        return changes.groupBy(*watched).agg(F.sum("sign").alias("sign")).where(F.col("sign") != 0)
+
+    edited = differing(backlog.changes(TRIPS), *TRIPS.columns, business_date().alias("trip_date"))
+    left_or_joined = differing(backlog.changes(BOARDINGS).where(is_ride()), "trip_id", "payment_txn_id", "onboarded_at")
+    fares = differing(backlog.changes(PAYMENTS).where(is_collected()), F.col("id").alias("payment_txn_id"), "amount")
+    paid_for = _matching(rides(backlog.current(BOARDINGS)), fares, "payment_txn_id")
+    causes = [edited.selectExpr("id AS trip_id", "trip_date"), left_or_joined, paid_for]
+    return stack(causes).select("trip_id", "trip_date").distinct()
+
+
+def _matching(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """A semi-join before whose shuffle most other rows are dropped."""
+    return having_key(sift(rows, others, key), others, key)

@@ -1,24 +1,30 @@
-"""Make the marts readable by name in SQL."""
+"""Make the marts readable by name in SQL: live over the raw tables, or from stored tables."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.marts import MART_NAMES, Marts
+from farelake.functions import money_total
+from farelake.functions.numbers import MONEY_TOTAL
+from farelake.marts import MART_NAMES, Marts, views
 from farelake.operators.joins import stack
-from farelake.plans.incremental import update_base_marts
+from farelake.plans.incremental import update_all
+from farelake.plans.ledger import Ledger
 from farelake.quality.checks import validation_report
-from farelake.schemas import ENTITIES, MART_ENTITIES, Entity
+from farelake.schemas import BOARDINGS, MART_ENTITIES, PAYMENTS, Entity
 from farelake.session import map_concurrently
 from farelake.sources import RawFrames, RawTables, Warehouse, catalog
 
 log = logging.getLogger(__name__)
 
 REPORT_TABLE = "validation_report"
+AMOUNT_COLUMNS = ("total_amount", "total_revenue", "linked_trip_revenue")
 
 # An export stores these groups in turn, and then the rest. Only the first reads raw tables.
 EXPORT_ORDER = (
@@ -27,61 +33,87 @@ EXPORT_ORDER = (
 )
 
 
-def create_views(warehouse: Warehouse, entities: Sequence[Entity] = MART_ENTITIES) -> None:
-    """Create or replace a view for each mart, and `raw_<table>` and `current_<table>` beneath them.
+@dataclass(frozen=True)
+class Namespaces:
+    """The catalog databases in which readers find the raw tables and the marts."""
 
-    The views hold no rows, so later loads show in them at once. This session reads them by their bare
-    names, and the application's other sessions through the global temporary database.
-    """
-    live = RawFrames({each: warehouse.spark.table(warehouse.link(each)).drop(catalog.FOLDER) for each in entities})
-    marts = Marts(live)
-    views = {
-        **{entity.raw_name: live.history(entity) for entity in entities},
-        **{f"current_{entity.name}": live.current(entity) for entity in entities},
-        **{name: marts.named(name) for name in MART_NAMES},
-    }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-        rows.createOrReplaceGlobalTempView(name)
-    log.info("published %d marts over %s", len(MART_NAMES), warehouse.location)
+    raw: str = "raw"
+    marts: str = "marts"
 
 
-def publish_marts(warehouse: Warehouse) -> DataFrame:
-    """Create the views, run the validation checks through them, and store and return that report."""
-    create_views(warehouse)
-    return _stored_report(warehouse, warehouse.spark.table)
-
-
-def publish_raw(warehouse: Warehouse, database: str = "raw", entities: Sequence[Entity] = ENTITIES) -> None:
-    """Create the permanent views `<database>.<table>` of current rows and `<table>_history` of all versions.
+def publish_raw(warehouse: Warehouse, database: str = "raw", entities: Sequence[Entity] = MART_ENTITIES) -> None:
+    """Create the permanent views `<database>.<table>` of all versions and `current_<table>` of the latest ones.
 
     They follow every later load by an application that shares the metastore.
     """
-    warehouse.create_database(database)
-    for entity in entities:
+
+    def publish(entity: Entity) -> None:
         columns = ", ".join(map(catalog.quoted, entity.raw_schema.names))
         history = warehouse.link(entity)
         newest_first = f"PARTITION BY {entity.key} ORDER BY {entity.version_sql} DESC NULLS LAST, load_seq DESC"
         current = f"(SELECT *, row_number() OVER ({newest_first}) AS _recency FROM {history}) WHERE _recency = 1"
-        for name, rows in {f"{entity.name}_history": history, entity.name: current}.items():
-            view = catalog.quoted(database, name)
-            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {rows}")
+        for name, rows in {entity.name: history, f"current_{entity.name}": current}.items():
+            catalog.create_view(warehouse.spark, catalog.quoted(database, name), f"SELECT {columns} FROM {rows}")
+
+    warehouse.create_database(database)
+    map_concurrently(warehouse.spark, publish, entities)
+
+
+def publish_catalog(warehouse: Warehouse, names: Namespaces = Namespaces()) -> None:
+    """Create or replace the raw views, and over them a permanent view of each mart.
+
+    The views hold no rows, so later loads show in them at once. Readers need only SQL and the same metastore.
+    """
+    publish_raw(warehouse, names.raw)
+    _create_mart_views(warehouse, names.marts, _live_sources(names))
+    log.info("published %d marts over %s", len(MART_NAMES), warehouse.location)
+
+
+def publish_marts(warehouse: Warehouse, names: Namespaces = Namespaces()) -> DataFrame:
+    """`publish_catalog`, and then the `live_report`."""
+    publish_catalog(warehouse, names)
+    return live_report(warehouse, names)
 
 
-def export_marts(
-    raw: RawTables, warehouse: Warehouse, database: str = "marts", ready: Mapping[str, DataFrame] | None = None
-) -> None:
-    """Store every mart of `raw`, and point the permanent view `<database>.<mart>` at the stored rows.
+def live_report(warehouse: Warehouse, names: Namespaces = Namespaces()) -> DataFrame:
+    """Run the validation checks through the live views, and store and return that report.
 
-    This is how other applications that share the metastore read the marts, without resolving the raw
-    history in every dashboard query. All marts are stored before the first view moves. Those that are
-    `ready` are taken as they are.
+    Several checks start from the same few columns of the current boardings and payments. These are cached
+    meanwhile, and Spark puts them into the views' plans, so that each table is resolved once.
+    """
+    shared = {BOARDINGS: "boarding_lines", PAYMENTS: "payment_lines"}
+    records = {
+        entity: warehouse.spark.sql(views.statement(shared.get(entity, entity.name), _live_sources(names)))
+        for entity in MART_ENTITIES
+    }
+    cached = [records[entity].persist(StorageLevel.DISK_ONLY) for entity in shared]
+    try:
+        return _stored_report(warehouse, names.marts, records)
+    finally:
+        for rows in cached:
+            rows.unpersist()
+
+
+def create_session_views(tables: RawTables, entities: Sequence[Entity]) -> None:
+    """Name the marts, `raw_<table>` and `current_<table>` as they are now, for this session alone."""
+    marts = Marts(tables)
+    named = {
+        **{entity.raw_name: tables.history(entity) for entity in entities},
+        **{f"current_{entity.name}": tables.current(entity) for entity in entities},
+        **{name: marts.named(name) for name in MART_NAMES},
+    }
+    for name, rows in named.items():
+        rows.createOrReplaceTempView(name)
+
+
+def export_marts(raw: RawTables, warehouse: Warehouse, database: str = "marts") -> None:
+    """Store a whole copy of every mart of `raw`, and point the permanent view `<database>.<mart>` at it.
+
+    This hands the marts to readers who cannot reach the raw tables. All are stored before the first view moves.
     """
     tables = {name: warehouse.table(f"exports/{name}") for name in MART_NAMES}
     # Opened once and together, so that a load during the export shows in no mart rather than in some.
     marts = Marts(RawFrames({entity: raw.history(entity) for entity in MART_ENTITIES}))
-    for name, rows in (ready or {}).items():
-        marts.substitute(name, rows)
 
     def store(name: str) -> None:
         rows = tables[name].overwrite(marts.named(name))
@@ -92,37 +124,50 @@ def export_marts(
         for name in group:
             marts.substitute(name, tables[name].read())
     map_concurrently(warehouse.spark, store, set(MART_NAMES).difference(*EXPORT_ORDER))
-    warehouse.create_database(database)
-    for name, table in tables.items():
-        catalog.point_view(table, catalog.quoted(database, name))
+    _create_mart_views(warehouse, database, {name: catalog.scan_statement(table) for name, table in tables.items()})
 
 
 def export_updated_marts(warehouse: Warehouse, database: str = "marts") -> None:
-    """Export a warehouse's own marts, shuffling only the boardings and payments that recent loads touch.
+    """Correct a warehouse's stored marts from its latest loads, and point the permanent views at them.
 
-    The first export builds three stored marts in full. Later ones correct them, and derive the other ten
-    from them and from the much smaller tables of trips and routes.
+    Nothing is copied. A mart that is not stored itself is a projection, a small sum or a route lookup of one that is.
     """
-    pinned = warehouse.pinned(MART_ENTITIES)
-    export_marts(pinned, warehouse, database, ready=update_base_marts(pinned))
+    stored = {name: catalog.scan_statement(table) for name, table in update_all(warehouse).items()}
+    _create_mart_views(warehouse, database, stored | views.HALVES_OF_STORED)
 
 
 def exported_report(warehouse: Warehouse, database: str = "marts") -> DataFrame:
-    """Run the validation checks through the exported views, and store and return that report."""
-    return _stored_report(warehouse, lambda name: warehouse.spark.table(catalog.quoted(database, name)))
+    """Run the validation checks through the views of `export_updated_marts`, and store and return that report."""
+    return _stored_report(warehouse, database, {each: Ledger(warehouse, each).current.read() for each in MART_ENTITIES})
+
+
+def view_totals(spark: SparkSession, names: Mapping[str, str]) -> DataFrame:
+    """Per `label` of a view's name, the `row_count` that SQL finds there, and the sum of its `amount` if it has one."""
+
+    def totals(label: str) -> DataFrame:
+        rows = spark.sql(f"SELECT * FROM {names[label]}")
+        amount = next((money_total(name) for name in AMOUNT_COLUMNS if name in rows.columns), F.lit(None))
+        return rows.agg(F.lit(label), F.count("*"), amount.cast(MONEY_TOTAL)).toDF("label", "row_count", "amount")
 
+    return stack(map_concurrently(spark, totals, names))
 
-def _stored_report(warehouse: Warehouse, view: Callable[[str], DataFrame]) -> DataFrame:
-    checked = map(view, ["trip_operations_summary", "daily_revenue", "payment_status_summary"])
+
+def _live_sources(names: Namespaces) -> dict[str, str]:
+    return {each.name: f"SELECT * FROM {catalog.quoted(names.raw, f'current_{each.name}')}" for each in MART_ENTITIES}
+
+
+def _create_mart_views(warehouse: Warehouse, database: str, sources: Mapping[str, str]) -> None:
+    def create(name: str) -> None:
+        catalog.create_view(warehouse.spark, catalog.quoted(database, name), views.statement(name, sources))
+
+    warehouse.create_database(database)
+    map_concurrently(warehouse.spark, create, MART_NAMES)
+
+
+def _stored_report(warehouse: Warehouse, database: str, records: Mapping[Entity, DataFrame]) -> DataFrame:
+    names = ["trip_operations_summary", "daily_revenue", "payment_status_summary"]
+    checked = [warehouse.spark.table(catalog.quoted(database, name)) for name in names]
     report = warehouse.table(REPORT_TABLE)
-    report.overwrite(validation_report(warehouse, *checked))
+    report.overwrite(validation_report(records, *checked))
     log.info("stored the validation report at %s", report.location)
     return report.read().orderBy("check_name", F.desc("records"), "payment_status")
-
-
-def row_counts(marts: Mapping[str, DataFrame]) -> DataFrame:
-    """The number of rows that each of the named marts returns."""
-    return stack(
-        rows.agg(F.lit(name).alias("mart_name"), F.count("*").alias("row_count"))
-        for name, rows in marts.items()
-    )

@@ -3,8 +3,7 @@
 Each works on its own copy of the raw tables, with the default cutoff, and returns what it stored.
 """
 
-from datetime import datetime
-from uuid import uuid4
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +11,10 @@ from pyspark.sql import functions as F
 from farelake.defaults import CUTOFF, SNAPSHOT_TIME
 from farelake.marts import MART_NAMES
 from farelake.operators.joins import stack
-from farelake.plans import dimensions, extract, incremental, maintenance, publish, validation
+from farelake.plans import dimensions, extract, facts, incremental, maintenance, publish, retention, validation
 from farelake.plans.drill import restart_drill
 from farelake.plans.refresh import refresh
-from farelake.plans.sandbox import empty_warehouse, warehouse_copy
+from farelake.plans.sandbox import empty_warehouse, trial_namespaces, unused_namespaces, warehouse_copy
 from farelake.schemas import (
     BOARDINGS,
     BUSES,
@@ -27,7 +26,9 @@ from farelake.schemas import (
     TRIPS,
     Entity,
 )
-from farelake.sources import TableFolder
+from farelake.scratch import scratch_folder
+from farelake.session import set_where_unset, single_machine_settings
+from farelake.sources import TableFolder, Warehouse
 
 # A cutoff after the snapshot, at which only the tables that are loaded whole bring rows.
 LATER_CUTOFF = datetime(2026, 6, 1)
@@ -39,8 +40,15 @@ def _extracted(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:
     return extract.extract(folder, warehouse, [entity], CUTOFF, SNAPSHOT_TIME).rows(warehouse, entity)
 
 
-def _unused_database() -> str:
-    return f"marts_{uuid4().hex}"
+def _rows_per_mart(spark: SparkSession, database: str) -> DataFrame:
+    totals = publish.view_totals(spark, {name: f"{database}.{name}" for name in MART_NAMES})
+    return totals.select(F.col("label").alias("mart_name"), "row_count")
+
+
+def _fresh_session(spark: SparkSession) -> SparkSession:
+    session = spark.newSession()
+    set_where_unset(session, single_machine_settings(session))
+    return session
 
 
 def extract_boarding_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,32 +79,77 @@ def extract_buses(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, publish and validate; returns the validation report."""
     folder = TableFolder(spark, data_dir)
-    return refresh(folder, warehouse_copy(folder, *MART_ENTITIES), CUTOFF, SNAPSHOT_TIME).report
+    with trial_namespaces(spark) as names:
+        return refresh(folder, warehouse_copy(folder, *MART_ENTITIES), CUTOFF, SNAPSHOT_TIME, names=names).report
 
 
 def warehouse_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break a refresh after two appends and run it again; returns the published daily operations."""
     folder = TableFolder(spark, data_dir)
-    restart_drill(folder, warehouse_copy(folder, *MART_ENTITIES), CUTOFF, SNAPSHOT_TIME)
-    return spark.sql("SELECT * FROM daily_operations_summary")
+    with trial_namespaces(spark) as names:
+        restart_drill(folder, warehouse_copy(folder, *MART_ENTITIES), CUTOFF, SNAPSHOT_TIME, names)
+        return spark.sql(f"SELECT * FROM {names.marts}.daily_operations_summary")
 
 
 def publish_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the mart views without loading; returns the rows that SQL finds under each name."""
-    publish.publish_marts(warehouse_copy(TableFolder(spark, data_dir), *MART_ENTITIES))
-    return publish.row_counts({name: spark.sql(f"SELECT * FROM {name}") for name in MART_NAMES})
+    """Publish the permanent mart views without loading; returns the rows that SQL finds under each name."""
+    with trial_namespaces(spark) as names:
+        publish.publish_marts(warehouse_copy(TableFolder(spark, data_dir), *MART_ENTITIES), names)
+        return _rows_per_mart(spark, names.marts)
+
+
+def live_warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up `raw` and `marts` once and load; returns what fresh sessions find under each name before and after."""
+    folder = TableFolder(spark, data_dir)
+    warehouse = warehouse_copy(folder, *MART_ENTITIES)
+    with trial_namespaces(spark) as names:
+        views = {f"raw.{entity.name}": f"{names.raw}.{entity.name}" for entity in MART_ENTITIES}
+        views |= {f"marts.{name}": f"{names.marts}.{name}" for name in MART_NAMES}
+        publish.publish_catalog(warehouse, names)
+        before = {label: rows for label, rows, _ in publish.view_totals(_fresh_session(spark), views).collect()}
+        extract.extract(folder, warehouse, MART_ENTITIES, CUTOFF, SNAPSHOT_TIME)
+        reader = _fresh_session(spark)
+        after = publish.view_totals(reader, views).collect()
+        publish.live_report(Warehouse(reader, warehouse.location), names)
+    return spark.createDataFrame(
+        [(label, before[label], rows, amount) for label, rows, amount in after],
+        "object_name string, rows_before bigint, rows_after bigint, amount_after decimal(28,2)",
+    )
+
+
+def boarding_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every ride with its trip, route, bus and share of its payment; returns the table as SQL finds it."""
+    with trial_namespaces(spark) as names:
+        return facts.store_boarding_facts(TableFolder(spark, data_dir), empty_warehouse(spark), names.marts)
+
+
+def expire_rider_details(spark: SparkSession, data_dir: str, retention_days: float = 30.0) -> DataFrame:
+    """Blank the names and accounts of old records; returns what each stored version then holds of them."""
+    home = scratch_folder(spark, "warehouse")
+    warehouse = Warehouse(spark, home.path)
+    extract.import_history(TableFolder(spark, data_dir), warehouse, list(retention.RIDER_DETAILS))
+    for expiry in retention.expire_rider_details(warehouse, timedelta(days=retention_days), SNAPSHOT_TIME):
+        # This run wrote the whole copy, so it may also remove the files that it superseded.
+        for path in expiry.superseded_folders:
+            home.discard(path.removeprefix(f"{warehouse.location}/"))
+    stored = stack(
+        warehouse.history(entity).select(F.lit(entity.raw_name).alias("table_name"), "id", "load_seq", *details)
+        for entity, details in retention.RIDER_DETAILS.items()
+    )
+    counted = stored.groupBy(*stored.columns).agg(F.count("*").alias("copies"))
+    return counted.select("table_name", "id", "load_seq", "copies", "user_id", "passenger_name")
 
 
 def export_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the marts behind permanent views in a new database; returns the rows found under each name."""
-    database = _unused_database()
+    database = unused_namespaces().marts
     publish.export_marts(TableFolder(spark, data_dir), empty_warehouse(spark), database)
-    return publish.row_counts({name: spark.table(f"{database}.{name}") for name in MART_NAMES})
+    return _rows_per_mart(spark, database)
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export all marts, then refresh them from only the rows that changed; returns the validation report."""
-    folder, database = TableFolder(spark, data_dir), _unused_database()
+    folder, database = TableFolder(spark, data_dir), unused_namespaces().marts
     warehouse = warehouse_copy(folder, *MART_ENTITIES)
     publish.export_updated_marts(warehouse, database)
     return refresh(folder, warehouse, CUTOFF, SNAPSHOT_TIME, only_changes=True, export_to=database).report

@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from farelake.plans.extract import Cutoffs, Load, extract
-from farelake.plans.publish import export_updated_marts, exported_report, publish_marts
+from farelake.plans.publish import Namespaces, export_updated_marts, exported_report, publish_marts
 from farelake.schemas import MART_ENTITIES, Entity
 from farelake.sources import Source, Warehouse
 
@@ -33,6 +33,7 @@ def refresh(
     entities: Sequence[Entity] = MART_ENTITIES,
     *,
     only_changes: bool = False,
+    names: Namespaces = Namespaces(),
     export_to: str | None = None,
 ) -> Refresh:
     """Load the tables that the marts read, recreate the marts and validate them.
@@ -40,7 +41,7 @@ def refresh(
     The first error ends the run, before anything is published. To recover, run it again: appends are
     all or nothing, and those that did finish are superseded by the same rows under the next load number.
 
-    The marts are views over the raw tables, or with `export_to` stored tables in that database. The
+    The marts are live views under `names`, or with `export_to` views of stored tables in that database. The
     latter suits a large warehouse, because only what the load changed is worked out again.
     """
     try:
@@ -49,7 +50,7 @@ def refresh(
             export_updated_marts(warehouse, export_to)
             report = exported_report(warehouse, export_to)
         else:
-            report = publish_marts(warehouse)
+            report = publish_marts(warehouse, names)
     except Exception:
         log.error("the refresh of %s failed", warehouse.location)
         raise

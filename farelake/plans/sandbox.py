@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 from farelake.plans.extract import import_history
+from farelake.plans.publish import Namespaces
 from farelake.schemas import Entity
 from farelake.scratch import scratch_path
-from farelake.sources import TableFolder, Warehouse
+from farelake.sources import TableFolder, Warehouse, catalog
+
+_usual_names_taken = Lock()
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
@@ -20,3 +28,15 @@ def warehouse_copy(folder: TableFolder, *entities: Entity) -> Warehouse:
     warehouse = empty_warehouse(folder.spark)
     import_history(folder, warehouse, entities)
     return warehouse
+
+
+def unused_namespaces() -> Namespaces:
+    suffix = uuid4().hex
+    return Namespaces(f"raw_{suffix}", f"marts_{suffix}")
+
+
+@contextmanager
+def trial_namespaces(spark: SparkSession) -> Iterator[Namespaces]:
+    """`raw` and `marts`, for one trial at a time. In a metastore those are the real ones, and others are taken."""
+    with _usual_names_taken:
+        yield unused_namespaces() if catalog.is_shared(spark) else Namespaces()

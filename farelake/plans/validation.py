@@ -14,7 +14,6 @@ from farelake.schemas import PAYMENTS
 from farelake.scratch import materialize_measuring
 from farelake.sources import Source, Warehouse
 from farelake.sources.base import changed_since
-from farelake.sources.upsert import upsert
 
 log = logging.getLogger(__name__)
 
@@ -55,13 +54,14 @@ def validated_payment_load(
     """Append the sound payments to the raw table, and keep the others unchanged in the quarantine table.
 
     The source is read once, so a row that changes meanwhile cannot end up in both tables or in neither.
+    Every run judges all payments and replaces the quarantine, which thus releases those that were corrected.
     """
     outcome = F.col("outcome")
     checked, counts = materialize_measuring(
         with_verdict(source.read(PAYMENTS), cutoff),
         F.struct(*(F.count_if(outcome == name).alias(name) for name in OUTCOMES)),
     )
-    upsert(warehouse.table(QUARANTINE_TABLE), checked.where(outcome == "quarantined").drop("outcome"), ["id"])
     append_load(warehouse, {PAYMENTS: checked.where(outcome == "loaded")}, run_time)
+    warehouse.table(QUARANTINE_TABLE).overwrite(checked.where(outcome == "quarantined").drop("outcome"))
     log.info("payments per outcome: %s", counts.asDict())
     return ValidatedLoad(checked.select("id", "outcome", "reason"), counts.asDict())

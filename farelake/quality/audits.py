@@ -5,14 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from farelake.functions import MICROS_PER_HOUR, ZERO_UUID, count_total, micros_between
+from farelake.functions import ZERO_UUID, count_total
 from farelake.operators.joins import lookup, stack
-from farelake.operators.ordered import OrderedGroups, max_before
-from farelake.operators.versions import most_loads
+from farelake.operators.versions import fingerprint
 from farelake.records import last_change
 from farelake.schemas import (
     BOARDINGS,
@@ -26,6 +25,7 @@ from farelake.schemas import (
     Entity,
 )
 from farelake.sources import RawTables, Source
+from farelake.sources.base import reaches
 
 OVERLAP_CHOICES_HOURS = (0, 1, 6, 24, 48, 96, 168)
 
@@ -67,6 +67,11 @@ def source_warehouse_reconciliation(
     return stack(reconcile(source.read(entity), tables.current(entity), entity) for entity in entities)
 
 
+def _earlier_loads(*keys: str):
+    """Over rows that are unique in `keys` and load number, so that a window has at most one row per load."""
+    return Window.partitionBy(*keys).orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
+
+
 def raw_load_audit(tables: RawTables, entities: Sequence[Entity] = ENTITIES) -> DataFrame:
     """What each load brought: new keys, and versions newer than, equal to or older than those held."""
     rows = stack(
@@ -80,11 +85,10 @@ def raw_load_audit(tables: RawTables, entities: Sequence[Entity] = ENTITIES) ->
         for entity in entities
     )
     deliveries = rows.groupBy("table_name", "key", "load_seq", "version").agg(F.count("*").alias("copies"))
-    by_key = OrderedGroups.of(deliveries, ["key", "table_name"], ["load_seq"], at_most=most_loads(rows))
     version, held = F.col("version"), F.col("held")
     return (
-        by_key.scan(held=max_before("version"))
-        .rows.groupBy("table_name", "load_seq")
+        deliveries.withColumn("held", F.max("version").over(_earlier_loads("key", "table_name")))
+        .groupBy("table_name", "load_seq")
         .agg(
             F.sum("copies").alias("row_count"),
             F.sum(F.col("copies") - 1).alias("repeated_rows"),
@@ -101,25 +105,34 @@ def extract_overlap_audit(
 ) -> DataFrame:
     """Per table and choice of overlap, the past changes that an incremental extract would have missed.
 
-    A change is missed if, when it first arrived, it lay more than the overlap behind the newest change
-    of all earlier loads.
+    A change is a record's content when it first arrives, so a correction that keeps its timestamps is one too.
+    It is missed if it fails its table's own cutoff rule, the cutoff being the overlap before the newest change of
+    all earlier loads. `undated_changes` have no timestamp, and are among the missed ones under any overlap.
+    Times after `run_time` are clock errors: they pass every cutoff, and move none.
     """
-    changes = stack(
-        tables.history(entity).select(
-            F.lit(entity.raw_name).alias("table_name"), "id", "load_seq", last_change(run_time).alias("time")
-        )
-        for entity in TRAFFIC_ENTITIES
-    )
-    arrivals = changes.dropna().groupBy("table_name", "id", "time").agg(F.min("load_seq").alias("load_seq"))
-    loads = arrivals.groupBy("table_name", "load_seq").agg(F.max("time").alias("newest"))
-    by_table = OrderedGroups.of(loads, ["table_name"], ["load_seq"], at_most=most_loads(changes))
-    marks = by_table.scan(mark=max_before("newest")).rows
-    lateness = micros_between("time", "mark")
+
+    def changes_of(entity: Entity) -> DataFrame:
+        times = F.greatest("created_at", "updated_at").alias("time"), last_change(run_time).alias("sound_time")
+        changes = tables.history(entity).groupBy(entity.key, fingerprint(entity), *times)
+        first_loads = changes.agg(F.min("load_seq").alias("load_seq"))
+        return first_loads.select(F.lit(entity.raw_name).alias("table_name"), "load_seq", "time", "sound_time")
+
+    arrivals = stack(map(changes_of, TRAFFIC_ENTITIES))
+    loads = arrivals.groupBy("table_name", "load_seq").agg(F.max("sound_time").alias("newest"))
+    marks = loads.withColumn("mark", F.max("newest").over(_earlier_loads("table_name")))
+    time = F.col("time")
+
+    def missed(hours: int) -> Column:
+        cutoff = F.col("mark") - F.make_dt_interval(hours=F.lit(hours))
+        caught = (F.when(F.col("table_name") == each.raw_name, reaches(time, each, cutoff)) for each in TRAFFIC_ENTITIES)
+        return time.isNull() | ~F.coalesce(*caught)
+
     outcomes = [
         F.struct(
             F.lit(hours).alias("overlap_hours"),
             F.count("*").alias("changes"),
-            F.count_if(lateness > hours * MICROS_PER_HOUR).alias("missed_changes"),
+            F.count_if(missed(hours)).alias("missed_changes"),
+            F.count_if(time.isNull()).alias("undated_changes"),
         )
         for hours in overlap_hours
     ]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +30,11 @@ def check_source_counts(source: Source, entities: Sequence[Entity] = ENTITIES) -
 
 def check_raw_counts(tables: RawTables, entities: Sequence[Entity] = MART_ENTITIES) -> DataFrame:
     """The number of current records per raw table. Each key has one, so only the keys are read."""
-    return stack(_named(each.raw_name, tables.keys(each).agg(F.count("*").alias("records"))) for each in entities)
+    return _record_counts({entity: tables.keys(entity) for entity in entities})
+
+
+def _record_counts(records: Mapping[Entity, DataFrame]) -> DataFrame:
+    return stack(_named(entity.raw_name, rows.agg(F.count("*").alias("records"))) for entity, rows in records.items())
 
 
 def check_trip_operations(trip_operations: DataFrame) -> DataFrame:
@@ -55,9 +59,9 @@ def check_payment_status(statuses: DataFrame) -> DataFrame:
 
 
 def validation_report(
-    tables: RawTables, trip_operations: DataFrame, daily_revenue: DataFrame, statuses: DataFrame
+    records: Mapping[Entity, DataFrame], trip_operations: DataFrame, daily_revenue: DataFrame, statuses: DataFrame
 ) -> DataFrame:
-    """The four checks of a refresh in one table; a figure that a check lacks is null."""
+    """The four checks of a refresh in one table, given a row per current record. A figure that a check lacks is null."""
     common_names = {
         "trip_rows": "records",
         "transaction_count": "records",
@@ -66,7 +70,7 @@ def validation_report(
         "total_amount": "amount",
     }
     checks = [
-        check_raw_counts(tables),
+        _record_counts(records),
         check_trip_operations(trip_operations),
         check_daily_revenue(daily_revenue),
         check_payment_status(statuses),

@@ -1,6 +1,6 @@
 """The checks and audits over the tables at a location."""
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,7 +8,13 @@ from farelake.defaults import SNAPSHOT_TIME
 from farelake.marts import Marts
 from farelake.marts import queries as marts
 from farelake.quality import audits, checks, volumes
-from farelake.sources import TableFolder, raw_tables
+from farelake.sources import RawTables, TableFolder, raw_tables
+
+
+def _as_of(spark: SparkSession, data_dir: str, run_time: datetime | None) -> tuple[RawTables, datetime]:
+    """Unless a time is given, a warehouse is audited as of now, and a folder of snapshots as of when it was read."""
+    tables = raw_tables(spark, data_dir)
+    return tables, run_time or (SNAPSHOT_TIME if isinstance(tables, TableFolder) else datetime.now(UTC))
 
 
 def check_source_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,14 +58,14 @@ def raw_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.raw_load_audit(raw_tables(spark, data_dir))
 
 
-def extract_overlap_audit(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+def extract_overlap_audit(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """How far back an incremental extract must reach to catch the rows that arrive late."""
-    return audits.extract_overlap_audit(raw_tables(spark, data_dir), run_time)
+    return audits.extract_overlap_audit(*_as_of(spark, data_dir, run_time))
 
 
-def daily_volume_audit(spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME) -> DataFrame:
+def daily_volume_audit(spark: SparkSession, data_dir: str, run_time: datetime | None = None) -> DataFrame:
     """Days for which the warehouse holds far fewer or more records than usual, or none."""
-    return volumes.daily_volume_audit(raw_tables(spark, data_dir), run_time)
+    return volumes.daily_volume_audit(*_as_of(spark, data_dir, run_time))
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

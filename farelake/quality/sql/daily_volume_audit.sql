@@ -1,24 +1,36 @@
-WITH created AS (
-    SELECT 'raw_boarding_records' AS table_name, coalesce(created_at, updated_at)::DATE AS day
-    FROM {current_boarding_records}
-    UNION ALL SELECT 'raw_payment_transactions', coalesce(created_at, updated_at)::DATE
-    FROM {current_payment_transactions}
-    UNION ALL SELECT 'raw_trips', coalesce(created_at, updated_at)::DATE FROM {current_trips}
+WITH stored AS (
+    SELECT 'raw_boarding_records' AS table_name, id, coalesce(latest.created_at, latest.updated_at)::DATE AS day
+    FROM {current_boarding_records} AS latest JOIN raw_boarding_records USING (id)
+    UNION ALL SELECT 'raw_payment_transactions', id, coalesce(latest.created_at, latest.updated_at)::DATE
+    FROM {current_payment_transactions} AS latest JOIN raw_payment_transactions USING (id)
+    UNION ALL SELECT 'raw_trips', id, coalesce(latest.created_at, latest.updated_at)::DATE
+    FROM {current_trips} AS latest JOIN raw_trips USING (id)
 ),
-days AS (SELECT table_name, day, count(*) AS total FROM created WHERE day < DATE '2026-05-18' GROUP BY ALL),
-due AS (SELECT DISTINCT table_name, day + unnest([0, 7, 14, 21, 28]) AS created_on FROM days),
-compared AS (
-    SELECT *,
-        coalesce((SELECT total FROM days WHERE table_name = due.table_name AND day = created_on), 0) AS records,
-        (SELECT median(total) FROM days WHERE table_name = due.table_name AND created_on - day IN (7, 14, 21, 28))
-            AS usual_records
-    FROM due WHERE created_on < DATE '2026-05-18'
+days AS (
+    SELECT table_name, day, count(DISTINCT id) AS ids, count(*) AS versions
+    FROM stored WHERE day < DATE '2026-05-18' GROUP BY ALL
+),
+due AS (
+    SELECT table_name, min(day) + unnest(range(DATE '2026-05-18' - min(day)))::INTEGER AS created_on
+    FROM days GROUP BY table_name
+),
+usual AS (
+    SELECT table_name, created_on, median(ids) AS usual_records, median(versions / ids) AS usual_rows_per_record
+    FROM (
+        FROM due JOIN days USING (table_name) WHERE day < created_on AND (created_on - day) % 7 = 0
+        QUALIFY row_number() OVER (PARTITION BY table_name, created_on ORDER BY day DESC) <= 4
+    )
+    GROUP BY ALL
 )
-SELECT *, CASE
-    WHEN usual_records IS NULL THEN 'new'
-    WHEN records = 0 THEN 'missing'
-    WHEN records < usual_records / 2 THEN 'low'
-    WHEN records > usual_records * 2 THEN 'high'
-    ELSE 'normal'
-END AS verdict
-FROM compared
+SELECT table_name, created_on, coalesce(ids, 0) AS records, coalesce(versions, 0) AS stored_rows,
+    usual_records, usual_rows_per_record,
+    CASE
+        WHEN ids IS NULL THEN 'missing'
+        WHEN usual_records IS NULL THEN 'new'
+        WHEN versions / ids >= usual_rows_per_record + 0.75 THEN 'doubled'
+        WHEN ids < usual_records / 2 THEN 'low'
+        WHEN ids > usual_records * 2 THEN 'high'
+        ELSE 'normal'
+    END AS verdict
+FROM due LEFT JOIN (SELECT * RENAME (day AS created_on) FROM days) USING (table_name, created_on)
+LEFT JOIN usual USING (table_name, created_on)

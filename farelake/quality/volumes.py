@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions import count_total, time_literal
+from farelake.functions import time_literal
 from farelake.operators.joins import stack
+from farelake.operators.versions import recency
 from farelake.schemas import TRAFFIC_ENTITIES, Entity
 from farelake.sources import RawTables
 
+# Storing a day once more adds one row per record. A little less is enough to suspect it.
+DOUBLED_ROWS_PER_RECORD = 0.75
+
 
 def daily_volume_audit(
     tables: RawTables,
@@ -21,33 +25,53 @@ def daily_volume_audit(
     tolerance: float = 2.0,
     entities: Sequence[Entity] = TRAFFIC_ENTITIES,
 ) -> DataFrame:
-    """Per table and finished day, the current records created on it against the usual number.
+    """Per table and day, the `records` created on it and their `stored_rows`, against what is usual.
 
-    Usual is the median of the same weekday, over those of the last `weeks` that had records. The
-    `verdict` is `missing` without any, `low` or `high` beyond a factor of `tolerance`, `new` where
-    nothing is usual yet, and otherwise `normal`.
+    Every day has a row, from the table's first record to the day before `run_time`. Usual is the median of the
+    last `weeks` such weekdays that had records, however long ago. The `verdict` is the first that applies: `missing`
+    without records, `new` where nothing is usual yet, `doubled` with about one more row per record than usual,
+    `low` or `high` beyond a factor of `tolerance`, and `normal`. A window holds one row per calendar week.
     """
-    created = F.coalesce("created_at", "updated_at").cast("date")
-    days = stack(
-        tables.current(entity).groupBy(F.lit(entity.raw_name).alias("table_name"), created.alias("day")).count()
-        for entity in entities
+
+    def records_of(entity: Entity) -> DataFrame:
+        created = F.max_by(F.coalesce("created_at", "updated_at").cast("date"), recency(entity))
+        per_key = tables.history(entity).groupBy(entity.key).agg(created.alias("created_on"), F.count("*").alias("rows"))
+        return per_key.select(F.lit(entity.raw_name).alias("table_name"), "created_on", "rows")
+
+    today = time_literal(run_time).cast("date")
+    days = (
+        stack(map(records_of, entities))
+        .where(F.col("created_on") < today)
+        .groupBy("table_name", "created_on")
+        .agg(F.count("*").alias("records"), F.sum("rows").alias("stored_rows"))
+    )
+    # Each day with records also stands in for the empty ones up to the next.
+    next_day = F.coalesce(F.lead("created_on").over(Window.partitionBy("table_name").orderBy("created_on")), today)
+    calendar = (
+        days.withColumn("empty_days", F.datediff(next_day, "created_on") - 1)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), "empty_days")))
+        .select(
+            "table_name",
+            F.date_add("created_on", F.col("later")).alias("created_on"),
+            *(F.when(F.col("later") == 0, F.col(name)).otherwise(0).alias(name) for name in ("records", "stored_rows")),
+        )
     )
-    # Each day's count is also offered to the weeks after it, which gives the empty days their rows.
-    age, records, usual = F.col("age"), F.col("records"), F.col("usual_records")
+
+    records, usual = F.col("records"), F.col("usual_records")
+    rows_per_record = F.try_divide("stored_rows", records)
+    weekday = ["table_name", F.weekday("created_on")]
+    filled_weeks = Window.partitionBy(*weekday, records > 0).orderBy("created_on").rowsBetween(1 - weeks, 0)
+    earlier_weeks = Window.partitionBy(*weekday).orderBy("created_on").rowsBetween(Window.unboundedPreceding, -1)
+    for name, measure in {"usual_records": records, "usual_rows_per_record": rows_per_record}.items():
+        recent = F.sort_array(F.collect_list(F.when(records > 0, measure)).over(filled_weeks))
+        median = F.expr(f"(get({name}, int((size({name}) - 1) / 2)) + get({name}, int(size({name}) / 2))) / 2")
+        calendar = calendar.withColumn(name, recent).withColumn(name, F.last(median, True).over(earlier_weeks))
     verdict = (
-        F.when(usual.isNull(), "new")
-        .when(records == 0, "missing")
+        F.when(records == 0, "missing")
+        .when(usual.isNull(), "new")
+        .when(rows_per_record >= F.col("usual_rows_per_record") + DOUBLED_ROWS_PER_RECORD, "doubled")
         .when(records * tolerance < usual, "low")
         .when(records > usual * tolerance, "high")
         .otherwise("normal")
     )
-    return (
-        days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-        .groupBy("table_name", F.date_add("day", age * 7).alias("created_on"))
-        .agg(
-            count_total(F.when(age == 0, F.col("count"))).alias("records"),
-            F.median(F.when(age > 0, F.col("count"))).alias("usual_records"),
-        )
-        .where(F.col("created_on") < time_literal(run_time).cast("date"))
-        .withColumn("verdict", verdict)
-    )
+    return calendar.withColumn("verdict", verdict)

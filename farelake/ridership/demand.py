@@ -44,17 +44,19 @@ def origin_destination_matrix(boardings: DataFrame) -> DataFrame:
     )
 
 
-def route_stages(routes: DataFrame) -> DataFrame:
-    """The stages of each route that is not deleted, with `position` from 1. Bad JSON gives no stages."""
+def route_stage_lists(routes: DataFrame) -> DataFrame:
+    """The `stages` of each route that is not deleted, without null entries. Bad JSON gives null."""
     # The parser ignores whatever follows a complete value; inside an outer array it has to read on.
     wrapped = F.concat(F.lit("["), "stage_ids", F.lit(",[]]"))
     parsed = F.from_json(wrapped, "array<array<string>>", {"allowSingleQuotes": "false"})
     stages = F.array_compact(F.when(F.size(parsed) == 2, F.get(parsed, 0)))
-    return (
-        routes.where(F.col("deleted_at").isNull())
-        .select("route_id", F.posexplode(stages).alias("position", "stage_id"))
-        .withColumn("position", F.col("position") + 1)
-    )
+    return routes.where(F.col("deleted_at").isNull()).select("route_id", stages.alias("stages"))
+
+
+def route_stages(routes: DataFrame) -> DataFrame:
+    """One row per entry of the `route_stage_lists`, with `position` from 1."""
+    listed = route_stage_lists(routes).select("route_id", F.posexplode("stages").alias("position", "stage_id"))
+    return listed.withColumn("position", F.col("position") + 1)
 
 
 def route_segment_load(routes: DataFrame, trips: DataFrame, boardings: DataFrame) -> DataFrame:

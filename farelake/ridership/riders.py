@@ -3,13 +3,19 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions import is_real, seconds_between, week_start
+from farelake.functions import count_total, is_real, seconds_between, week_start
+from farelake.operators.joins import lookup
 from farelake.operators.ordered import OrderedGroups, previous, scan_groups, sum_before
 from farelake.records import account_rides, with_trip
+from farelake.scratch import materialize_measuring
 
 # The longest wait between two rides of one journey.
 TRANSFER_SECONDS = 45 * 60
 
+# One person does not take more trips than this in a day, nor both this share of a network's rides and this many.
+MAX_DAILY_TRIPS = 20
+MAX_RIDE_SHARE, TELLING_RIDES = 0.05, 50
+
 
 def rider_journeys(boardings: DataFrame, transfer_seconds: float = TRANSFER_SECONDS) -> DataFrame:
     """Each rider's rides chained into journeys. A ride without a sound tap-off ends when it began."""
@@ -48,13 +54,26 @@ def rider_journeys(boardings: DataFrame, transfer_seconds: float = TRANSFER_SECO
     )
 
 
+def shared_accounts(boardings: DataFrame) -> DataFrame:
+    """The `user_id` of accounts that ride too much to be one person, such as the one for walk-in passengers."""
+    days = account_rides(boardings).groupBy("user_id", F.col("onboarded_at").cast("date"))
+    accounts = (
+        days.agg(F.count("*").alias("rides"), F.count_distinct("trip_id").alias("trips"))
+        .groupBy("user_id")
+        .agg(F.sum("rides").alias("rides"), F.max("trips").alias("busiest_day"))
+    )
+    accounts, all_rides = materialize_measuring(accounts, count_total("rides"))
+    too_many = F.col("rides") > max(MAX_RIDE_SHARE * all_rides, TELLING_RIDES)
+    return accounts.where(too_many | (F.col("busiest_day") > MAX_DAILY_TRIPS)).select("user_id")
+
+
 def route_transfer_flows(
     boardings: DataFrame, trips: DataFrame, transfer_seconds: float = TRANSFER_SECONDS
 ) -> DataFrame:
     """Changes from one route to another: how many, by how many accounts, and after how long a wait.
 
-    A change is a rider's next ride, on another route, begun soon after they tapped off. Many `transfers`
-    by few `riders` point to a shared account rather than to a connection worth timetabling.
+    A change is a rider's next ride, on another route, begun soon after they tapped off. On one of the
+    `shared_accounts` the next ride may be a stranger's, so those count only as `shared_account_transfers`.
     """
     legs = with_trip(account_rides(boardings), trips, "route_id").select(
         "user_id", "onboarded_at", "id", "route_id", "alighted_at"
@@ -64,13 +83,16 @@ def route_transfer_flows(
     )
     left, joined = F.col("before.route_id"), F.col("route_id")
     wait = seconds_between("before.alighted_at", "onboarded_at")
+    changes = chained.where(is_real(left) & is_real(joined) & (left != joined) & wait.between(0, transfer_seconds))
+    personal = F.col("shared").isNull()
     return (
-        chained.where(is_real(left) & is_real(joined) & (left != joined) & wait.between(0, transfer_seconds))
+        lookup(changes, shared_accounts(boardings).withColumn("shared", F.lit(True)), "user_id")
         .groupBy(left.alias("from_route_id"), joined.alias("to_route_id"))
         .agg(
-            F.count("*").alias("transfers"),
-            F.count_distinct("user_id").alias("riders"),
-            F.avg(wait).alias("mean_wait_seconds"),
+            F.count_if(personal).alias("transfers"),
+            F.count_distinct(F.when(personal, F.col("user_id"))).alias("riders"),
+            F.avg(F.when(personal, wait)).alias("mean_wait_seconds"),
+            F.count("shared").alias("shared_account_transfers"),
         )
     )
 

@@ -31,14 +31,16 @@ class Extraction(Enum):
 class Entity:
     """A source table and the append-only raw table that keeps its history.
 
-    The first field is the key. `flattened` names the columns that the source may hold as enums, lists
-    or points, and that the warehouse stores as text. A `stamped` entity gets a `version_ts` when loaded.
+    The first field is the key. The warehouse stores the source's `enums` as their text, and its `lists`
+    and `points` as JSON text. A `stamped` entity gets a `version_ts` when loaded.
     """
 
     name: str
     fields: Mapping[str, T.DataType]
     extraction: Extraction
-    flattened: tuple[str, ...] = ()
+    enums: tuple[str, ...] = ()
+    lists: tuple[str, ...] = ()
+    points: tuple[str, ...] = ()
     stamped: bool = True
 
     def __repr__(self) -> str:
@@ -52,6 +54,10 @@ class Entity:
     def columns(self) -> list[str]:
         return list(self.fields)
 
+    @property
+    def flattened(self) -> tuple[str, ...]:
+        return (*self.enums, *self.lists, *self.points)
+
     @property
     def key(self) -> str:
         return self.columns[0]
@@ -145,7 +151,7 @@ TRIPS = Entity(
         franchise_id=UUID,
     ),
     Extraction.FROM_CUTOFF,
-    flattened=("status", "direction", "billing_method"),
+    enums=("status", "direction", "billing_method"),
 )
 
 ROUTES = Entity(
@@ -175,7 +181,9 @@ ROUTES = Entity(
         franchise_id=UUID,
     ),
     Extraction.SNAPSHOT,
-    flattened=("stage_ids", "start_coordinates", "end_coordinates"),
+    enums=("deployment_type", "status"),
+    lists=("stage_ids",),
+    points=("start_coordinates", "end_coordinates"),
 )
 
 BUSES = Entity(
@@ -197,7 +205,7 @@ BUSES = Entity(
         franchise_id=UUID,
     ),
     Extraction.SNAPSHOT,
-    flattened=("status",),
+    enums=("status",),
 )
 
 # The tables that grow with traffic, those that the marts read, and all of them; each in load order.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -20,19 +21,28 @@ _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the session names for checkpoints. Only a local session may go without one."""
+    """The folder that the session names for checkpoints.
+
+    Only a local session may go without one. It gets a temporary folder, which lasts as long as the process.
+    """
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
     if not runs_locally(spark):
         raise ConfigurationError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="farelake-"))
+    own_folder = tempfile.TemporaryDirectory(prefix="farelake-", ignore_cleanup_errors=True)
+    atexit.register(own_folder.cleanup)
+    spark.sparkContext.setCheckpointDir(own_folder.name)
     return spark.sparkContext.getCheckpointDir()
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> NewFolder:
+    """An unused folder in the shared one."""
+    return NewFolder(spark, _scope.get() or shared_folder(spark), f"{purpose}-")
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return NewFolder(spark, _scope.get() or shared_folder(spark), f"{purpose}-").path
+    return scratch_folder(spark, purpose).path
 
 
 @contextmanager

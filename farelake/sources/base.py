@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -63,8 +62,12 @@ def passes_cutoff(moment: Column, entity: Entity, cutoff: datetime | None) -> Co
     """Whether a change at `moment` is recent enough to be extracted."""
     if cutoff is None or entity.extraction is Extraction.SNAPSHOT:
         return F.lit(True)
-    later = operator.ge if entity.extraction is Extraction.FROM_CUTOFF else operator.gt
-    return later(moment, time_literal(cutoff))
+    return reaches(moment, entity, time_literal(cutoff))
+
+
+def reaches(moment: Column, entity: Entity, cutoff: Column) -> Column:
+    """The cutoff's own instant is included for some tables and not for others."""
+    return moment >= cutoff if entity.extraction is Extraction.FROM_CUTOFF else moment > cutoff
 
 
 def changed_since(entity: Entity, cutoff: datetime | None) -> Column:

@@ -27,16 +27,19 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {_literal(location)}")
 
 
-def point_view(table: StoredTable, name: str) -> None:
-    """Create or replace, under the quoted `name`, a permanent view of the table as it is now."""
+def create_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create or replace a permanent view under the quoted `name`."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
+
+def scan_statement(table: StoredTable) -> str:
+    """SQL that reads the table as it is now, in one scan of its folders."""
     fields = table.read([]).schema
-    if table.commit.folders:
-        scans = [f"SELECT * FROM {quoted('parquet', table.folder_path(each))}" for each in table.commit.folders]
-        query = " UNION ALL ".join(scans)
-    else:
+    if not table.commit.folders:
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in fields]
-        query = f"SELECT {', '.join(nulls)} WHERE false"
-    table.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        return f"SELECT {', '.join(nulls)} WHERE false"
+    any_folder = table.folder_path("{" + ",".join(table.commit.folders) + "}")
+    return f"SELECT {', '.join(map(quoted, fields.names))} FROM {quoted('parquet', any_folder)}"
 
 
 def link(table: StoredTable, name: str) -> None:

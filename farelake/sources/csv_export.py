@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from farelake.schemas import Entity
 from farelake.sources.base import Source, passes_cutoff, reading
+from farelake.sources.nested_text import with_json_text
 
 DIALECT = {
     "header": True,
@@ -50,6 +51,7 @@ class CsvExport(Source):
         with reading(entity.name):
             rows = reader.csv(f"{self.location}/{entity.name}")
             rows.first()
+            rows = with_json_text(rows, entity)
         # Spark would hand a plain comparison to the parser, which then skips broken records unreported.
         return rows.where(passes_cutoff(F.greatest("created_at", "updated_at"), entity, cutoff))
 

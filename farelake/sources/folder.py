@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.schemas import Entity
 from farelake.sources.base import RawTables, Source, changed_since, reading
 from farelake.sources.conforming import conform
+from farelake.sources.nested_text import with_json_text
 
 
 @dataclass(frozen=True)
@@ -24,7 +25,8 @@ class TableFolder(Source, RawTables):
     exact_types: bool = False
 
     def read(self, entity: Entity, cutoff: datetime | None = None) -> DataFrame:
-        rows = conform(self._scan(entity.name), entity.name, entity.schema, entity.flattened, self.exact_types)
+        scanned = with_json_text(self._scan(entity.name), entity)
+        rows = conform(scanned, entity.name, entity.schema, entity.flattened, self.exact_types)
         return rows.where(changed_since(entity, cutoff))
 
     def history(self, entity: Entity) -> DataFrame:

@@ -60,9 +60,7 @@ class StoredTable:
     @property
     def part(self) -> Column:
         """The part that a row belongs in. There is at most one per calendar day."""
-        if self.split_by is None:
-            return F.lit("")
-        return F.coalesce(self.split_by.cast("date").cast("string"), F.lit("undated"))
+        return F.lit("") if self.split_by is None else part_name(self.split_by)
 
     def commit_at(self, number: int) -> Commit:
         if number == 0:
@@ -81,6 +79,9 @@ class StoredTable:
             return None
         return [folder for folder in self.commit.folders if folder not in then]
 
+    def parts_changed_since(self, number: int) -> set[str]:
+        return {_part_of(folder) for folder in set(self.commit_at(number).folders) ^ set(self.commit.folders)}
+
     def folder_path(self, folder: str) -> str:
         return f"{self.location}/data/{folder}"
 
@@ -202,6 +203,10 @@ class StoredTable:
         return bisect_left(range(1, bound), True, lo=bound // 2, key=missing)
 
 
+def part_name(day: Column) -> Column:
+    return F.coalesce(day.cast("date").cast("string"), F.lit("undated"))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame that the optimizer knows to be empty, so that it drops the joins that read it."""
     return spark.createDataFrame([], schema).where(F.lit(False))

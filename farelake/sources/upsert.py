@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -21,21 +21,23 @@ def upsert(
     *,
     outdated: DataFrame | None = None,
     notes: Mapping[str, Any] | None = None,
-    rows_move: bool = True,
-) -> None:
-    """Store `rows` in place of the stored rows with the same `keys`, rewriting only the parts involved.
+    earlier_parts: Collection[str] | None = None,
+) -> int:
+    """Store `rows` in place of the stored rows with the same `keys`, and return their number.
 
-    Keys of `outdated` that `rows` lacks are deleted. To find those, and rows that move to another part,
-    the keys of the other parts are scanned; say `rows_move=False` if the keys decide the part.
+    Keys of `outdated` that `rows` lacks are deleted. Only the parts involved are rewritten. Unless `earlier_parts`
+    says where the replaced rows may lie, the keys of all parts are scanned to find them.
     """
     if not table.commit.folders:
-        table.overwrite(rows, notes)
-        return
-    rows, entered = materialize_measuring(rows, F.collect_set(table.part))
+        return table.overwrite(rows, notes)
+    rows, (count, entered) = materialize_measuring(rows, F.struct(F.count("*"), F.collect_set(table.part)))
     parts, replaced = set(entered), rows.select(*keys)
     if outdated is not None:
         replaced = replaced.unionByName(outdated.select(*keys))
-    if rows_move or outdated is not None:
-        parts |= table.parts_of(having_key(sift(table.read_other_parts(parts), replaced, *keys), replaced, *keys))
+    if earlier_parts is None:
+        elsewhere = sift(table.read_other_parts(parts), replaced, *keys)
+        earlier_parts = table.parts_of(having_key(elsewhere, replaced, *keys))
+    parts.update(earlier_parts)
     kept = lacking_key(table.read_parts(parts), replaced, *keys)
     table.replace_parts(parts, kept.unionByName(rows), notes)
+    return count

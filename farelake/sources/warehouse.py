@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake import files
 from farelake.errors import CommitError, SourceError
+from farelake.functions import epoch_micros
+from farelake.functions.times import EPOCH
 from farelake.operators.versions import caught_up
+from farelake.records import last_change
 from farelake.schemas import ENTITIES, Entity
 from farelake.sources import catalog
 from farelake.sources.base import RawTables
@@ -18,6 +22,7 @@ from farelake.sources.conforming import conform
 from farelake.sources.table import StoredTable, no_rows
 
 LAST_LOAD = "last_load_seq"
+NEWEST_CHANGE = "newest_change_micros"
 
 
 class Warehouse(RawTables):
@@ -67,6 +72,9 @@ class Warehouse(RawTables):
         rows = self._current_from_snapshot(entity)
         return super().keys(entity) if rows is None else rows.select(entity.key)
 
+    def snapshot_table(self, entity: Entity) -> StoredTable:
+        return self.table(f"snapshots/{entity.name}")
+
     def take_snapshot(self, entity: Entity) -> int:
         """Store the current rows beside the history, so that no report has to shuffle all of that again.
 
@@ -74,7 +82,7 @@ class Warehouse(RawTables):
         """
         pinned = self.pinned([entity])
         notes = {entity.raw_name: pinned.raw(entity).commit.number}
-        return self._snapshot_table(entity).overwrite(pinned.current(entity), notes)
+        return self.snapshot_table(entity).overwrite(pinned.current(entity), notes)
 
     def pinned(self, entities: Sequence[Entity]) -> Warehouse:
         """This warehouse with some raw tables held as they are now, for steps that must see the same loads."""
@@ -93,7 +101,14 @@ class Warehouse(RawTables):
         """A load number above every one that any raw table has ever held."""
         return 1 + max(self.table(entity.raw_name).commit.notes.get(LAST_LOAD, 0) for entity in ENTITIES)
 
-    def append_raw(self, entity: Entity, rows: DataFrame, load_seq: int | None = None) -> int:
+    def newest_change(self, entity: Entity) -> datetime | None:
+        """The latest creation or update that any append brought, unless it lay in the future at that time."""
+        micros = self.table(entity.raw_name).commit.notes.get(NEWEST_CHANGE)
+        return None if micros is None else EPOCH + timedelta(microseconds=micros)
+
+    def append_raw(
+        self, entity: Entity, rows: DataFrame, load_seq: int | None = None, run_time: datetime | None = None
+    ) -> int:
         """Add rows as the new load `load_seq`, or else under the load numbers that they carry.
 
         Returns their number. No rows, no write.
@@ -104,15 +119,17 @@ class Warehouse(RawTables):
             if load_seq <= last_load:
                 raise CommitError(f"another job has loaded {entity.raw_name} meanwhile; run this one again")
             rows = rows.withColumn("load_seq", F.lit(load_seq).cast("bigint"))
+        newest_change = epoch_micros(F.max(last_change(run_time or datetime.now(UTC))))
         folders, measured = table.stage(
             conform(rows, entity.raw_name, entity.raw_schema),
             F.max("load_seq").alias(LAST_LOAD),
+            F.greatest(newest_change, F.lit(table.commit.notes.get(NEWEST_CHANGE))).alias(NEWEST_CHANGE),
             F.count_if(F.col(entity.key).isNull() | F.col("load_seq").isNull()).alias("unidentified"),
         )
         if measured["unidentified"]:
             raise SourceError(f"table {entity.name}: {measured['unidentified']} rows lack their key or load number")
         if folders:
-            notes = {LAST_LOAD: max(measured[LAST_LOAD], last_load)}
+            notes = {LAST_LOAD: max(measured[LAST_LOAD], last_load), NEWEST_CHANGE: measured[NEWEST_CHANGE]}
             table.publish(table.commit.folders + folders, entity.raw_schema, notes)
         # Also without new rows: the run before may have stopped between its commit and this step.
         self._sync_catalog(entity, table)
@@ -156,13 +173,10 @@ class Warehouse(RawTables):
         """Named after the location, so that warehouses sharing a catalog stay apart."""
         return f"farelake_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
 
-    def _snapshot_table(self, entity: Entity) -> StoredTable:
-        return self.table(f"snapshots/{entity.name}")
-
     def _current_from_snapshot(self, entity: Entity) -> DataFrame | None:
         """The snapshot with the loads since; None if there is none, or the history has been rewritten."""
         # In this order, so that the snapshot cannot be of a later commit than the one that is read.
-        snapshot, raw = self._snapshot_table(entity), self.table(entity.raw_name)
+        snapshot, raw = self.snapshot_table(entity), self.table(entity.raw_name)
         added = raw.appended_since(snapshot.commit.notes[entity.raw_name]) if snapshot.exists else None
         if added is None:
             return None

@@ -34,6 +34,11 @@ def read_inbox(spark: SparkSession, inbox: str, entity: Entity, files_per_batch:
     return reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).parquet(folder)
 
 
+def named_parts(states: DataFrame) -> set[str]:
+    """All entries of the column `parts`, in which each key remembers where in a stored table its row may lie."""
+    return {part for (part,) in states.selectExpr("explode(parts)").distinct().collect()}
+
+
 class LiveTable(ABC):
     """A stored table fed by streams of raw rows.
 
@@ -44,9 +49,7 @@ class LiveTable(ABC):
     name: ClassVar[str]
     inputs: ClassVar[tuple[Entity, ...]]
     schema: ClassVar[StructType | str]
-    output_mode: ClassVar[str] = "append"
-    # Where batches are appended to a table, this many are merged into larger files.
-    batches_per_merge: ClassVar[int] = 100
+    output_mode: ClassVar[str] = "update"
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.spark = warehouse.spark

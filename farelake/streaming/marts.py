@@ -1,37 +1,38 @@
 """Live marts.
 
-A later version can take back what an earlier one added, which a streaming aggregate cannot express. So
-each batch is appended to a history, and the mart catches up with it as it would after a scheduled load.
-A batch that is appended twice adds only repeated rows, which change no mart.
+A later version can take back what an earlier one added, which a streaming sum cannot express. So the stream
+keeps each record's state by key, and hands on what a batch changed. Nothing is searched for in stored rows.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import stack
+from farelake.functions import is_real, time_literal, week_start
+from farelake.functions.times import EPOCH
+from farelake.marts import passengers, revenue
+from farelake.operators.joins import having_key, lookup, stack
+from farelake.operators.versions import recency, signed_rows
 from farelake.plans import incremental
-from farelake.schemas import BOARDINGS, PAYMENTS, Entity
-from farelake.session import map_concurrently
+from farelake.records import is_collected, is_ride
+from farelake.schemas import BOARDINGS, PAYMENTS
+from farelake.scratch import materialize, materialize_measuring
 from farelake.sources import StoredTable
+from farelake.sources.table import no_rows
+from farelake.sources.upsert import upsert
 from farelake.streaming.live import LiveTable
 
-# The columns that each mart reads, besides keys and times.
-REVENUE_INPUTS = ["status", "amount", "currency", "payment_method", "pass_id", "ticket_id", "franchise_id"]
-TRIP_INPUTS = {BOARDINGS: ["trip_id", "status", "payment_txn_id", "onboarded_at"], PAYMENTS: ["status", "amount"]}
-
 
-def _keeping_only(rows: DataFrame, entity: Entity, needed: Sequence[str]) -> DataFrame:
-    """Blank what the mart never reads, so that its history is small and holds no passenger names."""
-    kept = {entity.key, "created_at", "updated_at", *needed}
-    return rows.withColumns(
-        {name: F.lit(None).cast(kind) for name, kind in entity.fields.items() if name not in kept}
-    )
+def _this_batch() -> Column:
+    """A number that all rows of a batch share. Spark logs the batch's time, so a replayed batch gets it again."""
+    return F.unix_micros(F.current_timestamp())
 
 
 class LiveDailyRevenue(LiveTable):
-    """`daily_revenue`, corrected as payments settle, change and are refunded."""
+    """`daily_revenue`, corrected as payments settle, change and are refunded.
+
+    A payment's state is the revenue line of each delivery, with the batch that brought it. That gives the current
+    line before and after a batch, and only the dates of these lines are rewritten.
+    """
 
     name = "daily_revenue"
     inputs = (PAYMENTS,)
@@ -43,16 +44,29 @@ class LiveDailyRevenue(LiveTable):
     def table(self) -> StoredTable:
         return incremental.daily_revenue_table(self.home)
 
+    def transform(self, payments: DataFrame) -> DataFrame:
+        line = F.when(is_collected(), F.struct(*revenue.revenue_labels(), "amount"))
+        delivery = F.struct(recency(PAYMENTS).alias("recency"), line.alias("line"), _this_batch().alias("batch"))
+        state = payments.withColumn("delivery", delivery).groupBy("id").agg(F.collect_set("delivery").alias("all"))
+        before = F.array_max(F.filter("all", lambda each: each["batch"] != F.col("batch")))["line"]
+        after = F.array_max("all")["line"]
+        changed = state.withColumn("batch", _this_batch()).where(~before.eqNullSafe(after))
+        return changed.select("batch", signed_rows(before, after))
+
     def apply_batch(self, batch: DataFrame) -> None:
-        self.home.append_raw(PAYMENTS, _keeping_only(batch, PAYMENTS, REVENUE_INPUTS))
-        incremental.update_daily_revenue(self.home)
-        self.home.merge_raw_appends(PAYMENTS, self.batches_per_merge)
+        moves, number = materialize_measuring(batch, F.max("batch"))
+        mart = self.table()
+        mart.create(no_rows(self.spark, self.schema).schema)
+        if number not in (None, mart.commit.notes.get("batch")):
+            incremental.correct_totals(mart, moves, {"batch": number})
 
 
 class LiveTripPassengerRevenue(LiveTable):
     """`trip_passenger_revenue_summary`, whether a payment arrives before or after its boardings.
 
-    Both streams feed one query, so that there is a single writer and a single record of progress.
+    Both streams feed one state, keyed by boarding, by payment and by trip. It holds the latest ride or fare, and the
+    days on which the key ever had a ride; a pass with millions of rides is thus as small as any other key. The
+    current rides are stored by day with their fares, and a batch opens only the days that its keys name.
     """
 
     name = "trip_passenger_revenue"
@@ -62,22 +76,74 @@ class LiveTripPassengerRevenue(LiveTable):
         "last_boarding_time timestamp_ntz, successful_payment_transactions bigint, "
         "linked_trip_revenue decimal(28,2)"
     )
+    ride_schema = (
+        "id string, trip_id string, payment_txn_id string, onboarded_at timestamp_ntz, day date, "
+        "fare decimal(18,2), trip_days array<date>"
+    )
 
     def table(self) -> StoredTable:
-        return incremental.trip_passenger_revenue_table(self.home)
-
-    def transform(self, *streams: DataFrame) -> DataFrame:
-        return stack(
-            stream.withColumn("entity", F.lit(entity.name))
-            for entity, stream in zip(self.inputs, streams, strict=True)
+        return self.home.table("trip_passenger_revenue_summary", split_by=week_start("day"))
+
+    def present(self, table: StoredTable) -> DataFrame:
+        return table.read().drop("day")
+
+    def transform(self, boardings: DataFrame, payments: DataFrame) -> DataFrame:
+        # The zero id gathers stray rides of all days. They are filed with the undated ones, or it would open them all.
+        moment = F.when(is_real("trip_id"), F.coalesce("onboarded_at", "created_at", "updated_at"))
+        day = F.coalesce(moment, time_literal(EPOCH)).cast("date")
+        ride = F.when(is_ride(), F.struct("trip_id", "payment_txn_id", "onboarded_at", day.alias("day")))
+        keys = {"boarding": F.col("id"), "trip": ride["trip_id"], "payment": ride["payment_txn_id"]}
+        keyed_rides = boardings.select(
+            F.inline(F.array(*(F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in keys.items()))),
+            ride.alias("ride"),
+            recency(BOARDINGS).alias("recency"),
+        ).withColumn("recency", F.when(F.col("kind") == "boarding", F.col("recency")))
+        fares = payments.select(
+            F.lit("payment").alias("kind"),
+            F.col("id").alias("key"),
+            F.when(is_collected(), F.coalesce("amount", F.lit(0))).alias("fare"),
+            recency(PAYMENTS).alias("recency"),
+        )
+        return (
+            stack([keyed_rides.dropna(subset=["key"]), fares])
+            .withColumn("version", F.struct("ride", "fare", _this_batch().alias("batch")))
+            .groupBy("kind", "key")
+            .agg(F.max_by("version", "recency").alias("latest"), F.collect_set("ride.day").alias("days"))
+            .withColumn("changed", F.col("latest.batch").eqNullSafe(_this_batch()))
+            .select("kind", "key", "latest.ride", "latest.fare", "days", "changed")
         )
 
     def apply_batch(self, batch: DataFrame) -> None:
-        def record(entity: Entity) -> None:
-            rows = batch.where(F.col("entity") == entity.name)
-            self.home.append_raw(entity, _keeping_only(rows, entity, TRIP_INPUTS[entity]))
-
-        map_concurrently(self.spark, record, self.inputs)
-        incremental.update_trip_passenger_revenue(self.home)
-        for entity in self.inputs:
-            self.home.merge_raw_appends(entity, self.batches_per_merge)
+        keys, mart, stored = materialize(batch), self.table(), self.home.table("rides", split_by=F.col("day"))
+        stored.create(no_rows(self.spark, self.ride_schema).schema)
+        opened = stored.parts_of(keys.where("changed OR kind = 'trip'").select(F.explode("days").alias("day")))
+        rows = materialize(_with_latest_states(stored.read_parts(opened), keys))
+        rides = rows.where(F.col("replaced").isNull()).select(stored.read([]).columns)
+
+        affected = rows.where("affected")
+        their_days = affected.select(F.explode("trip_days").alias("day"))
+        nearby = rides.unionByName(stored.read_parts(stored.parts_of(their_days) - opened))
+        of_affected = having_key(nearby, affected, "trip_id").withColumn("day", F.array_min("trip_days"))
+        totals = passengers.totals_of_paid_rides(of_affected, "day")
+        # The totals go first: a replayed batch needs the old rides to find the trips that lost one.
+        upsert(mart, totals, ["trip_id"], outdated=affected, earlier_parts=mart.parts_of(their_days))
+        stored.replace_parts(opened, rides)
+
+
+def _with_latest_states(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Stored and new rides with their present `fare` and `trip_days`, marked if `replaced` or if `affected` at all."""
+
+    def states(kind: str, key: str, *columns: str) -> DataFrame:
+        return keys.where(F.col("kind") == kind).selectExpr(f"key AS {key}", *columns)
+
+    changed = states("boarding", "id", "changed AS replaced", "ride").where("replaced")
+    arrived = changed.where(F.col("ride").isNotNull()).select("id", "ride.*")
+    rows = stack([lookup(stored, changed.drop("ride"), "id"), arrived])
+    rows = lookup(rows, states("payment", "payment_txn_id", "fare AS new_fare", "changed AS repaid"), "payment_txn_id")
+    return lookup(rows, states("trip", "trip_id", "days"), "trip_id").withColumns(
+        {
+            "fare": F.when(F.col("repaid").isNull(), F.col("fare")).otherwise(F.col("new_fare")),
+            "trip_days": F.coalesce("days", "trip_days"),
+            "affected": F.col("replaced") | F.col("repaid") | F.col("days").isNotNull(),
+        }
+    )

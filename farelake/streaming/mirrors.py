@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import lacking_key
-from farelake.operators.sieve import sift
 from farelake.operators.versions import latest_version, recency
 from farelake.plans.dimensions import current_trips_table
 from farelake.schemas import BOARDINGS, TRIPS
+from farelake.scratch import materialize
 from farelake.sources import StoredTable
 from farelake.sources.upsert import upsert
-from farelake.streaming.live import LiveTable
+from farelake.streaming.live import LiveTable, named_parts
 
 
 class BoardingLog(LiveTable):
@@ -23,6 +23,9 @@ class BoardingLog(LiveTable):
     name = "boarding_log"
     inputs = (BOARDINGS,)
     schema = BOARDINGS.raw_schema
+    output_mode = "append"
+    # This many appended batches are merged into larger files.
+    batches_per_merge = 100
 
     def table(self) -> StoredTable:
         return self.warehouse.table(BOARDINGS.raw_name)
@@ -36,7 +39,10 @@ class BoardingLog(LiveTable):
 
 
 class CurrentTrips(LiveTable):
-    """One row per trip. An arriving row replaces the stored one only if it is the later version."""
+    """One row per trip. An arriving row replaces the stored one only if it is the later version.
+
+    A trip's state is its latest row, and the parts of the table that any of its versions belongs in.
+    """
 
     name = "current_trips"
     inputs = (TRIPS,)
@@ -45,10 +51,10 @@ class CurrentTrips(LiveTable):
     def table(self) -> StoredTable:
         return current_trips_table(self.home)
 
+    def transform(self, trips: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*trips.columns), recency(TRIPS))
+        return trips.groupBy("id").agg(latest.alias("latest"), F.collect_set(self.table().part).alias("parts"))
+
     def apply_batch(self, batch: DataFrame) -> None:
-        table = self.table()
-        table.create(self.schema)
-        stored = sift(table.read(), batch, "id").select("id", recency(TRIPS).alias("stored"))
-        arrivals = latest_version(batch, TRIPS).join(stored, "id", "left")
-        is_later = F.col("stored").isNull() | (recency(TRIPS) > F.col("stored"))
-        upsert(table, arrivals.where(is_later).drop("stored"), ["id"])
+        states = materialize(batch)
+        upsert(self.table(), states.select("latest.*"), ["id"], earlier_parts=named_parts(states))

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import MICROS_PER_SECOND, epoch_micros, is_real, payment_method, seconds_between, week_start
-from farelake.operators.joins import lookup
-from farelake.operators.sieve import sift
 from farelake.records import has_status, rides
 from farelake.schemas import BOARDINGS, PAYMENTS
+from farelake.scratch import materialize_measuring
 from farelake.sources import StoredTable
+from farelake.sources.table import part_name
 from farelake.sources.upsert import upsert
-from farelake.streaming.live import LiveTable
+from farelake.streaming.live import LiveTable, named_parts
 from farelake.streaming.repeats import without_nearby_repeats
 
 QUARTER_HOUR = "15 minutes"
@@ -29,7 +29,6 @@ class StageDemand(LiveTable):
     name = "stage_demand"
     inputs = (BOARDINGS,)
     schema = "onboard_stage_id string, window_start timestamp_ntz, window_end timestamp_ntz, tap_ons bigint"
-    output_mode = "update"
 
     def table(self) -> StoredTable:
         return self.home.table(self.name, split_by=week_start("window_start"))
@@ -41,7 +40,7 @@ class StageDemand(LiveTable):
         return windowed.groupBy(*cell).agg(F.count("*").alias("tap_ons"))
 
     def apply_batch(self, batch: DataFrame) -> None:
-        upsert(self.table(), batch, ["onboard_stage_id", "window_start"], rows_move=False)
+        upsert(self.table(), batch, ["onboard_stage_id", "window_start"], earlier_parts=())
 
 
 class PaymentFailureRate(LiveTable):
@@ -53,7 +52,6 @@ class PaymentFailureRate(LiveTable):
         "window_start timestamp_ntz, window_end timestamp_ntz, payment_method string, "
         "failed_payments bigint, successful_payments bigint, failure_rate double"
     )
-    output_mode = "update"
 
     def table(self) -> StoredTable:
         return self.home.table(self.name, split_by=week_start("window_start"))
@@ -74,7 +72,7 @@ class PaymentFailureRate(LiveTable):
         )
 
     def apply_batch(self, batch: DataFrame) -> None:
-        upsert(self.table(), batch, ["window_start", "payment_method"], rows_move=False)
+        upsert(self.table(), batch, ["window_start", "payment_method"], earlier_parts=())
 
 
 class StuckPayments(LiveTable):
@@ -82,7 +80,7 @@ class StuckPayments(LiveTable):
 
     The clock is the newest version time in the stream. It is stored beside the waits, so a payment
     joins the list as soon as any row moves the clock past its limit. A late row can move either end of
-    a wait, so the waits of a batch's payments are worked out again from all their observations.
+    a wait, so a payment's state keeps its first pending time and the times of all its other statuses.
     """
 
     name = "stuck_payments"
@@ -94,25 +92,30 @@ class StuckPayments(LiveTable):
         return self.home.table("pending_waits", split_by=week_start("pending_since"))
 
     def transform(self, payments: DataFrame) -> DataFrame:
-        return payments.select(
-            F.col("id").alias("payment_id"), "version_ts", has_status("pending").alias("pending")
+        pending, time = has_status("pending"), F.col("version_ts")
+        states = payments.groupBy(F.col("id").alias("payment_id")).agg(
+            F.min(F.when(pending, time)).alias("pending_since"),
+            F.collect_set(F.when(~pending, time)).alias("other_times"),
+            F.collect_set(F.when(pending, part_name(week_start(time)))).alias("parts"),
+            F.max(time).alias("newest"),
         )
+        later_times = F.filter("other_times", lambda other: other >= F.col("pending_since"))
+        return states.withColumn("resolved_at", F.array_min(later_times)).drop("other_times")
 
     def apply_batch(self, batch: DataFrame) -> None:
-        newest = batch.agg(epoch_micros(F.max("version_ts"))).first()[0]
+        states, newest = materialize_measuring(batch, epoch_micros(F.max("newest")))
         if newest is None:
             return
-        observations, table = self.home.table("observations"), self.table()
-        observations.append(batch.distinct())
-        observations.merge_appends(self.batches_per_merge)
-        waits = _pending_waits(sift(observations.read(), batch, "payment_id"))
+        table = self.table()
+        waits = states.select("payment_id", "pending_since", "resolved_at").dropna(subset=["pending_since"])
         too_long = seconds_between("pending_since", "resolved_at") > self.limit_seconds
         upsert(
             table,
             waits.where(F.col("resolved_at").isNull() | too_long),
             ["payment_id"],
-            outdated=batch,
+            outdated=waits,
             notes={"clock_micros": max(newest, table.commit.notes.get("clock_micros", newest))},
+            earlier_parts=named_parts(states),
         )
 
     def present(self, table: StoredTable) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -27,6 +28,13 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def make_unreadable(rows: DataFrame) -> None:
+    """Deliberately corrupt the files that a test wrote behind `rows`, so that any later read of them fails."""
+    assert rows.inputFiles()
+    for uri in rows.inputFiles():
+        Path(unquote(urlparse(uri).path)).write_bytes(b"not Parquet")
+
+
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Rows in an order that tiny differences between floats cannot change."""
     rows = zip(*(column.to_pylist() for column in table.columns), strict=True)

@@ -7,6 +7,7 @@ import pytest
 from farelake.session import build_session
 from farelake.sources import Warehouse
 from tests.awkward import write_awkward_tables, write_tables
+from tests.rows import frame
 
 
 @pytest.fixture(scope="session")
@@ -32,14 +33,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_tables(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample tables in {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -55,3 +62,8 @@ def empty_dir(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def table(spark):
+    return lambda entity, *rows: frame(spark, entity.raw_schema, list(rows))

@@ -1,6 +1,7 @@
 """The commands, in the order in which an operator would use them."""
 
 import shutil
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -43,11 +44,16 @@ def test_a_warehouse_from_import_to_reports(spark, tables, tmp_path, capsys):
     run("compact", *warehouse, "--tables", "payment_transactions")
     assert len(run("unused", "raw_payment_transactions", *warehouse).splitlines()) == 3
     run("export", *warehouse, "--database", "for_dashboards")
-    assert values(spark.table("raw.payment_transactions"), "amount") == [(70,)]
+    assert values(spark.table("raw.current_payment_transactions"), "amount") == [(70,)]
     run("snapshot", *warehouse)
     run("update", *warehouse)
-    assert {"raw_trips", "snapshots/trips", "exports/daily_revenue"} < set(run("tables", *warehouse).split())
-    assert "exports/daily_revenue" in run("unused", *warehouse)
+    assert {"raw_trips", "snapshots/trips", "current/trips", "daily_revenue"} < set(run("tables", *warehouse).split())
+    assert "trip_operations_summary" in run("unused", *warehouse)
+    assert "70.00" in run("publish", *warehouse, "--database", "live_for_dashboards")
+    for _ in range(2):
+        run("facts", *warehouse, "--database", "for_dashboards")
+        assert values(spark.table("for_dashboards.boarding_facts"), "route_name", "allocated_revenue") == [("Ring", 70)]
+    assert "raw_payment_transactions/data" in run("expire", *warehouse, "--retention-days", 30)
     assert "70.00" in run("show", "daily_revenue", *warehouse)
     assert "Ring" in run("sql", "SELECT route_name FROM route_performance_summary", *warehouse)
     run("run", "revenue_by_type", location, "--output", output)
@@ -59,6 +65,16 @@ def test_a_querys_parameters_are_options(spark, tables, capsys):
     assert "2026-04-02" in capsys.readouterr().out
 
 
+def test_audits_run_as_of_now(spark, tmp_path):
+    recently = datetime.now() - timedelta(days=3)
+    tables = write_tables(tmp_path / "tables", raw_trips=[trip("t", created_at=recently)])
+
+    assert main(["run", "daily_volume_audit", tables, "--output", str(tmp_path / "audit")]) == 0
+
+    verdicts = values(spark.read.parquet(str(tmp_path / "audit")), "created_on", "verdict")
+    assert verdicts[:2] == [(recently.date(), "new"), (recently.date() + timedelta(days=1), "missing")]
+
+
 def test_a_stream_catches_up_with_its_inbox(spark, tables, tmp_path, capsys):
     deliveries = tmp_path / "inbox" / "raw_payment_transactions"
     deliveries.mkdir(parents=True)
@@ -75,5 +91,5 @@ def test_a_failed_refresh_says_why_and_exits_with_an_error(spark, tmp_path, capl
 
 
 def test_a_mistyped_warehouse_is_not_exported_as_empty_marts(spark, tmp_path, caplog):
-    assert main(["export", "--warehouse", str(tmp_path / "mistyped")]) == 1
-    assert "no warehouse" in caplog.text and not spark.catalog.databaseExists("marts")
+    assert main(["export", "--warehouse", str(tmp_path / "mistyped"), "--database", "unwanted"]) == 1
+    assert "no warehouse" in caplog.text and not spark.catalog.databaseExists("unwanted")

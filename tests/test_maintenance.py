@@ -1,14 +1,18 @@
 """Compaction, purging, merging and the stored marts that catch up."""
 
+from datetime import timedelta
+from pathlib import Path
+
 import pytest
 
 from farelake.errors import CommitError
 from farelake.marts import MART_NAMES, Marts
-from farelake.plans import dimensions, incremental, maintenance, publish
+from farelake.plans import dimensions, incremental, ledger, maintenance, publish, queries, retention
 from farelake.plans.extract import import_history
 from farelake.schemas import BOARDINGS, MART_ENTITIES, PAYMENTS, TRAFFIC_ENTITIES, TRIPS
-from farelake.sources import RawFrames, TableFolder
-from tests.compare import assert_same_rows, physical_plan
+from farelake.sources import RawFrames, StoredTable, TableFolder
+from tests.awkward import write_tables
+from tests.compare import assert_same_rows, make_unreadable, physical_plan
 from tests.rows import HandMade, at, boarding, frame, payment, trip, values
 
 
@@ -143,6 +147,84 @@ def test_trip_operations_recompute_only_touched_trips_across_several_loads(wareh
     assert_same_rows(stored, Marts(warehouse).trip_operations_summary)
 
 
+def test_a_small_load_reads_no_earlier_raw_row_and_leaves_other_weeks_their_files(spark, warehouse, load):
+    def one_paid_trip(day, amount):
+        key, times = f"day {day}", {"created_at": at(day)}
+        ride = boarding(key, key, key, onboarded_at=at(day), **times)
+        load(trips=[trip(key, **times)], boarding_records=[ride], payment_transactions=[payment(key, amount, **times)])
+
+    def folders_of_first_trip():
+        folders = (folder for name in warehouse.table_names() for folder in warehouse.table(name).commit.folders)
+        return {folder for folder in folders if folder.endswith(("2026-03-30", "2026-04-01"))}
+
+    for day, amount in [(1, 5), (1, 10), (20, 20)]:
+        one_paid_trip(day, amount)
+    publish.export_updated_marts(warehouse, "hourly")
+    settled = folders_of_first_trip()
+    for entity in TRAFFIC_ENTITIES:
+        make_unreadable(warehouse.history(entity))
+
+    one_paid_trip(20, 300)
+    publish.export_updated_marts(warehouse, "hourly")
+
+    assert len(settled) == 7 and folders_of_first_trip() == settled
+    assert values(spark.table("hourly.route_performance_summary"), "linked_trip_revenue") == [(10,), (300,)]
+    assert ("raw_trips", 2) in values(publish.exported_report(warehouse, "hourly"), "check_name", "records")
+
+
+def test_a_mart_that_fell_behind_the_kept_changes_is_rebuilt(warehouse, load, monkeypatch):
+    monkeypatch.setattr(ledger, "KEPT_ADVANCES", 1)
+    load(payment_transactions=[payment("a")])
+    incremental.update_payment_status(warehouse)
+    for key in "bc":
+        load(payment_transactions=[payment(key)])
+        ledger.Ledger(warehouse, PAYMENTS).advance()
+
+    incremental.update_payment_status(warehouse)
+
+    assert values(incremental.payment_status_table(warehouse).read()) == [("successful", 3, 300)]
+
+
+def test_changes_that_were_written_just_before_a_crash_count_once(warehouse, load, monkeypatch):
+    load(payment_transactions=[payment("a")])
+    incremental.update_payment_status(warehouse)
+    load(payment_transactions=[payment("b")])
+    with monkeypatch.context() as outage, pytest.raises(TypeError):
+        outage.setattr(StoredTable, "replace_parts", None)
+        incremental.update_payment_status(warehouse)
+
+    incremental.update_payment_status(warehouse)
+
+    assert values(incremental.payment_status_table(warehouse).read()) == [("successful", 2, 200)]
+
+
+def test_details_expire_in_all_versions_unless_one_is_recent(warehouse, load):
+    # This rider is made up for the test.
+    rider = {"user_id": "u", "passenger_name": "Amara"}
+    old = [boarding(key, "t", **rider) for key in ("old", "old", "revived")]
+    load(boarding_records=[*old, boarding("undated", "t", created_at=None, **rider)])
+    load(boarding_records=[boarding("revived", "t", created_at=at(10), updated_at=at(1, 0), **rider)])
+    warehouse.take_snapshot(BOARDINGS)
+    _, recent_load = warehouse.raw(BOARDINGS).commit.folders
+
+    (first, _), (second, _) = (retention.expire_rider_details(warehouse, timedelta(days=5), at(15)) for _ in range(2))
+
+    assert [(run.expired_ids, run.changed_rows) for run in (first, second)] == [(2, 3), (2, 0)]
+    current = [("old", None, None), ("revived", "u", "Amara"), ("undated", None, None)]
+    assert values(warehouse.history(BOARDINGS), "id", *rider) == [current[place] for place in (0, 0, 1, 1, 2)]
+    assert values(warehouse.snapshot_table(BOARDINGS).read(), "id", *rider) == current
+    assert recent_load in warehouse.raw(BOARDINGS).commit.folders and len(second.superseded_folders) == 2
+
+
+def test_a_trial_expiry_leaves_no_file_with_the_details(spark, tmp_path):
+    tables = write_tables(tmp_path, raw_boarding_records=[boarding("old", "t", user_id="u")])
+
+    stored_file = queries.expire_rider_details(spark, tables).inputFiles()[0]
+
+    everything = spark.read.parquet(str(Path(stored_file.removeprefix("file:")).parents[1]), recursiveFileLookup=True)
+    assert values(everything, "id", "user_id") == [("old", None)]
+
+
 def test_tidying_the_history_does_not_force_a_rebuild(warehouse, load):
     load(trips=[trip("a")])
     load(trips=[trip("a"), trip("b")])

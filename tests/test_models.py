@@ -48,6 +48,17 @@ def test_durations_beat_the_median(spark, folder):
     assert (scored.actual_minutes - scored.predicted_minutes).abs().mean() <= 0.85 * baseline_error
 
 
+@pytest.mark.parametrize("minutes", [0.25, 3000])
+def test_predicted_durations_lie_within_what_the_model_has_seen(spark, tmp_path, minutes):
+    runs = [trip(str(day), departure_time=at(day), arrival_time=at(day) + timedelta(minutes=minutes)) for day in (1, 4)]
+    tables = HandMade(spark, trips=runs)
+    rows = durations.examples(tables.current(TRIPS), tables.current(ROUTES))
+
+    durations.train(rows, str(tmp_path / "model"))
+
+    assert values(durations.score(rows, str(tmp_path / "model")), "predicted_minutes") == [(minutes,)] * 2
+
+
 def test_failure_risk_ranks_failures_above_successes(spark, folder):
     payments = exact("current_payment_transactions", folder)
     decided = payments.status.str.strip(" ").str.lower().isin(["failed", "successful"])

@@ -12,7 +12,7 @@ from farelake.operators.joins import lookup
 from farelake.operators.ordered import SLICE, OrderedGroups, max_before, previous, sum_before
 from farelake.operators.percentiles import exact_percentiles
 from farelake.operators.sieve import held_back, sift
-from farelake.operators.temporal import as_of_join, overlapping_pairs, peak_concurrency
+from farelake.operators.temporal import overlapping_pairs, peak_concurrency
 from farelake.operators.versions import current_changes, effective_rows, latest_version
 from farelake.schemas import PAYMENTS
 from tests.compare import assert_same_rows, physical_plan
@@ -35,8 +35,8 @@ def random_intervals(count: int) -> list[tuple]:
     return [(draw.choice(GROUPS), key, start, start + draw.choice(lengths)) for key, start in enumerate(starts)]
 
 
-@pytest.mark.parametrize(("count", "at_most"), [(0, None), (1, None), (20, None), (600, None), (600, 600)])
-def test_sliced_scans_equal_a_single_window(sliced_finely, count, at_most):
+@pytest.mark.parametrize("count", [0, 1, 20, 600])
+def test_sliced_scans_equal_a_single_window(sliced_finely, count):
     draw = random.Random(count)
     # Values are rare, so that some must be carried across slices that have none.
     data = [
@@ -54,7 +54,7 @@ def test_sliced_scans_equal_a_single_window(sliced_finely, count, at_most):
         }
     )
 
-    scanned = OrderedGroups.of(rows, ["group"], ["time", "id"], at_most).scan(
+    scanned = OrderedGroups.of(rows, ["group"], ["time", "id"]).scan(
         total=sum_before("value"),
         top=max_before("value"),
         last_value=previous("value"),
@@ -120,24 +120,6 @@ def test_a_sieve_of_any_size_keeps_every_row_of_a_wanted_key(spark, words, most_
     assert held_back(rows, wanted, "key", words=words).count() == 100_000 - sum(passed.values())
 
 
-def test_as_of_join_takes_the_latest_state_not_after_the_event(sliced_finely):
-    events = [(group, key, start) for group, key, start, _ in random_intervals(300)]
-    states = [(group, since, f"{group}@{since}") for group in ("hot", "a") for since in (10, 11, 40)]
-
-    joined = as_of_join(
-        sliced_finely.createDataFrame(events, "group string, id int, time int"),
-        sliced_finely.createDataFrame(states, "group string, since int, state string"),
-        ["group"],
-        "time",
-        "since",
-    )
-
-    def in_force(group, time):
-        return max((state for state in states if state[0] == group and state[1] <= time), default=[None] * 3)[2]
-
-    assert values(joined, "id", "state") == [(key, in_force(group, time)) for group, key, time in events]
-
-
 def test_overlapping_pairs_finds_all_pairs_and_not_those_that_only_touch(sliced_finely):
     intervals = random_intervals(250)
     rows = sliced_finely.createDataFrame(intervals, "group string, id int, start bigint, end bigint")
@@ -171,20 +153,19 @@ def test_exact_percentiles_match_numpy(sliced_finely, method):
         assert percentiles == pytest.approx(np.quantile(sample, list(fractions.values()), method=method))
 
 
-def test_only_real_changes_of_the_current_row_are_changes(spark):
-    earlier = [payment(key, updated_at=at(5)) for key in ("reread", "stale", "corrected", "unwatched", "idle")]
+def test_only_rows_that_become_current_are_changes(spark):
+    current = [payment(key, updated_at=at(5)) for key in ("repeated", "stale", "corrected", "idle")]
     added = [
-        payment("reread", updated_at=at(5), load_seq=2),
+        payment("repeated", updated_at=at(5)),
         payment("stale", 1, updated_at=at(4), load_seq=2),
         payment("corrected", 2, updated_at=at(5), load_seq=2),
-        payment("unwatched", currency="USD", updated_at=at(6), load_seq=2),
-        payment("new", 3, load_seq=2),
+        payment("new", 9, load_seq=2),
+        payment("new", 3, load_seq=3),
     ]
-    histories = [frame(spark, PAYMENTS.raw_schema, rows) for rows in (earlier, added)]
 
-    changes = current_changes(*histories, PAYMENTS, ["amount"])
+    changes = current_changes(*(frame(spark, PAYMENTS.raw_schema, rows) for rows in (current, added)), PAYMENTS)
 
-    assert values(changes, "id", "before.amount", "after.amount") == [("corrected", 100, 2), ("new", None, 3)]
+    assert values(changes, "id", "sign", "amount") == [("corrected", -1, 100), ("corrected", 1, 2), ("new", 1, 3)]
 
 
 def test_a_row_is_effective_if_loading_it_would_change_the_current_one(spark):

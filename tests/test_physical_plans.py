@@ -5,10 +5,13 @@ import re
 import pytest
 
 from farelake.defaults import CUTOFF
+from farelake.finance import queries as finance
 from farelake.marts import queries as marts
+from farelake.plans import publish
+from farelake.plans.extract import import_history
 from farelake.quality import queries as quality
-from farelake.schemas import BOARDINGS
-from farelake.sources import TableFolder
+from farelake.schemas import BOARDINGS, MART_ENTITIES
+from farelake.sources import StoredTable, TableFolder, Warehouse
 from tests.compare import physical_plan
 
 
@@ -58,3 +61,25 @@ def test_trips_meet_their_passengers_without_another_shuffle(cluster, sample_dir
 
     inputs = shuffles(marts.trip_context) + shuffles(marts.trip_passenger_revenue_summary)
     assert shuffles(marts.trip_operations_summary) == inputs
+
+
+def test_fares_meet_their_tariffs_in_one_plan_with_one_scan_per_table(cluster, sample_dir):
+    plan = physical_plan(finance.fare_compliance_as_of(cluster, sample_dir))
+    assert len(scanned_columns(plan)) == plan.count(f"{sample_dir}/raw_") == 4
+    assert plan.count("Exchange") <= 11 and "rangepartitioning" not in plan
+
+
+def test_the_report_of_a_refresh_resolves_boardings_and_payments_once(cluster, awkward_dir, tmp_path, monkeypatch):
+    warehouse, overwrite, leaves = Warehouse(cluster, str(tmp_path)), StoredTable.overwrite, []
+    import_history(TableFolder(cluster, awkward_dir), warehouse, MART_ENTITIES)
+
+    def noting_the_inputs(table, rows):
+        found = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+        leaves.extend(found.apply(place).simpleString(1) for place in range(found.size()))
+        return overwrite(table, rows)
+
+    monkeypatch.setattr(StoredTable, "overwrite", noting_the_inputs)
+    publish.publish_marts(warehouse, publish.Namespaces("planned_raw", "planned"))
+
+    assert sum("InMemoryRelation" in leaf for leaf in leaves) == 6
+    assert not any("raw_boarding_records" in leaf or "raw_payment_transactions" in leaf for leaf in leaves)

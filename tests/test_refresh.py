@@ -8,7 +8,7 @@ from farelake.defaults import CUTOFF, SNAPSHOT_TIME
 from farelake.errors import CommitError, SourceError
 from farelake.marts import MART_NAMES, Marts
 from farelake.plans import maintenance, publish, validation
-from farelake.plans.extract import extract, import_history, incremental_extract, next_cutoff
+from farelake.plans.extract import extract, import_history, incremental_extract, next_cutoff, next_cutoffs
 from farelake.plans.refresh import refresh
 from farelake.schemas import BOARDINGS, BUSES, ENTITIES, MART_ENTITIES, PAYMENTS, ROUTES, TRIPS
 from farelake.sources import TableFolder, Warehouse, catalog
@@ -68,18 +68,16 @@ def test_a_missing_source_table_fails_the_refresh_before_any_write(spark, wareho
 
 def test_a_stopped_refresh_publishes_nothing_and_can_be_run_again_and_again(spark, tmp_path):
     def run(source_type):
-        session = spark.newSession()
-        sessions.append(session)
+        session, names = spark.newSession(), publish.Namespaces("restarted_raw", "restarted")
         source = source_type(session, **ONE_PAID_RIDE)
-        return refresh(source, Warehouse(session, str(tmp_path)), CUTOFF, SNAPSHOT_TIME)
+        return refresh(source, Warehouse(session, str(tmp_path)), CUTOFF, SNAPSHOT_TIME, names=names)
 
-    sessions = []
     with pytest.raises(Exception, match="connection lost"):
         run(FailsWhileTripsAreRead)
 
     stored = Warehouse(spark, str(tmp_path))
     assert [stored.history(entity).count() for entity in MART_ENTITIES] == [1, 1, 0, 0]
-    assert not any(sessions[0].catalog.tableExists(name) for name in MART_NAMES)
+    assert not spark.catalog.databaseExists("restarted")
     assert values(run(HandMade).report) == ITS_REPORT
     assert values(run(HandMade).report) == ITS_REPORT
 
@@ -91,18 +89,33 @@ def test_published_views_follow_later_loads_and_compaction(spark, warehouse):
         source = HandMade(session, payment_transactions=list(payments))
         extract(source, Warehouse(session, warehouse.location), [PAYMENTS], CUTOFF, SNAPSHOT_TIME)
 
-    def revenue(session=spark, view="revenue_by_type"):
-        return values(session.sql(f"SELECT total_revenue FROM {view}"))
+    def revenue(session=spark):
+        return values(session.sql("SELECT total_revenue FROM following.revenue_by_type"))
 
-    publish.create_views(warehouse)
+    names = publish.Namespaces("following_raw", "following")
+    publish.publish_marts(warehouse, names)
     assert revenue() == []
     load(payment("a"))
     assert revenue() == [(100,)]
     load(payment("a", 70), payment("b", 5))
-    assert revenue() == revenue(spark.newSession(), "global_temp.revenue_by_type") == [(75,)]
+    assert revenue() == revenue(spark.newSession()) == [(75,)]
+    publish.publish_catalog(warehouse, names)
+    assert spark.table("following_raw.payment_transactions").count() == 3
     maintenance.compact(warehouse, PAYMENTS)
     assert revenue() == [(75,)]
-    assert spark.table("raw_payment_transactions").count() == 2
+    assert spark.table("following_raw.payment_transactions").count() == 2
+
+
+def test_live_views_are_permanent_and_equal_the_marts_after_a_later_load(spark, warehouse, awkward_dir):
+    folder = TableFolder(spark, awkward_dir)
+    publish.publish_catalog(warehouse, publish.Namespaces("live_raw", "live"))
+    import_history(folder, warehouse, MART_ENTITIES)
+
+    reader, marts = spark.newSession(), Marts(folder)
+    for name in MART_NAMES:
+        view = reader.catalog.getTable(f"live.{name}")
+        assert view.tableType == "VIEW" and not view.isTemporary
+        assert_same_rows(reader.sql(f"SELECT * FROM live.{name}"), marts.named(name))
 
 
 def test_exported_marts_are_permanent_views_of_the_same_rows(spark, warehouse, awkward_dir):
@@ -117,14 +130,14 @@ def test_exported_marts_are_permanent_views_of_the_same_rows(spark, warehouse, a
 
 def test_permanent_raw_views_show_current_rows_and_follow_later_loads(spark, warehouse, awkward_dir):
     folder, reader = TableFolder(spark, awkward_dir), spark.newSession()
-    publish.publish_raw(warehouse, "raw_views")
+    publish.publish_raw(warehouse, "raw_views", ENTITIES)
     assert reader.table("raw_views.trips").isEmpty()
 
     import_history(folder, warehouse, ENTITIES)
 
-    assert_same_rows(reader.table("raw_views.trips_history"), folder.history(TRIPS))
+    assert_same_rows(reader.table("raw_views.trips"), folder.history(TRIPS))
     for entity in ENTITIES:
-        assert_same_rows(reader.table(f"raw_views.{entity.name}"), folder.current(entity))
+        assert_same_rows(reader.table(f"raw_views.current_{entity.name}"), folder.current(entity))
 
 
 def test_a_rerun_shows_a_load_that_was_stored_but_never_reached_the_catalog(spark, warehouse, monkeypatch):
@@ -149,11 +162,31 @@ def test_loading_only_changes_gives_the_same_current_rows_and_then_adds_nothing(
         extract(folder, each, ENTITIES, None, SNAPSHOT_TIME, only_changes=each is lean)
 
     for entity in ENTITIES:
-        assert_same_rows(lean.current(entity).drop("load_seq"), full.current(entity).drop("load_seq"))
+        assert_same_rows(lean.current(entity).select(entity.columns), full.current(entity).select(entity.columns))
     again = extract(folder, lean, ENTITIES, None, SNAPSHOT_TIME, only_changes=True)
     assert set(again.rows_loaded.values()) == {0}
 
 
+def test_weekly_sweeps_leave_an_undated_payment_on_its_day_until_it_changes(spark, warehouse):
+    def sweep(day, amount):
+        source = HandMade(spark, payment_transactions=[payment("p", amount, created_at=None)])
+        load = extract(source, warehouse, [PAYMENTS], None, at(day), only_changes=True)
+        return load.rows_loaded[PAYMENTS], values(Marts(warehouse).daily_revenue, "revenue_date", "total_revenue")
+
+    assert sweep(1, 100) == (1, [(at(1).date(), 100)])
+    assert sweep(8, 100) == (0, [(at(1).date(), 100)])
+    assert sweep(15, 90) == (1, [(at(15).date(), 90)])
+
+
+def test_the_next_cutoff_comes_from_what_the_loads_noted(spark, warehouse, monkeypatch):
+    for rows in ([trip("a", updated_at=at(9))], [trip("b", updated_at=datetime(2999, 1, 1))]):
+        extract(HandMade(spark, trips=rows), warehouse, [TRIPS], CUTOFF, at(10))
+    assert next_cutoffs(warehouse, [TRIPS], at(5), timedelta(0)) == {TRIPS: at(1)}
+
+    monkeypatch.setattr(warehouse, "history", pytest.fail)
+    assert next_cutoffs(warehouse, [TRIPS], SNAPSHOT_TIME) == {TRIPS: at(7)}
+
+
 def test_the_next_cutoff_ignores_times_in_the_future(spark):
     rows = [trip("a", updated_at=at(9)), trip("b", created_at=at(10), updated_at=datetime(2999, 1, 1))]
     assert next_cutoff(HandMade(spark, trips=rows).history(TRIPS), SNAPSHOT_TIME) == at(8)
@@ -185,6 +218,17 @@ def test_validated_payments_end_up_in_exactly_one_place(spark, warehouse, awkwar
     assert_same_rows(warehouse.table(validation.QUARANTINE_TABLE).read(), quarantined)
 
 
+def test_a_corrected_payment_leaves_the_quarantine(spark, warehouse):
+    def quarantined_after(*payments):
+        source = HandMade(spark, payment_transactions=list(payments))
+        validation.validated_payment_load(source, warehouse, CUTOFF, SNAPSHOT_TIME)
+        return values(warehouse.table(validation.QUARANTINE_TABLE).read(), "id", "reason")
+
+    assert quarantined_after(payment("a", -5), payment("b", None)) == [("a", "negative_amount"), ("b", "no_amount")]
+    assert quarantined_after(payment("a", 5), payment("b", None)) == [("b", "no_amount")]
+    assert values(warehouse.history(PAYMENTS), "id", "amount") == [("a", 5)]
+
+
 def test_rows_without_the_declared_columns_are_refused(spark, warehouse):
     with pytest.raises(SourceError, match="load_seq is missing"):
         warehouse.append_raw(BOARDINGS, HandMade(spark).read(BOARDINGS))

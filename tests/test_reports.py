@@ -7,22 +7,18 @@ import pytest
 
 from farelake.defaults import SNAPSHOT_TIME
 from farelake.finance import allocation, assurance, passes, payments, statements
-from farelake.fleet import crews, loading, service, vehicles
+from farelake.fleet import crews, loading, service, timetables, vehicles
 from farelake.functions import ZERO_UUID
 from farelake.network import stages
+from farelake.plans import facts
 from farelake.quality import audits, volumes
 from farelake.ridership import demand, riders
 from farelake.schemas import BOARDINGS, BUSES, PAYMENTS, ROUTES, TRIPS
-from tests.rows import HandMade, at, boarding, frame, payment, route, trip, values
+from tests.rows import HandMade, at, boarding, payment, route, trip, values
 
 TICK = timedelta(microseconds=1)
 
 
-@pytest.fixture
-def table(spark):
-    return lambda entity, *rows: frame(spark, entity.raw_schema, list(rows))
-
-
 def run(key: str, leaves: int, arrives: int, **fields) -> dict:
     """A completed trip on 1 April, from and to whole hours."""
     defaults = {"bus_id": "bus", "route_id": "r", "driver_id": "d"}
@@ -219,9 +215,9 @@ def test_thin_empty_and_swollen_days_stand_out_from_their_weekday(spark):
     per_wednesday = {1: 4, 8: 2, 15: 1, 29: 5}
     trips = [trip(f"{day}-{each}", created_at=at(day)) for day, count in per_wednesday.items() for each in range(count)]
 
-    audit = volumes.daily_volume_audit(HandMade(spark, trips=trips * 2), run_time=at(30))
+    audit = volumes.daily_volume_audit(HandMade(spark, trips=trips), run_time=at(30))
 
-    assert [row[1:] for row in values(audit.drop("table_name"))] == [
+    assert [row[1:] for row in values(audit, "created_on", "records", "usual_records", "verdict")[::7]] == [
         (4, None, "new"),
         (2, 4, "normal"),
         (1, 3, "low"),
@@ -230,6 +226,118 @@ def test_thin_empty_and_swollen_days_stand_out_from_their_weekday(spark):
     ]
 
 
+def test_every_day_of_a_ten_week_stall_is_missing(spark):
+    trips = [trip(str(day), created_at=at(day)) for day in range(1, 8)]
+
+    audit = volumes.daily_volume_audit(HandMade(spark, trips=trips), run_time=at(8) + timedelta(weeks=10))
+
+    assert values(audit, "verdict", "usual_records") == [("missing", 1)] * 70 + [("new", None)] * 7
+
+
+def test_a_day_that_was_loaded_twice_is_flagged(spark):
+    trips = [trip(f"{day}-{each}", created_at=at(day)) for day in (1, 8, 15) for each in range(4)]
+    again = [{**row, "load_seq": 2} for row in trips[4:9]]
+
+    audit = volumes.daily_volume_audit(HandMade(spark, trips=trips + again), run_time=at(16))
+
+    assert [row[1:] for row in values(audit, "created_on", "records", "stored_rows", "verdict")[::7]] == [
+        (4, 4, "new"),
+        (4, 8, "doubled"),
+        (4, 5, "normal"),
+    ]
+
+
+def test_corrections_undated_rows_and_each_tables_own_boundary_count_as_missed(spark):
+    def history(record):
+        return [
+            record("newest", created_at=at(10)),
+            record("corrected", created_at=at(2)),
+            record("corrected", created_at=at(2), status="other", load_seq=2),
+            record("a day late", created_at=at(9), load_seq=2),
+            *({**record("undated", created_at=None, load_seq=load), "version_ts": at(load)} for load in (2, 3)),
+        ]
+
+    rides = history(lambda key, **fields: boarding(key, "t", **fields))
+    tables = HandMade(spark, boarding_records=rides, payment_transactions=history(payment), trips=history(trip))
+
+    audit = audits.extract_overlap_audit(tables, SNAPSHOT_TIME, overlap_hours=[24])
+
+    assert values(audit, "table_name", "changes", "missed_changes", "undated_changes") == [
+        ("raw_boarding_records", 5, 3, 1),
+        ("raw_payment_transactions", 5, 3, 1),
+        ("raw_trips", 5, 2, 1),
+    ]
+
+
+def test_a_bus_from_the_evening_before_is_still_needed_after_midnight(table):
+    # Midnight in the local zone is 21:00 UTC.
+    late = trip("late", route_id="r", departure_time=at(1, 20, 30), arrival_time=at(1, 22))
+    early = {**late, "id": "early", "departure_time": at(1, 21, 15)}
+    peaks = service.peak_vehicle_requirement(table(TRIPS, late, early, {**late, "id": "lone", "route_id": "s"}))
+    assert values(peaks) == [
+        ("r", date(2026, 4, 1), 1, at(1, 20, 30)),
+        ("r", date(2026, 4, 2), 2, at(1, 21, 15)),
+        ("s", date(2026, 4, 1), 1, at(1, 20, 30)),
+        ("s", date(2026, 4, 2), 1, at(1, 21)),
+    ]
+
+
+def test_strangers_on_a_shared_account_are_not_taken_for_one_rider(table):
+    def change(user, wait):
+        return [
+            boarding(f"{user} 1", "a", user_id=user, onboarded_at=at(1, 8), alighted_at=at(1, 9)),
+            boarding(f"{user} 2", "b", user_id=user, onboarded_at=at(1, 9, wait)),
+        ]
+
+    crowd = [boarding(str(n), f"trip {n}", user_id="walk-in", onboarded_at=at(2, 8, n)) for n in range(21)]
+    rides = table(BOARDINGS, *change("rider", 10), *change("walk-in", 1), *crowd)
+
+    flows = riders.route_transfer_flows(rides, table(TRIPS, trip("a", route_id="A"), trip("b", route_id="B")))
+
+    assert values(flows) == [("A", "B", 1, 1, 600, 1)]
+
+
+def test_stages_without_taps_are_timed_between_their_neighbours(table):
+    routes = table(ROUTES, route("r", stage_ids='["e","b","d",null,"c","b","a"]'))
+    rides = table(
+        BOARDINGS,
+        boarding("1", "t", onboard_stage_id="b", onboarded_at=at(1, 8, 20), alight_stage_id="e", alighted_at=at(1, 8, 30)),
+        boarding("2", "t", onboard_stage_id="c", onboarded_at=at(1, 7), alight_stage_id="b", alighted_at=at(1, 8, 50)),
+        boarding("3", "t", status="cancelled", onboard_stage_id="d", onboarded_at=at(1, 8, 5)),
+    )
+
+    times = timetables.trip_stage_times(routes, table(TRIPS, run("t", 8, 9, direction=" Inbound")), rides)
+
+    assert [row[2:] for row in values(times)] == [
+        ("a", 0, "trip"),
+        ("b", 1200, "tap"),
+        ("c", 1800, "interpolated"),
+        ("d", 2400, "interpolated"),
+        ("b", 3000, "interpolated"),
+        ("e", 3600, "trip"),
+    ]
+
+
+def test_every_ride_is_a_fact_whatever_is_unknown_about_it(spark):
+    tables = HandMade(
+        spark,
+        boarding_records=[*(boarding(key, "t", "p") for key in "abca"), boarding("d", "?", "f"), boarding("e", "t", "?")],
+        payment_transactions=[payment("p", 100), payment("f", status="FAILED")],
+        trips=[trip("t", route_id="r", bus_id="bus")],
+        routes=[route("r", name="Ring", deleted_at=at(2))],
+        buses=[{"id": "bus", "plate_number": " UA 1"}],
+    )
+
+    shown = ("boarding_id", "direction", "route_name", "plate_number", "payment_status", "currency", "allocated_revenue")
+    assert values(facts.boarding_facts(tables), *shown) == [
+        ("a", "unknown", None, " UA 1", "successful", "UGX", Decimal("33.34")),
+        ("b", "unknown", None, " UA 1", "successful", "UGX", Decimal("33.33")),
+        ("c", "unknown", None, " UA 1", "successful", "UGX", Decimal("33.33")),
+        ("d", None, None, None, "failed", "UGX", 0),
+        ("e", "unknown", None, " UA 1", None, None, 0),
+    ]
+
+
 @pytest.mark.parametrize("step", [1, 10**9])
 def test_a_payments_history_is_followed_however_many_loads_there_may_be(spark, step):
     statuses = enumerate(["PENDING", "PENDING", "FAILED", "PENDING", "FAILED", "FAILED"])

@@ -2,6 +2,7 @@
 
 import json
 import random
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 from uuid import UUID, uuid4
 
@@ -16,12 +17,12 @@ from farelake.errors import ConfigurationError, SourceError
 from farelake.plans.extract import extract
 from farelake.plans.queries import extract_routes, validated_payment_load
 from farelake.quality.checks import check_source_counts
-from farelake.schemas import BOARDINGS, BUSES, COUNT, ENTITIES, MEASURE, PAYMENTS, TIME, TRIPS
+from farelake.schemas import BOARDINGS, BUSES, COUNT, ENTITIES, MEASURE, MONEY, PAYMENTS, ROUTES, TIME, TRIPS
 from farelake.sources import CsvExport, Database, TableFolder
 from farelake.sources.csv_export import write_export
 from farelake.sources.database import extract_statement, key_ranges
 from tests.compare import assert_same_rows
-from tests.rows import HandMade, trip
+from tests.rows import HandMade, route, trip, values
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -185,6 +186,67 @@ def test_the_database_applies_each_tables_own_cutoff_rule():
     assert extract_statement(BUSES, CUTOFF).endswith("FROM buses")
 
 
+def test_the_database_is_asked_for_enums_lists_and_points_as_text():
+    asked = {ROUTES: ["stage_ids", "end_coordinates", "status"], TRIPS: ["direction"], BUSES: ["status"]}
+    for entity, names in asked.items():
+        assert all(f"CAST({name} AS TEXT) AS {name}" in extract_statement(entity, None) for name in names)
+
+
+@pytest.mark.parametrize("amount_type", ["DECIMAL(18,2)", "DOUBLE"])
+def test_a_retyped_database_column_fails_an_exact_read(spark, amount_type):
+    url = f"jdbc:derby:memory:{uuid4().hex}"
+    sql_types = {TIME: "TIMESTAMP", MONEY: amount_type}
+    columns = ", ".join(f"{name} {sql_types.get(kind, 'VARCHAR(40)')}" for name, kind in PAYMENTS.fields.items())
+    connection = spark._jvm.java.sql.DriverManager.getConnection(f"{url};create=true")
+    connection.createStatement().execute(f"CREATE TABLE payment_transactions ({columns})")
+    connection.close()
+
+    with pytest.raises(SourceError, match="amount is double") if amount_type == "DOUBLE" else nullcontext():
+        assert Database(spark, url, exact_types=True).read(PAYMENTS).isEmpty()
+
+
+def exported_routes(spark, tmp_path, **columns):
+    """An export whose routes have the given texts in their columns."""
+    rows = [route(str(key), **dict(zip(columns, texts))) for key, texts in enumerate(zip(*columns.values()))]
+    return write_export(HandMade(spark, routes=rows).read(ROUTES), ROUTES, str(tmp_path / "export"))
+
+
+def test_printed_lists_and_points_are_stored_as_json(spark, tmp_path):
+    long_list = ["s" * 36] * 5000
+    lists = {
+        "{a,NULL,a}": '["a",null,"a"]',
+        r'{"NULL","","x,y","q\"\\ {é}"}': r'["NULL","","x,y","q\"\\ {é}"]',
+        "{}": "[]",
+        "{" + ",".join(long_list) + "}": json.dumps(long_list, separators=(",", ":")),
+        '["json"]': '["json"]',
+        None: None,
+    }
+    points = {
+        "(0.3476,32.5825)": '{"lat":0.3476,"lng":32.5825}',
+        "(,-1e-7)": '{"lng":-1.0E-7}',
+        "(1,)": '{"lat":1.0}',
+        "(,)": "{}",
+        '{"lat":1.5}': '{"lat":1.5}',
+        None: None,
+    }
+
+    rows = exported_routes(spark, tmp_path, stage_ids=lists, end_coordinates=points).read(ROUTES)
+
+    converted = values(rows, "route_id", "stage_ids", "end_coordinates")
+    assert [row[1:] for row in converted] == list(zip(lists.values(), points.values(), strict=True))
+
+
+# These corrupt values are made up for the test.
+@pytest.mark.parametrize(
+    ("column", "text"),
+    [("stage_ids", "{a,b"), ("stage_ids", "{a,,b}"), ("start_coordinates", "(north,3)"), ("end_coordinates", "(1)")],
+)
+def test_an_unreadable_list_or_point_is_named_before_anything_is_written(spark, warehouse, tmp_path, column, text):
+    with pytest.raises(SourceError, match=f"column {column} of 1"):
+        extract(exported_routes(spark, tmp_path, **{column: [None, text]}), warehouse, [ROUTES], None, SNAPSHOT_TIME)
+    assert not warehouse.exists()
+
+
 def test_database_settings_are_required_and_never_shown(spark):
     with pytest.raises(ConfigurationError, match="FARELAKE_DB_URL"):
         Database.from_settings(spark, {})

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from farelake import cross_checks
-from farelake.schemas import BOARDINGS, PAYMENTS
+from farelake.schemas import BOARDINGS, PAYMENTS, TRIPS
 from farelake.sources import TableFolder
 from farelake.streaming import LIVE_TABLES
 from farelake.streaming.live import STATE_ON_DISK, read_inbox
@@ -15,8 +15,8 @@ from farelake.streaming.marts import LiveDailyRevenue, LiveTripPassengerRevenue
 from farelake.streaming.monitors import StageDemand, StuckPayments
 from farelake.streaming.repeats import without_nearby_repeats
 from tests.awkward import write_tables
-from tests.compare import assert_same_rows, run_sql
-from tests.rows import at, boarding, frame, payment, values
+from tests.compare import assert_same_rows, make_unreadable, run_sql
+from tests.rows import at, boarding, frame, payment, trip, values
 
 
 @pytest.fixture
@@ -64,6 +64,42 @@ def test_shuffled_overlapping_deliveries_and_a_crash_change_nothing(spark, wareh
     assert_same_rows(kind(warehouse).read(), run_sql(cross_checks.statements()[statement], awkward_dir))
 
 
+@pytest.mark.parametrize("name", ["current_trips", "daily_revenue", "trip_passenger_revenue", "stuck_payments"])
+def test_a_batch_reads_nothing_that_was_stored_for_other_weeks(spark, warehouse, inbox, name):
+    live = LIVE_TABLES[name](warehouse)
+
+    def deliver_day(day):
+        key, times = f"day {day}", {"created_at": at(day)}
+        rows = {
+            TRIPS: [trip(key, **times)],
+            BOARDINGS: [boarding(key, key, "day 1", onboarded_at=at(day), **times)],
+            PAYMENTS: [payment(key, **times), payment(f"waits on {key}", status="PENDING", **times)],
+        }
+        for entity in live.inputs:
+            frame(spark, entity.raw_schema, rows[entity]).write.mode("append").parquet(f"{inbox}/{entity.raw_name}")
+        live.follow(inbox)
+
+    deliver_day(1)
+    earlier = set(live.table().commit.folders)
+    for table in {"rides", Path(live.table().location).name}:
+        if live.home.table(table).exists:
+            make_unreadable(live.home.table(table).read())
+
+    deliver_day(20)
+
+    table = live.table()
+    assert earlier < set(table.commit.folders) and len(table.read(set(table.commit.folders) - earlier).collect()) == 1
+
+
+def test_a_refund_reaches_a_trip_whose_rides_lie_on_several_days(warehouse, deliver):
+    live = LiveTripPassengerRevenue(warehouse)
+    rides = [boarding(str(day), "A", paid_by, onboarded_at=at(day)) for day, paid_by in [(1, "p"), (9, "p"), (20, "q")]]
+    deliver(live, BOARDINGS, *rides)
+    deliver(live, PAYMENTS, payment("p"), payment("q", 7))
+
+    assert values(deliver(live, PAYMENTS, payment("q", status="REFUNDED", load_seq=2))) == [("A", 3, at(1), at(20), 1, 100)]
+
+
 def test_a_running_stream_stores_its_counts_after_each_batch(spark, warehouse, inbox, tmp_path):
     live, counts = StageDemand(warehouse), []
     query = live.start(read_inbox(spark, inbox, BOARDINGS), every="100 milliseconds")
