@@ -19,7 +19,7 @@ from farelake.operators.joins import null_safe_join
 from farelake.scratch import materialize
 from farelake.session import shuffle_partitions
 
-SLICE = "_slice"
+SLICE, OPENS, CLOSES = "_slice", "_opens_slice", "_closes_slice"
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ class OrderedGroups:
 
     @property
     def rows(self) -> DataFrame:
-        return self.sliced.drop(SLICE)
+        return self.sliced.drop(SLICE, OPENS)
 
     def with_columns(self, **columns: Column) -> OrderedGroups:
         return replace(self, sliced=self.sliced.withColumns(columns))
@@ -86,39 +86,65 @@ class OrderedGroups:
         Spark may choose other range bounds each time it runs a plan. The scanned slices are therefore
         written down, so that the carries are taken from the very slices that they are added to.
         """
-        scanned = materialize(self._scan_each_slice(columns))
+        return self._scan(self._one_slice_per_task(), columns)
+
+    def number_runs(self, name: str, value: str, continues: Callable[[Column], Column]) -> DataFrame:
+        """Number each group's runs from 1. A row stays in the run if it `continues` the `value` of the row before.
+
+        That value must not be null. One scan is enough: each slice counts as if its first row began a run, and
+        the few slices for which that proves wrong lower the numbers from there on.
+        """
+
+        def begins(value_before: Column) -> Column:
+            return F.when(continues(value_before), 0).otherwise(1)
+
+        in_slice = Window.partitionBy(SLICE, *self.keys).orderBy(*self.order)
+        assumed = self._one_slice_per_task().withColumn("_begins", begins(F.lag(value).over(in_slice)))
+        scanned = self._scan(assumed, {"_before": previous(value), "_begun": sum_before("_begins")}).sliced
+        so_far = Window.partitionBy(*self.keys).orderBy(SLICE)
+        mistaken = F.sum(F.col("_begins") - begins(F.col("_before"))).over(so_far)
+        surplus = scanned.where(OPENS).select(SLICE, *self.keys, mistaken.alias("_surplus"))
+        corrected = null_safe_join(scanned, F.broadcast(surplus), [SLICE, *self.keys], "left")
+        number = F.col("_begun") + F.col("_begins") - F.coalesce("_surplus", F.lit(0))
+        return corrected.select(*self.rows.columns, number.alias(name))
+
+    def _one_slice_per_task(self) -> DataFrame:
+        tasks = shuffle_partitions(self.sliced.sparkSession)
+        return self.sliced.drop(OPENS).repartitionById(tasks, SLICE)
+
+    def _scan(self, placed: DataFrame, columns: dict[str, Running]) -> OrderedGroups:
+        scanned = materialize(self._scan_each_slice(placed, columns))
         # There is one carry per slice, so never more than there are shuffle partitions.
         carried = null_safe_join(scanned, F.broadcast(self._carries(scanned, columns)), [SLICE, *self.keys], "left")
         completed = carried.withColumns(
             {name: running.combine(F.col("_carry")[name], F.col(name)) for name, running in columns.items()}
         )
-        return replace(self, sliced=completed.drop("_carry", "_opens_slice", "_closes_slice"))
+        return replace(self, sliced=completed.drop("_carry", CLOSES))
 
-    def _scan_each_slice(self, columns: dict[str, Running]) -> DataFrame:
+    def _scan_each_slice(self, placed: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """The running values as if each slice stood alone, with its first and last row marked."""
         in_slice = Window.partitionBy(SLICE).orderBy(*self.keys, *self.order)
         earlier = Window.partitionBy(SLICE, *self.keys).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, -1)
-        tasks = shuffle_partitions(self.sliced.sparkSession)
-        return self.sliced.repartitionById(tasks, SLICE).select(
+        return placed.select(
             "*",
             *(each.finish(each.aggregate(each.value).over(earlier)).alias(name) for name, each in columns.items()),
-            F.lag(SLICE).over(in_slice).isNull().alias("_opens_slice"),
-            F.lead(SLICE).over(in_slice).isNull().alias("_closes_slice"),
+            F.lag(SLICE).over(in_slice).isNull().alias(OPENS),
+            F.lead(SLICE).over(in_slice).isNull().alias(CLOSES),
         )
 
     def _carries(self, scanned: DataFrame, columns: dict[str, Running]) -> DataFrame:
         """For the group that opens each slice, what it had accumulated in the slices that it closed."""
         earlier_slices = Window.partitionBy(*self.keys).orderBy(SLICE).rangeBetween(Window.unboundedPreceding, -1)
         carry = [
-            each.aggregate(F.when(F.col("_closes_slice"), each.combine(F.col(name), each.value)))
+            each.aggregate(F.when(F.col(CLOSES), each.combine(F.col(name), each.value)))
             .over(earlier_slices)
             .alias(name)
             for name, each in columns.items()
         ]
         return (
-            scanned.where(F.col("_opens_slice") | F.col("_closes_slice"))
+            scanned.where(F.col(OPENS) | F.col(CLOSES))
             .withColumn("_carry", F.struct(*carry))
-            .where("_opens_slice")
+            .where(OPENS)
             .select(SLICE, *self.keys, "_carry")
         )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import count_total, is_real, seconds_between, week_start
 from farelake.operators.joins import lookup
-from farelake.operators.ordered import OrderedGroups, previous, scan_groups, sum_before
+from farelake.operators.ordered import OrderedGroups, previous, scan_groups
 from farelake.records import account_rides, with_trip
 from farelake.scratch import materialize_measuring
 
@@ -27,16 +27,11 @@ def rider_journeys(boardings: DataFrame, transfer_seconds: float = TRANSFER_SECO
         "onboard_stage_id",
         "alight_stage_id",
     )
-    is_transfer = seconds_between("end_before", "onboarded_at") <= transfer_seconds
-    starts = F.when(is_transfer, 0).otherwise(1)
-    numbered = (
-        OrderedGroups.of(legs, ["user_id"], ["onboarded_at", "id"])
-        .scan(end_before=previous("ended_at"))
-        .scan(journeys_before=sum_before(starts))
-        .rows
+    numbered = OrderedGroups.of(legs, ["user_id"], ["onboarded_at", "id"]).number_runs(
+        "journey_no", "ended_at", lambda end_before: seconds_between(end_before, "onboarded_at") <= transfer_seconds
     )
     return (
-        numbered.groupBy("user_id", (F.col("journeys_before") + starts).alias("journey_no"))
+        numbered.groupBy("user_id", "journey_no")
         .agg(
             F.count("*").alias("legs"),
             F.min(F.struct("onboarded_at", "id", "onboard_stage_id")).alias("first"),

@@ -64,6 +64,20 @@ def test_sliced_scans_equal_a_single_window(sliced_finely, count):
     assert_same_rows(scanned.rows, expected)
 
 
+@pytest.mark.parametrize("longest_gap", [0, 1, 10**9])
+def test_runs_that_span_slices_are_numbered_as_by_two_windows(sliced_finely, longest_gap):
+    rows = sliced_finely.createDataFrame(random_intervals(300), "group string, id int, start int, end int")
+    timeline = Window.partitionBy("group").orderBy("start", "id")
+
+    def continues(start_before):
+        return F.col("start") - start_before <= longest_gap
+
+    flagged = rows.withColumn("run", F.when(continues(F.lag("start").over(timeline)), 0).otherwise(1))
+    numbered = OrderedGroups.of(rows, ["group"], ["start", "id"]).number_runs("run", "start", continues)
+
+    assert_same_rows(numbered, flagged.withColumn("run", F.sum("run").over(timeline)))
+
+
 def test_a_hot_group_is_spread_even_if_all_its_rows_are_simultaneous(sliced_finely):
     rows = sliced_finely.range(48_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS group", "0 AS time")
     scanned = OrderedGroups.of(rows, ["group"], ["time", "id"]).scan(number=sum_before(F.lit(1)))
