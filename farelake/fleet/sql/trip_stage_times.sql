@@ -5,7 +5,8 @@ WITH lists AS (
 ),
 runs AS (
     SELECT id AS trip_id, departure_time, arrival_time,
-        CASE lower(trim(direction, ' ')) WHEN 'outbound' THEN listed WHEN 'inbound' THEN list_reverse(listed) END AS stages
+        CASE lower(trim(direction, ' ')) WHEN 'outbound' THEN listed WHEN 'inbound' THEN list_reverse(listed) END
+            AS stages
     FROM {timed_runs} JOIN lists USING (route_id)
 ),
 taps AS (
@@ -19,7 +20,8 @@ stops AS (
             WHEN len(stages) THEN arrival_time
             ELSE (
                 SELECT min(tapped) FROM taps WHERE taps.trip_id = run.trip_id
-                    AND list_position(stages, taps.stage_id) = stop_no AND tapped BETWEEN departure_time AND arrival_time
+                    AND list_position(stages, taps.stage_id) = stop_no
+                    AND tapped BETWEEN departure_time AND arrival_time
             )
         END) / 1e6 AS known
     FROM (SELECT *, generate_subscripts(stages, 1)::INTEGER AS stop_no FROM runs WHERE len(stages) > 1) AS run

@@ -96,7 +96,8 @@ STATEMENTS = {
         deployment_type=_cleaned("deployment_type"),
     )
     + " FROM {routes} WHERE deleted_at IS NULL",
-    "route_labels": "SELECT route_join_id, route_code, route_name, start_stage_name, end_stage_name FROM {route_context}",
+    "route_labels": "SELECT route_join_id, route_code, route_name, start_stage_name, end_stage_name"
+    " FROM {route_context}",
     "trip_context": _select(
         columns.TRIP_CONTEXT,
         trip_id="id",
@@ -114,7 +115,8 @@ STATEMENTS = {
         linked_trip_revenue=_money("linked_trip_revenue"),
     )
     + " FROM {trip_context} LEFT JOIN {trip_passenger_revenue_summary} USING (trip_id)",
-    "trip_operations_route_enriched": f"{_select(columns.ROUTE_ENRICHED)} FROM {{trip_operations_summary}} {_WITH_ROUTE}",
+    "trip_operations_route_enriched": _select(columns.ROUTE_ENRICHED)
+    + f" FROM {{trip_operations_summary}} {_WITH_ROUTE}",
     "route_days": _grouped(
         "{trip_operations_summary}",
         *columns.ROUTE_DAY_KEYS,

@@ -9,8 +9,9 @@ WITH paid AS (
 SELECT ride.id AS boarding_id, trip_id, payment_txn_id, onboarded_at, onboard_stage_id, alight_stage_id,
     trip_date, trip.franchise_id, route_id, bus_id, direction, route_code, route_name, plate_number,
     payment_status, currency, payment_method, revenue_type,
-    (coalesce(cents // count(*) OVER sharing + if(ride.id = min(ride.id) OVER sharing, cents % count(*) OVER sharing, 0), 0)
-        ::DECIMAL(30, 0) * 0.01)::DECIMAL(28, 2) AS allocated_revenue
+    (coalesce(
+        cents // count(*) OVER sharing + if(ride.id = min(ride.id) OVER sharing, cents % count(*) OVER sharing, 0), 0
+    )::DECIMAL(30, 0) * 0.01)::DECIMAL(28, 2) AS allocated_revenue
 FROM {rides} AS ride
 LEFT JOIN {trip_context} AS trip USING (trip_id)
 LEFT JOIN {route_context} USING (route_id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
@@ -67,7 +67,7 @@ def source_warehouse_reconciliation(
     return stack(reconcile(source.read(entity), tables.current(entity), entity) for entity in entities)
 
 
-def _earlier_loads(*keys: str):
+def _earlier_loads(*keys: str) -> WindowSpec:
     """Over rows that are unique in `keys` and load number, so that a window has at most one row per load."""
     return Window.partitionBy(*keys).orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
 
@@ -120,11 +120,11 @@ def extract_overlap_audit(
     arrivals = stack(map(changes_of, TRAFFIC_ENTITIES))
     loads = arrivals.groupBy("table_name", "load_seq").agg(F.max("sound_time").alias("newest"))
     marks = loads.withColumn("mark", F.max("newest").over(_earlier_loads("table_name")))
-    time = F.col("time")
+    time, table = F.col("time"), F.col("table_name")
 
     def missed(hours: int) -> Column:
         cutoff = F.col("mark") - F.make_dt_interval(hours=F.lit(hours))
-        caught = (F.when(F.col("table_name") == each.raw_name, reaches(time, each, cutoff)) for each in TRAFFIC_ENTITIES)
+        caught = (F.when(table == each.raw_name, reaches(time, each, cutoff)) for each in TRAFFIC_ENTITIES)
         return time.isNull() | ~F.coalesce(*caught)
 
     outcomes = [

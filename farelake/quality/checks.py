@@ -61,7 +61,7 @@ def check_payment_status(statuses: DataFrame) -> DataFrame:
 def validation_report(
     records: Mapping[Entity, DataFrame], trip_operations: DataFrame, daily_revenue: DataFrame, statuses: DataFrame
 ) -> DataFrame:
-    """The four checks of a refresh in one table, given a row per current record. A figure that a check lacks is null."""
+    """The checks of a refresh in one table, given a row per current record. A figure that a check lacks is null."""
     common_names = {
         "trip_rows": "records",
         "transaction_count": "records",

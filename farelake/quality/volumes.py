@@ -34,8 +34,8 @@ def daily_volume_audit(
     """
 
     def records_of(entity: Entity) -> DataFrame:
-        created = F.max_by(F.coalesce("created_at", "updated_at").cast("date"), recency(entity))
-        per_key = tables.history(entity).groupBy(entity.key).agg(created.alias("created_on"), F.count("*").alias("rows"))
+        created = F.max_by(F.coalesce("created_at", "updated_at").cast("date"), recency(entity)).alias("created_on")
+        per_key = tables.history(entity).groupBy(entity.key).agg(created, F.count("*").alias("rows"))
         return per_key.select(F.lit(entity.raw_name).alias("table_name"), "created_on", "rows")
 
     today = time_literal(run_time).cast("date")

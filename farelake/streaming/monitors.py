@@ -122,14 +122,3 @@ class StuckPayments(LiveTable):
         until = F.coalesce(epoch_micros("resolved_at"), F.lit(table.commit.notes["clock_micros"]))
         wait = (until - epoch_micros("pending_since")) / MICROS_PER_SECOND
         return table.read().withColumn("wait_seconds", wait).where(F.col("wait_seconds") > self.limit_seconds)
-
-
-def _pending_waits(observations: DataFrame) -> DataFrame:
-    """Per payment that was ever pending: since when, and when it first had another status after that."""
-    pending, time = F.col("pending"), F.col("version_ts")
-    starts = observations.where(pending).groupBy("payment_id").agg(F.min(time).alias("pending_since"))
-    return (
-        lookup(observations, starts, "payment_id", how="inner")
-        .groupBy("payment_id", "pending_since")
-        .agg(F.min(F.when(~pending & (time >= F.col("pending_since")), time)).alias("resolved_at"))
-    )

@@ -301,7 +301,8 @@ def test_stages_without_taps_are_timed_between_their_neighbours(table):
     routes = table(ROUTES, route("r", stage_ids='["e","b","d",null,"c","b","a"]'))
     rides = table(
         BOARDINGS,
-        boarding("1", "t", onboard_stage_id="b", onboarded_at=at(1, 8, 20), alight_stage_id="e", alighted_at=at(1, 8, 30)),
+        boarding("0", "t", alight_stage_id="e", alighted_at=at(1, 8, 30)),
+        boarding("1", "t", onboard_stage_id="b", onboarded_at=at(1, 8, 20)),
         boarding("2", "t", onboard_stage_id="c", onboarded_at=at(1, 7), alight_stage_id="b", alighted_at=at(1, 8, 50)),
         boarding("3", "t", status="cancelled", onboard_stage_id="d", onboarded_at=at(1, 8, 5)),
     )
@@ -319,16 +320,17 @@ def test_stages_without_taps_are_timed_between_their_neighbours(table):
 
 
 def test_every_ride_is_a_fact_whatever_is_unknown_about_it(spark):
+    party = [boarding(key, "t", "p") for key in "abca"]
     tables = HandMade(
         spark,
-        boarding_records=[*(boarding(key, "t", "p") for key in "abca"), boarding("d", "?", "f"), boarding("e", "t", "?")],
+        boarding_records=[*party, boarding("d", "?", "f"), boarding("e", "t", "?")],
         payment_transactions=[payment("p", 100), payment("f", status="FAILED")],
         trips=[trip("t", route_id="r", bus_id="bus")],
         routes=[route("r", name="Ring", deleted_at=at(2))],
         buses=[{"id": "bus", "plate_number": " UA 1"}],
     )
 
-    shown = ("boarding_id", "direction", "route_name", "plate_number", "payment_status", "currency", "allocated_revenue")
+    shown = "boarding_id direction route_name plate_number payment_status currency allocated_revenue".split()
     assert values(facts.boarding_facts(tables), *shown) == [
         ("a", "unknown", None, " UA 1", "successful", "UGX", Decimal("33.34")),
         ("b", "unknown", None, " UA 1", "successful", "UGX", Decimal("33.33")),

@@ -97,7 +97,9 @@ def test_a_refund_reaches_a_trip_whose_rides_lie_on_several_days(warehouse, deli
     deliver(live, BOARDINGS, *rides)
     deliver(live, PAYMENTS, payment("p"), payment("q", 7))
 
-    assert values(deliver(live, PAYMENTS, payment("q", status="REFUNDED", load_seq=2))) == [("A", 3, at(1), at(20), 1, 100)]
+    refunded = deliver(live, PAYMENTS, payment("q", status="REFUNDED", load_seq=2))
+
+    assert values(refunded) == [("A", 3, at(1), at(20), 1, 100)]
 
 
 def test_a_running_stream_stores_its_counts_after_each_batch(spark, warehouse, inbox, tmp_path):
