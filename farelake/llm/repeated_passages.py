@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from farelake.llm.batches import Batches, cut_bytes, flat_bytes, run_bounds, sums_between, text_blocks, whole_groups
+from farelake.llm.batches import Batches, cut_bytes, flat_bytes, run_bounds, text_blocks, whole_groups
 from farelake.llm.documents import releasing_shuffles, whole_texts
 from farelake.llm.suffix_arrays import permuted_common_prefixes, shard_text, suffix_array
 from farelake.operators.joins import lookup

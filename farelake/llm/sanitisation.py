@@ -83,7 +83,8 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
             texts = enumerate(suspects["text"].to_pylist())
             if found := [(row, *pair) for row, text in texts for pair in _mentions(text, policy.window)]:
                 rows, entities, terms = map(pa.array, zip(*found, strict=True))
-                yield suspects.select(IDENTITY).take(rows).append_column("entity", entities).append_column("term", terms)
+                owners = suspects.select(IDENTITY).take(rows)
+                yield owners.append_column("entity", entities).append_column("term", terms)
 
     schema = "doc_id long, digest long, entity binary, term string"
     mentions = materialize(identified(docs).mapInArrow(list_mentions, schema))

@@ -83,6 +83,11 @@ def test_nothing_needs_to_be_broadcast(spark, monkeypatch):
     assert values(kept, "doc_id") == [(2,)] and "Broadcast" not in physical_plan(kept)
 
 
+def test_masks_that_could_miss_an_overlap_are_refused():
+    with pytest.raises(ValueError, match="no mask hits"):
+        Seeds(masks=("11111",))
+
+
 def test_no_benchmark_and_no_documents(spark, no_docs):
     assert values(flag_contaminated(documents(spark, [(1, prose(1))]), benchmark(spark, []))) == [(1, False, [])]
     assert drop_contaminated(no_docs, benchmark(spark, [(1, prose(1))])).isEmpty()
