@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import operator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 
 # A filter travels inside the query plan, so it never exceeds this many 64-bit words: 16 MB.
 MAX_WORDS = 1 << 21
+# Up to this many probes are written out. More would make the generated method too long for the JVM to compile.
+COMPILED_PROBES = 3
 
 
 @dataclass(frozen=True)
@@ -23,12 +26,15 @@ class BloomFilter:
     salt: int
 
     @classmethod
-    def build(cls, keys: DataFrame, key_count: int, error_rate: float, salt: int = 0) -> BloomFilter:
-        """A filter of the only column of `keys`. If `MAX_WORDS` is too few, it errs more often, but misses no key."""
-        key_count = max(key_count, 1)
-        word_count = min(MAX_WORDS, math.ceil(-key_count * math.log(error_rate) / math.log(2) ** 2 / 64))
-        probes = max(1, round(min(-math.log2(error_rate), 64 * word_count / key_count * math.log(2))))
-        bits = _bits(F.col(keys.columns[0]), word_count, probes, salt)
+    def build(cls, keys: DataFrame, key_count: int, error_rate: float, salt: int = 0, probes: int = 64) -> BloomFilter:
+        """A filter of the only column of `keys`, with at most `probes` bits per key.
+
+        If `MAX_WORDS` is too few for the `error_rate`, the filter errs more often, but misses no key.
+        """
+        key_count, probes = max(key_count, 1), min(probes, math.ceil(-math.log2(error_rate)))
+        word_count = min(MAX_WORDS, math.ceil(-probes * key_count / math.log1p(-(error_rate ** (1 / probes))) / 64))
+        probes = min(probes, math.ceil(64 * word_count / key_count * math.log(2)))
+        bits = [_bit(F.col(keys.columns[0]), F.lit(probe), word_count, salt) for probe in range(probes)]
         filled = keys.select(F.explode(F.array(*bits)).alias("bit")).selectExpr(
             "bit DIV 64 AS place", "shiftleft(1L, int(bit % 64)) AS word"
         )
@@ -40,10 +46,15 @@ class BloomFilter:
     def might_contain(self, key: Column) -> Column:
         # Catalyst folds this into one array constant.
         words = F.split(F.lit(self.words), ",").cast("array<long>")
-        bits = _bits(key, self.word_count, self.probes, self.salt)
-        are_set = [F.getbit(words[F.shiftright(bit, 6).cast("int")], (bit % 64).cast("int")) == 1 for bit in bits]
-        return reduce(lambda earlier, later: earlier & later, are_set)
 
+        def is_set(probe: Column) -> Column:
+            bit = _bit(key, probe, self.word_count, self.salt)
+            return F.getbit(words[F.shiftright(bit, 6).cast("int")], bit.bitwiseAND(63).cast("int")) == 1
 
-def _bits(key: Column, word_count: int, probes: int, salt: int) -> list[Column]:
-    return [F.pmod(F.xxhash64(F.lit(salt), F.lit(probe), key), F.lit(64 * word_count)) for probe in range(probes)]
+        if self.probes > COMPILED_PROBES:
+            return F.forall(F.lit(list(range(self.probes))), is_set)
+        return reduce(operator.and_, (is_set(F.lit(probe)) for probe in range(self.probes)))
+
+
+def _bit(key: Column, probe: Column, word_count: int, salt: int) -> Column:
+    return F.pmod(F.xxhash64(probe + (salt << 8), key), F.lit(64 * word_count))

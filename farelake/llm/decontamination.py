@@ -12,7 +12,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.bloom import BloomFilter
+from farelake.llm.bloom import COMPILED_PROBES, BloomFilter
 from farelake.llm.documents import IDENTITY, identified, whole_text, without
 from farelake.operators.joins import lookup
 from farelake.scratch import materialize_measuring
@@ -73,7 +73,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> D
         .agg(F.min("item_id").alias("item_id"))
     )
     item_seeds, seed_count = materialize_measuring(item_seeds, F.count("*"))
-    known = BloomFilter.build(item_seeds.select("seed"), seed_count, FILTER_ERROR_RATE)
+    known = BloomFilter.build(item_seeds.select("seed"), seed_count, FILTER_ERROR_RATE, probes=COMPILED_PROBES)
 
     texts = identified(docs).select(*IDENTITY, _padded_words(seeds, ">").alias("words"))
     probes = _at_every_word(texts, seeds).where(known.might_contain(F.col("seed")))
