@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 
 Batches = Iterable[pa.RecordBatch]
 
-BLOCK_BYTES = 20 << 20
+BLOCK_BYTES = 9 << 20
 
 
 def text_blocks(batches: Batches, limit: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
@@ -21,6 +21,8 @@ def text_blocks(batches: Batches, limit: int = BLOCK_BYTES) -> Iterator[pa.Recor
         size = ends[-1] // (ends[-1] // limit + 1) + 1
         for start, stop in pairwise(run_bounds(ends // size)):
             yield batch.slice(start, stop - start)
+        # Workers are reused, and the pool would otherwise hold on to the most that any of their tasks needed.
+        pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
