@@ -78,10 +78,12 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> D
     texts = identified(docs).select(*IDENTITY, _padded_words(seeds, ">").alias("words"))
     probes = _at_every_word(texts, seeds).where(known.might_contain(F.col("seed")))
     probes = probes.select(*IDENTITY, "position", "seed", _surroundings(seeds).alias("found"))
-    hits = lookup(probes, item_seeds, "seed", how="inner")
+    # Spark's size estimate ignores the explodes, so it must not be the ground for a broadcast.
+    hits = lookup(probes.hint("merge"), item_seeds, "seed", how="inner")
     hits = hits.withColumns({name: F.split(name, " ") for name in ("found", "expected")})
     same_words = [f"IF(found[{n}] = expected[{n}], {1 << n}L, 0L)" for n in range(seeds.lead + seeds.window)]
     windows = [f"bit_count(same & {(1 << seeds.window) - 1 << first}L)" for first in range(seeds.lead + 1)]
+    # As a generator's output, the comparison is made once instead of being copied into the filter for each window.
     return (
         hits.withColumn("same", F.explode(F.array(F.expr(" | ".join(same_words)))))
         .withColumn("agree", F.greatest(F.lit(0), *map(F.expr, windows)))

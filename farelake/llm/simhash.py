@@ -109,8 +109,9 @@ def close_fingerprints(prints: DataFrame, max_distance: int, block_points: int =
     shared = placed.groupBy("cell").count().where(F.col("count") > 1)
     blocks = F.ceil(F.col("count") / block_points)
     own, other = F.pmod(F.xxhash64("fingerprint"), blocks), F.col("other_block")
+    # Spark's size estimate ignores the explode, so it must not be the ground for a broadcast.
     tiles = (
-        lookup(placed, shared, "cell", how="inner")
+        lookup(placed.hint("merge"), shared, "cell", how="inner")
         .withColumn("other_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(F.xxhash64("cell", F.least(own, other), F.greatest(own, other)).alias("tile"), "fingerprint", "point")
     )
