@@ -45,6 +45,12 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def numbered_parts(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For things with `counts` parts each: the thing of every part, and its number there from 0."""
+    owner = np.repeat(np.arange(len(counts)), counts)
+    return owner, np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+
+
 def sums_between(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The integer sum of `values` from each bound to the next, which is 0 where they coincide."""
     return np.diff(np.concatenate([[0], np.cumsum(values, dtype=np.int64)])[bounds])

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.batches import Batches, text_blocks
+from farelake.llm.batches import Batches, numbered_parts, text_blocks
 from farelake.llm.byte_pairs import Encoder
 from farelake.llm.documents import whole_texts
 from farelake.scratch import materialize_measuring
@@ -40,8 +40,7 @@ def cut_into_pieces(
             ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id).astype("<i4", copy=False)
             sizes = encoded.value_lengths().to_numpy().astype(np.int64) + 1
             counts = -(-sizes // capacity)
-            owner = np.repeat(np.arange(len(block)), counts)
-            piece = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+            owner, piece = numbered_parts(counts)
             end = sizes[owner] - (counts[owner] - 1 - piece) * capacity
             length = np.minimum(end, capacity)
             bounds = np.concatenate([[0], np.cumsum(length)]).astype(np.int32)

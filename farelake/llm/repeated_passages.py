@@ -2,9 +2,11 @@
 
 Shards are cut by content, so that no match lies between two of them. The anchor of a window of bytes is the
 least hash of the shorter strings inside it; equal windows have equal anchors. Neighbouring windows mostly share
-their anchor and form a segment. Segments are counted by anchor and content before any bytes move. Where an anchor
-has only one content, the count says all. The contents of every other anchor are one shard, whose suffix array
-shows exactly which of their windows are repeated.
+their anchor and form a segment. A segment whose anchor occurs once cannot hold a repeat. The distinct segments of
+every other anchor, each with its number of copies, are one shard, whose suffix array shows the repeated windows.
+
+An anchor inside boilerplate can gather any number of distinct segments. They are dealt into several shards, and
+each of these also lists its distinct windows, so that those which only recur in another shard are found too.
 """
 
 from __future__ import annotations
@@ -15,17 +17,17 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from farelake.llm.batches import Batches, cut_bytes, flat_bytes, run_bounds, text_blocks, whole_groups
+from farelake.llm.batches import Batches, cut_bytes, flat_bytes, numbered_parts, run_bounds, text_blocks, whole_groups
 from farelake.llm.documents import releasing_shuffles, whole_texts
 from farelake.llm.suffix_arrays import permuted_common_prefixes, shard_text, suffix_array
 from farelake.operators.joins import lookup
-from farelake.scratch import materialize, materialize_measuring
+from farelake.scratch import materialize
 
-SHARD_BYTES = 1 << 20
+SHARD_BYTES = 1 << 19
 # How much a task sorts at a time, and how much it hashes at a time to stay in the processor's cache.
 SORT_BYTES = 1 << 20
 STRIDE_BYTES = 1 << 15
@@ -44,56 +46,57 @@ def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_
     key = F.unhex(F.substring(F.sha2("text", 256), 1, 32))
     texts = whole_texts(docs).withColumn("text", F.col("text").cast("binary")).withColumn("key", key)
     with releasing_shuffles(docs.sparkSession):
-        counted = texts.select("key", "text", F.lit(1).cast("long").alias("copies"))
-        ranges = _repeated_ranges(counted, length, max(1, 2 * length // 3), shard_bytes)
-        in_order = F.sort_array(F.collect_set(F.struct("start", "end")))
-        per_text = materialize(ranges.groupBy("key").agg(in_order.alias("ranges")))
+        segments = materialize(_suspect_segments(texts, length))
+        found = materialize(_repeated_ranges(materialize(_shards(texts, segments, shard_bytes)), length))
+        in_text = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+        located = lookup(segments, found, "anchor", "content", how="inner")
+        per_text = materialize(located.groupBy("key").agg(F.sort_array(F.collect_set(in_text)).alias("ranges")))
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return lookup(texts, per_text, "key").drop("key").mapInArrow(_cut_out, schema)
 
 
-def _repeated_ranges(texts: DataFrame, length: int, choices: int, shard_bytes: int) -> DataFrame:
-    """Byte ranges (`key`, `start`, `end`) that cover the repeated windows of `texts` (`key`, `text`, `copies`).
+def _suspect_segments(texts: DataFrame, length: int) -> DataFrame:
+    """Where the segments lie whose anchor occurs more than once. `content` is a hash; no text is shuffled here."""
+    cut = partial(_cut_segments, length=length, choices=max(1, 2 * length // 3))
+    schema = "key binary, anchor long, content long, offset int, size int, periodic boolean"
+    segments = materialize(texts.select("key", "text").mapInArrow(cut, schema))
+    anchors = segments.groupBy("anchor").agg(((F.count("*") > 1) | F.max("periodic")).alias("recurs"))
+    return lookup(segments.drop("periodic"), anchors.where("recurs"), "anchor", how="left_semi")
 
-    A window picks its anchor from `choices` strings. An anchor inside boilerplate can gather more than
-    `shard_bytes` of distinct segments. Those are then texts of their own, searched with fewer and longer strings,
-    which reach into what tells them apart. With one choice the anchor is the window's own hash, and none is crowded.
-    """
-    cut = partial(_cut_segments, length=length, choices=choices)
-    schema = "anchor long, content long, start int, size int, copies long, periodic boolean"
-    segments = materialize(texts.mapInArrow(cut, f"key {texts.schema['key'].dataType.simpleString()}, {schema}"))
-    anchors = segments.groupBy("anchor").agg(
-        F.sum("copies").alias("copies"), ((F.min("content") != F.max("content")) | F.max("periodic")).alias("mixed")
-    )
-    shared = anchors.where(F.col("mixed") | (F.col("copies") > 1)).drop("copies")
-    candidates = materialize(lookup(segments.drop("periodic"), shared, "anchor", how="inner"))
 
-    mixed, content_key = candidates.where("mixed"), F.struct("anchor", "content")
-    kinds = mixed.groupBy("anchor", "content").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct("key", "start", "size")).alias("sample")
+def _shards(texts: DataFrame, segments: DataFrame, shard_bytes: int) -> DataFrame:
+    """The `text` of each distinct segment with its `copies`, its `shard`, and whether its anchor is `split`."""
+    kinds = segments.groupBy("anchor", "content", "size").agg(
+        F.count("*").alias("copies"), F.min(F.struct("key", "offset")).alias("sample")
     )
-    kinds = kinds.select("anchor", "content", "copies", "sample.*")
+    kinds = materialize(kinds.select("anchor", "content", "size", "copies", "sample.*"))
     kinds = lookup(kinds, kinds.groupBy("anchor").agg(F.sum("size").alias("load")), "anchor")
     wanted = kinds.groupBy("key").agg(F.collect_list(F.struct(*kinds.drop("key").columns)).alias("wanted"))
-    crowded = (F.col("load") > shard_bytes) & F.lit(choices > 1)
-    contents, crowded_count = materialize_measuring(
-        lookup(texts.drop("copies"), wanted, "key", how="inner")
+    ways = F.ceil(F.col("load") / shard_bytes)
+    return (
+        lookup(texts, wanted, "key", how="inner")
         .select("text", F.inline("wanted"))
-        .withColumns({"key": content_key, "text": F.expr("substring(text, start + 1, size)")})
-        .select("anchor", "load", "key", "text", "copies")
-        .distinct(),
-        F.count_if(crowded),
+        .select(
+            *("anchor", "content", "copies", "load"),
+            F.xxhash64("anchor", F.pmod("content", ways)).alias("shard"),
+            (ways > 1).alias("split"),
+            F.expr("substring(text, offset + 1, size)").alias("text"),
+        )
+        .distinct()
     )
 
-    shards = contents.where(~crowded).repartition("anchor").sortWithinPartitions("load", "anchor")
-    search = partial(_search_shards, length=length)
-    found = shards.mapInArrow(search, "key struct<anchor: long, content: long>, start long, end long")
-    if crowded_count:
-        boilerplate = contents.where(crowded).select("key", "text", "copies")
-        found = found.union(_repeated_ranges(boilerplate, length, max(1, choices // 32), shard_bytes))
-    found = found.selectExpr("key.*", "start AS first", "end AS last")
-    partly = lookup(mixed, found, "anchor", "content", how="inner").selectExpr("key", "start + first", "start + last")
-    return candidates.where(~F.col("mixed")).selectExpr("key", "start", "start + size AS end").union(partly)
+
+def _repeated_ranges(shards: DataFrame, length: int) -> DataFrame:
+    """Byte ranges (`start`, `end`) that cover the repeated windows of each `anchor` and `content`.
+
+    Shards of like size are sorted together. A shard lists a window once, so no window's rows outnumber the shards.
+    """
+    schema = "anchor long, content long, start long, end long, window long, settled boolean"
+    in_order = shards.repartition("shard").sortWithinPartitions("load", "shard")
+    found = materialize(in_order.mapInArrow(partial(_search_shards, length=length), schema))
+    listed = found.dropna().withColumn("shards", F.count("*").over(Window.partitionBy("anchor", "window")))
+    across = listed.where((F.col("shards") > 1) & ~F.col("settled")).drop("shards")
+    return found.where(F.col("window").isNull()).union(across).drop("window", "settled")
 
 
 def _fold(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
@@ -112,7 +115,10 @@ def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _anchors(data: np.ndarray, bounds: np.ndarray, length: int, choices: int) -> list[np.ndarray]:
-    """The windows at which a text or a new anchor begins, those anchors, and the windows that meet theirs again."""
+    """The windows at which a text or a new anchor begins, those anchors, and the windows that meet theirs again.
+
+    A window picks its anchor from `choices` overlapping strings.
+    """
     opens_text = np.zeros(len(data) + 1, bool)
     opens_text[bounds] = True
     found = []
@@ -136,50 +142,60 @@ def _cut_segments(batches: Batches, length: int, choices: int) -> Iterator[pa.Re
         begins, anchors, again = _anchors(data, bounds, length, choices)
         owners = np.searchsorted(bounds, begins, "right") - 1
         stops = np.minimum(np.append(begins[1:], len(data)), bounds[owners + 1] - length + 1)
-        parts = np.maximum(-((begins - stops) // SEGMENT_WINDOWS), 0)
-        run = np.repeat(np.arange(len(parts)), parts)
-        starts = begins[run] + SEGMENT_WINDOWS * (np.arange(len(run)) - (np.cumsum(parts) - parts)[run])
+        run, part = numbered_parts(np.maximum(-((begins - stops) // SEGMENT_WINDOWS), 0))
+        starts = begins[run] + SEGMENT_WINDOWS * part
         ends = np.minimum(stops[run], starts + SEGMENT_WINDOWS) + length - 1
-        segments = map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
         columns = {
             "key": block["key"].take(owners[run]),
             "anchor": anchors[run].view(np.int64),
-            "content": np.fromiter(map(xxh3_64_intdigest, segments), np.uint64).view(np.int64),
-            "start": (starts - bounds[owners[run]]).astype(np.int32),
+            "content": _hashes(data, starts, ends),
+            "offset": (starts - bounds[owners[run]]).astype(np.int32),
             "size": (ends - starts).astype(np.int32),
-            "copies": block["copies"].take(owners[run]),
             "periodic": (np.searchsorted(again, stops) > np.searchsorted(again, begins))[run],
         }
         yield pa.record_batch(columns)
 
 
 def _search_shards(batches: Batches, length: int) -> Iterator[pa.RecordBatch]:
-    for batch in whole_groups(batches, "anchor"):
-        shards = run_bounds(batch["anchor"].to_numpy())
+    for batch in whole_groups(batches, "shard"):
+        shards = run_bounds(batch["shard"].to_numpy())
         _, bounds = flat_bytes(batch["text"])
         for first, stop in pairwise(shards[run_bounds(bounds[shards[:-1]] // SORT_BYTES)]):
-            yield _repeats_within(batch.slice(first, stop - first), length)
+            yield from _repeats_within(batch.slice(first, stop - first), length)
 
 
-def _repeats_within(segments: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    """Suffixes that begin with one window are neighbours. Those that run out of their segment weigh nothing."""
+def _repeats_within(segments: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
+    """The stretches of repeated windows, and then the distinct windows of split anchors with their hashes."""
     data, bounds = flat_bytes(segments["text"])
-    shards = run_bounds(segments["anchor"].to_numpy())
+    shards = run_bounds(segments["shard"].to_numpy())
     text, sentinels = shard_text(data, np.diff(bounds[shards]))
     bases = bounds[:-1] + np.repeat(np.arange(len(sentinels)), np.diff(shards))
-    counts = np.diff(bounds) - length + 1
-    owner = np.repeat(np.arange(len(segments)), counts)
-    start = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+    owner, start = numbered_parts(np.diff(bounds) - length + 1)
 
+    # Suffixes that begin with one window are neighbours. Only those that stay within their segment are counted.
     suffixes = suffix_array(text, sentinels)
     run_of = np.empty_like(suffixes)
     run_of[suffixes] = np.cumsum((permuted_common_prefixes(text, suffixes) < length)[suffixes])
     runs = run_of[bases[owner] + start]
-    repeated = np.flatnonzero(np.bincount(runs, segments["copies"].to_numpy()[owner])[runs] > 1)
+    is_repeated = np.bincount(runs, segments["copies"].to_numpy()[owner])[runs] > 1
+
+    def ranges(first: np.ndarray, last: np.ndarray, hashes) -> pa.RecordBatch:
+        names = {name: segments[name].take(owner[first]) for name in ("anchor", "content")}
+        edges = {"start": start[first], "end": start[last] + length}
+        return pa.record_batch(names | edges | {"window": hashes, "settled": is_repeated[first]})
+
+    repeated = np.flatnonzero(is_repeated)
     stretches = run_bounds(repeated - np.arange(len(repeated)) + owner[repeated])
-    first, last = repeated[stretches[:-1]], repeated[stretches[1:] - 1]
-    keys = segments["key"].take(owner[first])
-    return pa.record_batch({"key": keys, "start": start[first], "end": start[last] + length})
+    yield ranges(repeated[stretches[:-1]], repeated[stretches[1:] - 1], pa.nulls(len(stretches) - 1, pa.int64()))
+    listed = np.flatnonzero(segments["split"].to_numpy(False)[owner])
+    listed = listed[np.unique(runs[listed], return_index=True)[1]]
+    places = bounds[owner[listed]] + start[listed]
+    yield ranges(listed, listed, _hashes(data, places, places + length))
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    pieces = map(data.tobytes().__getitem__, map(slice, starts.tolist(), ends.tolist()))
+    return np.fromiter(map(xxh3_64_intdigest, pieces), np.uint64).view(np.int64)
 
 
 def _cut_out(batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -11,6 +11,8 @@ from itertools import chain
 
 import numpy as np
 
+from farelake.llm.batches import numbered_parts
+
 # With fewer shards left than this, a plain loop is quicker than array operations.
 FEWEST_IN_STEP = 16
 
@@ -82,8 +84,8 @@ def _name_substrings(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray)
     """Number the substrings from each leftmost-smaller position to the next by their `order`, equal ones alike."""
     starts, sizes = leftmost[order], np.diff(leftmost, append=leftmost[-1])[order] + 1
     alike = np.flatnonzero((sizes[1:] == sizes[:-1]) & (np.diff(text[starts]) == 0))
-    pair = np.repeat(alike, sizes[alike])
-    within = np.arange(len(pair)) - np.repeat(np.cumsum(sizes[alike]) - sizes[alike], sizes[alike])
+    which, within = numbered_parts(sizes[alike])
+    pair = alike[which]
     differs = np.ones(len(order) - 1, bool)
     differs[alike] = False
     differs[pair[text[starts[pair] + within] != text[starts[pair + 1] + within]]] = True
