@@ -7,7 +7,7 @@ Each of them is too rare to shift a class, so they are then exchanged all at onc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.batches import Batches, cut_bytes, flat_bytes, text_blocks
+from farelake.llm.batches import Batches, cut_bytes, flat_bytes, run_bounds, text_blocks
 from farelake.llm.documents import whole_texts
 from farelake.scratch import materialize, materialize_measuring
 
@@ -27,6 +27,8 @@ CORE_WORDS = 1024
 MAX_SWEEPS = 12
 # No longer word is ever collected or broadcast, which bounds a list of words in bytes.
 SHORT_WORD_BYTES = 48
+# How often a word had one neighbour: a class before it, or, numbered after all those, a class behind it.
+TALLY = np.dtype([("neighbour", np.uint8), ("count", np.uint32)])
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,7 @@ def commonest(words: DataFrame, limit: int) -> pa.Table:
     return short.where(F.col("count") >= lowest).orderBy(F.desc("count"), "word").limit(limit).toArrow()
 
 
-def sum_bigrams(rows: DataFrame, symbol_blocks, size: int) -> np.ndarray:
+def sum_bigrams(rows: DataFrame, symbol_blocks: Callable[[Batches], Iterator[np.ndarray]], size: int) -> np.ndarray:
     """How often each of `size` symbols follows each other one, in the arrays that `symbol_blocks` makes of batches.
 
     Every text closes with END, which thus also precedes the first word of the next.
@@ -156,17 +158,19 @@ def _symbol_blocks(batches: Batches, core: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _list_neighbours(batches: Batches, core: pa.Array, class_of: np.ndarray, classes: int) -> Iterator[pa.RecordBatch]:
-    """Per block and word outside the core, a byte for the class before each occurrence and one for the class after."""
+    """Per block and word outside the core, a `TALLY` for each of its neighbours."""
     for block in text_blocks(batches):
         words = tokenize(block["text"]).values
         sequence = class_of.astype(np.uint8)[_symbols(words, core)]
         places = np.flatnonzero(sequence == RARE)
         waiting = words.take(places).dictionary_encode()
-        numbers = waiting.indices.to_numpy()
-        places = np.sort(numbers.astype(np.int64) << 32 | places) & 0xFFFFFFFF
-        neighbours = np.column_stack([sequence[places - 1], classes + sequence[places + 1]]).ravel()
-        bounds = np.concatenate([[0], 2 * np.cumsum(np.bincount(numbers))])
-        yield pa.record_batch({"word": waiting.dictionary, "neighbours": cut_bytes(neighbours, bounds, pa.binary())})
+        numbers = waiting.indices.to_numpy().astype(np.int64) << 8
+        pairs = np.sort(np.concatenate([numbers | sequence[places - 1], numbers | classes + sequence[places + 1]]))
+        runs = run_bounds(pairs)
+        distinct = pairs[runs[:-1]]
+        tallies = np.rec.fromarrays([distinct & 0xFF, np.diff(runs)], TALLY).view(np.uint8)
+        bounds = run_bounds(distinct >> 8) * TALLY.itemsize
+        yield pa.record_batch({"word": waiting.dictionary, "neighbours": cut_bytes(tallies, bounds, pa.binary())})
 
 
 def _gains_per_neighbour(transitions: np.ndarray) -> np.ndarray:
@@ -178,18 +182,19 @@ def _gains_per_neighbour(transitions: np.ndarray) -> np.ndarray:
 
 
 def _choose_classes(batches: Batches, gains: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sum the sorted neighbour lists word by word, carrying only the last word's sums into the next batch."""
+    """Sum the sorted tallies word by word, carrying only the last word's sums into the next batch."""
 
     def decide(words: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
         best = RARE + (sums @ gains).round(6).argmax(axis=1)
-        return pa.record_batch({"word": words, "count": sums.sum(axis=1) // 2, "word_class": best})
+        return pa.record_batch({"word": words, "count": sums.sum(axis=1).astype(np.int64) // 2, "word_class": best})
 
     last_word = last_sums = None
     for batch in filter(len, batches):
         words = batch["word"].dictionary_encode()
-        neighbours, bounds = flat_bytes(batch["neighbours"])
-        cells = np.repeat(words.indices.to_numpy() * len(gains), np.diff(bounds)) + neighbours
-        sums = np.bincount(cells, minlength=len(words.dictionary) * len(gains)).reshape(-1, len(gains))
+        data, bounds = flat_bytes(batch["neighbours"])
+        tallies, rows = data.view(TALLY), np.repeat(words.indices.to_numpy(), np.diff(bounds) // TALLY.itemsize)
+        cells = rows * len(gains) + tallies["neighbour"]
+        sums = np.bincount(cells, tallies["count"], len(words.dictionary) * len(gains)).reshape(-1, len(gains))
         if last_word is not None and last_word[0] == words.dictionary[0]:
             sums[:1] += last_sums
         elif last_word is not None:
