@@ -109,7 +109,10 @@ def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
 def _export(spark: SparkSession, args: Namespace) -> None:
     """correct the stored marts and point the views at them, so that dashboards resolve no history"""
     warehouse, names = Warehouse.existing(spark, args.warehouse), _namespaces(spark, args)
-    publish.export_updated_marts(warehouse, names.marts)
+    if args.whole_copy:
+        publish.export_marts(warehouse, warehouse, names.marts)
+    else:
+        publish.export_updated_marts(warehouse, names.marts)
     publish.publish_raw(warehouse, names.raw, ENTITIES)
 
 
@@ -274,7 +277,9 @@ def build_parser() -> ArgumentParser:
     add("load-payments", _load_payments, *loading, _with_output)
     add("merge-trips", _merge_trips, *loading, _with_output)
     add("publish", _publish, _with_warehouse, _with_namespaces, _with_output)
-    add("export", _export, _with_warehouse, _with_namespaces)
+    add("export", _export, _with_warehouse, _with_namespaces).add_argument(
+        "--whole-copy", action="store_true", help="write every mart afresh as a table of its own"
+    )
     add("facts", _facts, _with_warehouse, _with_namespaces)
     add("expire", _expire, _with_warehouse, _with_run_time).add_argument("--retention-days", type=float, required=True)
     add("update", _update, _with_warehouse)

@@ -45,10 +45,13 @@ def test_a_warehouse_from_import_to_reports(spark, tables, tmp_path, capsys):
     assert len(run("unused", "raw_payment_transactions", *warehouse).splitlines()) == 3
     run("export", *warehouse, "--database", "for_dashboards")
     assert values(spark.table("raw.current_payment_transactions"), "amount") == [(70,)]
+    for _ in range(2):
+        run("export", *warehouse, "--database", "for_partners", "--whole-copy")
     run("snapshot", *warehouse)
     run("update", *warehouse)
-    assert {"raw_trips", "snapshots/trips", "current/trips", "daily_revenue"} < set(run("tables", *warehouse).split())
-    assert "trip_operations_summary" in run("unused", *warehouse)
+    stored = set(run("tables", *warehouse).split())
+    assert {"raw_trips", "snapshots/trips", "current/trips", "exports/daily_revenue"} < stored
+    assert "exports/daily_revenue" in run("unused", *warehouse)
     assert "70.00" in run("publish", *warehouse, "--database", "live_for_dashboards")
     for _ in range(2):
         run("facts", *warehouse, "--database", "for_dashboards")
