@@ -15,7 +15,7 @@ due AS (
     FROM days GROUP BY table_name
 ),
 usual AS (
-    SELECT table_name, created_on, median(ids) AS usual_records, median(versions / ids) AS usual_rows_per_record
+    SELECT table_name, created_on, median(ids) AS usual_records, median(versions) AS usual_rows
     FROM (
         FROM due JOIN days USING (table_name) WHERE day < created_on AND (created_on - day) % 7 = 0
         QUALIFY row_number() OVER (PARTITION BY table_name, created_on ORDER BY day DESC) <= 4
@@ -23,13 +23,13 @@ usual AS (
     GROUP BY ALL
 )
 SELECT table_name, created_on, coalesce(ids, 0) AS records, coalesce(versions, 0) AS stored_rows,
-    usual_records, usual_rows_per_record,
+    usual_records, usual_rows,
     CASE
         WHEN ids IS NULL THEN 'missing'
         WHEN usual_records IS NULL THEN 'new'
-        WHEN versions / ids >= usual_rows_per_record + 0.75 THEN 'doubled'
         WHEN ids < usual_records / 2 THEN 'low'
         WHEN ids > usual_records * 2 THEN 'high'
+        WHEN versions / ids >= usual_rows / usual_records + 0.75 THEN 'doubled'
         ELSE 'normal'
     END AS verdict
 FROM due LEFT JOIN (SELECT * RENAME (day AS created_on) FROM days) USING (table_name, created_on)

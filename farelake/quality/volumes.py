@@ -29,8 +29,8 @@ def daily_volume_audit(
 
     Every day has a row, from the table's first record to the day before `run_time`. Usual is the median of the
     last `weeks` such weekdays that had records, however long ago. The `verdict` is the first that applies: `missing`
-    without records, `new` where nothing is usual yet, `doubled` with about one more row per record than usual,
-    `low` or `high` beyond a factor of `tolerance`, and `normal`. A window holds one row per calendar week.
+    without records, `new` where nothing is usual yet, `low` or `high` beyond a factor of `tolerance`, `doubled`
+    with about one more row per record than usual, and `normal`. A window holds one row per calendar week.
     """
 
     def records_of(entity: Entity) -> DataFrame:
@@ -58,20 +58,19 @@ def daily_volume_audit(
     )
 
     records, usual = F.col("records"), F.col("usual_records")
-    rows_per_record = F.try_divide("stored_rows", records)
     weekday = ["table_name", F.weekday("created_on")]
     filled_weeks = Window.partitionBy(*weekday, records > 0).orderBy("created_on").rowsBetween(1 - weeks, 0)
     earlier_weeks = Window.partitionBy(*weekday).orderBy("created_on").rowsBetween(Window.unboundedPreceding, -1)
-    for name, measure in {"usual_records": records, "usual_rows_per_record": rows_per_record}.items():
+    for name, measure in {"usual_records": records, "usual_rows": F.col("stored_rows")}.items():
         recent = F.sort_array(F.collect_list(F.when(records > 0, measure)).over(filled_weeks))
         median = F.expr(f"(get({name}, int((size({name}) - 1) / 2)) + get({name}, int(size({name}) / 2))) / 2")
         calendar = calendar.withColumn(name, recent).withColumn(name, F.last(median, True).over(earlier_weeks))
     verdict = (
         F.when(records == 0, "missing")
         .when(usual.isNull(), "new")
-        .when(rows_per_record >= F.col("usual_rows_per_record") + DOUBLED_ROWS_PER_RECORD, "doubled")
         .when(records * tolerance < usual, "low")
         .when(records > usual * tolerance, "high")
+        .when(F.col("stored_rows") / records >= F.col("usual_rows") / usual + DOUBLED_ROWS_PER_RECORD, "doubled")
         .otherwise("normal")
     )
     return calendar.withColumn("verdict", verdict)
