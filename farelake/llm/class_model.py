@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.batches import Batches, cut_bytes, flat_bytes, text_blocks
-from farelake.llm.documents import releasing_shuffles, whole_texts
+from farelake.llm.documents import whole_texts, worked_out
 from farelake.llm.word_classes import CORE_WORDS, Lexicon, cluster_words, commonest, sum_bigrams, tokenize
 from farelake.operators.joins import lookup
 from farelake.scratch import materialize
@@ -40,9 +40,12 @@ def score_documents(
     is repeated or has no `doc_id`. Without training rows every token is unknown, and both scores are 0.
     """
     texts = whole_texts(docs, F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    with releasing_shuffles(docs.sparkSession):
-        lexicon = cluster_words(texts.where(~F.col("held_out")), classes, core_words)
-        classified = materialize(_classify_tokens(texts, lexicon, broadcast_words))
+    return worked_out(_scores, texts, classes, core_words, broadcast_words)
+
+
+def _scores(texts: DataFrame, classes: int, core_words: int, broadcast_words: int) -> DataFrame:
+    lexicon = cluster_words(texts.where(~F.col("held_out")), classes, core_words)
+    classified = materialize(_classify_tokens(texts, lexicon, broadcast_words))
     training = classified.where(~F.col("held_out")).select("classes", "late_classes")
     transitions = sum_bigrams(training, lambda batches: (_class_sequences(batch)[0] for batch in batches), classes)
     add_steps = partial(_add_steps, steps=step_scores(transitions, lexicon))

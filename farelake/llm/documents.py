@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.scratch import materialize_measuring
+from farelake.scratch import materialize_measuring, scratch_path, scratch_scope
 from farelake.session import set_where_unset
 
 IDENTITY = ("doc_id", "digest")
@@ -69,12 +68,19 @@ def unused_name(docs: DataFrame, name: str) -> str:
     return name
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free the shuffle files of each step inside the block as soon as that step's table is written."""
+def worked_out(steps: Callable[..., DataFrame], rows: DataFrame, *arguments) -> DataFrame:
+    """Write `steps(rows, *arguments)` to the shared folder and read it from there, keeping nothing else.
+
+    Spark frees each step's shuffle files when that step ends, and the steps' own tables go once the result is safe.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, "step")
     changed = set_where_unset(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
     try:
-        yield
+        with scratch_scope(spark):
+            result = steps(rows, *arguments)
+            result.write.parquet(path)
     finally:
         for name in changed:
             spark.conf.unset(name)
+    return spark.read.schema(result.schema).parquet(path)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from farelake.llm.batches import Batches, cut_bytes, flat_bytes, numbered_parts, run_bounds, text_blocks, whole_groups
-from farelake.llm.documents import releasing_shuffles, whole_texts
+from farelake.llm.documents import whole_texts, worked_out
 from farelake.llm.suffix_arrays import permuted_common_prefixes, shard_text, suffix_array
 from farelake.operators.joins import lookup
 from farelake.scratch import materialize
@@ -45,16 +45,20 @@ def remove_repeats(docs: DataFrame, length: int = 200, shard_bytes: int = SHARD_
     """
     key = F.unhex(F.substring(F.sha2("text", 256), 1, 32))
     texts = whole_texts(docs).withColumn("text", F.col("text").cast("binary")).withColumn("key", key)
-    with releasing_shuffles(docs.sparkSession):
-        segments = materialize(_suspect_segments(texts, length))
-        found = materialize(_repeated_ranges(materialize(_shards(texts, segments, shard_bytes)), length))
-        in_text = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
-        located = lookup(segments, found, "anchor", "content", how="inner")
-        per_text = materialize(located.groupBy("key").agg(F.sort_array(F.collect_set(in_text)).alias("ranges")))
+    per_text = worked_out(_ranges_per_text, texts, length, shard_bytes)
     schema = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     return lookup(texts, per_text, "key").drop("key").mapInArrow(_cut_out, schema)
 
 
+def _ranges_per_text(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
+    """The sorted byte `ranges` to remove from the text with each `key`, however many copies of it there are."""
+    segments = worked_out(_suspect_segments, texts, length)
+    found = worked_out(_repeated_ranges, worked_out(_shards, texts, segments, shard_bytes), length)
+    in_text = F.struct(*((F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")))
+    located = lookup(segments, found, "anchor", "content", how="inner")
+    return located.groupBy("key").agg(F.sort_array(F.collect_set(in_text)).alias("ranges"))
+
+
 def _suspect_segments(texts: DataFrame, length: int) -> DataFrame:
     """Where the segments lie whose anchor occurs more than once. `content` is a hash; no text is shuffled here."""
     cut = partial(_cut_segments, length=length, choices=max(1, 2 * length // 3))

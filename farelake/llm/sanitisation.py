@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from farelake.llm.batches import Batches, cut_bytes, flat_bytes, run_bounds, text_blocks
-from farelake.llm.documents import IDENTITY, identified, releasing_shuffles, whole_texts, with_note
+from farelake.llm.documents import IDENTITY, identified, whole_texts, with_note, worked_out
 from farelake.operators.joins import lookup
 from farelake.scratch import materialize
 
@@ -122,8 +122,7 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     action = F.when(F.col("disclosure") >= policy.remove_at, "removed").otherwise("generalised")
     note = F.to_json(F.map_from_entries(F.collect_list(F.struct("term", action)))).alias("note")
-    with releasing_shuffles(docs.sparkSession):
-        noted = with_note(whole_texts(docs), revealing_terms(docs, policy).groupBy(*IDENTITY).agg(note))
+    noted = with_note(whole_texts(docs), worked_out(revealing_terms, docs, policy).groupBy(*IDENTITY).agg(note))
     schema = "doc_id long, text string, spans array<struct<kind: string, start: long, end: long>>"
     return noted.toDF("doc_id", "text", "actions").mapInArrow(rewrite, schema)
 
