@@ -87,8 +87,10 @@ def train_forest(labelled: DataFrame, trees: int = 25, depth: int = 9, max_rows:
     texts = [F.coalesce(name, F.lit("")).alias(name) for name in ("value", "before", "after", "path")]
     rows = labelled.where((F.col("value") != "") & F.col("is_secret").isNotNull())
     rows = rows.select(F.struct(*texts).alias("c"), F.col("is_secret").cast("double").alias("label")).distinct()
-    sample = rows.orderBy(F.xxhash64("c", "label")).limit(max_rows).selectExpr(f"{FEATURE_STRUCT} AS f", "label")
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample.select("f.*", "label"))
+    # In one partition, the bounded sample gives the same forest on every cluster.
+    sample = rows.orderBy(F.xxhash64("c", "label")).limit(max_rows).coalesce(1)
+    described = sample.selectExpr(f"{FEATURE_STRUCT} AS f", "label").select("f.*", "label")
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(described)
     try:
         if not vectors.cache().count():
             return Forest("1D")
