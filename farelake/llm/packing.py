@@ -19,6 +19,8 @@ from farelake.scratch import materialize_measuring
 
 Bin = list[int]
 
+# Encoding takes about twenty times the memory of the text.
+ENCODED_BYTES = 5 << 20
 SHARD_PIECES = 32_768
 MAX_SWEEPS = 24
 
@@ -35,7 +37,7 @@ def cut_into_pieces(
     encoder = Encoder(tokenizer_path)
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, ENCODED_BYTES):
             encoded = encoder.encode(block["text"])
             ids = np.insert(encoded.values.to_numpy(), encoded.offsets.to_numpy()[1:], end_id).astype("<i4", copy=False)
             sizes = encoded.value_lengths().to_numpy().astype(np.int64) + 1
