@@ -4,12 +4,17 @@ Each URL is reduced to the few keys under which a list could name it. The first
 that the crawl contains, the second the crawl's other keys that the first lets through, the third the listed keys
 that the second lets through, and so on until a filter makes no mistake. For every key of the crawl, the number
 of filters that it passes then tells exactly whether it is listed. The pages are judged in one scan, with no join.
+
+A cascade travels with the tasks, so its size is bounded. A crawl that meets more listed keys than one cascade can
+hold is dealt into parts, and each part gets its own.
 """
 
 from __future__ import annotations
 
+import json
+import math
 import string
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,12 +22,23 @@ from pyspark.sql import functions as F
 
 from farelake.errors import ConfigurationError
 from farelake.llm.bloom import MAX_WORDS, BloomFilter
-from farelake.scratch import materialize_measuring
+from farelake.llm.documents import worked_out
+from farelake.operators.joins import stack
+from farelake.scratch import materialize_measuring, scratch_path
 
 # A key is one of these marks, a domain and the start of a path.
 ALLOW_RULE, BLOCK_RULE, BLOCKED_DOMAIN = "a", "b", "d"
 LEVEL_ERROR_RATE = 1 / 64
-MAX_CASCADE_WORDS = 3 * MAX_WORDS
+# This leaves the largest filter 32 bits a key. About one other key in five million then reaches the next level.
+MAX_CASCADE_KEYS = 2 * MAX_WORDS
+
+
+class TooManyKeys(ConfigurationError):
+    """The listed keys that occur would fill this many `cascades`."""
+
+    def __init__(self, cascades: float) -> None:
+        super().__init__(f"the listed keys that occur would fill {cascades:.2f} cascades")
+        self.cascades = cascades
 
 
 @dataclass(frozen=True)
@@ -32,20 +48,26 @@ class Cascade:
     levels: Sequence[BloomFilter]
 
     @classmethod
-    def build(cls, listed: DataFrame, universe: DataFrame, error_rate: float = LEVEL_ERROR_RATE) -> Cascade:
-        """Both tables have a `key`, repeats allowed. A cascade that would outgrow 48 MB is refused."""
+    def build(
+        cls,
+        listed: DataFrame,
+        universe: DataFrame,
+        error_rate: float = LEVEL_ERROR_RATE,
+        max_keys: int = MAX_CASCADE_KEYS,
+    ) -> Cascade:
+        """Both tables have a `key`, repeats allowed. Raises `TooManyKeys` if they share more than `max_keys`."""
         marked = listed.select("key", F.lit(True).alias("listed")).union(universe.select("key", F.lit(False)))
         keys = marked.groupBy("key").agg(F.max("listed").alias("listed"), (~F.min("listed")).alias("occurs"))
         sides = F.array(F.count_if("listed"), F.count_if(~F.col("listed")))
         undecided, counts = materialize_measuring(keys.where("occurs"), sides)
+        if counts[0] > max_keys:
+            raise TooManyKeys(counts[0] / max_keys)
         levels = []
         while inside := counts[len(levels) % 2]:
             encoded = F.col("listed") == (len(levels) % 2 == 0)
             # However large the universe, fewer keys slip through than the level holds.
             rate = error_rate * inside / max(inside, sum(counts) - inside)
             levels.append(BloomFilter.build(undecided.where(encoded).select("key"), inside, rate, salt=len(levels)))
-            if sum(level.word_count for level in levels) > MAX_CASCADE_WORDS:
-                raise ConfigurationError("too many listed keys occur for one cascade; judge the crawl in parts")
             undecided, counts = materialize_measuring(undecided.where(levels[-1].might_contain(F.col("key"))), sides)
         return cls(levels)
 
@@ -68,7 +90,9 @@ def hosts_naming(pages: DataFrame, words: Sequence[str]) -> DataFrame:
     return hosts.where(F.arrays_overlap(F.split("host", "[.-]"), F.lit(list(words)))).distinct()
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, blocked_domains: DataFrame | None = None) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, blocked_domains: DataFrame | None = None, max_keys: int = MAX_CASCADE_KEYS
+) -> DataFrame:
     """The `split_urls` of `pages`, with the `rule` that applies and the `verdict`, allow or block.
 
     `rules` has `host`, `path` and `verdict`. A rule fits its host and all subdomains if the URL's path starts with
@@ -76,7 +100,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_domains: DataFrame |
     fits, `rule` is null, and the page is blocked only if it lies under a `host` of `blocked_domains`.
 
     Entries without a host or a known verdict are ignored, and repeated ones count once. Every page gives one row,
-    also if it is repeated or has no id; one without a host is allowed. Other columns are ignored.
+    also if it is repeated or has no id; one without a host is allowed. Other columns are ignored. `max_keys` bounds
+    the listed keys in one cascade, and changes no verdict.
     """
     mark = F.when(F.col("verdict") == "allow", ALLOW_RULE).when(F.col("verdict") == "block", BLOCK_RULE)
     entries = rules.select(mark, _ascii_lower(F.col("host")), F.coalesce("path", F.lit("")))
@@ -97,14 +122,38 @@ def judge_urls(pages: DataFrame, rules: DataFrame, blocked_domains: DataFrame |
         rule = F.struct(F.length(key).alias("length"), verdict.alias("verdict"), F.substr(key, F.lit(2)).alias("text"))
         return F.when(~key.startswith(BLOCKED_DOMAIN), rule)
 
-    urls, keys = split_urls(pages), F.transform(shapes, key_of)
+    keys = F.transform(shapes, key_of)
     listed = entries.select(F.concat("mark", "host", "path").alias("key"))
-    cascade = Cascade.build(listed, urls.select(F.explode(keys).alias("key")))
-    found = urls.withColumn("listed", F.filter(keys, lambda key: cascade.contains(key)))
-    by_domain = F.when(F.size("listed") > 0, "block").otherwise("allow")
-    return found.withColumn("best", F.array_max(F.transform("listed", as_rule))).select(
-        *urls.columns, F.col("best.text").alias("rule"), F.coalesce("best.verdict", by_domain).alias("verdict")
-    )
+    # The keys of a single URL cannot be dealt apart.
+    room = max(max_keys, len(json.loads(shapes_json)))
+
+    def judge(urls: DataFrame) -> DataFrame:
+        cascade = Cascade.build(listed, urls.select(F.explode(keys).alias("key")), max_keys=room)
+        found = urls.withColumn("listed", F.filter(keys, lambda key: cascade.contains(key)))
+        by_domain = F.when(F.size("listed") > 0, "block").otherwise("allow")
+        return found.withColumn("best", F.array_max(F.transform("listed", as_rule))).select(
+            *urls.columns, F.col("best.text").alias("rule"), F.coalesce("best.verdict", by_domain).alias("verdict")
+        )
+
+    return _in_parts(split_urls(pages), judge)
+
+
+def _in_parts(urls: DataFrame, judge: Callable[[DataFrame], DataFrame], depth: int = 0) -> DataFrame:
+    """`judge` all `urls`, or else parts of them. Each part is written out, so no plan holds more than one cascade.
+
+    A host's pages stay together at first, as they share their keys. A part that is still too full is dealt by path too.
+    """
+    try:
+        return judge(urls)
+    except TooManyKeys as excess:
+        parts = math.ceil(excess.cascades) + 1
+    dealt_by = ["host", "path"] if depth else ["host"]
+    dealt = urls.withColumn("part", F.pmod(F.xxhash64(F.lit(depth), *dealt_by), F.lit(parts)))
+    folder = scratch_path(urls.sparkSession, "urls")
+    dealt.write.partitionBy("part").parquet(folder)
+    stored = urls.sparkSession.read.schema(dealt.schema).parquet(folder)
+    each_part = (stored.where(F.col("part") == part).drop("part") for part in range(parts))
+    return stack(worked_out(_in_parts, part, judge, depth + 1) for part in each_part)
 
 
 def _ascii_lower(text: Column) -> Column:

@@ -3,10 +3,11 @@
 import re
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from farelake.llm import queries, statements
-from farelake.llm.url_filter import Cascade, judge_urls
+from farelake.llm.url_filter import Cascade, TooManyKeys, judge_urls
 from tests.compare import assert_same_rows, physical_plan
 from tests.llm.corpus import in_order, run_statement, with_clashing_columns
 from tests.rows import values
@@ -59,6 +60,29 @@ def test_no_rules_and_no_pages(spark):
     assert judge_urls(pages.limit(0), rule_table(spark, queries.URL_RULES)).isEmpty()
 
 
+def test_lists_too_long_for_one_cascade_give_the_same_verdicts_even_if_one_host_has_most_entries(spark):
+    many_hosts = {f"http://site{n}.net/": "block" if n < 4 else "allow" for n in range(10)}
+    one_host = {f"http://hot.net/{n:02}": "block" if n < 16 else "allow" for n in range(30)}
+    urls = [*many_hosts, *one_host, None] * 2
+    pages = spark.createDataFrame(pa.table({"page_id": range(len(urls)), "url": urls}))
+    rules = rule_table(spark, [("hot.net", f"/{n:02}", "block") for n in range(16)])
+    blocked = spark.range(4).selectExpr("concat('site', id, '.net') AS host")
+
+    in_parts = judge_urls(pages, rules, blocked, max_keys=12)
+
+    assert "Union" in physical_plan(in_parts) and "Join" not in physical_plan(in_parts)
+    assert values(in_parts) == values(judge_urls(pages, rules, blocked))
+    verdicts = {f"http://{host}{path}": verdict for _, host, path, _, verdict in values(in_parts) if host}
+    assert verdicts == many_hosts | one_host
+
+
+def test_only_listed_keys_that_occur_count_against_the_size_of_a_cascade(spark):
+    listed = spark.range(1000).selectExpr("string(id) AS key")
+    assert Cascade.build(listed, listed.where("length(key) = 1"), max_keys=10).levels
+    with pytest.raises(TooManyKeys):
+        Cascade.build(listed, listed, max_keys=10)
+
+
 def test_a_cascade_of_leaky_filters_is_exact_over_its_universe(spark):
     universe = spark.range(30_000).select("id", F.concat(F.lit("key"), F.col("id")).alias("key"))
     listed = spark.range(0, 60_000, 7).select(F.concat(F.lit("key"), F.col("id")).alias("key"))
