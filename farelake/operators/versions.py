@@ -72,17 +72,16 @@ def signed_rows(before: Column, after: Column) -> Column:
     return F.inline(F.array_compact(F.array(before.withField("sign", F.lit(-1)), after.withField("sign", F.lit(1)))))
 
 
-def effective_rows(offered: DataFrame, history: DataFrame, entity: Entity) -> DataFrame:
-    """Those of the `offered` rows that, as the newest load, would change what is current in `history`.
+def effective_rows(offered: DataFrame, current: DataFrame, entity: Entity) -> DataFrame:
+    """Those of the `offered` rows that, as the newest load, would change what is `current`.
 
     They have a new key, or other values under the same or a later version. A later version alone is not
     enough: a row without timestamps is stamped anew by every load, and that stamp is its business date.
-    Stored rows are compared by `fingerprint`, so only that and their version are shuffled.
+    `current` has one row per key, of which only the version and the column `fingerprint` are read.
     """
     # Wrapped so that a missing version compares as the lowest, and null can mean "not stored".
     version = F.struct(entity.version.alias("time"))
-    known = sift(history, offered, entity.key).withColumn("_fingerprint", fingerprint(entity))
-    stored = latest_version(known, entity).select(entity.key, version.alias("_version"), "_fingerprint")
-    supersedes = (version >= F.col("_version")) & (fingerprint(entity) != F.col("_fingerprint"))
+    stored = sift(current, offered, entity.key).select(entity.key, version.alias("_version"), "fingerprint")
+    supersedes = (version >= F.col("_version")) & (fingerprint(entity) != F.col("fingerprint"))
     compared = offered.join(stored, entity.key, "left")
     return compared.where(F.col("_version").isNull() | supersedes).select(offered.columns)

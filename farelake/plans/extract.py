@@ -15,6 +15,7 @@ from farelake.functions import time_literal
 from farelake.functions.times import in_utc
 from farelake.operators.joins import stack
 from farelake.operators.versions import effective_rows
+from farelake.plans.ledger import Ledger
 from farelake.records import last_change
 from farelake.schemas import TRAFFIC_ENTITIES, Entity
 from farelake.scratch import materialize
@@ -62,7 +63,7 @@ def append_load(
     for entity, batch in batches.items():
         rows = stamp_version(batch, entity, run_time)
         if only_changes:
-            rows = effective_rows(materialize(rows), warehouse.history(entity), entity)
+            rows = effective_rows(materialize(rows), Ledger(warehouse, entity).advance().current.read(), entity)
         rows_loaded[entity] = warehouse.append_raw(entity, rows, load_seq, run_time)
         log.info("load %d: %d rows into %s", load_seq, rows_loaded[entity], entity.raw_name)
     return Load(load_seq, rows_loaded)
@@ -81,7 +82,7 @@ def extract(
 
     Every source table is opened before the first write, so a missing table or column changes nothing.
     Loading a row again is harmless, because readers take only the latest version of each key. It does
-    make the history longer, though; `only_changes` leaves such rows out, at the cost of a scan of it.
+    make the history longer, though; `only_changes` leaves such rows out, by comparing with the `Ledger`.
     """
     cutoffs = cutoff if isinstance(cutoff, Mapping) else dict.fromkeys(entities, cutoff)
     batches = {entity: source.read(entity, cutoffs.get(entity)) for entity in entities}

@@ -2,7 +2,8 @@
 
 Versions are resolved here once per load, against a narrow table with one row per record. The stored marts feed on
 the resulting changes, so none of them reads the raw history again. That table is split by week of creation:
-changes gather in recent weeks, and the others keep their files.
+changes gather in recent weeks, and the others keep their files. A `fingerprint` stands for the whole row, so that
+an extract can tell from here too whether the source has anything new.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions import week_start
 from farelake.operators.joins import lacking_key
-from farelake.operators.versions import current_changes, latest_version
+from farelake.operators.versions import current_changes, fingerprint, latest_version
 from farelake.schemas import BOARDINGS, PAYMENTS, Entity
 from farelake.sources import Warehouse
 
@@ -41,6 +42,9 @@ class Ledger:
         added = raw.appended_since(self.current.commit.notes["raw_commit"]) if self.current.exists else None
         notes = {"raw_commit": raw.commit.number, "changes": None}
         if added is None:
+            # No mart can catch up across a fresh start, and these changes stem from rows that are gone.
+            if self.changes.commit.folders:
+                self.changes.publish([], self.changes.read([]).schema)
             self.current.overwrite(latest_version(self._narrow(raw.read()), self._entity), notes)
         elif added:
             found = current_changes(self.current.read(), self._narrow(raw.read(added)), self._entity)
@@ -63,4 +67,5 @@ class Ledger:
 
     def _narrow(self, rows: DataFrame) -> DataFrame:
         needed = {self._entity.key, *VERSIONING, *MART_INPUTS.get(self._entity, rows.columns)}
-        return rows.select([name for name in rows.columns if name in needed])
+        kept = [name for name in rows.columns if name in needed]
+        return rows.select(*kept, fingerprint(self._entity).alias("fingerprint"))

@@ -13,6 +13,7 @@ from farelake.errors import CommitError
 from farelake.functions import count_total, time_literal
 from farelake.operators.joins import lookup
 from farelake.operators.sieve import held_back, sift
+from farelake.plans.ledger import Ledger
 from farelake.schemas import BOARDINGS, PAYMENTS, Entity
 from farelake.scratch import materialize_measuring
 from farelake.session import map_concurrently
@@ -37,8 +38,9 @@ def expire_rider_details(warehouse: Warehouse, retention: timedelta, run_time: d
     """Blank the `RIDER_DETAILS` in every version of the records that have no version within `retention`.
 
     Records without timestamps expire too. No row is removed, and only loads that hold such details are rewritten,
-    all or nothing per table: a run that stops loses nothing, and the next one finishes the work. A snapshot of a
-    changed table is taken again. The details are gone for good once the storage has removed the superseded folders.
+    all or nothing per table: a run that stops loses nothing, and the next one finishes the work. A changed table's
+    snapshot is taken again, and so is its ledger, against whose fingerprints a guessed name could be confirmed.
+    The details are gone for good once the storage has removed the superseded folders.
     """
     return map_concurrently(warehouse.spark, lambda each: _expire(warehouse, each, run_time - retention), RIDER_DETAILS)
 
@@ -69,7 +71,11 @@ def _expire(warehouse: Warehouse, entity: Entity, limit: datetime) -> Expiry:
     snapshot = warehouse.snapshot_table(entity)
     if snapshot.exists and warehouse.raw(entity).appended_since(snapshot.commit.notes[entity.raw_name]) is None:
         warehouse.take_snapshot(entity)
-    superseded = warehouse.raw(entity).unused_folders() + warehouse.snapshot_table(entity).unused_folders()
+    ledger = Ledger(warehouse, entity)
+    if ledger.current.exists:
+        ledger.advance()
+    tables = [warehouse.raw(entity), warehouse.snapshot_table(entity), ledger.current, ledger.changes]
+    superseded = [folder for table in tables for folder in table.unused_folders()]
     log.info("%s: %d ids have expired, and %d rows were changed", entity.raw_name, ids, changed)
     return Expiry(entity.raw_name, ids, changed, superseded)
 

@@ -172,6 +172,23 @@ def test_a_small_load_reads_no_earlier_raw_row_and_leaves_other_weeks_their_file
     assert ("raw_trips", 2) in values(publish.exported_report(warehouse, "hourly"), "check_name", "records")
 
 
+def test_expiry_leaves_no_fingerprint_of_a_blanked_name_in_the_ledger(warehouse, load):
+    def ledger_folders():
+        book = ledger.Ledger(warehouse, BOARDINGS)
+        return {table.folder_path(folder) for table in (book.current, book.changes) for folder in table.commit.folders}
+
+    for key in "ab":
+        load(boarding_records=[boarding(key, "t", "p", passenger_name=f"rider {key}")])
+        named = set(values(ledger.Ledger(warehouse, BOARDINGS).advance().current.read(), "fingerprint"))
+    revealing = ledger_folders()
+
+    boardings, _ = retention.expire_rider_details(warehouse, timedelta(days=1), at(20))
+
+    assert revealing <= set(boardings.superseded_folders) and revealing.isdisjoint(ledger_folders())
+    blanked = values(ledger.Ledger(warehouse, BOARDINGS).current.read(), "fingerprint")
+    assert len(blanked) == 2 and named.isdisjoint(blanked)
+
+
 def test_a_mart_that_fell_behind_the_kept_changes_is_rebuilt(warehouse, load, monkeypatch):
     monkeypatch.setattr(ledger, "KEPT_ADVANCES", 1)
     load(payment_transactions=[payment("a")])

@@ -13,7 +13,7 @@ from farelake.operators.ordered import SLICE, OrderedGroups, max_before, previou
 from farelake.operators.percentiles import exact_percentiles
 from farelake.operators.sieve import held_back, sift
 from farelake.operators.temporal import overlapping_pairs, peak_concurrency
-from farelake.operators.versions import current_changes, effective_rows, latest_version
+from farelake.operators.versions import current_changes, effective_rows, fingerprint, latest_version
 from farelake.schemas import PAYMENTS
 from tests.compare import assert_same_rows, physical_plan
 from tests.rows import at, frame, payment, values
@@ -193,8 +193,9 @@ def test_a_row_is_effective_if_loading_it_would_change_the_current_one(spark):
         payment("touched", ticket_id="x", updated_at=at(6)),
         payment("new"),
     ]
+    current = frame(spark, PAYMENTS.raw_schema, stored).withColumn("fingerprint", fingerprint(PAYMENTS))
 
-    effective = effective_rows(*(frame(spark, PAYMENTS.raw_schema, rows) for rows in (offered, stored)), PAYMENTS)
+    effective = effective_rows(frame(spark, PAYMENTS.raw_schema, offered), current, PAYMENTS)
 
     assert values(effective, "id") == [("corrected",), ("new",), ("shifted",), ("touched",)]
 

@@ -12,7 +12,7 @@ from farelake.plans.extract import extract, import_history, incremental_extract,
 from farelake.plans.refresh import refresh
 from farelake.schemas import BOARDINGS, BUSES, ENTITIES, MART_ENTITIES, PAYMENTS, ROUTES, TRIPS
 from farelake.sources import TableFolder, Warehouse, catalog
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, make_unreadable
 from tests.rows import HandMade, at, boarding, payment, route, trip, values
 
 ONE_PAID_RIDE = {
@@ -178,6 +178,22 @@ def test_weekly_sweeps_leave_an_undated_payment_on_its_day_until_it_changes(spar
     assert sweep(15, 90) == (1, [(at(15).date(), 90)])
 
 
+def test_an_hourly_refresh_opens_no_earlier_raw_file_and_still_sees_a_change_in_any_column(spark, warehouse):
+    def hourly(**changed):
+        source = HandMade(spark, **ONE_PAID_RIDE | changed)
+        return refresh(source, warehouse, CUTOFF, SNAPSHOT_TIME, only_changes=True, export_to="sealed_history")
+
+    hourly()
+    for entity in MART_ENTITIES:
+        make_unreadable(warehouse.history(entity))
+
+    reseated = boarding("b", "t", "p", seat_number="7")
+    second = hourly(boarding_records=[reseated], payment_transactions=[payment("p", 80)])
+
+    assert second.load.rows_loaded == {BOARDINGS: 1, PAYMENTS: 1, TRIPS: 0, ROUTES: 0}
+    assert values(spark.table("sealed_history.route_performance_summary"), "linked_trip_revenue") == [(80,)]
+
+
 def test_the_next_cutoff_comes_from_what_the_loads_noted(spark, warehouse, monkeypatch):
     for rows in ([trip("a", updated_at=at(9))], [trip("b", updated_at=datetime(2999, 1, 1))]):
         extract(HandMade(spark, trips=rows), warehouse, [TRIPS], CUTOFF, at(10))
