@@ -9,19 +9,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.llm.secret_scan import DICTIONARY
+from farelake.llm.secret_scan import ACCESS_KEY_PREFIXES, DICTIONARY, TOKEN_PREFIXES
 
 SECRET_NAMES = "token api_key secret password passwd access_token client_secret private_key auth apiKey".split()
 HARMLESS_NAMES = "sha256 md5 checksum commit revision digest etag request_id uuid content_hash public_key".split()
 ASSIGNMENTS = [' = "', "=", ": ", '": "', " = ", '="']
-# Prefixes with which well-known services mark their keys.
-KEY_PREFIXES = ["ghp_", "sk_live_", "xoxb-", "AIza", "sk-", "glpat-", "eyJ"]
+QUOTED_PASSWORDS = ['password = "', 'passwd="', '"password": "', 'DB_PASSWORD="', 'pwd: "']
+LOGINS = ["postgres://admin:", "mysql://root:", "redis://:", "amqp://worker:", "https://deploy:"]
 PLAIN_PATHS = ["", "web", "src/main.py", "news", "lib/client.js", "forum"]
 SETTINGS_PATHS = [".env", "config/production.yml", "deploy/settings.py"]
 SAMPLE_PATHS = ["tests/fixtures.py", "docs/setup.md", "vendor/go.sum"]
 
 
-def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
+def starter_findings(spark: SparkSession, rows: int = 8000) -> DataFrame:
     """Credentials and their usual look-alikes, in the form that `secret_scan.train_forest` takes."""
     syllables = "a e i o u an en er in on re ou ie ch th sch st nd nt ll tz tion ung ing ble que ment lich".split()
     ingredients = spark.range(rows).selectExpr(
@@ -34,24 +34,40 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
         f"concat({_text('name', SECRET_NAMES)}, {_text('sign', ASSIGNMENTS)}) AS secret_name",
         f"concat({_text('name', HARMLESS_NAMES)}, {_text('sign', [*ASSIGNMENTS, ' ', ' '])}) AS harmless_name",
         f"concat({_text('name', DICTIONARY)}, {_text('sign', ASSIGNMENTS)}) AS any_name",
+        f"concat(left(word, 1 + {_draw('name', 7)}), {_text('sign', ASSIGNMENTS)}) AS plain_name",
     )
     alphanumeric = "translate(random, '+/', 'Zq')"
     uuid = "regexp_replace(left(hex, 32), '(.{8})(.{4})(.{4})(.{4})', '$1-$2-$3-$4-')"
+    letters = "translate(random, '0123456789+/', 'aeiouaeiouae')"
+    digits = "translate(hex, 'abcdef', '012345')"
+    short_code = f"left({alphanumeric}, 8 + {_draw('size', 6)})"
+    access_key = f"upper(left({_one_of('form', [alphanumeric, letters])}, 16))"
+    # A date, a version, a price and a product code.
+    layouts = ["20$1-$2-$3T$4", "$1.$2.$3-rc$4", "$1$2.$3EUR", "XT$1$2Pro"]
+    figure = f"regexp_replace(left({digits}, 8), '(..)(..)(..)(..)', {_text('layout', layouts)})"
     anywhere = _one_of("place", ["''", "''", "any_name", "secret_name"])
     # The label, the value, and what stands right before it.
     kinds = [
         (True, _one_of("case", ["hex", "hex", "upper(hex)"]), "secret_name"),
         (True, _one_of("form", ["hex", "hex", uuid]), "secret_name"),
+        (True, _one_of("form", [f"left(hex, 10 + {_draw('size', 22)})", short_code]), "secret_name"),
         (True, "random", _one_of("place", ["secret_name", "'Bearer '", "''"])),
         (True, alphanumeric, anywhere),
-        (True, f"concat({_text('prefix', KEY_PREFIXES)}, {alphanumeric})", anywhere),
-        (True, f"concat('AKIA', upper(left({alphanumeric}, 16)))", anywhere),
+        (True, f"concat({_text('prefix', TOKEN_PREFIXES)}, {alphanumeric})", anywhere),
+        (True, f"concat({_text('prefix', ACCESS_KEY_PREFIXES)}, {access_key})", anywhere),
+        (True, _one_of("form", ["word", short_code]), _text("login", LOGINS)),
+        (True, _one_of("form", ["word", f"lower(left({letters}, 18))"]), _text("name", QUOTED_PASSWORDS)),
         (True, f"left(translate(random, '+/a', '!#$'), 8 + {_draw('size', 10)})", "secret_name"),
         (True, f"concat(initcap(left(word, 7)), {_draw('number', 9999)}, {_text('end', ['', '!'])})", "secret_name"),
         (False, _one_of("form", ["hex", "hex", uuid]), _one_of("place", ["harmless_name", "''"])),
         (False, "random", "harmless_name"),
-        (False, _one_of("case", ["word", "word", "initcap(word)", "upper(word)"]), anywhere),
-        (False, f"left(translate(hex, 'abcdef', '012345'), 12 + {_draw('size', 10)})", "''"),
+        (False, "random", f"concat('data:image/', {_text('format', ['png', 'jpeg'])}, ';base64,')"),
+        (False, _in_any_case("word"), _one_of("place", ["''", "any_name", _text("name", ["key: ", "secret "])])),
+        # Letters of one case amid prose are a word of some language, however hard to pronounce.
+        (False, _in_any_case(f"left({letters}, 16 + {_draw('size', 12)})"), "''"),
+        (False, f"left({digits}, 12 + {_draw('size', 10)})", "''"),
+        (False, figure, "plain_name"),
+        (False, short_code, "plain_name"),
         (False, f"array_join(terms, {_text('joint', ['_', '-', '/', '.', ''])})", anywhere),
         (False, f"concat(array_join(terms, {_text('joint', ['_', '-', '/'])}), '-', {_draw('number', 3000)})", "''"),
         (False, "replace(initcap(array_join(terms, ' ')), ' ', '')", anywhere),
@@ -60,10 +76,11 @@ def starter_findings(spark: SparkSession, rows: int = 6000) -> DataFrame:
     ]
     labels, values, leads = ([str(part) for part in parts] for parts in zip(*kinds, strict=True))
     paths = [_text("path", PLAIN_PATHS * 2 + SETTINGS_PATHS * n + SAMPLE_PATHS * (3 - n)) for n in (2, 1)]
+    separator = f"IF(contains({_one_of('kind', leads)}, '://'), '@', ' ')"
     return ingredients.selectExpr(
         f"{_one_of('kind', values)} AS value",
         f"concat(prose, {_one_of('kind', leads)}) AS before",
-        f"concat(' ', array_join({_several('after', syllables * 4 + DICTIONARY, 0, 5)}, ' ')) AS after",
+        f"concat({separator}, array_join({_several('after', syllables * 4 + DICTIONARY, 0, 5)}, ' ')) AS after",
         f"IF({_one_of('kind', labels)}, {paths[0]}, {paths[1]}) AS path",
         f"{_one_of('kind', labels)} AS is_secret",
     )
@@ -82,6 +99,10 @@ def _text(purpose: str, texts: Sequence[str], index: str = "0") -> str:
     return _one_of(purpose, [f"'{text}'" for text in texts], index)
 
 
+def _in_any_case(word: str) -> str:
+    return _one_of("case", [f"{case}({word})" for case in ("lower", "lower", "initcap", "upper")])
+
+
 def _several(purpose: str, texts: Sequence[str], fewest: int, most: int) -> str:
     drawn = f"transform(sequence(1, {most}), place -> {_text(purpose, texts, 'place')})"
     return f"slice({drawn}, 1, {fewest} + {_draw(purpose, most - fewest + 1)})"

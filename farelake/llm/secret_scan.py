@@ -37,9 +37,14 @@ DICTIONARY = """
     resource response result sample secret server service session set share source src static status store string
     system table test text the this time tion token type update user util value version view with word your
 """.split()
+# Prefixes with which well-known services mark their keys: cloud access key ids, and tokens in mixed case.
+ACCESS_KEY_PREFIXES = ["AKIA", "ASIA"]
+TOKEN_PREFIXES = ["ghp_", "sk_live_", "xoxb-", "AIza", "sk-", "glpat-", "eyJ"]
 # Words near a candidate, or in its path, that speak for or against a real credential.
 SECRET_WORDS = "secret|token|passw|pwd|key|credential|auth|bearer|private"
-HARMLESS_WORDS = r"\bsha\d|md5|hash|checksum|digest|commit|revision|uuid|etag|[\W_]id\b|public|example|sample|dummy"
+HARMLESS_WORDS = (
+    r"\bsha\d|md5|hash|checksum|digest|commit|revision|uuid|etag|[\W_]id\b|;base64|public|example|sample|dummy"
+)
 SETTINGS_PATHS = r"\.env|config|secret|credential|settings|deploy"
 SAMPLE_PATHS = r"test|fixture|example|docs?/|vendor|\.lock|\.sum"
 
@@ -51,6 +56,8 @@ def _share(pattern: str) -> str:
 # SQL over a candidate `c`.
 FEATURES = {
     "length": "length(c.value)",
+    "small_steps": _share("[a-z](?=[a-z]|$)|^[A-Z](?=[a-z])"),
+    "capital_steps": _share("[A-Z](?=[A-Z]|$)"),
     "case_changes": _share("[a-z](?=[A-Z])|[A-Z](?=[a-z])"),
     "digit_changes": _share("[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])"),
     "sign_changes": _share("[A-Za-z0-9](?=[^A-Za-z0-9])"),
@@ -60,9 +67,12 @@ FEATURES = {
     "dictionary_coverage": "1 - length(regexp_replace(lower(c.value), '{}', '')) / length(c.value)".format(
         "|".join(sorted(DICTIONARY, key=len, reverse=True))
     ),
+    "known_prefix": f"c.value RLIKE '^({'|'.join(ACCESS_KEY_PREFIXES + TOKEN_PREFIXES)}).{{16}}'",
     "settings_path": f"lower(c.path) RLIKE r'{SETTINGS_PATHS}'",
     "sample_path": f"lower(c.path) RLIKE r'{SAMPLE_PATHS}'",
     "assigned": r"c.before RLIKE r'[=:] ?[\x22\x27]?$'",
+    "quoted_password": r"lower(c.before) RLIKE r'(passw|pwd)\w*\W*[\x22\x27]$'",
+    "login_in_address": r"c.before RLIKE r'://[^\s/]*:$' AND startswith(c.after, '@')",
     "secret_word_before": rf"lower(c.before) RLIKE r'({SECRET_WORDS})\w*\W*$'",
     "harmless_word_before": f"lower(c.before) RLIKE r'{HARMLESS_WORDS}'",
     "harmless_word_after": f"lower(c.after) RLIKE r'{HARMLESS_WORDS}'",
