@@ -22,6 +22,10 @@ CANDIDATE = (
     r"(?<![\w+/-])(?:(?<=[=:] ?[\x22\x27])[^\s\x22\x27]{8,}+"
     r"|(?:(?<=[=:] ?)(?!//)[\w+/!#$%^*.~-]{8,}+|[\w+/-]{16,}+)(?:={1,2}+(?![\w\x22\x27]))?)"
 )
+# No candidate starts in a run of short words that holds no assignment and follows none.
+SHORT_WORDS = r"(?<![=:] ?[\x22\x27]?)(?:[\w+/-]{0,15}+[^\w+/=:-])++"
+# Passing over such runs at once is several times quicker than trying CANDIDATE at each of their characters.
+GAP_AND_CANDIDATE = rf"(?s)((?:{SHORT_WORDS}|(?!{CANDIDATE}).)*+)({CANDIDATE})?"
 NEIGHBOUR_CHARACTERS = 32
 TRAINING_ROWS = 200_000
 REDACTION = "[secret]"
@@ -152,11 +156,11 @@ def _tree_sql(nodes: Iterator[re.Match]) -> str:
 
 
 def _parts(docs: DataFrame, path_column: str) -> str:
-    """A text is its `gaps` with one of the `values` between each two."""
+    """A text is its `gaps`, the first of which are each followed by one of the `values`."""
     text = "coalesce(string(text), '')"
     path = f"coalesce(string(`{path_column}`), '')" if path_column in docs.columns else "''"
-    values, gaps = f"regexp_extract_all({text}, r'{CANDIDATE}', 0)", f"split({text}, r'{CANDIDATE}')"
-    return f"named_struct('values', {values}, 'gaps', {gaps}, 'path', {path})"
+    gaps, values = (f"regexp_extract_all({text}, r'{GAP_AND_CANDIDATE}', {group})" for group in (1, 2))
+    return f"named_struct('values', array_remove({values}, ''), 'gaps', {gaps}, 'path', {path})"
 
 
 def _candidates(parts: str) -> str:
