@@ -119,11 +119,18 @@ def _padded_words(seeds: Seeds, filler: str) -> Column:
 
 
 def _at_every_word(texts: DataFrame, seeds: Seeds) -> DataFrame:
+    """Each word is hashed once. A seed combines the hashes under its mask, each shifted by its place there."""
+
+    def seed(mask: str) -> Column:
+        shifted = (f"shiftrightunsigned(hashes[position + {seeds.lead + place}], {place})" for place in _ones(mask))
+        return F.expr(" ^ ".join(shifted))
+
     last = F.greatest(F.size("words") - seeds.lead - seeds.window - 1, F.lit(0))
-    chosen = (", ".join(f"words[position + {seeds.lead + place}]" for place in _ones(mask)) for mask in seeds.masks)
-    hashes = [F.expr(f"xxhash64({number}, {words})") for number, words in enumerate(chosen)]
-    positions = texts.withColumn("position", F.explode(F.sequence(F.lit(0), last)))
-    return positions.withColumn("seed", F.explode(F.array(*hashes)))
+    return (
+        texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+        .withColumn("position", F.explode(F.sequence(F.lit(0), last)))
+        .withColumn("seed", F.explode(F.array(*map(seed, seeds.masks))))
+    )
 
 
 def _surroundings(seeds: Seeds) -> Column:
