@@ -12,9 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter has at most this many rows of two bigints, 16 MB in all, however many keys there are.
-# With five million keys, about one stray row in a hundred passes.
-FILTER_WORDS = 1 << 20
+# The filter has at most this many 64-bit words, 32 MB in all, however many keys there are.
+# With twenty million keys, about one stray row in a hundred passes.
+FILTER_WORDS = 1 << 22
+# A row of a broadcast table costs as much as several words, so each holds many.
+WORDS_PER_ROW = 16
 BITS_PER_KEY = 4
 
 
@@ -28,8 +30,11 @@ def _word_and_bits(keys: tuple[str, ...], words: int) -> tuple[Column, Column]:
 
 def _join_filter(rows: DataFrame, others: DataFrame, keys: tuple[str, ...], words: int, how: str) -> DataFrame:
     word, bits = _word_and_bits(keys, words)
-    bloom_filter = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    may_occur = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
+    row, place = F.call_function("div", word, F.lit(WORDS_PER_ROW)), (word % WORDS_PER_ROW).cast("int")
+    placed = others.select(row.alias("_filter_row"), place.alias("place"), bits.alias("bits"))
+    filled = (F.bit_or(F.when(F.col("place") == each, F.col("bits")).otherwise(0)) for each in range(WORDS_PER_ROW))
+    bloom_filter = placed.groupBy("_filter_row").agg(F.array(*filled).alias("_words"))
+    may_occur = (row == F.col("_filter_row")) & (F.bitwise_not(F.col("_words")[place]).bitwiseAND(bits) == 0)
     return rows.join(F.broadcast(bloom_filter), may_occur, how)
 
 

@@ -134,6 +134,12 @@ def test_a_sieve_of_any_size_keeps_every_row_of_a_wanted_key(spark, words, most_
     assert held_back(rows, wanted, "key", words=words).count() == 100_000 - sum(passed.values())
 
 
+def test_the_sieve_still_holds_back_strays_at_twenty_million_keys(spark):
+    wanted, strays = spark.range(20_000_000), spark.range(-200_000, 0)
+
+    assert sift(strays, wanted, "id").count() < 0.015 * 200_000
+
+
 def test_overlapping_pairs_finds_all_pairs_and_not_those_that_only_touch(sliced_finely):
     intervals = random_intervals(250)
     rows = sliced_finely.createDataFrame(intervals, "group string, id int, start bigint, end bigint")
