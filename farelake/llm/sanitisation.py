@@ -56,10 +56,9 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Policy:
-    """A term co-occurs with an entity within `window` terms of it. One document alone is no evidence of a link."""
+    """A term co-occurs with an entity within `window` terms of it. The thresholds alone decide what goes."""
 
     window: int = 12
-    min_documents: int = 2
     generalise_at: float = 0.85
     remove_at: float = 0.95
 
@@ -94,7 +93,7 @@ def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
     terms = whole_texts(docs).select("text").mapInArrow(_count_terms, "term string, documents long")
     terms = terms.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
-    counted = lookup(lookup(pairs.where(F.col("with_both") >= policy.min_documents), entities, "entity"), terms, "term")
+    counted = lookup(lookup(pairs, entities, "entity"), terms, "term")
     information = F.log(docs.count() / F.col("with_entity"))
     disclosure = 1 + F.try_divide(F.log(F.col("with_both") / F.col("with_term")), information)
     risky = counted.withColumn("disclosure", disclosure).where(F.col("disclosure") >= policy.generalise_at)

@@ -74,16 +74,27 @@ def test_terms_go_by_how_much_they_reveal(spark):
     disclosures = dict(values(revealing_terms(docs, Policy(generalise_at=-9)), "term", "disclosure"))
     assert disclosures == pytest.approx(
         {"zorvath": 1, "quill": math.log(100 / 3) / math.log(50), "of": math.log(100 / 99) / math.log(50)}
+        | dict.fromkeys(["does", "only", "once", "near"], 1)
+        | dict.fromkeys(["as", "mails", "ask"], math.log(50 / 97) / math.log(50))
     )
     assert values(sanitise(docs), "doc_id", "text") == [
-        (0, " of [name] mails [email], as  does"),
+        (0, " of [name] mails [email], as  "),
         (1, "ask  of [name]: [email]"),
         (2, texts[2]),
-        (3, "only once near [ip]"),
+        (3, "   [ip]"),
         *enumerate(texts[4:], 4),
     ]
 
 
+def test_a_name_goes_beside_an_identifier_that_occurs_once(spark):
+    # The name and the address are made up for the test.
+    texts = ["Zorvath mails zq@example.org", *["nobody mails"] * 20]
+    assert values(sanitise(documents(spark, enumerate(texts))), "doc_id", "text") == [
+        (0, " mails [email]"),
+        *enumerate(texts[1:], 1),
+    ]
+
+
 def test_an_entity_in_every_document_is_masked_and_discloses_nothing(spark):
     docs = documents(spark, [(None, "call +1 555 010 0199 1.2.3.4@example.org")] * 3)
     assert values(sanitise(docs), "doc_id", "text") == [(None, "call [phone]")] * 3
