@@ -2,8 +2,8 @@
 
 The protected entities are the e-mail addresses, IP addresses, card numbers and phone numbers in the corpus.
 Knowing an entity c is worth IC(c) = -log p(c), and a term t tells PMI(c; t) = log(p(c | t) / p(c)) about it
-(Sanchez and Batet, 2016). Their ratio is the term's disclosure: 1 if it occurs only beside that entity, and 0
-if it says nothing. All probabilities are shares of the documents of the whole corpus.
+(Sanchez and Batet, 2016). Their ratio is the term's disclosure: 1 if it occurs only in that entity's documents,
+and 0 if it says nothing. All probabilities, joint and single, are shares of the documents of the whole corpus.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import re
 import string
-from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -19,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -38,7 +37,7 @@ PATTERNS = {
 }
 MAY_HOLD_IDENTIFIER = r"@|[0-9][ ().-]*[0-9]"
 
-# A term is a run of ASCII letters, digits and characters beyond ASCII, with A-Z lower-cased.
+# A term is a run of ASCII letters, digits and characters beyond ASCII outside the identifiers, with A-Z lower-cased.
 TERM = re.compile("[A-Za-z0-9\x80-\U0010ffff]+")
 TERM_BYTES = np.frombuffer(bytes(byte if TERM.match(chr(byte)) else ord(" ") for byte in range(256)).lower(), np.uint8)
 ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -56,9 +55,8 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class Policy:
-    """A term co-occurs with an entity within `window` terms of it. The thresholds alone decide what goes."""
+    """The disclosures from which on a term is generalised, and removed."""
 
-    window: int = 12
     generalise_at: float = 0.85
     remove_at: float = 0.95
 
@@ -71,33 +69,27 @@ def identifiers(text: str) -> list[Span]:
 
 
 def revealing_terms(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
-    """Per `doc_id` and `digest`, each `term` whose `disclosure` of an entity beside it reaches `generalise_at`.
+    """Per `doc_id` and `digest`, each `term` whose `disclosure` of an entity in that text reaches `generalise_at`.
 
     Repeated rows each count as a document. An entity that is in every document has nothing to disclose.
     """
-
-    def list_mentions(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, 1 << 20):
-            suspects = block.filter(pc.match_substring_regex(block["text"], MAY_HOLD_IDENTIFIER))
-            texts = enumerate(suspects["text"].to_pylist())
-            if found := [(row, *pair) for row, text in texts for pair in _mentions(text, policy.window)]:
-                rows, entities, terms = map(pa.array, zip(*found, strict=True))
-                owners = suspects.select(IDENTITY).take(rows)
-                yield owners.append_column("entity", entities).append_column("term", terms)
-
-    schema = "doc_id long, digest long, entity binary, term string"
-    mentions = materialize(identified(docs).mapInArrow(list_mentions, schema))
-    is_entity = F.col("term") == ""
-    entities = mentions.where(is_entity).groupBy("entity").agg(F.count("*").alias("with_entity"))
-    pairs = mentions.where(~is_entity).groupBy("entity", "term").agg(F.count("*").alias("with_both"))
-    terms = whole_texts(docs).select("text").mapInArrow(_count_terms, "term string, documents long")
-    terms = terms.groupBy("term").agg(F.sum("documents").alias("with_term"))
-
-    counted = lookup(lookup(pairs, entities, "entity"), terms, "term")
+    schema = "doc_id long, digest long, entities array<binary>, terms array<string>"
+    holders = materialize(identified(docs).mapInArrow(_list_holders, schema))
+    counts = whole_texts(docs).select("text").mapInArrow(_count_terms, "term string, documents long")
+    counts = counts.groupBy("term").agg(F.sum("documents").alias("with_term"))
     information = F.log(docs.count() / F.col("with_entity"))
-    disclosure = 1 + F.try_divide(F.log(F.col("with_both") / F.col("with_term")), information)
-    risky = counted.withColumn("disclosure", disclosure).where(F.col("disclosure") >= policy.generalise_at)
-    found = lookup(mentions, risky.select("entity", "term", "disclosure"), "entity", "term", how="inner")
+
+    def disclosure(with_both: Column) -> Column:
+        return 1 + F.try_divide(F.log(with_both / F.col("with_term")), information)
+
+    terms = lookup(holders.select(*IDENTITY, F.explode("terms").alias("term")).hint("merge"), counts, "term")
+    pairs = lookup(terms, _entities_of_texts(holders), *IDENTITY)
+    pairs = pairs.select(*IDENTITY, "term", "with_term", F.inline("entities"))
+    # A pair is in no more documents than either of its parts. If even that many disclose too little, it needs no count.
+    pairs = materialize(pairs.where(disclosure(F.least("with_entity", "with_term")) >= policy.generalise_at))
+    scored = pairs.groupBy("entity", "term", "with_entity", "with_term").agg(F.count("*").alias("with_both"))
+    scored = scored.select("entity", "term", disclosure(F.col("with_both")).alias("disclosure"))
+    found = lookup(pairs, scored.where(F.col("disclosure") >= policy.generalise_at), "entity", "term", how="inner")
     return found.groupBy(*IDENTITY, "term").agg(F.max("disclosure").alias("disclosure"))
 
 
@@ -144,24 +136,61 @@ def _terms_outside(lowered: str, spans: list[Span]) -> Iterator[re.Match]:
     yield from TERM.finditer(lowered, position)
 
 
-def _mentions(text: str, window: int) -> set[tuple[bytes, str]]:
-    """Each entity's hash with every term near it, and with the empty term. No identifier reaches a working file."""
-    if not (spans := identifiers(text)):
-        return set()
-    lowered = text.translate(ASCII_LOWER)
-    terms, pairs = list(_terms_outside(lowered, spans)), set()
-    for kind, start, end in spans:
-        value = re.sub("[^0-9]", "", lowered[start:end]) if kind in ("card", "phone") else lowered[start:end]
-        entity = xxh3_128_digest(f"{kind} {value}".encode())
-        middle = bisect(terms, start, key=lambda term: term.start())
-        pairs |= {(entity, ""), *((entity, term[0]) for term in terms[max(middle - window, 0) : middle + window])}
-    return pairs
+def _identifiers_by_row(texts: pa.Array) -> Iterator[tuple[int, str, list[Span]]]:
+    """The row, the lower-cased text and the identifiers of each text that has any."""
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, MAY_HOLD_IDENTIFIER)).to_pylist():
+        if spans := identifiers(text := texts[row].as_py()):
+            yield row, text.translate(ASCII_LOWER), spans
+
+
+def _entity(lowered: str, span: Span) -> bytes:
+    """A hash stands for the entity, so that no identifier reaches a working file."""
+    kind, value = span.kind, lowered[span.start : span.end]
+    return xxh3_128_digest(f"{kind} {re.sub('[^0-9]', '', value) if kind in ('card', 'phone') else value}".encode())
+
+
+def _distinct_terms(lowered: str, spans: list[Span]) -> list[str]:
+    return list(dict.fromkeys(term[0] for term in _terms_outside(lowered, spans)))
+
+
+def _list_holders(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The distinct `entities` and `terms` of each row that has an identifier."""
+    for block in text_blocks(batches, 1 << 20):
+        if found := [
+            (row, sorted({_entity(lowered, span) for span in spans}), _distinct_terms(lowered, spans))
+            for row, lowered, spans in _identifiers_by_row(block["text"])
+        ]:
+            rows, entities, terms = zip(*found, strict=True)
+            holders = block.select(IDENTITY).take(pa.array(rows)).append_column("entities", pa.array(entities))
+            yield holders.append_column("terms", pa.array(terms, pa.list_(pa.string())))
+
+
+def _entities_of_texts(holders: DataFrame) -> DataFrame:
+    """Per identity, its `entities`: each `entity`, and in `with_entity` how many documents have it.
+
+    Entities that occur in just the same texts are disclosed alike by every term, so the smallest stands for them.
+    A long list of addresses is thus paired with its terms once, and not once per address.
+    """
+    mentions = holders.select(*IDENTITY, F.explode("entities").alias("entity"))
+    same_texts = F.sum(F.col("digest").cast("decimal(20, 0)")).alias("texts")
+    counts = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"), same_texts)
+    return (
+        lookup(mentions.hint("merge"), counts, "entity")
+        .groupBy(*IDENTITY, "with_entity", "texts")
+        .agg(F.min("entity").alias("entity"))
+        .groupBy(*IDENTITY)
+        .agg(F.collect_list(F.struct("entity", "with_entity")).alias("entities"))
+    )
 
 
 def _count_terms(batches: Batches) -> Iterator[pa.RecordBatch]:
     """In how many documents of each block each term occurs."""
     for block in text_blocks(batches):
-        data, bounds = flat_bytes(block["text"])
+        plain, others = np.ones(len(block), bool), []
+        for row, lowered, spans in _identifiers_by_row(block["text"]):
+            plain[row] = False
+            others.append(" ".join(_distinct_terms(lowered, spans)))
+        data, bounds = flat_bytes(pa.concat_arrays([block["text"].filter(plain), pa.array(others, block["text"].type)]))
         split = pc.ascii_split_whitespace(cut_bytes(TERM_BYTES[data], bounds, pa.string()))
         terms = split.values.dictionary_encode()
         pairs = np.sort(split.value_parent_indices().to_numpy() << 32 | terms.indices.to_numpy())

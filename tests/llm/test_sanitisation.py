@@ -2,7 +2,10 @@
 
 import hashlib
 import math
+import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -95,6 +98,39 @@ def test_a_name_goes_beside_an_identifier_that_occurs_once(spark):
     ]
 
 
+def test_a_name_goes_however_far_it_stands_from_the_identifier(spark):
+    # The letters are made up for the test. In the last one, the name touches a card number.
+    body = "and so on " * 20
+    texts = ["Zorvath zq@example.org", *[f"Zorvath {body}zq@example.org"] * 4, "Quill4111111111111111", *[body] * 94]
+
+    found = revealing_terms(documents(spark, enumerate(texts)))
+
+    assert values(found, "doc_id", "term", "disclosure") == [*((n, "zorvath", 1) for n in range(5)), (5, "quill", 1)]
+
+
+def test_disclosures_are_those_of_counting_every_pair(spark):
+    # The addresses are made up for the test. They come in twos that share all their documents.
+    draw, rows = random.Random(1), []
+    for _ in range(150):
+        people = draw.sample(range(60), draw.choice([0, 0, 1, 3]))
+        words = {f"name{n}" for n in people if draw.random() < 0.8} | {f"name{draw.randrange(200)}"}
+        words |= {f"w{draw.randrange(900)}" for _ in range(20)}
+        rows.append(([f"{box}{n}@example.org" for n in people for box in ("home", "work")], sorted(words)))
+    rows = [*enumerate(rows), *enumerate(rows[:10])]
+    counts = Counter(each for _, (mails, words) in rows for each in [*mails, *words, *product(mails, words)])
+    expected = {}
+    for key, (mails, words) in rows:
+        for mail, word in product(mails, words):
+            share = counts[mail] / len(rows)
+            if (disclosure := math.log(counts[mail, word] / counts[word] / share) / -math.log(share)) >= 0.85:
+                expected[key, word] = max(disclosure, expected.get((key, word), 0))
+
+    found = revealing_terms(documents(spark, [(key, " ".join(words + mails)) for key, (mails, words) in rows]))
+
+    found = {(key, term): disclosure for key, term, disclosure in values(found, "doc_id", "term", "disclosure")}
+    assert len(expected) > 50 and found == pytest.approx(expected)
+
+
 def test_an_entity_in_every_document_is_masked_and_discloses_nothing(spark):
     docs = documents(spark, [(None, "call +1 555 010 0199 1.2.3.4@example.org")] * 3)
     assert values(sanitise(docs), "doc_id", "text") == [(None, "call [phone]")] * 3
