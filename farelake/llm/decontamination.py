@@ -60,9 +60,41 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> D
     """The verified hits: `doc_id`, `digest`, the word `position` there, `item_id` and the words that `agree`.
 
     `benchmark` has `item_id` and `text`. Words are runs of letters and digits, compared in lower case. Where
-    several items have the same words around a seed, the smallest id stands for all. Only corpus seeds that pass a
+    several items have the same words around a seed, each of them gets a row. Only corpus seeds that pass a
     Bloom filter of the benchmark's reach the join, so the corpus is not shuffled.
     """
+    hits, item_sets = _verified_hits(docs, benchmark, seeds)
+    return _per_item(hits, item_sets).select(*IDENTITY, "position", "item_id", "agree")
+
+
+def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
+    """Each row's `doc_id`, whether it is `contaminated`, and the sorted `item_ids` of its `overlaps`.
+
+    Every input row gives one row and is judged by its own text, also if it is repeated or its id is null or shared.
+    Null and empty texts are clean, as is everything against an empty benchmark. An item without an id contaminates
+    but is not listed, and repeated items count once.
+    """
+    hits, item_sets = _verified_hits(docs, benchmark, seeds)
+    found = _per_item(hits.select(*IDENTITY, "item_set").distinct(), item_sets)
+    found = found.groupBy(*IDENTITY).agg(F.collect_set("item_id").alias("items"))
+    return lookup(identified(docs).select(*IDENTITY), found, *IDENTITY).select(
+        "doc_id",
+        F.col("items").isNotNull().alias("contaminated"),
+        F.sort_array(F.coalesce("items", F.array())).alias("item_ids"),
+    )
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
+    """The rows that `flag_contaminated` finds clean, with all their columns."""
+    hits, _ = _verified_hits(docs, benchmark, seeds)
+    return without(docs, hits)
+
+
+def _verified_hits(docs: DataFrame, benchmark: DataFrame, seeds: Seeds) -> tuple[DataFrame, DataFrame]:
+    """The hits, each with the key of its `item_set`, and the `items` of every such set.
+
+    Items with the same words around a seed are one row of the join, so a shared template does not multiply the hits.
+    """
     items = benchmark.select("item_id", _padded_words(seeds, "<").alias("words"))
     item_words = F.size("words") - seeds.lead - seeds.window
     needed = F.least(item_words, F.lit(seeds.window - seeds.substitutions))
@@ -70,7 +102,9 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> D
         _at_every_word(items, seeds)
         .where(item_words >= seeds.shortest_item)
         .groupBy("seed", _surroundings(seeds).alias("expected"), needed.alias("needed"))
-        .agg(F.min("item_id").alias("item_id"))
+        # Inside a struct, a null id is collected too.
+        .agg(F.sort_array(F.collect_set(F.struct("item_id"))).alias("items"))
+        .withColumn("item_set", F.unhex(F.sha2(F.to_json("items"), 256)))
     )
     item_seeds, seed_count = materialize_measuring(item_seeds, F.count("*"))
     known = BloomFilter.build(item_seeds.select("seed"), seed_count, FILTER_ERROR_RATE, probes=COMPILED_PROBES)
@@ -79,37 +113,23 @@ def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> D
     probes = _at_every_word(texts, seeds).where(known.might_contain(F.col("seed")))
     probes = probes.select(*IDENTITY, "position", "seed", _surroundings(seeds).alias("found"))
     # Spark's size estimate ignores the explodes, so it must not be the ground for a broadcast.
-    hits = lookup(probes.hint("merge"), item_seeds, "seed", how="inner")
+    hits = lookup(probes.hint("merge"), item_seeds.drop("items"), "seed", how="inner")
     hits = hits.withColumns({name: F.split(name, " ") for name in ("found", "expected")})
     same_words = [f"IF(found[{n}] = expected[{n}], {1 << n}L, 0L)" for n in range(seeds.lead + seeds.window)]
     windows = [f"bit_count(same & {(1 << seeds.window) - 1 << first}L)" for first in range(seeds.lead + 1)]
     # As a generator's output, the comparison is made once instead of being copied into the filter for each window.
-    return (
+    hits = (
         hits.withColumn("same", F.explode(F.array(F.expr(" | ".join(same_words)))))
         .withColumn("agree", F.greatest(F.lit(0), *map(F.expr, windows)))
         .where(F.col("agree") >= F.col("needed"))
-        .select(*IDENTITY, "position", "item_id", "agree")
+        .select(*IDENTITY, "position", "item_set", "agree")
     )
+    return hits, item_seeds.select("item_set", "items").dropDuplicates(["item_set"])
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
-    """Each row's `doc_id`, whether it is `contaminated`, and the sorted `item_ids` of its `overlaps`.
-
-    Every input row gives one row and is judged by its own text, also if it is repeated or its id is null or shared.
-    Null and empty texts are clean, as is everything against an empty benchmark. An item without an id contaminates
-    but is not listed, and repeated items count once.
-    """
-    found = overlaps(docs, benchmark, seeds).groupBy(*IDENTITY).agg(F.collect_set("item_id").alias("items"))
-    return lookup(identified(docs).select(*IDENTITY), found, *IDENTITY).select(
-        "doc_id",
-        F.col("items").isNotNull().alias("contaminated"),
-        F.sort_array(F.coalesce("items", F.array())).alias("item_ids"),
-    )
-
-
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
-    """The rows that `flag_contaminated` finds clean, with all their columns."""
-    return without(docs, overlaps(docs, benchmark, seeds))
+def _per_item(hits: DataFrame, item_sets: DataFrame) -> DataFrame:
+    """Each hit once for every `item_id` in its `item_set`."""
+    return lookup(hits.hint("merge"), item_sets, "item_set", how="inner").select(*hits.columns, F.inline("items"))
 
 
 def _padded_words(seeds: Seeds, filler: str) -> Column:

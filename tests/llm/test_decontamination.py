@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from farelake.llm import queries
-from farelake.llm.decontamination import Seeds, drop_contaminated, flag_contaminated
+from farelake.llm.decontamination import Seeds, drop_contaminated, flag_contaminated, overlaps
 from tests.compare import physical_plan
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from tests.rows import values
@@ -73,6 +73,16 @@ def test_odd_rows_are_judged_by_their_own_text(spark, odd_docs):
     assert values(kept, "doc_id", "text") == in_order(row for row in ODD_ROWS if row not in leaked)
 
 
+def test_all_items_that_share_a_text_or_a_passage_are_listed(spark):
+    passage = prose(2).split()
+    sharing = [(key, " ".join([prose(key), *passage, prose(key + 10)])) for key in (4, 5)]
+    items = benchmark(spark, [*((key, prose(1)) for key in (1, 2, 2, 3, None)), *sharing])
+    docs = documents(spark, [(1, prose(1)), (2, " ".join(passage[30:50]))])
+
+    assert values(flag_contaminated(docs, items)) == [(1, True, [1, 2, 3]), (2, True, [4, 5])]
+    assert set(values(overlaps(docs, items).where("doc_id = 1"), "item_id")) == {(1,), (2,), (3,), (None,)}
+
+
 def test_nothing_needs_to_be_broadcast(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
