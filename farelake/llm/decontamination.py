@@ -18,6 +18,13 @@ from farelake.operators.joins import lookup
 from farelake.scratch import materialize_measuring
 
 BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
+UNSPACED_SCRIPTS = """
+    Han Hiragana Katakana Bopomofo Yi Thai Lao Khmer Myanmar Tai_Le New_Tai_Lue Tai_Tham Tai_Viet Balinese Javanese
+""".split()
+# The long-vowel and voicing signs of kana belong to no script.
+UNSPACED = "".join(rf"\p{{Is{script}}}" for script in UNSPACED_SCRIPTS) + r"\x{30FC}\x{FF70}\x{FF9E}\x{FF9F}"
+# All of these lie beyond U+0DFF. Testing that first spares most text the slow look-up of scripts.
+UNSPACED_CHARACTER = rf"[[^\x00-\x{{0DFF}}]&&[{UNSPACED}]]\p{{M}}*"
 FILTER_ERROR_RATE = 1e-4
 
 
@@ -59,9 +66,10 @@ class Seeds:
 def overlaps(docs: DataFrame, benchmark: DataFrame, seeds: Seeds = Seeds()) -> DataFrame:
     """The verified hits: `doc_id`, `digest`, the word `position` there, `item_id` and the words that `agree`.
 
-    `benchmark` has `item_id` and `text`. Words are runs of letters and digits, compared in lower case. Where
-    several items have the same words around a seed, each of them gets a row. Only corpus seeds that pass a
-    Bloom filter of the benchmark's reach the join, so the corpus is not shuffled.
+    `benchmark` has `item_id` and `text`. Words are runs of letters and digits, compared in lower case. In a script
+    without spaces, each character with its marks is a word. Where several items have the same words around a seed,
+    each of them gets a row. Only corpus seeds that pass a Bloom filter of the benchmark's reach the join, so the
+    corpus is not shuffled.
     """
     hits, item_sets = _verified_hits(docs, benchmark, seeds)
     return _per_item(hits, item_sets).select(*IDENTITY, "position", "item_id", "agree")
@@ -134,7 +142,8 @@ def _per_item(hits: DataFrame, item_sets: DataFrame) -> DataFrame:
 
 def _padded_words(seeds: Seeds, filler: str) -> Column:
     """The two sides get different fillers, so that nothing agrees beyond the ends of a text."""
-    words = F.array_remove(F.split(F.lower(whole_text()), BETWEEN_WORDS), "")
+    spaced = F.regexp_replace(F.lower(whole_text()), UNSPACED_CHARACTER, " $0 ")
+    words = F.array_remove(F.split(spaced, BETWEEN_WORDS), "")
     return F.concat(F.array_repeat(F.lit(filler), seeds.lead), words, F.array_repeat(F.lit(filler), seeds.window))
 
 

@@ -83,6 +83,16 @@ def test_all_items_that_share_a_text_or_a_passage_are_listed(spark):
     assert set(values(overlaps(docs, items).where("doc_id = 1"), "item_id")) == {(1,), (2,), (3,), (None,)}
 
 
+def test_items_in_scripts_without_spaces_are_found_inside_running_text(spark):
+    # The questions and the altered quotation are made up for the test.
+    items = ["小明每天早上坐公共汽车去学校需要多少分钟", "バスターミナルまでなんぷんかかりますか", "รถโดยสารออกจากสถานีเวลากี่โมง"]
+    texts = [f"请问{items[0]}呢", f"あの{items[1]}ね", f"ถามว่า{items[2]}ครับ", items[0].replace("汽", "电"), "我去学校"]
+
+    flags = flag_contaminated(documents(spark, enumerate(texts)), benchmark(spark, enumerate([*items, "学校"])))
+
+    assert values(flags) == [(0, True, [0]), (1, True, [1]), (2, True, [2]), (3, True, [0]), (4, False, [])]
+
+
 def test_nothing_needs_to_be_broadcast(spark, monkeypatch):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
