@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 
 from farelake.llm.batches import Batches, cut_bytes, flat_bytes, text_blocks
 from farelake.llm.documents import whole_texts, worked_out
-from farelake.llm.word_classes import CORE_WORDS, Lexicon, cluster_words, commonest, sum_bigrams, tokenize
+from farelake.llm.word_classes import (
+    BROADCAST_WORDS,
+    CORE_WORDS,
+    Lexicon,
+    cluster_words,
+    commonest,
+    sum_bigrams,
+    tokenize,
+)
 from farelake.operators.joins import lookup
 from farelake.scratch import materialize
 
-# With their counts and classes, this many short words take 34 MB at most.
-BROADCAST_WORDS = 500_000
 PENDING = 255
 
 
@@ -44,7 +50,7 @@ def score_documents(
 
 
 def _scores(texts: DataFrame, classes: int, core_words: int, broadcast_words: int) -> DataFrame:
-    lexicon = cluster_words(texts.where(~F.col("held_out")), classes, core_words)
+    lexicon = cluster_words(texts.where(~F.col("held_out")), classes, core_words, broadcast_words)
     classified = materialize(_classify_tokens(texts, lexicon, broadcast_words))
     training = classified.where(~F.col("held_out")).select("classes", "late_classes")
     transitions = sum_bigrams(training, lambda batches: (_class_sequences(batch)[0] for batch in batches), classes)

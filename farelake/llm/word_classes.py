@@ -2,7 +2,8 @@
 
 The aim is the likelihood of a class bigram model. The commonest words are exchanged between classes one at a
 time, on their exact bigram counts, which are a matrix of fixed size. All other words wait in one class meanwhile.
-Each of them is too rare to shift a class, so they are then exchanged all at once, across the cluster.
+Each of them is too rare to shift a class, so they are then exchanged all at once, across the cluster. Further
+passes exchange every word in that way, on neighbours and transitions recounted from the latest classes of all words.
 """
 
 from __future__ import annotations
@@ -14,21 +15,29 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.batches import Batches, cut_bytes, flat_bytes, run_bounds, text_blocks
-from farelake.llm.documents import whole_texts
+from farelake.llm.documents import whole_texts, worked_out
+from farelake.operators.joins import lookup
 from farelake.scratch import materialize, materialize_measuring
 
 # The end of a text is the empty word, alone in class END.
 END, RARE = 0, 1
 CORE_WORDS = 1024
 MAX_SWEEPS = 12
+FURTHER_PASSES = 2
+# With their counts and classes, this many short words take 34 MB at most.
+BROADCAST_WORDS = 500_000
 # No longer word is ever collected or broadcast, which bounds a list of words in bytes.
 SHORT_WORD_BYTES = 48
 # How often a word had one neighbour: a class before it, or, numbered after all those, a class behind it.
-TALLY = np.dtype([("neighbour", np.uint8), ("count", np.uint32)])
+# The count is big-endian, so that SQL can write it too.
+TALLY = np.dtype([("neighbour", np.uint8), ("count", ">i8")])
+WORDS_SCHEMA = "word string, count long, word_class long"
+TALLIES_SCHEMA = "word string, neighbours binary"
 
 
 @dataclass(frozen=True)
@@ -48,7 +57,13 @@ def tokenize(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(pc.ascii_ltrim_whitespace(closed))
 
 
-def cluster_words(docs: DataFrame, classes: int = 64, core_words: int = CORE_WORDS) -> Lexicon:
+def cluster_words(
+    docs: DataFrame,
+    classes: int = 64,
+    core_words: int = CORE_WORDS,
+    broadcast_words: int = BROADCAST_WORDS,
+    further_passes: int = FURTHER_PASSES,
+) -> Lexicon:
     """Count and classify all words of `docs`. A null text is empty, and a repeated row counts each time.
 
     Ties go to the word that sorts first and to the lowest class. No documents give an empty lexicon.
@@ -66,16 +81,20 @@ def cluster_words(docs: DataFrame, classes: int = 64, core_words: int = CORE_WOR
     class_of, transitions = exchange(bigrams, classes)
 
     list_neighbours = partial(_list_neighbours, core=core, class_of=class_of, classes=classes)
-    schema = "word string, count long, word_class long"
-    others = (
-        texts.mapInArrow(list_neighbours, "word string, neighbours binary")
-        .repartition("word")
-        .sortWithinPartitions("word")
-        .mapInArrow(partial(_choose_classes, gains=_gains_per_neighbour(transitions)), schema)
-    )
+    others = texts.mapInArrow(list_neighbours, TALLIES_SCHEMA).repartition("word").sortWithinPartitions("word")
+    others = others.mapInArrow(partial(_choose_classes, gains=_gains_per_neighbour(transitions)), WORDS_SCHEMA)
     settled = pa.table({"word": core, "count": bigrams.sum(axis=0), "word_class": class_of})
     settled = docs.sparkSession.createDataFrame(settled).where((F.col("word_class") != RARE) & (F.col("count") > 0))
-    return Lexicon(materialize(others.union(settled)), classes, *totals)
+    words, uncommon = materialize(others.union(settled)), None
+
+    for _ in range(further_passes):
+        common = docs.sparkSession.sparkContext.broadcast(commonest(words, broadcast_words).combine_chunks())
+        if uncommon is None:
+            schema = "word string, previous string, next string"
+            uncommon = materialize(texts.mapInArrow(partial(_list_uncommon, common=common), schema))
+        words = worked_out(_exchange_all, words, texts, common, uncommon, classes)
+        common.destroy()
+    return Lexicon(words, classes, *totals)
 
 
 def commonest(words: DataFrame, limit: int) -> pa.Table:
@@ -101,6 +120,10 @@ def sum_bigrams(rows: DataFrame, symbol_blocks: Callable[[Batches], Iterator[np.
             cells += np.bincount(np.roll(symbols, 1).astype(np.int64) * size + symbols, minlength=len(cells))
         yield pa.record_batch({"cell": np.flatnonzero(cells), "count": cells[cells > 0]})
 
+    return _sum_cells(rows, count, size)
+
+
+def _sum_cells(rows: DataFrame, count: Callable[[Batches], Batches], size: int) -> np.ndarray:
     summed = rows.mapInArrow(count, "cell long, count long").groupBy("cell").sum("count").toArrow()
     matrix = np.zeros(size * size, np.int64)
     matrix[summed[0].to_numpy()] = summed[1].to_numpy()
@@ -165,12 +188,64 @@ def _list_neighbours(batches: Batches, core: pa.Array, class_of: np.ndarray, cla
         places = np.flatnonzero(sequence == RARE)
         waiting = words.take(places).dictionary_encode()
         numbers = waiting.indices.to_numpy().astype(np.int64) << 8
-        pairs = np.sort(np.concatenate([numbers | sequence[places - 1], numbers | classes + sequence[places + 1]]))
-        runs = run_bounds(pairs)
-        distinct = pairs[runs[:-1]]
-        tallies = np.rec.fromarrays([distinct & 0xFF, np.diff(runs)], TALLY).view(np.uint8)
-        bounds = run_bounds(distinct >> 8) * TALLY.itemsize
-        yield pa.record_batch({"word": waiting.dictionary, "neighbours": cut_bytes(tallies, bounds, pa.binary())})
+        pairs = np.concatenate([numbers | sequence[places - 1], numbers | classes + sequence[places + 1]])
+        yield _tallies(waiting.dictionary, *np.unique(pairs, return_counts=True))
+
+
+def _tallies(words: pa.Array, pairs: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """A row per word in the sorted `pairs`, each of which is a place in `words` followed by a neighbour's byte."""
+    tallies, bounds = np.rec.fromarrays([pairs & 0xFF, counts], TALLY).view(np.uint8), run_bounds(pairs >> 8)
+    neighbours = cut_bytes(tallies, bounds * TALLY.itemsize, pa.binary())
+    return pa.record_batch({"word": words.take(pairs[bounds[:-1]] >> 8), "neighbours": neighbours})
+
+
+def _list_uncommon(batches: Batches, common: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Each occurrence of a word that is not `common`, with the words on its two sides."""
+    for block in text_blocks(batches):
+        words = tokenize(block["text"]).values
+        places = np.flatnonzero(pc.invert(pc.is_in(words, common.value["word"])))
+        columns = [words.take((places + step) % len(words)) for step in (0, -1, 1)]
+        yield pa.record_batch(columns, ["word", "previous", "next"])
+
+
+def _exchange_all(
+    words: DataFrame, texts: DataFrame, common: Broadcast, uncommon: DataFrame, classes: int
+) -> DataFrame:
+    """Move every word to the class that best fits the present classes of its neighbours.
+
+    The class of a `common` neighbour is looked up in the task. That of any other is joined to `uncommon`.
+    """
+
+    def list_common(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            tokens = tokenize(block["text"]).values.dictionary_encode()
+            class_of = common.value["word_class"].take(pc.index_in(tokens.dictionary, common.value["word"]))
+            numbers = tokens.indices.to_numpy().astype(np.int64)
+            sequence = class_of.fill_null(-1).to_numpy().astype(np.int16)[numbers]
+            sides = ((1, classes), (-1, 0))
+            pairs = [(np.roll(numbers, step) << 8 | first + sequence)[sequence >= 0] for step, first in sides]
+            yield _tallies(tokens.dictionary, *np.unique(np.concatenate(pairs), return_counts=True))
+
+    def add_up(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for summed, sums in _sum_tallies(batches, 2 * classes):
+            rows, neighbours = np.nonzero(sums)
+            yield _tallies(summed, rows << 8 | neighbours, sums[rows, neighbours])
+
+    def count_transitions(batches: Batches) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros((classes, 2 * classes))
+        for batch in filter(len, batches):
+            cells += _sums(batch["neighbours"], batch["word_class"].to_numpy(), *cells.shape)
+        cells = cells[:, classes:].ravel().astype(np.int64)
+        yield pa.record_batch({"cell": np.flatnonzero(cells), "count": cells[cells > 0]})
+
+    sides = F.stack(F.lit(2), "next", "word_class", "previous", F.col("word_class") + classes)
+    joined = lookup(uncommon, words.drop("count"), "word").select(sides.alias("word", "neighbour"))
+    tally = F.unhex(F.concat(F.lpad(F.hex("neighbour"), 2, "0"), F.lpad(F.hex("count"), 16, "0")))
+    joined = joined.groupBy("word", "neighbour").count().select("word", tally)
+    tallies = texts.mapInArrow(list_common, TALLIES_SCHEMA).union(joined)
+    totals = materialize(tallies.repartition("word").sortWithinPartitions("word").mapInArrow(add_up, TALLIES_SCHEMA))
+    transitions = _sum_cells(totals.join(words, "word").select("word_class", "neighbours"), count_transitions, classes)
+    return totals.mapInArrow(partial(_choose_classes, gains=_gains_per_neighbour(transitions)), WORDS_SCHEMA)
 
 
 def _gains_per_neighbour(transitions: np.ndarray) -> np.ndarray:
@@ -182,24 +257,31 @@ def _gains_per_neighbour(transitions: np.ndarray) -> np.ndarray:
 
 
 def _choose_classes(batches: Batches, gains: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Sum the sorted tallies word by word, carrying only the last word's sums into the next batch."""
+    for words, sums in _sum_tallies(batches, len(gains)):
+        best = np.where(pc.equal(words, ""), END, RARE + (sums @ gains).round(6).argmax(axis=1))
+        yield pa.record_batch({"word": words, "count": sums.sum(axis=1).astype(np.int64) // 2, "word_class": best})
+
+
+def _sums(neighbours: pa.Array, rows: np.ndarray, height: int, width: int) -> np.ndarray:
+    """A matrix with a column per neighbour, in which each list of tallies is added to its one of `rows`."""
+    data, bounds = flat_bytes(neighbours)
+    tallies = data.view(TALLY)
+    cells = np.repeat(rows, np.diff(bounds) // TALLY.itemsize) * width + tallies["neighbour"]
+    return np.bincount(cells, tallies["count"], height * width).reshape(height, width)
 
-    def decide(words: pa.Array, sums: np.ndarray) -> pa.RecordBatch:
-        best = RARE + (sums @ gains).round(6).argmax(axis=1)
-        return pa.record_batch({"word": words, "count": sums.sum(axis=1).astype(np.int64) // 2, "word_class": best})
 
+def _sum_tallies(batches: Batches, width: int) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Sum the adjacent rows of each word, carrying only the last word's sums into the next batch."""
     last_word = last_sums = None
     for batch in filter(len, batches):
         words = batch["word"].dictionary_encode()
-        data, bounds = flat_bytes(batch["neighbours"])
-        tallies, rows = data.view(TALLY), np.repeat(words.indices.to_numpy(), np.diff(bounds) // TALLY.itemsize)
-        cells = rows * len(gains) + tallies["neighbour"]
-        sums = np.bincount(cells, tallies["count"], len(words.dictionary) * len(gains)).reshape(-1, len(gains))
+        sums = _sums(batch["neighbours"], words.indices.to_numpy(), len(words.dictionary), width)
         if last_word is not None and last_word[0] == words.dictionary[0]:
             sums[:1] += last_sums
         elif last_word is not None:
-            yield decide(last_word, last_sums)
-        yield decide(words.dictionary[:-1], sums[:-1])
+            yield last_word, last_sums
+        if len(sums) > 1:
+            yield words.dictionary[:-1], sums[:-1]
         last_word, last_sums = words.dictionary[-1:], sums[-1:]
     if last_word is not None:
-        yield decide(last_word, last_sums)
+        yield last_word, last_sums

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from farelake.llm import queries
 from farelake.llm.class_model import score_documents, step_scores
-from farelake.llm.word_classes import cluster_words, exchange
-from tests.llm.corpus import ODD_ROWS, documents, in_order
+from farelake.llm.word_classes import END, FURTHER_PASSES, cluster_words, exchange
+from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 from tests.rows import values
 
 ROLES = [[f"{role}{number}" for number in range(size)] for role, size in [("the", 3), ("noun", 40), ("verb", 25)]]
@@ -54,6 +54,26 @@ def test_words_outside_the_core_join_the_class_of_their_role(spark):
     assert sum(map(len, classes_of_roles)) == len(set.union(*classes_of_roles))
 
 
+def test_all_words_are_exchanged_again_on_the_latest_classes_of_their_neighbours(spark):
+    rows = [(key, f"{text} {prose(key, 12)}") for key, text in sentences(100)]
+    docs = documents(spark, rows)
+    words, text = np.unique([word for _, each in rows for word in tokens(each)], return_inverse=True)
+    first = dict(values(cluster_words(docs, 6, core_words=12, further_passes=0).words, "word", "word_class"))
+    class_of = np.array([first[word] for word in words])
+    for _ in range(FURTHER_PASSES):
+        before, after = np.roll(class_of[text], 1), np.roll(class_of[text], -1)
+        table, gains = np.zeros((6, 6)), np.zeros((len(words), 6))
+        np.add.at(table, (before, class_of[text]), 1)
+        sizes = table.sum(axis=0) + 1
+        prior = sizes[:, None] / sizes.sum()
+        np.add.at(gains, text, np.log((table + prior)[before] * (table.T + prior)[after] / sizes**2))
+        class_of = np.where(words == "", END, 1 + gains[:, 1:].round(6).argmax(axis=1))
+
+    lexicon = cluster_words(docs, 6, core_words=12, broadcast_words=30)
+
+    assert dict(values(lexicon.words, "word", "word_class")) == dict(zip(words, class_of, strict=True)) != first
+
+
 def test_scores_are_those_of_the_model_however_few_words_are_broadcast(spark):
     rows = [*sentences(120), (1000, "the0 unheard words noun1"), (1001, "once the1")]
     docs, training = documents(spark, rows), [tokens(text) for key, text in rows if key % 5]
