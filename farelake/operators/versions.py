@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.sieve import held_back, sift
 from farelake.schemas import Entity
+from farelake.scratch import materialize
 
 
 def latest_version(history: DataFrame, entity: Entity, per: Sequence[str] = ()) -> DataFrame:
@@ -44,24 +45,46 @@ def fingerprint(entity: Entity) -> Column:
     return F.xxhash64(*entity.columns, *(F.isnull(name) for name in entity.columns))
 
 
+def without_known_records(rows: DataFrame, current: DataFrame, entity: Entity) -> DataFrame:
+    """Drop nearly all records whose `rows` only repeat the version and the column `fingerprint` in `current`.
+
+    Other records keep all their rows. Two hashes stand for a row in the comparison, so a load that overlaps
+    with earlier ones is thinned out before any whole row is shuffled.
+    """
+    # The constant keeps this hash independent of the fingerprint, which starts from the key too.
+    record = F.xxhash64(F.lit(1), entity.key).alias("_record")
+    state = F.xxhash64("fingerprint", entity.version).alias("state")
+    held = sift(current, rows, entity.key).select(record, state, F.lit(True).alias("is_held"))
+    unknown = (
+        held.unionByName(rows.select(record, state, F.lit(False).alias("is_held")))
+        .groupBy("_record", "state")
+        .agg(F.bool_or("is_held").alias("is_held"))
+        .where(~F.col("is_held"))
+    )
+    return sift(rows.select("*", record), materialize(unknown.select("_record")), "_record").drop("_record")
+
+
 def current_changes(current: DataFrame, added: DataFrame, entity: Entity) -> DataFrame:
     """What `added` does to `current`, which has one row per key and the same columns.
 
     A row that becomes current comes with `sign` 1, and the one that it displaces with -1. Repeated and
-    stale rows give nothing.
+    stale rows give nothing, even under a later load number.
     """
 
     def versions(rows: DataFrame, is_held: bool) -> DataFrame:
         row = F.struct(recency(entity).alias("_recency"), *current.columns)
         return rows.select(entity.key, row.alias("row"), F.lit(is_held).alias("is_held"))
 
+    def content(row: Column) -> Column:
+        return row.dropFields("_recency", "load_seq")
+
     order, before, after = F.col("row._recency"), F.col("before"), F.col("after")
     return (
         versions(sift(current, added, entity.key), is_held=True)
         .unionByName(versions(added, is_held=False))
         .groupBy(entity.key)
         .agg(F.max_by("row", F.when(F.col("is_held"), order)).alias("before"), F.max_by("row", order).alias("after"))
-        .where(~before["_recency"].eqNullSafe(after["_recency"]))
+        .where(~content(before).eqNullSafe(content(after)))
         .select(signed_rows(before, after))
         .drop("_recency")
     )

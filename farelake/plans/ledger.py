@@ -4,18 +4,25 @@ Versions are resolved here once per load, against a narrow table with one row pe
 the resulting changes, so none of them reads the raw history again. That table is split by week of creation:
 changes gather in recent weeks, and the others keep their files. A `fingerprint` stands for the whole row, so that
 an extract can tell from here too whether the source has anything new.
+
+A row that is merely loaded again is no change, and keeps the load number under which it became current.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection, Mapping
+from typing import Any
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions import week_start
 from farelake.operators.joins import lacking_key
-from farelake.operators.versions import current_changes, fingerprint, latest_version
+from farelake.operators.sieve import held_back, sift
+from farelake.operators.versions import current_changes, fingerprint, latest_version, without_known_records
 from farelake.schemas import BOARDINGS, PAYMENTS, Entity
-from farelake.sources import Warehouse
+from farelake.sources import StoredTable, Warehouse
+from farelake.sources.warehouse import LAST_LOAD
 
 # What the marts read of the two large tables, besides the columns that identify and order versions.
 MART_INPUTS = {
@@ -38,21 +45,21 @@ class Ledger:
 
     def advance(self) -> Ledger:
         """Take in the loads since the last time. After a purge, or a compaction of unseen loads, start afresh."""
-        raw, key = self._warehouse.raw(self._entity), self._entity.key
+        raw = self._warehouse.raw(self._entity)
         added = raw.appended_since(self.current.commit.notes["raw_commit"]) if self.current.exists else None
-        notes = {"raw_commit": raw.commit.number, "changes": None}
+        notes = {"raw_commit": raw.commit.number, LAST_LOAD: raw.commit.notes.get(LAST_LOAD, 0), "changes": None}
         if added is None:
             # No mart can catch up across a fresh start, and these changes stem from rows that are gone.
             if self.changes.commit.folders:
                 self.changes.publish([], self.changes.read([]).schema)
             self.current.overwrite(latest_version(self._narrow(raw.read()), self._entity), notes)
         elif added:
-            found = current_changes(self.current.read(), self._narrow(raw.read(added)), self._entity)
+            held, arrivals = self.current.read(), self._narrow(self._arrivals(raw, added))
+            found = current_changes(held, without_known_records(arrivals, held, self._entity), self._entity)
             notes["changes"], measured = self.changes.stage(found, F.collect_set(self.current.part).alias("parts"))
             self.changes.publish((self.changes.commit.folders + notes["changes"])[-KEPT_ADVANCES:], found.schema)
             winners = self.changes.read(notes["changes"]).where(F.col("sign") > 0).drop("sign")
-            others = lacking_key(self.current.read_parts(measured["parts"]), winners, key)
-            self.current.replace_parts(measured["parts"], others.unionByName(winners), notes)
+            self._store(winners, measured["parts"], notes)
         return self
 
     def changes_since(self, number: int) -> DataFrame | None:
@@ -65,6 +72,25 @@ class Ledger:
             folders += made
         return self.changes.read(folders) if folders else self.current.read([]).withColumn("sign", F.lit(1))
 
+    def _arrivals(self, raw: StoredTable, folders: Collection[str]) -> DataFrame:
+        """The rows in new raw `folders`, with the whole history of the records that came out of load order.
+
+        Such a row may be outranked by a repeat, whose load number only the history knows.
+        """
+        rows = raw.read(folders)
+        late = rows.where(F.col("load_seq") < self.current.commit.notes.get(LAST_LOAD, 0))
+        if late.isEmpty():
+            return rows
+        earlier = raw.read(set(raw.commit.folders).difference(folders))
+        return rows.unionByName(sift(earlier, late, self._entity.key))
+
+    def _store(self, winners: DataFrame, parts: Collection[str], notes: Mapping[str, Any]) -> None:
+        """Rewrite `parts` with the `winners`. Nearly all other rows go from file to file without a shuffle."""
+        stored, key = self.current.read_parts(parts), self._entity.key
+        strays = lacking_key(sift(stored, winners, key), winners, key)
+        untouched = held_back(stored, winners, key)
+        self.current.replace_parts(parts, strays.unionByName(winners), notes, carried_over=untouched)
+
     def _narrow(self, rows: DataFrame) -> DataFrame:
         needed = {self._entity.key, *VERSIONING, *MART_INPUTS.get(self._entity, rows.columns)}
         kept = [name for name in rows.columns if name in needed]

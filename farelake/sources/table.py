@@ -131,11 +131,16 @@ class StoredTable:
         return measured["rows"]
 
     def replace_parts(
-        self, parts: Collection[str], rows: DataFrame, notes: Mapping[str, Any] | None = None
+        self,
+        parts: Collection[str],
+        rows: DataFrame,
+        notes: Mapping[str, Any] | None = None,
+        *,
+        carried_over: DataFrame | None = None,
     ) -> None:
-        """Put `rows` in place of the named parts. A part that gets no rows disappears."""
+        """Put `rows` and those `carried_over` in place of the named parts. A part that gets no rows disappears."""
         kept = [folder for folder in self.commit.folders if _part_of(folder) not in parts]
-        folders, _ = self.stage(rows)
+        folders, _ = self.stage(rows, carried_over=carried_over)
         self.publish(kept + folders, rows.schema, notes)
 
     def merge_appends(self, at_least: int) -> None:
@@ -147,13 +152,20 @@ class StoredTable:
             merged, _ = self.stage(rows)
             self.publish(folders[:settled] + merged, rows.schema, {LAST_MERGE: merged[-1]}, only_tidies=True)
 
-    def stage(self, rows: DataFrame, *measures: Column) -> tuple[list[str], dict[str, Any]]:
-        """Write rows where no reader looks yet; return their folders, their count and any `measures`."""
+    def stage(
+        self, rows: DataFrame, *measures: Column, carried_over: DataFrame | None = None
+    ) -> tuple[list[str], dict[str, Any]]:
+        """Write rows where no reader looks yet; return their folders, their count and any `measures`.
+
+        Further rows that are `carried_over` from this table's files lie together already, and are not shuffled.
+        """
         target = files.NewFolder(self.spark, f"{self.location}/data")
         split = [] if self.split_by is None else [PART]
         if split:
             # Gathers a small part into one file and spreads a large one over many tasks.
             rows = rows.withColumn(PART, self.part).hint("rebalance", PART)
+        if carried_over is not None:
+            rows = rows.unionByName(carried_over.withColumn(PART, self.part) if split else carried_over)
         observation = Observation()
         observed = rows.observe(observation, F.count("*").alias("rows"), *measures)
         observed.write.partitionBy(*split).parquet(target.path)

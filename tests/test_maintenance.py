@@ -172,6 +172,30 @@ def test_a_small_load_reads_no_earlier_raw_row_and_leaves_other_weeks_their_file
     assert ("raw_trips", 2) in values(publish.exported_report(warehouse, "hourly"), "check_name", "records")
 
 
+def test_rows_that_are_only_loaded_again_are_no_changes_and_keep_their_files(warehouse, load):
+    repeats = [payment("early"), payment("neighbour", created_at=at(20))]
+    load(payment_transactions=[*repeats, payment("corrected", created_at=at(20))])
+    first = ledger.Ledger(warehouse, PAYMENTS).advance().current.commit
+
+    load(payment_transactions=[*repeats, payment("corrected", 5, created_at=at(20))])
+    book = ledger.Ledger(warehouse, PAYMENTS).advance()
+
+    assert values(book.changes_since(first.number), "id", "sign") == [("corrected", -1), ("corrected", 1)]
+    assert [folder[-10:] for folder in first.folders if folder in book.current.commit.folders] == ["2026-03-30"]
+    assert values(book.current.read(), "id", "amount") == [("corrected", 5), ("early", 100), ("neighbour", 100)]
+
+
+@pytest.mark.parametrize("arrivals", [[[1], [3], [2]], [[1], [2, 3]]])
+def test_a_repeat_outranks_an_earlier_load_of_its_version_whenever_that_arrives(warehouse, table, arrivals):
+    loads = {1: [payment("a")], 2: [payment("a", 5), payment("b", 7)], 3: [payment("a")]}
+    for numbers in arrivals:
+        rows = [{**row, "load_seq": number} for number in numbers for row in loads[number]]
+        warehouse.append_raw(PAYMENTS, table(PAYMENTS, *rows))
+        book = ledger.Ledger(warehouse, PAYMENTS).advance()
+
+    assert values(book.current.read(), "id", "amount") == [("a", 100), ("b", 7)]
+
+
 def test_expiry_leaves_no_fingerprint_of_a_blanked_name_in_the_ledger(warehouse, load):
     def ledger_folders():
         book = ledger.Ledger(warehouse, BOARDINGS)
