@@ -102,9 +102,11 @@ def effective_rows(offered: DataFrame, current: DataFrame, entity: Entity) -> Da
     enough: a row without timestamps is stamped anew by every load, and that stamp is its business date.
     `current` has one row per key, of which only the version and the column `fingerprint` are read.
     """
+    marked = offered.withColumn("fingerprint", fingerprint(entity))
+    candidates = without_known_records(marked, current, entity).drop("fingerprint")
     # Wrapped so that a missing version compares as the lowest, and null can mean "not stored".
     version = F.struct(entity.version.alias("time"))
-    stored = sift(current, offered, entity.key).select(entity.key, version.alias("_version"), "fingerprint")
+    stored = sift(current, candidates, entity.key).select(entity.key, version.alias("_version"), "fingerprint")
     supersedes = (version >= F.col("_version")) & (fingerprint(entity) != F.col("fingerprint"))
-    compared = offered.join(stored, entity.key, "left")
+    compared = candidates.join(stored, entity.key, "left")
     return compared.where(F.col("_version").isNull() | supersedes).select(offered.columns)

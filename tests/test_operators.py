@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -15,6 +16,7 @@ from farelake.operators.sieve import held_back, sift
 from farelake.operators.temporal import overlapping_pairs, peak_concurrency
 from farelake.operators.versions import current_changes, effective_rows, fingerprint, latest_version
 from farelake.schemas import PAYMENTS
+from farelake.scratch import materialize
 from tests.compare import assert_same_rows, physical_plan
 from tests.rows import at, frame, payment, values
 
@@ -206,6 +208,22 @@ def test_a_row_is_effective_if_loading_it_would_change_the_current_one(spark):
     assert values(effective, "id") == [("corrected",), ("new",), ("shifted",), ("touched",)]
 
 
+def test_offered_rows_that_are_current_already_are_not_shuffled(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    # The long reference is made up for the test, so that the 2,000 whole rows weigh 8 MB.
+    model = frame(session, PAYMENTS.raw_schema, [payment("model", reference_id="x" * 4000)]).drop("id")
+    offered = materialize(session.range(2000).selectExpr("string(id) AS id").crossJoin(model))
+    current = offered.where("id != '7'").withColumn("fingerprint", fingerprint(PAYMENTS))
+
+    effective = effective_rows(offered, current, PAYMENTS)
+
+    assert [row.id for row in effective.collect()] == ["7"]
+    effective.explain("formatted")
+    units = re.findall(r"ShuffleQueryStage .*sizeInBytes=[\d.]+ (\w+)", capsys.readouterr().out)
+    assert units and set(units) <= {"B", "KiB"}
+
+
 def test_a_scan_may_be_retried_after_an_executor_is_lost(sliced_finely):
     """Spark aborts a job rather than rerun part of a stage whose output it takes to be indeterminate."""
     groups = OrderedGroups.of(sliced_finely.range(100).selectExpr("id", "id % 3 AS group"), ["group"], ["id"])
