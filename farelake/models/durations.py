@@ -25,6 +25,9 @@ OFFSET_PRIOR_TRIPS = 1
 # What is predicted with nothing to learn from.
 UNTRAINED_MINUTES = 45
 
+# A longer run is taken to have been left open. It widens the range of predictions only if all runs are as long.
+LEFT_OPEN_MINUTES = 24 * 60
+
 
 def examples(trips: DataFrame, routes: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
     """Each timed run with its `actual_minutes` and the features that were known when it left."""
@@ -70,9 +73,9 @@ def train(training: DataFrame, path: str) -> None:
     trust = F.count("*") / (F.count("*") + OFFSET_PRIOR_TRIPS)
     offsets = regression.transform(labelled).groupBy("route_id").agg((residual * trust).alias("offset"))
     offsets.write.parquet(f"{path}/route_offsets")
-    training.agg(F.min("actual_minutes").alias("shortest"), F.max("actual_minutes").alias("longest")).write.parquet(
-        f"{path}/range"
-    )
+    minutes = F.col("actual_minutes")
+    longest = F.coalesce(F.max(F.when(minutes <= LEFT_OPEN_MINUTES, minutes)), F.max(minutes))
+    training.agg(F.min(minutes).alias("shortest"), longest.alias("longest")).write.parquet(f"{path}/range")
 
 
 def score(rows: DataFrame, path: str) -> DataFrame:
